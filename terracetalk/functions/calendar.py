@@ -64,6 +64,11 @@ def calendar_week(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def week_of(time: Column | str) -> Column:
+    """The Monday on or before a timestamp's UTC date."""
+    return calendar_week(utc_date(time))
+
+
 def match_week(time: Column | str) -> Column:
     """The Friday evening that opened the match week of ``time``."""
     return floor_time(time, WEEK, FRIDAY + MATCH_WEEK_OPENS)

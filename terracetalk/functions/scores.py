@@ -43,6 +43,11 @@ def total_engagement() -> Column:
     return F.col("total_retweets") + F.col("total_likes") + F.col("total_replies")
 
 
+def log_scale(engagement: Column) -> Column:
+    """Heavy-tailed engagement on a scale that models can use; 0 for none or less."""
+    return F.log1p(F.greatest(engagement, F.lit(0)))
+
+
 def interest_rate(mentions: Column, tone: Column, engagement_score: Column) -> Column:
     """How much attention an entity gets, from 0 to 100."""
     return (

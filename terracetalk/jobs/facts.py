@@ -1,6 +1,6 @@
 """The joined mention rows, stored by day for other questions to start from."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from terracetalk.schemas import MENTION_TABLES
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import fresh_folder
 from terracetalk.storage.versioned import VersionedTable
-from terracetalk.windows import DAY, TimeWindow
+from terracetalk.windows import whole_days
 
 UNDATED = "undated"
 
@@ -41,8 +41,7 @@ def mention_fact_table(
     if day is None:
         tweets, replaced = tables.tweets, facts.partitions
     else:
-        midnight = datetime.combine(day, time(), UTC)
-        tweets, replaced = dated_tweets(tables, TimeWindow(midnight, midnight + DAY)), [day]
+        tweets, replaced = dated_tweets(tables, whole_days(day, day)), [day]
     mentions = join_mentions(tables.links, tables.sentiments, tweets)
     typed = mentions.join(tables.entities.select("entity_id", "entity_type"), "entity_id")
     facts.replace(typed.withColumn("tweet_day", utc_date("tweet_date")), replaced)

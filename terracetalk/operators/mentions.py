@@ -48,7 +48,6 @@ def collapse_fetches(tweets: DataFrame, **periods: Column) -> DataFrame:
             *(F.sum(F.zeroifnull(counter)).alias(total) for counter, total in counters),
             F.max(engagement()).alias("peak_engagement"),
             F.min("tweet_date").alias("tweet_date"),
-            F.min("fetched_at").alias("fetched_at"),
         )
     )
 

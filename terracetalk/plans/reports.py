@@ -85,7 +85,8 @@ def build_reports(tables: Tables, specs: Sequence[ReportSpec], lineup: DataFrame
     leagues = leagues_of(specs)
     relevant = tables.about(in_any_league(tables.entities, leagues))
     totals = window_totals(relevant, (spec.window for spec in specs))
-    return assemble_reports(totals, league_roster(tables.entities, lineup, leagues), specs)
+    reports = assemble_reports(totals, league_roster(tables.entities, lineup, leagues), specs)
+    return reports.select("report", *REPORT_COLUMNS, "tag_team")
 
 
 def league_roster(entities: DataFrame, lineup: DataFrame, leagues: Iterable[League]) -> DataFrame:
@@ -103,7 +104,6 @@ def assemble_reports(
         score_hype(scored)
         .join(roster, "entity_id")
         .join(spec_table(totals.sparkSession, specs), ["league", *WINDOW_BOUNDS])
-        .select("report", *REPORT_COLUMNS, "tag_team")
     )
 
 

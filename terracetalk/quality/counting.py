@@ -7,13 +7,7 @@ from terracetalk.functions.calendar import next_cutoff, shift
 from terracetalk.functions.scores import total_engagement
 from terracetalk.operators.entities import in_any_league, league_members
 from terracetalk.operators.joins import balanced_join
-from terracetalk.operators.mentions import (
-    collapse_fetches,
-    dated_mentions,
-    dated_tweets,
-    join_mentions,
-    sums,
-)
+from terracetalk.operators.mentions import dated_mentions, dated_tweets, join_mentions, sums
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.windows import (
     CUTOFF_HOUR,
@@ -52,8 +46,11 @@ def late_arrival_impact(
 ) -> DataFrame:
     """Per reporting day, the mentions that had fully arrived by the cutoff, and by a bit later."""
     tables = open_tables(spark, source)
-    day_end = next_cutoff("tweet_date", cutoff_hour)
-    tweets = collapse_fetches(dated_tweets(tables), window_end_utc=day_end)
+    tweets = (
+        dated_tweets(tables)
+        .groupBy("tweet_id", next_cutoff("tweet_date", cutoff_hour).alias("window_end_utc"))
+        .agg(F.min("fetched_at").alias("fetched_at"))
+    )
     ready_at = F.greatest("fetched_at", "linked_at", "scored_at").alias("ready_at")
     ready_counts = (
         F.count_if(F.col("ready_at") < shift("window_end_utc", wait)).alias(name)

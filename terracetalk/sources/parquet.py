@@ -25,4 +25,5 @@ class ParquetFolder:
     def read_stream(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
         # A stream refuses the path of a single file, but accepts a glob that matches it.
         glob = f"{self.path}/{{{table}.parquet}}"
-        return spark.readStream.schema(SOURCE_SCHEMAS[table]).options(**options).parquet(glob)
+        reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(**options)
+        return reader.parquet(glob, recursiveFileLookup=True)

@@ -4,12 +4,14 @@ import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from terracetalk import schemas
 from terracetalk.session import apply_defaults
@@ -51,7 +53,6 @@ class Tables:
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
-    entities = _table_property(schemas.ENTITIES)
     tweets = _table_property(schemas.TWEETS)
     links = _table_property(schemas.LINKS)
     sentiments = _table_property(schemas.SENTIMENTS)
@@ -61,6 +62,14 @@ class Tables:
     sheets = _table_property(schemas.SHEETS)
     requests = _table_property(schemas.REQUESTS)
 
+    @property
+    def entities(self) -> DataFrame:
+        """The entities, with ``tags`` as JSON text even if they were given as an array."""
+        rows = with_join_names(schemas.ENTITIES, self.read(schemas.ENTITIES))
+        if isinstance(rows.schema["tags"].dataType, ArrayType):
+            return rows.withColumn("tags", F.to_json("tags"))
+        return rows
+
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema and its own column names."""
         if table in self.frames:
@@ -92,6 +101,11 @@ class Tables:
             }
         )
 
+    def arrivals(self, tables: Iterable[str]) -> DataFrame:
+        """The arrival stamps of all rows of ``tables``, as ``micros`` since the epoch."""
+        stamps = (self.read(table).select(schemas.ARRIVAL_STAMPS[table]) for table in tables)
+        return reduce(DataFrame.union, stamps).toDF("at").select(F.unix_micros("at").alias("micros"))
+
     def verify(self, tables: Iterable[str], stamped: bool = False) -> None:
         """Raise :class:`SourceError` unless each table can be reached and has its columns.
 

@@ -26,10 +26,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._locate(name))
 
-    def size(self, name: str = "") -> int:
-        """The bytes in a file, or in everything below a folder."""
-        return self._file_system.getContentSummary(self._locate(name)).getLength()
-
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a folder; none if it does not exist."""
         if not self.exists(name):
@@ -51,13 +47,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(self._locate(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.rename(draft, name)
+        with self.workspace() as workspace:
+            stream = self._file_system.create(self._locate(f"{workspace}/draft"))
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.rename(f"{workspace}/draft", name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not yet taken."""

@@ -8,6 +8,8 @@ stops at any point leaves the previous version readable. A table has one writer
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 from terracetalk.storage.files import Folder
 from terracetalk.storage.scratch import materialize
 
+MAX_FRAGMENTS = 64
+
 _PARTITION = "part"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -77,16 +81,29 @@ class VersionedTable:
         paths = [self._folder / folder for name in sorted(names) for folder in stored[name]]
         return self._spark.read.schema(self.schema).parquet(*paths)
 
+    def partitions_from(self, first: date) -> list[str]:
+        """Of a table that is partitioned by dates, those from ``first`` on."""
+        return [name for name in self.partitions if name >= first.isoformat()]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         return [name for (name,) in rows.select(self._partition).distinct().collect()]
 
-    def append(self, rows: DataFrame, mark: int | None = None) -> None:
-        """Add ``rows`` to what is stored."""
-        if not self.has_reached(mark):
-            stored = self._commit["partitions"]
-            written = self._write(rows).items()
-            self._publish({name: stored.get(name, []) + folders for name, folders in written}, mark)
+    def append(
+        self, rows: DataFrame, replacing: Iterable[object] = (), mark: int | None = None
+    ) -> None:
+        """Add ``rows`` to what is stored, after emptying the partitions in ``replacing``.
+
+        A partition that many appends have fragmented is compacted on the way.
+        """
+        if self.has_reached(mark):
+            return
+        kept = self._commit["partitions"] | {str(name): [] for name in replacing}
+        if fragmented := [name for name, folders in kept.items() if len(folders) >= MAX_FRAGMENTS]:
+            rows = rows.select(*self.schema.names).union(self.read(fragmented))
+            kept |= {name: [] for name in fragmented}
+        grown = {name: kept.get(name, []) + folders for name, folders in self._write(rows).items()}
+        self._publish(kept | grown, mark)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[object] = (), mark: int | None = None
@@ -127,7 +144,7 @@ class VersionedTable:
     def _partition_folders(self, update: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
         entries = (entry for entry in self._folder.names(update) if entry.startswith(prefix))
-        return {entry.removeprefix(prefix): f"{update}/{entry}" for entry in entries}
+        return {unquote(entry.removeprefix(prefix)): f"{update}/{entry}" for entry in entries}
 
     def _publish(self, partitions: dict[str, list[str]], mark: int | None) -> None:
         commit = {
@@ -152,16 +169,6 @@ def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
-def upsert_on(*keys: str) -> Combine:
-    """For :meth:`VersionedTable.merge`: changed rows take the place of those with equal keys."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = stored.join(changes, list(keys), "left_anti")
-        return kept.unionByName(changes.select(*stored.columns))
-
-    return combine
-
-
 def aggregate_on(keys: Sequence[str], *aggregates: Column) -> Combine:
     """For :meth:`VersionedTable.merge`: stored and changed rows with equal keys are aggregated."""
 

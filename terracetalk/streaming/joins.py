@@ -1,0 +1,114 @@
+"""Joins between live streams. Watermarks release each row once no partner can come any more."""
+
+from datetime import timedelta
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from terracetalk.functions.calendar import micros, shift, utc_date, week_of
+from terracetalk.schemas import FACT_TABLES, LINKS, SENTIMENTS
+from terracetalk.sources.tables import Source, Tables
+from terracetalk.storage.scratch import materialize
+from terracetalk.storage.versioned import VersionedTable
+from terracetalk.streaming.job import StreamJob
+from terracetalk.streaming.redelivery import unseen_rows
+from terracetalk.streaming.replay import replay
+from terracetalk.windows import DAY, HOUR
+
+
+def _near_link(stamp: str, reach: timedelta) -> Column:
+    """Whether ``stamp`` is within ``reach`` of ``linked_at``, either way."""
+    gap = F.abs(F.unix_micros(stamp) - F.unix_micros("linked_at"))
+    within_reach = F.greatest(gap, micros(reach)) == micros(reach)
+    # Spark works out when to release rows from a range with one plain interval on each side. It
+    # takes whole days in an interval as calendar days, which daylight saving can shorten.
+    slack = HOUR if reach >= DAY else timedelta(0)
+    interval = F.expr(f"INTERVAL '{(reach + slack).total_seconds()}' SECOND")
+    linked = F.col("linked_at")
+    return F.col(stamp).between(linked - interval, linked + interval) & within_reach
+
+
+class MentionJoin(StreamJob):
+    """Appends to ``mentions`` each link with the tweet rows and sentiments that arrive near it."""
+
+    streamed = FACT_TABLES
+    patience = DAY
+
+    @cached_property
+    def mentions(self) -> VersionedTable:
+        columns = """
+            sentiment_id long, link_id long, tweet_id long, entity_id long, tweet_date timestamp,
+            fetched_at timestamp, sentiment string, confidence double, retweet_count long,
+            like_count long, reply_count long
+        """
+        return self.table("mentions", columns, utc_date("fetched_at"))
+
+    def transform(self, feeds: Tables) -> DataFrame:
+        links = self.in_order(feeds.links, "linked_at")
+        tweets = self.in_order(feeds.tweets, "fetched_at").withColumnRenamed("tweet_id", "tweet")
+        labels = self.in_order(feeds.sentiments, "scored_at").withColumnRenamed("link_id", "link")
+        its_tweet = (F.col("tweet") == F.col("tweet_id")) & _near_link("fetched_at", self.patience)
+        its_label = (F.col("link") == F.col("link_id")) & _near_link("scored_at", self.patience)
+        # A side of a stream join may have only one event time, so the tweets' becomes plain data.
+        about = links.join(tweets, its_tweet).withMetadata("fetched_at", {})
+        return about.join(labels, its_label).select(*self.mentions.schema.names)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self.mentions.append(batch, mark=number)
+
+    def result(self) -> DataFrame:
+        return self.mentions.read()
+
+
+class UnscoredLinks(StreamJob):
+    """Appends to ``alerts`` each link that no sentiment arrives near."""
+
+    streamed = (LINKS, SENTIMENTS)
+    patience = HOUR
+
+    @cached_property
+    def alerts(self) -> VersionedTable:
+        columns = """
+            link_id long, tweet_id long, entity_id long, linked_at timestamp, deadline_utc timestamp
+        """
+        return self.table("alerts", columns, week_of("linked_at"))
+
+    def transform(self, feeds: Tables) -> DataFrame:
+        links = self.in_order(feeds.links, "linked_at")
+        labels = self.in_order(feeds.sentiments, "scored_at").withColumnRenamed("link_id", "link")
+        serves = (F.col("link") == F.col("link_id")) & _near_link("scored_at", self.patience)
+        outcomes = links.join(labels.select("link", "scored_at"), serves, "left")
+        return outcomes.where(F.col("link").isNull()).select(*links.columns)
+
+    def store(self, batch: DataFrame, number: int | None) -> None:
+        overdue = batch.withColumn("deadline_utc", shift("linked_at", self.patience))
+        self.alerts.append(unseen_rows(overdue, self.alerts, "linked_at"), mark=number)
+
+    def waiting(self) -> DataFrame:
+        """The links that are neither served nor overdue yet, from the join's own state."""
+        state = self.spark.read.format("statestore").option("storeName", "left-keyWithIndexToValue")
+        held = state.load(self.folder / "checkpoint").select("value.*")
+        return held.where(~F.col("matched")).drop("matched")
+
+    def finish(self) -> None:
+        """Raise alerts for the waiting links too, since no sentiment will come for them."""
+        if self.folder.names("checkpoint/commits"):
+            self.store(materialize(self.waiting()), None)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+
+def stream_mention_join(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """The mention rows whose tweet row and sentiment arrived within a day of their link."""
+    return replay(MentionJoin, spark, source, output_dir)
+
+
+def stream_unscored_links(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """The links that got no sentiment within an hour, which the reports would drop unnoticed."""
+    return replay(UnscoredLinks, spark, source, output_dir)

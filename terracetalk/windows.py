@@ -4,7 +4,7 @@
 """
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,6 +87,11 @@ def trailing_24h_window(end: datetime) -> TimeWindow:
     return TimeWindow(end - DAY, end)
 
 
+def whole_days(first: date, last: date) -> TimeWindow:
+    """The UTC calendar days from ``first`` to ``last``, both included."""
+    return TimeWindow(EPOCH + (first - EPOCH.date()), EPOCH + (last - EPOCH.date()) + DAY)
+
+
 WINDOW_KINDS = {CUMULATIVE: cumulative_window, TRAILING_24H: trailing_24h_window}
 
 # Queries called without a time use this one, so that their results are repeatable.
