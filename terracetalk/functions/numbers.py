@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
-# Multiplying by this splits a double into two halves whose products with small integers are exact.
-_SPLITTER = 2.0**27 + 1
 _LARGEST_EXACT_INTEGER = 2.0**53
 
 
@@ -54,13 +52,9 @@ def round_score(value: Column, places: int) -> Column:
     """
     scale = 10.0**places
     scaled = value * scale
-    spread = value * _SPLITTER
-    upper_half = spread - (spread - value)
-    error = (upper_half * scale - scaled) + (value - upper_half) * scale
-    nearest = F.rint(scaled)
-    false_tie = (F.abs(scaled - nearest) == 0.5) & (error != 0)
-    return (
-        F.when(F.abs(scaled) >= _LARGEST_EXACT_INTEGER, value)
-        .when(false_tie, (scaled + F.signum(error) / 2) / scale)
-        .otherwise(nearest / scale + 0.0)
-    )
+    # Both the leading bits and the rest are short enough to be scaled without any error.
+    leading = value.cast("float").cast("double")
+    error = (leading * scale - scaled) + (value - leading) * scale
+    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) * 0.5).otherwise(0.0)
+    rounded = F.rint(scaled + nudge) / scale + 0.0
+    return F.when(F.abs(scaled) < _LARGEST_EXACT_INTEGER, rounded).otherwise(value)

@@ -6,7 +6,7 @@ period for an entity or team, however often that one is mentioned.
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import (
@@ -107,15 +107,22 @@ def mention_spikes(
     hour = floor_time("tweet_date", HOUR)
     mentions = dated_mentions(open_tables(spark, source), hour_start_utc=hour)
     history = Window.partitionBy("entity_id").orderBy(period_number("hour_start_utc", HOUR))
-    baseline = history.rangeBetween(-BASELINE_HOURS, -1)
-    count, total = F.col("total_mentions").cast("decimal(15, 0)"), F.col("baseline_total")
+
+    def in_baseline(value: Column) -> Column:
+        # Two running sums, since Spark adds a sliding frame up afresh for every row.
+        to_its_end, to_its_start = (
+            F.zeroifnull(F.sum(value).over(history.rangeBetween(Window.unboundedPreceding, -back)))
+            for back in (1, BASELINE_HOURS + 1)
+        )
+        return to_its_end - to_its_start
+
+    count, total = F.col("total_mentions").cast("decimal(15, 0)"), F.col("total")
     # The distance from the mean and the variance, times the number of hours and its square.
     excess = BASELINE_HOURS * count - total
-    spread = BASELINE_HOURS * F.col("baseline_squares") - total * total
+    spread = BASELINE_HOURS * F.col("squares") - total * total
     return (
         count_mentions(mentions, "entity_id", "hour_start_utc")
-        .withColumn("baseline_total", F.zeroifnull(F.sum(count).over(baseline)))
-        .withColumn("baseline_squares", F.zeroifnull(F.sum(count * count).over(baseline)))
+        .withColumns({"total": in_baseline(count), "squares": in_baseline(count * count)})
         .where((count >= min_mentions) & (excess > 0) & (excess * excess > deviations**2 * spread))
         .select(
             "entity_id",

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import utc_date, utc_hour
-from terracetalk.operators.lineups import clean_lineup
-from terracetalk.plans.reports import ReportSpec, build_reports, daily_specs
+from terracetalk.plans.reports import ReportSpec, build_reports, daily_specs, league_roster
 from terracetalk.schemas import LINEUPS, MENTION_TABLES, NAMED_REPORT_SCHEMA, WINDOW_BOUNDS
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.storage.scratch import fresh_folder
+from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import CUTOFF_HOUR, DAY
 
@@ -65,10 +64,10 @@ def report_backfill(
     runs = [daily_specs(first_cutoff + day * DAY, cutoff_hour) for day in days]
     finished = set(stored.partitions)
     pending = [specs for specs in runs if not finished.issuperset(map(partition_of, specs))]
+    roster = materialize(league_roster(tables))
     for start in range(0, len(pending), cutoffs_per_pass):
         batch = [spec for specs in pending[start : start + cutoffs_per_pass] for spec in specs]
-        reports = build_reports(tables, batch, clean_lineup(tables.lineups))
-        stored.replace(reports, map(partition_of, batch))
+        stored.replace(build_reports(tables, batch, roster), map(partition_of, batch))
 
     asked_for = (partition_of(spec) for specs in runs for spec in specs)
     return stored.read(asked_for).select(*HEADLINE_COLUMNS)

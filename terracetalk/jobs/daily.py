@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from terracetalk.jobs.isolation import together_or_alone
 from terracetalk.operators.activity import FAILED, OK, WARNING
-from terracetalk.operators.lineups import clean_lineup
 from terracetalk.plans.reports import (
     ReportSpec,
     audit_reports,
     build_reports,
     daily_specs,
+    league_roster,
     leagues_of,
     report_order,
 )
@@ -105,7 +105,7 @@ def run_daily_reports(
         tables.verify(MENTION_TABLES if lineup_paths else (*MENTION_TABLES, LINEUPS))
 
         def produce(batch: Sequence[ReportSpec]) -> None:
-            reports = build_reports(tables, batch, _lineup(tables, batch, lineup_paths))
+            reports = build_reports(tables, batch, _roster(tables, batch, lineup_paths))
             _deliver(reports, batch, run, folder)
 
         for spec, error in together_or_alone(specs, produce).items():
@@ -133,16 +133,16 @@ def daily_report_run(
     return reduce(DataFrame.unionByName, run.reports.values())
 
 
-def _lineup(
+def _roster(
     tables: Tables, specs: Sequence[ReportSpec], paths: Mapping[str, str] | None
 ) -> DataFrame:
+    leagues = leagues_of(specs)
     if not paths:
-        return clean_lineup(tables.lineups)
-    leagues = [league.name for league in leagues_of(specs)]
-    if missing := [league for league in leagues if league not in paths]:
+        return league_roster(tables, leagues)
+    if missing := [league.name for league in leagues if league.name not in paths]:
         raise ValueError(f"no lineup file was given for {', '.join(missing)}")
-    lineups = (scan_lineup_csv(tables.spark, paths[league], league) for league in leagues)
-    return reduce(DataFrame.unionByName, lineups)
+    lineups = (scan_lineup_csv(tables.spark, paths[league.name], league.name) for league in leagues)
+    return league_roster(tables, leagues, reduce(DataFrame.unionByName, lineups))
 
 
 def _deliver(

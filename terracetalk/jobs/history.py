@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import utc_date
-from terracetalk.leagues import BUNDESLIGA, League, league_named
-from terracetalk.operators.lineups import clean_lineup
-from terracetalk.plans.reports import ReportSpec, build_reports
+from terracetalk.leagues import BUNDESLIGA, league_named
+from terracetalk.plans.reports import ReportSpec, build_reports, league_roster
 from terracetalk.schemas import LINEUPS, MENTION_TABLES
-from terracetalk.sources.tables import Source, Tables, open_tables
-from terracetalk.storage.scratch import fresh_folder
+from terracetalk.sources.tables import Source, open_tables
+from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import DAY, as_utc, daily_cutoff, to_micros, trailing_24h_window
 
@@ -25,7 +24,8 @@ HISTORY_COLUMNS = """
     first_run_utc timestamp, revisions long
 """
 _KEYS = ("window_end_utc", "entity_id")
-_VALUES = ("team_name", "total_mentions", "total_engagement", "interest_rate", "hype_score")
+_WATCHED = ("total_mentions", "total_engagement")
+_VALUES = ("team_name", *_WATCHED, "interest_rate", "hype_score")
 
 
 def history_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -50,25 +50,22 @@ def report_history_upsert(
     tables = open_tables(spark, source)
     tables.verify((*MENTION_TABLES, LINEUPS), stamped=True)
     history = history_table(spark, output_dir or fresh_folder(spark, "report-history"))
+    roster = materialize(league_roster(tables, [competition]))
     for run_time in sorted(map(as_utc, run_times)):
-        _merge_run(history, tables.as_known_at(run_time), competition, run_time)
+        ends = [daily_cutoff(run_time) - age * DAY for age in range(RESTATED_DAYS + 1)]
+        specs = [ReportSpec(league, competition, trailing_24h_window(end)) for end in ends]
+        reports = build_reports(tables.as_known_at(run_time), specs, roster)
+        days = [end.date() for end in ends]
+        history.replace(_restate(history.read(days), reports, run_time), days, to_micros(run_time))
     return history.read()
 
 
-def _merge_run(history: VersionedTable, known: Tables, league: League, run_time: datetime) -> None:
-    ends = [daily_cutoff(run_time) - age * DAY for age in range(RESTATED_DAYS + 1)]
-    days = [end.date() for end in ends]
-    specs = [ReportSpec(league.name, league, trailing_24h_window(end)) for end in ends]
-    reports = build_reports(known, specs, clean_lineup(known.lineups))
-
-    new, old = F.col("new"), F.struct(*_VALUES)
-    revised = (new.total_mentions != F.col("total_mentions")) | (
-        new.total_engagement != F.col("total_engagement")
-    )
-    merged = (
-        history.read(days)
-        .join(reports.select(*_KEYS, F.struct(*_VALUES).alias("new")), list(_KEYS), "full")
-        .withColumn("latest", F.coalesce(new, old))
+def _restate(stored: DataFrame, reports: DataFrame, run_time: datetime) -> DataFrame:
+    new = reports.select(*_KEYS, F.struct(*_VALUES).alias("new"))
+    revised = F.greatest(*(F.col(f"new.{name}") != F.col(name) for name in _WATCHED))
+    return (
+        stored.join(new, list(_KEYS), "full")
+        .withColumn("latest", F.coalesce("new", F.struct(*_VALUES)))
         .select(
             *_KEYS,
             "latest.*",
@@ -76,4 +73,3 @@ def _merge_run(history: VersionedTable, known: Tables, league: League, run_time:
             (F.zeroifnull("revisions") + F.when(revised, 1).otherwise(0)).alias("revisions"),
         )
     )
-    history.replace(merged, days, mark=to_micros(run_time))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.leagues import CHAMPIONS_LEAGUE, league_named
-from terracetalk.plans.reports import ReportSpec, build_reports, report_order
+from terracetalk.plans.reports import ReportSpec, build_reports, league_roster, report_order
 from terracetalk.schemas import LINEUP_FILES, MENTION_TABLES, REPORT_COLUMNS
 from terracetalk.sources.lineup_files import lineup_from_files
 from terracetalk.sources.tables import Source, open_tables
@@ -31,7 +31,8 @@ def league_report(
     tables = open_tables(spark, source)
     tables.verify((*MENTION_TABLES, LINEUP_FILES))
     lineup = materialize(lineup_from_files(tables.lineup_files.where(F.col("league") == league)))
-    ordered = build_reports(tables, [spec], lineup).orderBy(*report_order())
+    roster = league_roster(tables, [spec.league], lineup)
+    ordered = build_reports(tables, [spec], roster).orderBy(*report_order())
     report = materialize(ordered.select(*REPORT_COLUMNS))
     folder = Folder(spark, output_dir or fresh_folder(spark, "league-report"))
     write_report_csv(report, folder, f"{league}_{run_id_at(window.end)}")

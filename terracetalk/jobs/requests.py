@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from terracetalk.jobs.isolation import together_or_alone
 from terracetalk.leagues import LEAGUES
 from terracetalk.operators.activity import FAILED, WARNING, report_status
-from terracetalk.operators.lineups import clean_lineup
-from terracetalk.plans.reports import ReportSpec, build_reports, report_order, spec_table
+from terracetalk.plans.reports import (
+    ReportSpec,
+    build_reports,
+    league_roster,
+    report_order,
+    spec_table,
+)
 from terracetalk.plans.requests import distinct_windows, with_windows
 from terracetalk.schemas import LINEUPS, MENTION_TABLES, REPORT_COLUMNS, REQUESTS, WINDOW_BOUNDS
 from terracetalk.sources.literals import parameter_table
@@ -76,7 +81,7 @@ def _run_reports(
 
     def produce(batch: Sequence[ReportSpec]) -> None:
         tables.verify((*MENTION_TABLES, LINEUPS))
-        reports = materialize(build_reports(tables, batch, clean_lineup(tables.lineups)))
+        reports = materialize(build_reports(tables, batch, league_roster(tables)))
         (
             reports.join(requests.select("request_id", "report"), "report")
             .orderBy("request_id", *report_order())

@@ -32,7 +32,8 @@ def mention_forecast(
     the schedule and the mentions of earlier days.
     """
     training_start = first_day - TRAINING_DAYS * DAY
-    series = _daily_series(open_tables(spark, source), training_start - WARM_UP_DAYS * DAY, last_day)
+    tables = open_tables(spark, source)
+    series = _daily_series(tables, training_start - WARM_UP_DAYS * DAY, last_day)
     series = materialize(series.where(F.col("day") >= F.lit(training_start)))
     is_past = F.col("day") < F.lit(first_day)
     return series.where(~is_past).select(

@@ -66,8 +66,9 @@ def _each_alone(edges: DataFrame) -> DataFrame:
 
 def _measure(lone_nodes: DataFrame) -> tuple[int, float]:
     """The graph's total degree, and its modularity if every node stays alone."""
-    sums = F.sum("degree"), F.sum("inner"), F.sum(F.col("degree").cast("decimal(19, 0)") * F.col("degree"))
-    total, inner, squares = lone_nodes.agg(*sums).first()
+    degree = F.col("degree").cast("decimal(19, 0)")
+    sums = lone_nodes.agg(F.sum("degree"), F.sum("inner"), F.sum(degree * degree))
+    total, inner, squares = sums.first()
     return (total, inner / total - int(squares) / total**2) if total else (1, 0.0)
 
 

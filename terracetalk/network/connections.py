@@ -34,7 +34,7 @@ def nearest_team_hops(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     edges = both_ways(materialize(CoMentionGraph(tables).repeated_pairs()))
     teams = tables.entities.where(F.col("entity_type") == TEAM)
-    frontier = teams.select("entity_id", F.col("entity_id").alias("team_id"), F.lit(0).alias("hops"))
+    frontier = teams.select("entity_id", "entity_id", F.lit(0)).toDF("entity_id", "team_id", "hops")
     rings = [frontier]
     while not frontier.isEmpty():
         # In an undirected graph, a step leads back no further than the ring before.

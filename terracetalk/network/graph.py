@@ -13,12 +13,13 @@ from terracetalk.storage.scratch import materialize
 
 WIDE_TWEET = 128
 PAIR = ["entity_a", "entity_b"]
+EDGE = ["entity_id", "partner", "weight"]
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair as two edges: ``entity_id``, ``partner`` and ``weight``."""
-    ends = F.array(*(F.struct(F.col(a).alias("entity_id"), F.col(b).alias("partner")) for a, b in (PAIR, PAIR[::-1])))
-    return pairs.select(F.inline(ends), F.col("shared_tweets").alias("weight"))
+    """Each pair as two rows of :data:`EDGE` columns, one from each end."""
+    ends = (F.struct(F.col(a).alias("from"), F.col(b).alias("to")) for a, b in (PAIR, PAIR[::-1]))
+    return pairs.select(F.inline(F.array(*ends)), "shared_tweets").toDF(*EDGE)
 
 
 class CoMentionGraph:
@@ -111,7 +112,7 @@ class CoMentionGraph:
         )
 
     def _tiled_pairs(self, wide: DataFrame) -> DataFrame:
-        """Count pairs in wide tweets, each cut into tiles of bounded size that spread over tasks."""
+        """Count pairs in wide tweets, cut into tiles of bounded size that spread over tasks."""
         bands = F.ceil(F.col("width") / self._tile)
         own, every = F.pmod(F.xxhash64("entity_id"), bands), F.sequence(F.lit(0), bands - 1)
 

@@ -25,7 +25,7 @@ def co_mention_influence(spark: SparkSession, source: Source, tolerance: float =
 
 
 def page_rank(graph: CoMentionGraph, tolerance: float) -> DataFrame:
-    """``partners`` and ``influence`` per entity, each value within ``tolerance`` of the true one."""
+    """``partners`` and ``influence`` per entity, the latter within a relative ``tolerance``."""
     edges = both_ways(materialize(graph.narrow_pairs()))
     weights = edges.select("entity_id", "weight")
     if graph.wide is not None:

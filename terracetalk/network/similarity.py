@@ -61,7 +61,7 @@ def approx_similar_entities(
 
 
 def _circles(edges: DataFrame, min_circle: int) -> DataFrame:
-    """Each member of each circle, with the circle's ``size`` and how many are no rarer: ``rest``."""
+    """Each circle's members, with its ``size`` and the ``rest``: how many of them are no rarer."""
     degrees = edges.groupBy("entity_id").count()
     compared = degrees.toDF("entity_id", "size").where(F.col("size") >= min_circle)
     members = balanced_join(edges, compared, "entity_id")

@@ -1,7 +1,7 @@
 """An exact join of texts that differ by at most two edits, without comparing all pairs.
 
-Cut a text into five segments. Two edits can spoil at most two of them, so any near match holds the
-other three unchanged, at places that shift only by what the edits insert or delete. Both sides are
+Cut a text into several segments. Two edits can spoil at most two of them, so any near match holds
+the others unchanged, at places that shift only by what the edits insert or delete. Both sides are
 filed under a hash of each such choice of kept segments, and only texts in the same block are
 compared (after Li et al., "Pass-Join", 2011).
 
@@ -18,9 +18,12 @@ from terracetalk.operators.joins import balanced_join
 from terracetalk.storage.scratch import materialize
 
 MAX_EDITS = 2
-SEGMENTS = 5
 CROWDED_BLOCK = 256
 
+# More segments give smaller blocks, but more rows per text. Within groups, the fewest will do.
+SEGMENTS = 5
+SEGMENTS_WITHIN_GROUPS = MAX_EDITS + 1
+
 
 def near_matches(
     probes: DataFrame,
@@ -45,6 +48,7 @@ def near_matches(
     pairs = _pairs_in_blocks(
         in_one_block(probes, probe_text, "_probe_group"),
         in_one_block(candidates, candidate_text, "_candidate_group"),
+        SEGMENTS_WITHIN_GROUPS if within else SEGMENTS,
         crowded_block,
     )
     return (
@@ -55,10 +59,13 @@ def near_matches(
     )
 
 
-def _pairs_in_blocks(probes: DataFrame, candidates: DataFrame, crowded_block: int) -> DataFrame:
+def _pairs_in_blocks(
+    probes: DataFrame, candidates: DataFrame, segments: int, crowded_block: int
+) -> DataFrame:
     """Cut the blocks of both sides further, and pair the rows of those that are small enough."""
-    probes = _refine(probes, _layouts())
-    candidates = _refine(candidates, [layout for layout in _layouts() if layout[4:] == (0, 0)])
+    layouts = _layouts(segments)
+    probes = _refine(probes, segments, layouts)
+    candidates = _refine(candidates, segments, [one for one in layouts if one[4:] == (0, 0)])
     crowded = materialize(
         candidates.where(F.length("_rest") > MAX_EDITS)
         .groupBy("_block")
@@ -75,14 +82,14 @@ def _pairs_in_blocks(probes: DataFrame, candidates: DataFrame, crowded_block: in
     return (
         probes.drop("_rest")
         .join(roomy.drop("_rest").hint("merge"), "_block")
-        .unionByName(_pairs_in_blocks(crowded_probes, crowded_candidates, crowded_block))
+        .unionByName(_pairs_in_blocks(crowded_probes, crowded_candidates, SEGMENTS, crowded_block))
     )
 
 
-def _layouts() -> list[tuple[int, ...]]:
+def _layouts(segments: int) -> list[tuple[int, ...]]:
     """Each way to leave two gaps: their four segment bounds, and by how much each has grown."""
     layouts = []
-    for first, second in combinations(range(SEGMENTS), 2):
+    for first, second in combinations(range(segments), 2):
         if second == first + 1:
             growths = range(-MAX_EDITS, MAX_EDITS + 1)
             layouts += [(first, first, first, second + 1, 0, growth) for growth in growths]
@@ -92,14 +99,14 @@ def _layouts() -> list[tuple[int, ...]]:
     return layouts
 
 
-def _refine(rows: DataFrame, layouts: list[tuple[int, ...]]) -> DataFrame:
+def _refine(rows: DataFrame, segments: int, layouts: list[tuple[int, ...]]) -> DataFrame:
     """One row per layout: the kept parts join the ``_block``, and the gaps become the ``_rest``."""
     table = ", ".join(f"array{layout}" for layout in layouts)
     *bounds, first_growth, second_growth = (F.col("_layout")[index] for index in range(6))
     growth = first_growth + second_growth
     candidate_length = F.length("_rest") - growth
     cuts = {
-        f"_cut{index}": F.floor(bound * candidate_length / SEGMENTS).cast("int") + shift
+        f"_cut{index}": F.floor(bound * candidate_length / segments).cast("int") + shift
         for index, (bound, shift) in enumerate(zip(bounds, (0, first_growth, first_growth, growth)))
     }
     a, b, c, d = map(F.col, cuts)

@@ -74,7 +74,8 @@ def with_hype_score(rows: DataFrame, tables: Tables, window: TimeWindow) -> Data
         zeros = {"recent_mentions": F.lit(0).cast("long"), "hype_score": F.lit(0.0)}
         return rows.withColumns(zeros)
     rows = rows.drop("hype_score", *HALF_COUNTS)
-    halves = window_totals(tables.about(rows), [window]).select("entity_id", *HALF_COUNTS)
+    relevant = tables.about(rows.select("entity_id").distinct())
+    halves = window_totals(relevant, [window]).select("entity_id", *HALF_COUNTS)
     counted = balanced_join(rows, halves, "entity_id", "left").fillna(0, list(HALF_COUNTS))
     hype = F.when(F.col("entity_id").isNull(), 0.0).otherwise(F.col("hype_score"))
     return score_hype(counted).select(*rows.columns, "recent_mentions", hype.alias("hype_score"))
@@ -90,4 +91,6 @@ def _as_number(cell: Column, kind: DataType) -> Column:
 
 def _with_scores(rows: DataFrame, **formulas: Column) -> DataFrame:
     rounded = {name: round_score(F.col(name), PLACES[name]) for name in formulas}
-    return rows.withColumns(formulas).withColumns(rounded)
+    # No score is null. Telling Spark so keeps the generated method small enough for the JIT.
+    exact = {name: F.coalesce(formula, F.lit(0.0)) for name, formula in formulas.items()}
+    return rows.withColumns(exact).withColumns(rounded)

@@ -75,24 +75,27 @@ def report_order(team: str = "tag_team") -> list[Column]:
     return [F.col(team).isNull(), F.col(team), -F.col("total_mentions"), F.col("entity_id")]
 
 
-def build_reports(tables: Tables, specs: Sequence[ReportSpec], lineup: DataFrame) -> DataFrame:
-    """Any number of reports from one pass over the mentions.
+def build_reports(tables: Tables, specs: Sequence[ReportSpec], roster: DataFrame) -> DataFrame:
+    """Any number of reports on a :func:`league_roster`, from one pass over the mentions.
 
     A league only selects entities and never changes their numbers, so mentions are counted once
     per window and entity. Besides the report columns, the result has each row's ``report`` and the
     ``tag_team`` that :func:`report_order` needs.
     """
-    leagues = leagues_of(specs)
-    relevant = tables.about(in_any_league(tables.entities, leagues))
+    relevant = tables.about(in_any_league(tables.entities, leagues_of(specs)))
     totals = window_totals(relevant, (spec.window for spec in specs))
-    reports = assemble_reports(totals, league_roster(tables.entities, lineup, leagues), specs)
-    return reports.select("report", *REPORT_COLUMNS, "tag_team")
+    return assemble_reports(totals, roster, specs).select("report", *REPORT_COLUMNS, "tag_team")
 
 
-def league_roster(entities: DataFrame, lineup: DataFrame, leagues: Iterable[League]) -> DataFrame:
-    """The entities that each league's reports may hold, under their lineup's team."""
-    members = league_members(entities, leagues).withColumn("tag_team", F.col("team_name"))
-    return match_lineup(members, lineup)
+def league_roster(
+    tables: Tables, leagues: Iterable[League] = LEAGUES.values(), lineup: DataFrame | None = None
+) -> DataFrame:
+    """The entities that each league's reports may hold, under the team that its lineup gives.
+
+    The lineup is the ``lineups`` table unless another is given.
+    """
+    members = league_members(tables.entities, leagues).withColumn("tag_team", F.col("team_name"))
+    return match_lineup(members, clean_lineup(tables.lineups) if lineup is None else lineup)
 
 
 def assemble_reports(
@@ -129,7 +132,7 @@ def all_reports(
     """The rows of a run's four reports as one lazy table, told apart by ``report``."""
     tables = open_tables(spark, source)
     specs = daily_specs(as_of, cutoff_hour)
-    return build_reports(tables, specs, clean_lineup(tables.lineups)).drop("tag_team")
+    return build_reports(tables, specs, league_roster(tables)).drop("tag_team")
 
 
 def report_audit(
@@ -141,6 +144,6 @@ def report_audit(
     """Count each daily report's rows, teams and zero rows, and warn of empty reports."""
     tables = open_tables(spark, source)
     specs = daily_specs(as_of, cutoff_hour)
-    reports = build_reports(tables, specs, clean_lineup(tables.lineups))
+    reports = build_reports(tables, specs, league_roster(tables))
     needed = reports.select("report", "team_name", "tag_team", "entity_id", *ACTIVITY_COUNTS)
     return audit_reports(materialize(needed), specs)

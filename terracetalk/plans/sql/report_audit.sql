@@ -17,7 +17,9 @@ named AS (
 counted AS (
     SELECT report, count(place) AS row_count, count(DISTINCT team_name) AS team_count,
         count(*) FILTER (is_zero) AS zero_rows
-    FROM (SELECT league || unnest(['_cumulative', '_trailing_24h']) AS report FROM {{league_titles}})
+    FROM (
+        SELECT league || unnest(['_cumulative', '_trailing_24h']) AS report FROM {{league_titles}}
+    )
     LEFT JOIN flagged USING (report)
     GROUP BY report
 )

@@ -1,6 +1,7 @@
 """Spark settings that the library works best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,10 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a skewed join even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot does not compile larger methods, so a stage beyond this size is better split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Combine the rows of a session before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Stream state grows with the data, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,6 +43,24 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def state_partitions_for_cores(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in this block a state partition per core, unless a number is set.
+
+    A stream keeps its first number for good, and every partition costs a store and files in every
+    batch, so Spark's fixed default suits neither small nor large clusters.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` override the library's defaults."""
     builder = SparkSession.builder.appName("terracetalk")

@@ -8,12 +8,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def parameter_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
-    """A caller's own short list as a table with the DDL layout ``columns``.
+def parameter_table(
+    spark: SparkSession, rows: Iterable[tuple], columns: StructType | str
+) -> DataFrame:
+    """A caller's own short list as a table with the layout ``columns``.
 
     Going through Arrow puts the rows into the plan, so Spark knows their size when it chooses a
     join and starts no Python worker to read them.
     """
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from terracetalk import schemas
+from terracetalk.operators.joins import balanced_join
 from terracetalk.session import apply_defaults
 from terracetalk.sources.database import Database
 from terracetalk.sources.parquet import ParquetFolder
@@ -88,7 +89,7 @@ class Tables:
         If ``columns`` are named, links carry them along, once for each row of their entity.
         """
         how = "inner" if columns else "left_semi"
-        links = self.links.join(entities.select("entity_id", *columns), "entity_id", how)
+        links = balanced_join(self.links, entities.select("entity_id", *columns), "entity_id", how)
         return self.replace({schemas.LINKS: links})
 
     def as_known_at(self, time: datetime) -> Self:
@@ -103,8 +104,11 @@ class Tables:
 
     def arrivals(self, tables: Iterable[str]) -> DataFrame:
         """The arrival stamps of all rows of ``tables``, as ``micros`` since the epoch."""
-        stamps = (self.read(table).select(schemas.ARRIVAL_STAMPS[table]) for table in tables)
-        return reduce(DataFrame.union, stamps).toDF("at").select(F.unix_micros("at").alias("micros"))
+        stamps = (
+            self.read(table).select(F.unix_micros(schemas.ARRIVAL_STAMPS[table]).alias("micros"))
+            for table in tables
+        )
+        return reduce(DataFrame.union, stamps)
 
     def verify(self, tables: Iterable[str], stamped: bool = False) -> None:
         """Raise :class:`SourceError` unless each table can be reached and has its columns.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from terracetalk.sources.literals import parameter_table
 from terracetalk.storage.files import Folder
 from terracetalk.storage.scratch import materialize
 
@@ -79,6 +80,8 @@ class VersionedTable:
         stored = self._latest()["partitions"]
         names = stored.keys() if partitions is None else stored.keys() & map(str, partitions)
         paths = [self._folder / folder for name in sorted(names) for folder in stored[name]]
+        if not paths:
+            return parameter_table(self._spark, [], self.schema)
         return self._spark.read.schema(self.schema).parquet(*paths)
 
     def partitions_from(self, first: date) -> list[str]:

@@ -67,7 +67,9 @@ class LineupUpdates(StreamJob):
 
     @cached_property
     def rejected(self) -> VersionedTable:
-        columns = "file_id long, league string, content string, received_at timestamp, status string"
+        columns = """
+            file_id long, league string, content string, received_at timestamp, status string
+        """
         return self.table("rejected", columns, F.col("status"))
 
     def transform(self, feeds: Tables) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from terracetalk.session import state_partitions_for_cores
 from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import Tables
 from terracetalk.storage.files import Folder
@@ -59,7 +60,8 @@ class StreamJob(ABC):
         writer = self.transform(feeds).writeStream.foreachBatch(self._stage_and_store)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=self.folder / "checkpoint")
+        with state_partitions_for_cores(self.spark):
+            return writer.start(checkpointLocation=self.folder / "checkpoint")
 
     def file_feeds(self, landing_dir: str, **options: str) -> Tables:
         """Streams of the Parquet files that land in ``{table}.parquet`` below ``landing_dir``."""
@@ -93,7 +95,7 @@ class StreamJob(ABC):
         with self.folder.workspace() as workspace:
             path = self.folder / f"{workspace}/batch"
             batch.write.parquet(path)
-            plain = StructType([StructField(column.name, column.dataType) for column in batch.schema])
+            plain = StructType([StructField(field.name, field.dataType) for field in batch.schema])
             staged = self.spark.read.schema(plain).parquet(path)
             if not staged.isEmpty():
                 self.store(staged, number)

@@ -29,6 +29,10 @@ def _near_link(stamp: str, reach: timedelta) -> Column:
     return F.col(stamp).between(linked - interval, linked + interval) & within_reach
 
 
+def _lone_links(sessions: DataFrame) -> DataFrame:
+    return sessions.where((F.col("events") == 1) & F.col("link").isNotNull()).select("link.*")
+
+
 class MentionJoin(StreamJob):
     """Appends to ``mentions`` each link with the tweet rows and sentiments that arrive near it."""
 
@@ -62,7 +66,12 @@ class MentionJoin(StreamJob):
 
 
 class UnscoredLinks(StreamJob):
-    """Appends to ``alerts`` each link that no sentiment arrives near."""
+    """Appends to ``alerts`` each link that no sentiment arrives near.
+
+    A link and its sentiments are grouped into sessions, and a link that ends up alone in its
+    session was not served. That takes a quarter of the state of an outer join, and a flood of rows
+    for one link is combined before it is shuffled.
+    """
 
     streamed = (LINKS, SENTIMENTS)
     patience = HOUR
@@ -75,21 +84,24 @@ class UnscoredLinks(StreamJob):
         return self.table("alerts", columns, week_of("linked_at"))
 
     def transform(self, feeds: Tables) -> DataFrame:
-        links = self.in_order(feeds.links, "linked_at")
-        labels = self.in_order(feeds.sentiments, "scored_at").withColumnRenamed("link_id", "link")
-        serves = (F.col("link") == F.col("link_id")) & _near_link("scored_at", self.patience)
-        outcomes = links.join(labels.select("link", "scored_at"), serves, "left")
-        return outcomes.where(F.col("link").isNull()).select(*links.columns)
+        links = feeds.links.withColumn("link", F.struct("*"))
+        links = links.select("link_id", F.col("linked_at").alias("at"), "link")
+        labels = feeds.sentiments.select("link_id", F.col("scored_at").alias("at")).dropna()
+        return _lone_links(
+            self.in_order(links, "at")
+            .unionByName(self.in_order(labels, "at"), allowMissingColumns=True)
+            .groupBy("link_id", F.session_window("at", f"{self.patience.total_seconds()} seconds"))
+            .agg(F.count("*").alias("events"), F.max("link").alias("link"))
+        )
 
     def store(self, batch: DataFrame, number: int | None) -> None:
         overdue = batch.withColumn("deadline_utc", shift("linked_at", self.patience))
         self.alerts.append(unseen_rows(overdue, self.alerts, "linked_at"), mark=number)
 
     def waiting(self) -> DataFrame:
-        """The links that are neither served nor overdue yet, from the join's own state."""
-        state = self.spark.read.format("statestore").option("storeName", "left-keyWithIndexToValue")
-        held = state.load(self.folder / "checkpoint").select("value.*")
-        return held.where(~F.col("matched")).drop("matched")
+        """The links that are neither served nor overdue yet, from the stream's own state."""
+        held = self.spark.read.format("statestore").load(self.folder / "checkpoint")
+        return _lone_links(held.select("value.count", "value.max").toDF("events", "link"))
 
     def finish(self) -> None:
         """Raise alerts for the waiting links too, since no sentiment will come for them."""

@@ -22,4 +22,5 @@ def unseen_rows(batch: DataFrame, seen: VersionedTable, stamp: str) -> DataFrame
     in_span = F.col(stamp).between(F.lit(from_micros(first)), F.lit(from_micros(last)))
     identity = F.struct(*seen.schema.names).alias("identity")
     stored = seen.read(seen.partitions_of(batch)).where(in_span).select(identity)
-    return batch.distinct().select("*", identity).join(stored, "identity", "left_anti").drop("identity")
+    distinct = batch.distinct().select("*", identity)
+    return distinct.join(stored, "identity", "left_anti").drop("identity")

@@ -98,7 +98,8 @@ class BuzzSessions(StreamJob):
             earlier = self.links.read(self.links.partitions_from(since))
             earlier = earlier.withColumn("is_new", F.lit(False))
             tweets = batch.select("tweet_id").distinct()
-            sightings = sightings.unionByName(balanced_join(earlier, tweets, "tweet_id", "left_semi"))
+            same_tweets = balanced_join(earlier, tweets, "tweet_id", "left_semi")
+            sightings = sightings.unionByName(same_tweets)
             if any_bridged:
                 in_full = earlier.join(grown.where(bridged), "entity_id", "left_semi")
                 sightings = sightings.unionByName(in_full)

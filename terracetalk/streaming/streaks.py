@@ -82,7 +82,8 @@ class NegativeStreaks(StreamJob):
 
         def with_closed(runs: DataFrame) -> DataFrame:
             closed = F.coalesce(F.struct(*_ORDER) <= F.col("last_break"), F.lit(False))
-            return balanced_join(runs, last_breaks, "entity_id", "left").withColumn("closed", closed)
+            with_break = balanced_join(runs, last_breaks, "entity_id", "left")
+            return with_break.withColumn("closed", closed)
 
         streaks = _negative_runs(labels).where(F.col("streak_length") >= self.min_length)
         still_pending = (

@@ -21,8 +21,8 @@ from terracetalk.functions.calendar import (
     week_of,
 )
 from terracetalk.functions.labels import count_by_sentiment
+from terracetalk.operators.entities import in_any_league
 from terracetalk.operators.joins import balanced_join
-from terracetalk.operators.lineups import clean_lineup
 from terracetalk.operators.mentions import (
     collapse_fetches,
     dated_tweets,
@@ -40,7 +40,7 @@ from terracetalk.operators.window_totals import (
     half_counts,
     slice_tweets,
 )
-from terracetalk.plans.reports import assemble_reports, daily_specs, league_roster, leagues_of
+from terracetalk.plans.reports import assemble_reports, daily_specs, league_roster
 from terracetalk.schemas import MENTION_COUNTS, NAMED_REPORT_SCHEMA, SENTIMENTS, WINDOW_BOUNDS
 from terracetalk.sources.tables import Source, Tables
 from terracetalk.storage.scratch import materialize
@@ -129,6 +129,7 @@ class TrailingHype(MentionCounter):
 
     def count(self, sentiments: DataFrame, number: int) -> None:
         length, first = DAY // self.step, F.col("first_slice")
+        midpoint = first + length // 2
         end = shift(F.timestamp_micros((first + length) * micros(self.step)), CUTOFF_HOUR * HOUR)
         added = (
             sentiments.join(self._links, "link_id")
@@ -136,7 +137,7 @@ class TrailingHype(MentionCounter):
             .agg(*count_by_sentiment())
             .withColumn("first_slice", F.explode(F.sequence(F.col("slice") - length + 1, "slice")))
             .groupBy(end.alias("window_end_utc"), "entity_id")
-            .agg(*distinct_counts(["total_mentions"], first), *half_counts(first, first + length // 2))
+            .agg(*distinct_counts(["total_mentions"], first), *half_counts(first, midpoint))
         )
         add_up = aggregate_on(self.keys, *sums(["total_mentions", *HALF_COUNTS]))
         self.windows.merge(added, lambda stored, new: score_hype(add_up(stored, new)), mark=number)
@@ -187,13 +188,13 @@ class LiveReports(StreamJob):
 
     @cached_property
     def _roster(self) -> DataFrame:
-        lineup = clean_lineup(self.at_rest.lineups)
-        return materialize(league_roster(self.at_rest.entities, lineup, leagues_of(self._specs)))
+        return materialize(league_roster(self.at_rest))
 
     @cached_property
     def _links(self) -> DataFrame:
         tweets = self._windows.slice_tweets(self.at_rest.tweets)
-        return _link_lookup(self.at_rest.about(self._roster), tweets, "entity_id", *tweets.columns)
+        relevant = self.at_rest.about(in_any_league(self.at_rest.entities))
+        return _link_lookup(relevant, tweets, "entity_id", *tweets.columns)
 
     def transform(self, feeds: Tables) -> DataFrame:
         return feeds.sentiments.drop("scored_at")

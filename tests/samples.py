@@ -50,7 +50,8 @@ def golden_tables() -> dict[str, Rows]:
         (12, at("29 08:59:59"), 3, 8, 1),
         (13, at("29 09:00"), 100, 100, 100),
     ]
-    links = [(10, 1), (11, 1), (12, 1), (13, 1), (10, 2), (11, 2), (12, 2), (12, 3), (12, 4), (12, 5)]
+    tweets_about = {1: [10, 11, 12, 13], 2: [10, 11, 12], 3: [12], 4: [12], 5: [12]}
+    links = [(tweet, named) for named, its_tweets in tweets_about.items() for tweet in its_tweets]
     sentiments = [
         (100, "positive", 1.0),
         (100, "negative", 0.5),
@@ -80,7 +81,13 @@ def golden_tables() -> dict[str, Rows]:
     }
 
 
-GOLDEN_LINEUP_CSV = 'Team,Player\nAlpha FC,Ana One\nAlpha FC,Cy Three\nBeta FC," ANA ONE "\nGamma FC,\n'
+GOLDEN_LINEUP_CSV = """\
+Team,Player
+Alpha FC,Ana One
+Alpha FC,Cy Three
+Beta FC," ANA ONE "
+Gamma FC,
+"""
 
 _CLUBS = ["Alpha FC", "Bärenau, Old Boys", "Čerta 07", "Delta United", "zeta town"]
 _LEAGUES = ["bundesliga", "champions_league"]

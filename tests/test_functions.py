@@ -22,7 +22,8 @@ few_examples = settings(max_examples=8, deadline=None, database=None, derandomiz
 
 
 def evaluate(spark, expression, values, column="x string"):
-    return [value for (value,) in rows_of(parameter_table(spark, zip(values), column).select(expression))]
+    results = parameter_table(spark, zip(values), column).select(expression)
+    return [value for (value,) in rows_of(results)]
 
 
 @pytest.mark.parametrize("places", [2, 3])

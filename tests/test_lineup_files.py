@@ -60,7 +60,8 @@ def listings_with_python(source):
 def garbled_source(make_source):
     rng = random.Random(5)
     headers = ["team,player", '" Team_Name",x,PLAYERNAME', "team,team_name,player", "team,x", ""]
-    headers += ["\N{BYTE ORDER MARK}\nplayer_name,teamname,x", "team,teamname,player", '"team,player']
+    headers += ["\N{BYTE ORDER MARK}\nplayer_name,teamname,x", "team,teamname,player"]
+    headers += ['"team,player', 'team,"player']
     pieces = ["Ana", "b", " ", ",", ",", ",", ";", '"', '""', "\n", "\n", "\r\n", "NA", '"x,\ny"']
     files = [("bundesliga", None), ("bundesliga", "\r\n\n"), ("Bundesliga", "team,player")]
     for _ in range(3000):
@@ -100,15 +101,16 @@ def test_scanning_a_file_on_disk(spark, tmp_path):
 
 
 def test_league_report_uses_the_files_as_one_list(spark, medium_source):
+    listings = enumerate(listings_with_python(medium_source))
     lineups = pa.Table.from_pylist(
         [
             {"line_no": line, "league": league, "team_name": team, "player_name": player}
-            for line, (_, _, league, team, player, *_) in enumerate(listings_with_python(medium_source))
+            for line, (_, _, league, team, player, *_) in listings
         ]
     )
-    statement = (
-        "SELECT * EXCLUDE (report) FROM {{all_reports}} WHERE report = 'champions_league_cumulative'"
-    )
+    statement = """
+        SELECT * EXCLUDE (report) FROM {{all_reports}} WHERE report = 'champions_league_cumulative'
+    """
     expected = run_sql(medium_source, statement, lineups=lineups)
     assert_same_rows(league_report(spark, medium_source), expected)
 

@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from terracetalk import open_tables
@@ -132,7 +131,8 @@ def test_held_out_teams_are_inferred_without_their_tags(spark, medium_source):
 def test_undetermined_effects_are_null(spark, make_source):
     now = at("10 12:00")
     links = links_of([[1], [1, 2]] * 30)
-    labels = [(link, link, ("positive", "negative")[tweet % 2], 1.0, now) for link, tweet, *_ in links]
+    tones = ["positive", "negative"]
+    labels = [(link, link, tones[tweet % 2], 1.0, now) for link, tweet, *_ in links]
     tweets = [(tweet, now, tweet, 0, 0, now) for tweet in range(60)]
     source = make_source(vw_tweets=tweets, tweet_about_entities=links, twitter_sentiments=labels)
     collinear, constant = sorted(rows_of(engagement_drivers(spark, source)))
@@ -143,13 +143,15 @@ def test_planted_campaigns_are_flagged_and_little_else(spark, medium_source, mak
     tables = {table: source_rows(medium_source, table) for table in SOURCE_SCHEMAS}
     well_known = """
         SELECT entity_id FROM tweet_about_entities JOIN entities e ON e.id = entity_id
-        WHERE ingestion_active GROUP BY entity_id ORDER BY count(*) DESC, entity_id LIMIT 2 OFFSET 10
+        WHERE ingestion_active GROUP BY entity_id
+        ORDER BY count(*) DESC, entity_id LIMIT 2 OFFSET 10
     """
     (smeared,), (boosted,) = rows_of(run_sql(medium_source, well_known))
     # Two campaigns, made up for the test: a smear, and a flood of posts with bought likes.
+    campaigns = [(smeared, "negative", 20), (boosted, "neutral", 9000)]
     for number in range(-400, 0):
         time = at("11 12:00") + timedelta(seconds=number)
-        target, label, likes = (smeared, "negative", 20) if number % 2 else (boosted, "neutral", 9000)
+        target, label, likes = campaigns[number % 2]
         tables[TWEETS].append((number, time, 0, likes, 0, time))
         tables[LINKS].append((number, number, target, time))
         tables[SENTIMENTS].append((number, number, label, 0.9, time))

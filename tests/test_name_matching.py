@@ -20,11 +20,10 @@ def test_lost_players_get_their_nearest_entity(spark, request, fixture):
     source = request.getfixturevalue(fixture)
     names = dict(rows_of(run_sql(source, "SELECT id, name FROM entities")))
     listed = rows_of(run_sql(source, "SELECT player_key FROM {{clean_lineups}}"))
+    keys = [(number, key(name)) for number, name in names.items() if key(name)]
     expected = []
     for player in {player for (player,) in listed} - {"", *map(key, names.values())}:
-        distance, number = min(
-            (edit_distance(player, key(name)), number) for number, name in names.items() if key(name)
-        )
+        distance, number = min((edit_distance(player, name), number) for number, name in keys)
         match = (number, names[number], distance) if distance <= 2 else (None, None, None)
         expected.append((player, *match))
     assert sorted(rows_of(lineup_fuzzy_matches(spark, source))) == sorted(expected)

@@ -93,7 +93,7 @@ def test_all_similar_entities_are_found(spark, request, fixture):
         (a, b, len(circles[a] & circles[b]), len(circles[a] | circles[b]))
         for a, b in combinations(compared, 2)
     )
-    expected = [(a, b, both, both / either) for a, b, both, either in overlaps if 2 * both >= either]
+    expected = [(a, b, both, both / union) for a, b, both, union in overlaps if 2 * both >= union]
     assert sorted(rows_of(approx_similar_entities(spark, source))) == expected
 
 

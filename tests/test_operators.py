@@ -75,7 +75,8 @@ def test_coercion_touches_only_count_columns(spark):
 
 def test_hype_of_rows_without_an_id_or_a_total(spark, golden_source):
     tables = open_tables(spark, golden_source)
-    rows = parameter_table(spark, [(1, 4), (77, 100), (None, 9)], longs("entity_id", "total_mentions"))
+    totals = [(1, 4), (77, 100), (None, 9)]
+    rows = parameter_table(spark, totals, longs("entity_id", "total_mentions"))
 
     def hype(frame):
         scored = with_hype_score(frame, tables, DEFAULT_TRAILING)
@@ -161,7 +162,8 @@ def test_components_of_long_chains_and_stars(spark):
     edges = [*pairwise(nodes[:150]), *((nodes[200], leaf) for leaf in nodes[200:260])]
     edges += [(b, a) for a, b in edges[:20]]
     found = connected_components(
-        parameter_table(spark, zip(nodes), "id long"), parameter_table(spark, edges, longs("a", "b"))
+        parameter_table(spark, zip(nodes), longs("id")),
+        parameter_table(spark, edges, longs("a", "b")),
     )
     assert sorted(rows_of(found)) == sorted(components(nodes, edges))
 
@@ -172,7 +174,8 @@ def test_near_matches_equal_brute_force(spark, crowded_block):
 
     def text():
         letters = "".join(rng.choices("abé𝄞", k=rng.randrange(7)))
-        return rng.choice([letters, f"sporting club {letters}", f"{letters[:2]} of the {letters[2:]}"])
+        start, end = letters[:2], letters[2:]
+        return rng.choice([letters, f"sporting club {letters}", f"{start} of the {end}"])
 
     probes, candidates = ({text() for _ in range(150)} for _ in range(2))
     found = near_matches(

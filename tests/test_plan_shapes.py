@@ -59,7 +59,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_source):
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
-@pytest.mark.parametrize(("table", "key"), [(LINKS, "tweet_id"), (SENTIMENTS, "tweet_about_entity_id")])
+@pytest.mark.parametrize(
+    ("table", "key"), [(LINKS, "tweet_id"), (SENTIMENTS, "tweet_about_entity_id")]
+)
 def test_a_key_with_a_third_of_the_rows_is_split(spark, medium_source, table, key):
     tables = open_tables(spark, medium_source)
     hot = F.when(F.xxhash64("id") % 3 == 0, 1).otherwise(F.col(key))

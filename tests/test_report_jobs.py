@@ -40,7 +40,7 @@ def run_status(folder, attempt=""):
 
 
 def request_statuses(folder):
-    lines = (line for part in folder.glob("status/*.json") for line in part.read_text().splitlines())
+    lines = "".join(part.read_text() for part in folder.glob("status/*.json")).splitlines()
     return {record["request_id"]: record for record in map(json.loads, lines)}
 
 

@@ -111,7 +111,8 @@ def test_a_database_is_read_in_id_ranges_with_declared_types(spark):
         answer = "SELECT 5, 900" if "query" in settings else "SELECT 5 id, '7' like_count, 1 other"
         return SimpleNamespace(load=lambda: spark.sql(answer))
 
-    session = SimpleNamespace(read=SimpleNamespace(format=lambda _: SimpleNamespace(options=options)))
+    reader = SimpleNamespace(options=options)
+    session = SimpleNamespace(read=SimpleNamespace(format=lambda _: reader))
     # The address and password are made up for the test; nothing is connected to.
     database = Database("jdbc:postgresql://db.invalid/talk", {"password": "not-real"}, partitions=4)
     tweets = database.read(session, TWEETS)

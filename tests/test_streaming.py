@@ -1,4 +1,4 @@
-"""Streaming jobs give the batch result however their input is cut, and wherever they are stopped."""
+"""Streaming jobs give the batch result however their input is cut, and wherever they stop."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -62,7 +62,7 @@ def test_shuffled_batches_with_a_stop_between_two_commits(
         (NegativeStreaks, "stream_negative_streaks"),
     ],
 )
-def test_a_stopped_replay_in_order_of_arrival(spark, awkward_source, tmp_path, job_type, definition):
+def test_a_stopped_replay_in_arrival_order(spark, awkward_source, tmp_path, job_type, definition):
     rows = sum(len(source_rows(awkward_source, table)) for table in job_type.streamed)
 
     def run():
@@ -76,7 +76,8 @@ def test_a_stopped_replay_in_order_of_arrival(spark, awkward_source, tmp_path, j
 def test_links_are_held_only_until_they_are_served_or_overdue(spark, golden_source, tmp_path):
     links = [(1, at("01 12:00")), (2, at("01 12:00")), (3, at("03 12:00")), (4, at("03 12:00"))]
     land(tmp_path, LINKS, 0, [(link, None, None, time) for link, time in links])
-    land(tmp_path, SENTIMENTS, 0, [(1, 1, None, 1.0, at("01 13:00")), (2, 3, "", 1.0, at("03 11:00"))])
+    sentiments = [(1, 1, None, 1.0, at("01 13:00")), (2, 3, "", 1.0, at("03 11:00"))]
+    land(tmp_path, SENTIMENTS, 0, sentiments)
     job = UnscoredLinks(open_tables(spark, golden_source), str(tmp_path / "job"))
 
     def alerted():
