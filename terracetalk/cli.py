@@ -23,8 +23,9 @@ from terracetalk.quality.integrity import source_integrity_audit
 from terracetalk.session import build_session
 from terracetalk.sources.database import Database
 from terracetalk.sources.tables import Source, SourceError, open_tables
+from terracetalk.streaming.alerts import UnscoredLinks
 from terracetalk.streaming.intake import LineupUpdates, TweetIntake
-from terracetalk.streaming.joins import MentionJoin, UnscoredLinks
+from terracetalk.streaming.mentions import MentionJoin
 from terracetalk.streaming.sessions import BuzzSessions
 from terracetalk.streaming.streaks import NegativeStreaks
 from terracetalk.streaming.totals import HourlyMentions, LiveReports, TrailingHype

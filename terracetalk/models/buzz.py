@@ -20,10 +20,13 @@ from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.scratch import materialize
 
-# How far ordinary days stray however many tweets they have: volume and engagement in natural
-# logarithms, tone on its scale from -1 to 1.
-ORDINARY_SWING = {"volume": 0.35, "tone": 0.1, "engagement": 0.15}
+MEASURES = ("volume", "tone", "engagement")
 
+# The least swing assumed between ordinary days, in natural logarithms or on the scale of tone.
+MIN_SWING = 0.05
+
+# The median of the square of a standard normal variable.
+_MEDIAN_SQUARE = 0.455
 _DAY_KEYS = ["entity_id", "day"]
 _SUMS = ("tweets", "tone", "tone_squares", "engagement", "engagement_squares")
 
@@ -42,23 +45,26 @@ def unusual_buzz_detection(
 
     tweets, others = F.col("tweets"), F.col("other_tweets")
     expected = F.col("expected_tweets")
-    volume_noise = F.sqrt(ORDINARY_SWING["volume"] ** 2 + 1 / (1 + expected) + 1 / others)
-    scored = (
+    described = [*_DAY_KEYS, "has_game", "total_mentions", "tweet_count", "expected_tweets"]
+    judged = materialize(
         _with_exposure(days, games)
         .withColumns({f"other_{name}": _on_other_days(name) for name in _SUMS})
         .where((tweets >= min_tweets) & (others >= min_tweets))
-        .withColumn("expected_tweets", others * F.col("exposure") / F.col("other_exposure"))
+        .withColumns(
+            {
+                "has_game": F.col("has_game").isNotNull(),
+                "tweet_count": tweets,
+                "expected_tweets": others * F.col("exposure") / F.col("other_exposure"),
+            }
+        )
         .select(
-            *_DAY_KEYS,
-            F.col("has_game").isNotNull().alias("has_game"),
-            "total_mentions",
-            tweets.alias("tweet_count"),
-            "expected_tweets",
-            ((F.log1p(tweets) - F.log1p(expected)) / volume_noise).alias("volume_z"),
-            _deviation("tone").alias("tone_z"),
-            _deviation("engagement").alias("engagement_z"),
+            *described,
+            _gap("volume", F.log1p(tweets) - F.log1p(expected), 1 / (1 + expected) + 1 / others),
+            _gap_in_mean("tone"),
+            _gap_in_mean("engagement"),
         )
     )
+    scored = judged.select(*described, *_standard_scores(judged))
     tone, engagement = F.col("tone_z"), F.col("engagement_z")
     anomaly = F.least("volume_z", F.greatest(F.abs(tone), F.abs(engagement)))
     sign = (
@@ -126,10 +132,28 @@ def _on_other_days(column: str) -> Column:
     return F.sum(column).over(Window.partitionBy("entity_id")) - F.col(column)
 
 
-def _deviation(measure: str) -> Column:
-    """How far a day's mean of a per-tweet measure lies from that of the entity's other days."""
+def _gap(measure: str, size: Column, chance: Column) -> Column:
+    """How far a day lies from normal, with the variance that ``chance`` alone would give that."""
+    return F.struct(size.alias("size"), chance.alias("chance")).alias(measure)
+
+
+def _gap_in_mean(measure: str) -> Column:
+    """The gap between a day's mean of a per-tweet measure and that of the entity's other days."""
     tweets, others = F.col("tweets"), F.col("other_tweets")
     usual = F.col(f"other_{measure}") / others
     variance = F.col(f"other_{measure}_squares") / others - usual * usual
-    noise = F.sqrt(ORDINARY_SWING[measure] ** 2 + variance * (1 / tweets + 1 / others))
-    return (F.col(measure) / tweets - usual) / noise
+    return _gap(measure, F.col(measure) / tweets - usual, variance * (1 / tweets + 1 / others))
+
+
+def _standard_scores(judged: DataFrame) -> list[Column]:
+    """Each gap in standard deviations, allowing for the swing that days show beyond chance.
+
+    The swing is learned from the median day, so manipulated days do not inflate it.
+    """
+    gaps = [F.col(measure) for measure in MEASURES]
+    excess = (F.percentile_approx(gap.size**2 / _MEDIAN_SQUARE - gap.chance, 0.5) for gap in gaps)
+    swings = (max(round(value or 0.0, 3), MIN_SWING**2) for value in judged.agg(*excess).first())
+    return [
+        (gap.size / F.sqrt(gap.chance + swing)).alias(f"{measure}_z")
+        for measure, gap, swing in zip(MEASURES, gaps, swings, strict=True)
+    ]

@@ -38,6 +38,12 @@ def with_join_names(table: str, rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(JOIN_NAMES.get(table, {}))
 
 
+def join_columns(table: str) -> list[str]:
+    """A source table's declared columns after :func:`with_join_names`."""
+    names = JOIN_NAMES.get(table, {})
+    return [names.get(column, column) for column in schemas.SOURCE_SCHEMAS[table].names]
+
+
 def _table_property(table: str) -> property:
     return property(lambda tables: with_join_names(table, tables.read(table)))
 

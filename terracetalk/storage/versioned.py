@@ -95,13 +95,14 @@ class VersionedTable:
     def append(
         self, rows: DataFrame, replacing: Iterable[object] = (), mark: int | None = None
     ) -> None:
-        """Add ``rows`` to what is stored, after emptying the partitions in ``replacing``.
+        """Add ``rows`` to what is stored, after dropping the partitions in ``replacing``.
 
         A partition that many appends have fragmented is compacted on the way.
         """
         if self.has_reached(mark):
             return
-        kept = self._commit["partitions"] | {str(name): [] for name in replacing}
+        stored, dropped = self._commit["partitions"], set(map(str, replacing))
+        kept = {name: folders for name, folders in stored.items() if name not in dropped}
         if fragmented := [name for name, folders in kept.items() if len(folders) >= MAX_FRAGMENTS]:
             rows = rows.select(*self.schema.names).union(self.read(fragmented))
             kept |= {name: [] for name in fragmented}
@@ -113,7 +114,8 @@ class VersionedTable:
     ) -> None:
         """Replace the partitions that ``rows`` belong to, and empty the rest of ``partitions``."""
         if not self.has_reached(mark):
-            self._publish({str(name): [] for name in partitions} | self._write(rows), mark)
+            emptied = {str(name): [] for name in partitions}
+            self._publish(self._commit["partitions"] | emptied | self._write(rows), mark)
 
     def merge(self, changes: DataFrame, combine: Combine, mark: int | None = None) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(stored rows, changes)``."""
@@ -153,7 +155,7 @@ class VersionedTable:
         commit = {
             "mark": self._commit["mark"] if mark is None else mark,
             "schema": self.schema.jsonValue(),
-            "partitions": self._commit["partitions"] | partitions,
+            "partitions": partitions,
         }
         self._folder.write_text(_commit_file(self._version + 1), json.dumps(commit))
         self._version, self._commit = self._version + 1, commit

@@ -14,18 +14,20 @@ from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import Tables
 from terracetalk.storage.files import Folder
 from terracetalk.storage.versioned import VersionedTable
-from terracetalk.windows import HOUR, MICROSECOND
+from terracetalk.windows import HOUR
 
 log = logging.getLogger(__name__)
 
+CHECKPOINT = "checkpoint"
 MAX_DELAY = 6 * HOUR
 
 
 class StreamJob(ABC):
     """A stream and the tables that it maintains, all kept in ``output_dir``.
 
-    ``at_rest`` supplies the tables that are not streamed. A job that depends on the order of
-    arrival accepts rows up to ``max_delay`` behind the newest stamp; the others accept any order.
+    ``at_rest`` supplies the tables that are not streamed; they must not change while the job runs.
+    A job that depends on the order of arrival is exact for rows up to ``max_delay`` behind the
+    newest stamp. The others are exact in any order.
 
     Every table commits the number of a batch together with its rows. After a stop, Spark repeats
     the unfinished batch and the tables that already have it skip it, so a new job on the same
@@ -61,7 +63,7 @@ class StreamJob(ABC):
         if trigger:
             writer = writer.trigger(**trigger)
         with state_partitions_for_cores(self.spark):
-            return writer.start(checkpointLocation=self.folder / "checkpoint")
+            return writer.start(checkpointLocation=self.folder / CHECKPOINT)
 
     def file_feeds(self, landing_dir: str, **options: str) -> Tables:
         """Streams of the Parquet files that land in ``{table}.parquet`` below ``landing_dir``."""
@@ -84,11 +86,6 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return VersionedTable(self.spark, self.folder / name, columns, partition)
 
-    def in_order(self, stream: DataFrame, stamp: str) -> DataFrame:
-        """Declare that ``stream`` follows ``stamp`` to within :attr:`max_delay`."""
-        # A watermark has whole milliseconds and also drops the rows that lie exactly on it.
-        return stream.withWatermark(stamp, f"{self.max_delay // MICROSECOND + 2000} microseconds")
-
     def _stage_and_store(self, batch: DataFrame, number: int) -> None:
         # Written out, a batch runs its stateful steps only once, has a known size for the choice
         # of joins, and is read by the main session, where adaptive execution is not turned off.

@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from terracetalk import open_tables
 from terracetalk.schemas import LINKS, SENTIMENTS, TWEETS
+from terracetalk.streaming.alerts import UnscoredLinks
 from terracetalk.streaming.intake import TweetIntake
-from terracetalk.streaming.joins import MentionJoin, UnscoredLinks
+from terracetalk.streaming.mentions import MentionJoin
 from terracetalk.streaming.replay import replay
 from terracetalk.streaming.sessions import BuzzSessions
 from terracetalk.streaming.streaks import NegativeStreaks
@@ -99,13 +100,19 @@ def test_the_join_waits_24_hours_across_a_clock_change_and_then_lets_go(
 ):
     linked, later = datetime(2024, 3, 9, 12, tzinfo=UTC), datetime(2024, 4, 1, tzinfo=UTC)
     fetches = [linked + DAY, linked + DAY + MICROSECOND, later]
-    land(tmp_path, TWEETS, 0, [(1, None, 0, 0, 0, time) for time in fetches])
-    land(tmp_path, LINKS, 0, [(1, 1, None, linked), (2, 2, None, later)])
-    land(tmp_path, SENTIMENTS, 0, [(1, 1, None, None, linked), (2, 3, None, None, later)])
     job = MentionJoin(open_tables(spark, golden_source), str(tmp_path / "job"))
-    progress = job.catch_up(str(tmp_path)).lastProgress
+
+    # Two streams run weeks ahead. Nothing may be released before the third catches up.
+    land(tmp_path, LINKS, 0, [(1, 1, None, linked), (2, 2, None, later)])
+    land(tmp_path, SENTIMENTS, 0, [(1, 1, None, None, linked - DAY), (2, 3, None, None, later)])
+    job.catch_up(str(tmp_path))
+    assert job.held.read().count() == 4
+
+    land(tmp_path, TWEETS, 0, [(1, None, 0, 0, 0, time) for time in fetches])
+    job.catch_up(str(tmp_path))
     assert rows_of(job.result().select("fetched_at")) == [(linked + DAY,)]
-    assert all(join.numRowsRemoved > 0 for join in progress.stateOperators)
+    stamps = job.held.read().selectExpr("coalesce(fetched_at, linked_at, scored_at)")
+    assert rows_of(stamps) == [(later,)] * 3
 
 
 def test_streaks_are_revised_within_a_stamp_and_late_labels_set_aside(spark, make_source, tmp_path):
