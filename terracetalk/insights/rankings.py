@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from terracetalk.functions.scores import net_sentiment
 from terracetalk.functions.tags import is_team_row
 from terracetalk.functions.text import name_key
-from terracetalk.operators.joins import balanced_join
-from terracetalk.operators.mentions import dated_mentions, per_tweet, sums
+from terracetalk.operators.mentions import dated_mentions, per_tweet, sums, with_mention_share
 from terracetalk.operators.ordering import top_rows, with_rank
 from terracetalk.plans.reports import all_reports
 from terracetalk.schemas import MENTION_COUNTS
@@ -62,7 +61,7 @@ def team_share_of_voice(
         )
     )
     ranked = with_rank(teams, ["report"], F.col("total_mentions"), "voice_rank")
-    shared = _with_mention_share(ranked, teams, ["report"], "share_of_voice")
+    shared = with_mention_share(ranked, teams, ["report"], "share_of_voice")
     return shared.select(*teams.columns, "share_of_voice", "voice_rank")
 
 
@@ -79,7 +78,7 @@ def top_players_per_team(
     )
     ranked = with_rank(people, squad, F.col("interest_rate"), "interest_rank")
     leaders = ranked.where(F.col("interest_rank") <= places)
-    return _with_mention_share(leaders, people, squad, "squad_share")
+    return with_mention_share(leaders, people, squad, "squad_share")
 
 
 def top_tweets_per_entity(
@@ -95,11 +94,3 @@ def top_tweets_per_entity(
         F.col("peak_engagement").alias("engagement"),
         (F.col("positive_mentions") - F.col("negative_mentions")).alias("net_label"),
     )
-
-
-def _with_mention_share(
-    rows: DataFrame, population: DataFrame, group: list[str], name: str
-) -> DataFrame:
-    totals = population.groupBy(*group).agg(F.sum("total_mentions").alias("group_mentions"))
-    share = F.col("total_mentions") / F.col("group_mentions")
-    return balanced_join(rows, totals, group).select(*rows.columns, share.alias(name))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.operators.joins import balanced_join
+from terracetalk.operators.joins import balanced_join, in_key_range
 from terracetalk.schemas import ENTITIES, LINKS, MENTION_TABLES, SENTIMENTS, TWEETS
 from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import Source, open_tables
@@ -37,9 +37,9 @@ def source_window_extract(
 
     tables.read(TWEETS).where(window.covers("tweet_date")).write.parquet(extract.location(TWEETS))
     for table, column, parent, parent_column in _DEPENDENT_TABLES:
-        rows = tables.read(table)
-        keys = extract.read(spark, parent).select(F.col(parent_column).alias(column)).distinct()
-        needed = balanced_join(rows, keys, column, "left_semi").select(*rows.columns)
+        keys = extract.read(spark, parent).select(F.col(parent_column).alias(column))
+        rows = tables.read(table).where(in_key_range(keys, column))
+        needed = balanced_join(rows, keys.distinct(), column, "left_semi").select(*rows.columns)
         needed.write.parquet(extract.location(table))
 
     summaries = (_describe(table, extract.read(spark, table)) for table in MENTION_TABLES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import utc_date
-from terracetalk.operators.mentions import dated_tweets, join_mentions
+from terracetalk.operators.mentions import join_mentions
 from terracetalk.schemas import MENTION_TABLES
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import fresh_folder
@@ -38,11 +38,10 @@ def mention_fact_table(
     tables = open_tables(spark, source)
     tables.verify(MENTION_TABLES)
     facts = fact_table(spark, output_dir or fresh_folder(spark, "mention-facts"))
-    if day is None:
-        tweets, replaced = tables.tweets, facts.partitions
-    else:
-        tweets, replaced = dated_tweets(tables, whole_days(day, day)), [day]
-    mentions = join_mentions(tables.links, tables.sentiments, tweets)
+    replaced = facts.partitions
+    if day is not None:
+        tables, replaced = tables.with_tweets(whole_days(day, day).covers("tweet_date")), [day]
+    mentions = join_mentions(tables.links, tables.sentiments, tables.tweets)
     typed = mentions.join(tables.entities.select("entity_id", "entity_type"), "entity_id")
     facts.replace(typed.withColumn("tweet_day", utc_date("tweet_date")), replaced)
     return facts.read()

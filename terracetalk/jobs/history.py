@@ -52,6 +52,8 @@ def report_history_upsert(
     history = history_table(spark, output_dir or fresh_folder(spark, "report-history"))
     roster = materialize(league_roster(tables, [competition]))
     for run_time in sorted(map(as_utc, run_times)):
+        if history.has_reached(to_micros(run_time)):
+            continue
         ends = [daily_cutoff(run_time) - age * DAY for age in range(RESTATED_DAYS + 1)]
         specs = [ReportSpec(league, competition, trailing_24h_window(end)) for end in ends]
         reports = build_reports(tables.as_known_at(run_time), specs, roster)

@@ -1,8 +1,8 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Keeping joins balanced when one key holds much of the data, and small when few keys match."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,12 @@ def balanced_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
+def in_key_range(partners: DataFrame, key: str) -> Column:
+    """A filter on the id ``key`` that keeps every row which could join ``partners``.
+
+    Ids tend to rise with time, so for recent partners the filter, which reaches the scan, skips
+    most of a long history. Finding the range reads one column of ``partners`` straight away.
+    """
+    return F.col(key).between(*partners.agg(F.min(key), F.max(key)).first())

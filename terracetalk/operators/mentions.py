@@ -62,10 +62,9 @@ def entity_links(tables: Tables) -> DataFrame:
     return tables.links.where(F.col("entity_id").isNotNull())
 
 
-def dated_tweets(tables: Tables, window: TimeWindow | None = None) -> DataFrame:
-    """The tweet rows dated in ``window``, or at any time."""
-    dated = window.covers("tweet_date") if window else F.col("tweet_date").isNotNull()
-    return tables.tweets.where(dated)
+def dated_tweets(tables: Tables) -> DataFrame:
+    """The tweet rows that have a date."""
+    return tables.tweets.where(F.col("tweet_date").isNotNull())
 
 
 def dated_mentions(
@@ -75,7 +74,9 @@ def dated_mentions(
 
     ``periods`` are expressions on ``tweet_date`` to group by later, such as its day.
     """
-    tweets = collapse_fetches(dated_tweets(tables, window), **periods)
+    if window is not None:
+        tables = tables.with_tweets(window.covers("tweet_date"))
+    tweets = collapse_fetches(dated_tweets(tables), **periods)
     return join_mentions(entity_links(tables), tables.sentiments, tweets)
 
 
@@ -133,3 +134,12 @@ def mention_increments(mentions: DataFrame, is_new: Column, *keys: str) -> DataF
     signed = per_tweet(mentions.withColumn("sign", F.explode(signs)), *keys, "sign")
     changes = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in MEASURES)
     return signed.groupBy(*keys).agg(*changes).where(F.col("mention_rows") > 0)
+
+
+def with_mention_share(
+    rows: DataFrame, population: DataFrame, group: list[str], name: str
+) -> DataFrame:
+    """Add each row's ``total_mentions`` as a fraction of those of its group in ``population``."""
+    totals = population.groupBy(*group).agg(F.sum("total_mentions").alias("group_mentions"))
+    share = F.col("total_mentions") / F.col("group_mentions")
+    return balanced_join(rows, totals, group).select(*rows.columns, share.alias(name))

@@ -73,11 +73,13 @@ class WindowSet:
         self.windows = sorted(set(windows))
         self.edges = sorted({edge for w in self.windows for edge in (w.start, w.midpoint, w.end)})
 
-    def slice_tweets(self, tweets: DataFrame) -> DataFrame:
-        """The tweets in any of the windows, by slice. The time filter reaches the scan."""
-        in_spans = (span.covers("tweet_date") for span in self._spans())
-        covered = tweets.where(reduce(operator.or_, in_spans, F.lit(False)))
-        return slice_tweets(covered, slice_number(F.col("tweet_date"), self.edges[:-1]))
+    def covers(self, column: str) -> Column:
+        """Whether the timestamp in ``column`` lies in any of the windows."""
+        return reduce(operator.or_, (span.covers(column) for span in self._spans()), F.lit(False))
+
+    def slice_tweets(self, covered_tweets: DataFrame) -> DataFrame:
+        """:func:`slice_tweets` for rows that the windows cover."""
+        return slice_tweets(covered_tweets, slice_number(F.col("tweet_date"), self.edges[:-1]))
 
     def add_up(self, slice_totals: DataFrame) -> DataFrame:
         """Turn totals by :data:`SLICE_KEYS` into :data:`WINDOW_MEASURES` by window and entity."""
@@ -120,6 +122,7 @@ class WindowSet:
 def window_totals(tables: Tables, windows: Iterable[TimeWindow]) -> DataFrame:
     """One row per window and entity mentioned in it, with the :data:`WINDOW_MEASURES`."""
     window_set = WindowSet(windows)
+    tables = tables.with_tweets(window_set.covers("tweet_date"))
     tweets = window_set.slice_tweets(tables.tweets)
     mentions = join_mentions(entity_links(tables), tables.sentiments, tweets)
     return window_set.add_up(mention_totals(mentions, *SLICE_KEYS))

@@ -129,7 +129,7 @@ def all_reports(
     as_of: datetime = DEFAULT_RUN_TIME,
     cutoff_hour: int = CUTOFF_HOUR,
 ) -> DataFrame:
-    """The rows of a run's four reports as one lazy table, told apart by ``report``."""
+    """The rows of a run's four reports as one table, told apart by ``report``."""
     tables = open_tables(spark, source)
     specs = daily_specs(as_of, cutoff_hour)
     return build_reports(tables, specs, league_roster(tables)).drop("tag_team")

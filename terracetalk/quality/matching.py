@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from terracetalk.functions.tags import TEAM, is_team_row, string_tags
 from terracetalk.functions.text import name_key
 from terracetalk.leagues import LEAGUES
-from terracetalk.operators.entities import league_members, named_entities
+from terracetalk.operators.entities import in_any_league, league_members, named_entities
 from terracetalk.operators.joins import balanced_join
 from terracetalk.operators.lineups import clean_lineup, current_teams
+from terracetalk.operators.mentions import count_mentions, dated_mentions, with_mention_share
 from terracetalk.operators.near_matches import near_matches
+from terracetalk.plans.reports import league_roster
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import materialize
+from terracetalk.windows import DEFAULT_CUMULATIVE, TimeWindow
 
 
 def lineup_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,6 +44,24 @@ def lineup_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return tagged.unionByName(only_listed, allowMissingColumns=True).withColumn("status", status)
 
 
+def lineup_filter_losses(
+    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE
+) -> DataFrame:
+    """The mentioned entities that a league's lineup keeps out of its report.
+
+    ``league_share`` is each one's part of all the league's mentions, so it shows which gaps in the
+    lineup are worth closing first.
+    """
+    tables = open_tables(spark, source)
+    keys = ["league", "entity_id"]
+    mentions = dated_mentions(tables.about(in_any_league(tables.entities)), window)
+    members = league_members(tables.entities)
+    mentioned = members.join(count_mentions(mentions, "entity_id"), "entity_id")
+    mentioned = materialize(mentioned.select(*members.columns, "total_mentions"))
+    lost = mentioned.join(league_roster(tables).select(*keys), keys, "left_anti")
+    return with_mention_share(lost, mentioned, ["league"], "league_share")
+
+
 def lineup_fuzzy_matches(spark: SparkSession, source: Source) -> DataFrame:
     """For each listed player whom no entity is named after, the nearest name within two edits."""
     tables = open_tables(spark, source)

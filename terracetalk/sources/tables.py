@@ -2,19 +2,19 @@
 
 import os
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from terracetalk import schemas
-from terracetalk.operators.joins import balanced_join
+from terracetalk.operators.joins import balanced_join, in_key_range
 from terracetalk.session import apply_defaults
 from terracetalk.sources.database import Database
 from terracetalk.sources.parquet import ParquetFolder
@@ -59,9 +59,9 @@ class Tables:
     store: ParquetFolder | Database | None = None
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _subjects: tuple[DataFrame, ...] = field(default=(), repr=False)
 
     tweets = _table_property(schemas.TWEETS)
-    links = _table_property(schemas.LINKS)
     sentiments = _table_property(schemas.SENTIMENTS)
     lineups = _table_property(schemas.LINEUPS)
     lineup_files = _table_property(schemas.LINEUP_FILES)
@@ -77,6 +77,15 @@ class Tables:
             return rows.withColumn("tags", F.to_json("tags"))
         return rows
 
+    @property
+    def links(self) -> DataFrame:
+        """The links, as far as :meth:`about` has left them."""
+        links = with_join_names(schemas.LINKS, self.read(schemas.LINKS))
+        for subjects in self._subjects:
+            how = "left_semi" if subjects.columns == ["entity_id"] else "inner"
+            links = balanced_join(links, subjects, "entity_id", how)
+        return links
+
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema and its own column names."""
         if table in self.frames:
@@ -87,16 +96,26 @@ class Tables:
 
     def replace(self, frames: Mapping[str, DataFrame]) -> Self:
         """The same source with other rows for some of its tables."""
-        return type(self)(self.spark, self.store, {**self.frames, **frames}, self._opened)
+        return replace(self, frames={**self.frames, **frames})
 
     def about(self, entities: DataFrame, *columns: str) -> Self:
         """The same source with only the links to an ``entity_id`` found in ``entities``.
 
         If ``columns`` are named, links carry them along, once for each row of their entity.
         """
-        how = "inner" if columns else "left_semi"
-        links = balanced_join(self.links, entities.select("entity_id", *columns), "entity_id", how)
-        return self.replace({schemas.LINKS: links})
+        return replace(self, _subjects=(*self._subjects, entities.select("entity_id", *columns)))
+
+    def with_tweets(self, condition: Column) -> Self:
+        """The same source with only the tweet rows that meet ``condition``.
+
+        Links and sentiments have no date to filter by, so they are cut to the ranges of ids that
+        can belong to these tweets.
+        """
+        tweets = self.tweets.where(condition)
+        links = with_join_names(schemas.LINKS, self.read(schemas.LINKS))
+        links = links.where(in_key_range(tweets, "tweet_id"))
+        sentiments = self.sentiments.where(in_key_range(links, "link_id"))
+        return self.replace(dict(zip(schemas.FACT_TABLES, (tweets, links, sentiments))))
 
     def as_known_at(self, time: datetime) -> Self:
         """The same source with only the tweets, links and sentiments that came before ``time``."""

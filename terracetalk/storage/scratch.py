@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="terracetalk-")
     if context.getCheckpointDir() is None:
@@ -29,6 +29,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def store_sorted(frame: DataFrame, key: str) -> DataFrame:
+    """Write ``frame`` to Parquet files in which ranges of ``key`` are quickly found."""
+    path = fresh_folder(frame.sparkSession, "lookup")
+    frame.sortWithinPartitions(key).write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, once, into a reliable checkpoint, and cut its lineage."""
     shared_folder(frame.sparkSession)

@@ -49,7 +49,7 @@ def replay(
         for load in range(len(starts) + 1):
             for table in job.streamed:
                 _land(job, table, starts, load)
-            job.catch_up(job.folder / _LANDING)
+            job.catch_up(job.folder / _LANDING, recursiveFileLookup="true")
     job.finish()
     return job.result()
 

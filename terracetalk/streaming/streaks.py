@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import week_of
 from terracetalk.functions.labels import NEGATIVE
-from terracetalk.operators.joins import balanced_join
+from terracetalk.operators.joins import balanced_join, in_key_range
 from terracetalk.operators.mentions import entity_links
 from terracetalk.operators.ordering import with_position
 from terracetalk.schemas import SENTIMENTS
@@ -100,7 +100,8 @@ class NegativeStreaks(StreamJob):
         return self.streaks.read().drop("closed")
 
     def _as_runs(self, sentiments: DataFrame) -> DataFrame:
-        return sentiments.join(entity_links(self.at_rest), "link_id").select(
+        links = entity_links(self.at_rest).where(in_key_range(sentiments, "link_id"))
+        return sentiments.join(links, "link_id").select(
             "entity_id",
             F.col("sentiment_id").alias("first_sentiment_id"),
             F.col("scored_at").alias("started_at"),

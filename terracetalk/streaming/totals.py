@@ -22,7 +22,7 @@ from terracetalk.functions.calendar import (
 )
 from terracetalk.functions.labels import count_by_sentiment
 from terracetalk.operators.entities import in_any_league
-from terracetalk.operators.joins import balanced_join
+from terracetalk.operators.joins import balanced_join, in_key_range
 from terracetalk.operators.mentions import (
     collapse_fetches,
     dated_tweets,
@@ -43,7 +43,7 @@ from terracetalk.operators.window_totals import (
 from terracetalk.plans.reports import assemble_reports, daily_specs, league_roster
 from terracetalk.schemas import MENTION_COUNTS, NAMED_REPORT_SCHEMA, SENTIMENTS, WINDOW_BOUNDS
 from terracetalk.sources.tables import Source, Tables
-from terracetalk.storage.scratch import materialize
+from terracetalk.storage.scratch import materialize, store_sorted
 from terracetalk.storage.versioned import VersionedTable, aggregate_on
 from terracetalk.streaming.job import StreamJob
 from terracetalk.streaming.redelivery import unseen_rows
@@ -54,7 +54,11 @@ from terracetalk.windows import CUTOFF_HOUR, DAY, DEFAULT_RUN_TIME, HOUR
 def _link_lookup(tables: Tables, tweets: DataFrame, *columns: str) -> DataFrame:
     """Links with ``columns`` of their tweets, joined once for all batches."""
     links = balanced_join(entity_links(tables), tweets, "tweet_id")
-    return materialize(links.select("link_id", *columns))
+    return store_sorted(links.select("link_id", *columns), "link_id")
+
+
+def _look_up(sentiments: DataFrame, links: DataFrame) -> DataFrame:
+    return sentiments.join(links.where(in_key_range(sentiments, "link_id")), "link_id")
 
 
 class MentionCounter(StreamJob):
@@ -101,7 +105,7 @@ class HourlyMentions(MentionCounter):
 
     def count(self, sentiments: DataFrame, number: int) -> None:
         peak = F.max("peak_engagement").alias("peak_engagement")
-        mentions = sentiments.join(self._links, "link_id")
+        mentions = _look_up(sentiments, self._links)
         added = mentions.groupBy(*self.keys).agg(*count_by_sentiment(), peak)
         self.hours.merge(added, aggregate_on(self.keys, *sums(MENTION_COUNTS), peak), mark=number)
 
@@ -132,7 +136,7 @@ class TrailingHype(MentionCounter):
         midpoint = first + length // 2
         end = shift(F.timestamp_micros((first + length) * micros(self.step)), CUTOFF_HOUR * HOUR)
         added = (
-            sentiments.join(self._links, "link_id")
+            _look_up(sentiments, self._links)
             .groupBy(*SLICE_KEYS)
             .agg(*count_by_sentiment())
             .withColumn("first_slice", F.explode(F.sequence(F.col("slice") - length + 1, "slice")))
@@ -192,15 +196,16 @@ class LiveReports(StreamJob):
 
     @cached_property
     def _links(self) -> DataFrame:
-        tweets = self._windows.slice_tweets(self.at_rest.tweets)
         relevant = self.at_rest.about(in_any_league(self.at_rest.entities))
+        relevant = relevant.with_tweets(self._windows.covers("tweet_date"))
+        tweets = self._windows.slice_tweets(relevant.tweets)
         return _link_lookup(relevant, tweets, "entity_id", *tweets.columns)
 
     def transform(self, feeds: Tables) -> DataFrame:
         return feeds.sentiments.drop("scored_at")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = materialize(batch.join(self._links, "link_id").select(*self.mentions.schema.names))
+        new = materialize(_look_up(batch, self._links).select(*self.mentions.schema.names))
         touched = new.select("tweet_id").distinct()
         earlier = balanced_join(self.mentions.read(), touched, "tweet_id", "left_semi")
         rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from terracetalk.insights import breakdowns, games, rankings, trends
 from terracetalk.models import engagement
 from terracetalk.network import connections, graph
 from terracetalk.plans import lineups, metrics, reports, requests, sheets, snapshots
-from terracetalk.quality import counting, duplicates, labels, matching
+from terracetalk.quality import counting, duplicates, labels, matching, scores
 from tests.support import assert_matches_definition, physical_plan
 
 QUERIES = [
@@ -41,6 +41,8 @@ QUERIES = [
     labels.rescored_label_changes,
     matching.lineup_reconciliation,
     matching.league_tag_audit,
+    matching.lineup_filter_losses,
+    scores.score_cap_audit,
     breakdowns.tag_metrics,
     breakdowns.geo_rollup,
     breakdowns.confidence_weighted_sentiment,

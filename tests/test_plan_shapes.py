@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from terracetalk import open_tables
 from terracetalk.insights.rankings import top_tweets_per_entity
+from terracetalk.operators.mentions import dated_mentions
 from terracetalk.operators.window_totals import window_totals
 from terracetalk.plans.lineups import load_lineup_files
 from terracetalk.plans.metrics import hype_scores
 from terracetalk.plans.reports import all_reports
 from terracetalk.schemas import FACT_TABLES, LINKS, SENTIMENTS
+from terracetalk.sources.tables import JOIN_NAMES
 from terracetalk.windows import DEFAULT_CUMULATIVE
 from tests.support import physical_plan, sql_settings
 
@@ -35,11 +37,13 @@ def scans(frame, table):
     return re.findall(rf"FileScan .*/{table}\.parquet.*", physical_plan(frame))
 
 
-def test_four_reports_read_each_fact_table_once(spark, small_source):
+def test_four_reports_share_one_pruned_scan_of_each_fact_table(spark, small_source):
     reports = all_reports(spark, small_source)
-    (tweets,), (_,), (_,) = (scans(reports, table) for table in FACT_TABLES)
+    (tweets,), (links,), (sentiments,) = (scans(reports, table) for table in FACT_TABLES)
     assert "GreaterThanOrEqual(tweet_date" in tweets
     assert "LessThan(tweet_date" in tweets
+    assert "GreaterThanOrEqual(tweet_id" in links
+    assert "GreaterThanOrEqual(tweet_about_entity_id" in sentiments
     assert "Broadcast" not in physical_plan(reports)
 
 
@@ -64,7 +68,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_source):
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, medium_source, table, key):
     tables = open_tables(spark, medium_source)
-    hot = F.when(F.xxhash64("id") % 3 == 0, 1).otherwise(F.col(key))
+    in_window = dated_mentions(tables, DEFAULT_CUMULATIVE).first()
+    hot_id = in_window[JOIN_NAMES[table].get(key, key)]
+    hot = F.when(F.xxhash64("id") % 3 == 0, hot_id).otherwise(F.col(key))
     skewed = tables.read(table).withColumn(key, hot).repartition(4)
     totals = window_totals(tables.replace({table: skewed}), [DEFAULT_CUMULATIVE])
     totals.collect()
