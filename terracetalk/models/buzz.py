@@ -28,7 +28,7 @@ MIN_SWING = 0.05
 # The median of the square of a standard normal variable.
 _MEDIAN_SQUARE = 0.455
 _DAY_KEYS = ["entity_id", "day"]
-_SUMS = ("tweets", "tone", "tone_squares", "engagement", "engagement_squares")
+_SUMS = ("tweets", "tone", "engagement", "engagement_squares")
 
 
 def unusual_buzz_detection(
@@ -60,8 +60,8 @@ def unusual_buzz_detection(
         .select(
             *described,
             _gap("volume", F.log1p(tweets) - F.log1p(expected), 1 / (1 + expected) + 1 / others),
-            _gap_in_mean("tone"),
-            _gap_in_mean("engagement"),
+            _tone_gap(),
+            _engagement_gap(),
         )
     )
     scored = judged.select(*described, *_standard_scores(judged))
@@ -80,17 +80,18 @@ def unusual_buzz_detection(
 
 
 def _entity_days(tables: Tables) -> DataFrame:
-    """Per entity and day, the sums that give the mean and variance of its tweets' measures."""
+    """Per entity and day, sums over its tweets, from which any one day can be left out."""
     mentions = dated_mentions(tables, day=utc_date("tweet_date"))
-    measures = {"tone": net_sentiment(), "engagement": log_scale(F.col("peak_engagement"))}
+    engagement = log_scale(F.col("peak_engagement"))
     return (
         per_tweet(mentions, *_DAY_KEYS)
         .groupBy(*_DAY_KEYS)
         .agg(
             F.sum("total_mentions").alias("total_mentions"),
             F.count("*").alias("tweets"),
-            *(F.sum(value).alias(name) for name, value in measures.items()),
-            *(F.sum(value * value).alias(f"{name}_squares") for name, value in measures.items()),
+            F.sum(net_sentiment()).alias("tone"),
+            F.sum(engagement).alias("engagement"),
+            F.sum(engagement * engagement).alias("engagement_squares"),
         )
         .join(active_entities(tables.entities).select("entity_id"), "entity_id")
     )
@@ -137,12 +138,28 @@ def _gap(measure: str, size: Column, chance: Column) -> Column:
     return F.struct(size.alias("size"), chance.alias("chance")).alias(measure)
 
 
-def _gap_in_mean(measure: str) -> Column:
-    """The gap between a day's mean of a per-tweet measure and that of the entity's other days."""
+def _tone_gap() -> Column:
+    """The gap in the log odds of a positive tone, a neutral tweet counting half to each side.
+
+    Net sentiment ends at -1 and 1, so on its own scale even a wholly one-sided day is not far out.
+    """
+
+    def sides(tweets: str, tone: str) -> list[Column]:
+        return [(F.col(tweets) + sign * F.col(tone) + 1) / 2 for sign in (1, -1)]
+
+    good, bad = sides("tweets", "tone")
+    usual_good, usual_bad = sides("other_tweets", "other_tone")
+    chance = 1 / good + 1 / bad + 1 / usual_good + 1 / usual_bad
+    return _gap("tone", F.log(good / bad) - F.log(usual_good / usual_bad), chance)
+
+
+def _engagement_gap() -> Column:
+    """The gap in the mean log engagement of a tweet."""
     tweets, others = F.col("tweets"), F.col("other_tweets")
-    usual = F.col(f"other_{measure}") / others
-    variance = F.col(f"other_{measure}_squares") / others - usual * usual
-    return _gap(measure, F.col(measure) / tweets - usual, variance * (1 / tweets + 1 / others))
+    usual = F.col("other_engagement") / others
+    variance = F.col("other_engagement_squares") / others - usual * usual
+    chance = variance * (1 / tweets + 1 / others)
+    return _gap("engagement", F.col("engagement") / tweets - usual, chance)
 
 
 def _standard_scores(judged: DataFrame) -> list[Column]:
