@@ -29,7 +29,7 @@ from terracetalk.streaming.mentions import MentionJoin
 from terracetalk.streaming.sessions import BuzzSessions
 from terracetalk.streaming.streaks import NegativeStreaks
 from terracetalk.streaming.totals import HourlyMentions, LiveReports, TrailingHype
-from terracetalk.windows import CUTOFF_HOUR, TimeWindow
+from terracetalk.windows import CUTOFF_HOUR, TimeWindow, as_utc
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +51,12 @@ STREAM_JOBS = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job. Returns 1 if its source is unusable or a daily report failed, else 0."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job = options.pop("job")
     if "start" in options:
+        if options["start"] >= options["end"]:
+            parser.error("--start must lie before --end")
         options["window"] = TimeWindow(options.pop("start"), options.pop("end"))
     try:
         result = job(spark or build_session(), **options)
@@ -106,6 +109,10 @@ def _source(text: str) -> Source:
     return Database(text, {key: os.environ[name] for key, name in variables if name in os.environ})
 
 
+def _instant(text: str) -> datetime:
+    return as_utc(datetime.fromisoformat(text))
+
+
 def _league_file(text: str) -> tuple[str, str]:
     league, path = text.split("=", 1)
     return league_named(league).name, path
@@ -114,7 +121,8 @@ def _league_file(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="terracetalk", epilog="Times without a zone are in UTC.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    instant, day = {"type": datetime.fromisoformat}, {"type": date.fromisoformat}
+    instant, day = {"type": _instant}, {"type": date.fromisoformat}
+    hour = {"type": int, "choices": range(24), "metavar": "HOUR"}
     known_options = {
         "name": {"choices": STREAM_JOBS},
         "--source": {"type": _source, "required": True, "help": "folder of tables, or JDBC URL"},
@@ -123,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         "--landing": {"required": True, "help": "folder in which the streamed tables' files land"},
         "--every": {"help": "keep running, at an interval such as '1 minute'"},
         "--as-of": {**instant, "default": datetime.now(UTC), "help": "run time; now by default"},
-        "--cutoff-hour": {"type": int, "choices": range(24), "default": CUTOFF_HOUR},
+        "--cutoff-hour": {**hour, "default": CUTOFF_HOUR, "help": "when reporting days end, in UTC"},
         "--league": {"choices": LEAGUES, "required": True},
         "--lineup": {"type": _league_file, "nargs": "+", "default": [], "metavar": "LEAGUE=FILE"},
         "--start": {**instant, "required": True},

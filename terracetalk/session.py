@@ -1,7 +1,6 @@
 """Spark settings that the library works best with."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -35,32 +34,23 @@ SESSION_DEFAULTS = {
 }
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is local rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply each of :data:`RUNTIME_DEFAULTS` that the session's owner has left unset."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if runs_on_one_machine(spark):
+        # Spark's 200 partitions cost files in every shuffle and a state store each in a stream.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-@contextmanager
-def state_partitions_for_cores(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start in this block a state partition per core, unless a number is set.
-
-    A stream keeps its first number for good, and every partition costs a store and files in every
-    batch, so Spark's fixed default suits neither small nor large clusters.
-    """
-    key = "spark.sql.shuffle.partitions"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` override the library's defaults."""
     builder = SparkSession.builder.appName("terracetalk")

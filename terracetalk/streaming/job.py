@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from terracetalk.session import state_partitions_for_cores
 from terracetalk.sources.parquet import ParquetFolder
-from terracetalk.sources.tables import Tables
+from terracetalk.sources.tables import SourceError, Tables
 from terracetalk.storage.files import Folder
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import HOUR
@@ -67,6 +67,8 @@ class StreamJob(ABC):
 
     def file_feeds(self, landing_dir: str, **options: str) -> Tables:
         """Streams of the Parquet files that land in ``{table}.parquet`` below ``landing_dir``."""
+        if not Folder(self.spark, landing_dir).exists():
+            raise SourceError(f"the landing folder {landing_dir} does not exist")
         landing = ParquetFolder(landing_dir)
         streams = {name: landing.read_stream(self.spark, name, **options) for name in self.streamed}
         return Tables(self.spark, frames=streams)

@@ -43,12 +43,13 @@ from terracetalk.operators.window_totals import (
 from terracetalk.plans.reports import assemble_reports, daily_specs, league_roster
 from terracetalk.schemas import MENTION_COUNTS, NAMED_REPORT_SCHEMA, SENTIMENTS, WINDOW_BOUNDS
 from terracetalk.sources.tables import Source, Tables
+from terracetalk.storage.report_files import run_id_at
 from terracetalk.storage.scratch import materialize, store_sorted
 from terracetalk.storage.versioned import VersionedTable, aggregate_on
 from terracetalk.streaming.job import StreamJob
 from terracetalk.streaming.redelivery import unseen_rows
 from terracetalk.streaming.replay import replay
-from terracetalk.windows import CUTOFF_HOUR, DAY, DEFAULT_RUN_TIME, HOUR
+from terracetalk.windows import CUTOFF_HOUR, DAY, DEFAULT_RUN_TIME, HOUR, daily_cutoff
 
 
 def _link_lookup(tables: Tables, tweets: DataFrame, *columns: str) -> DataFrame:
@@ -155,7 +156,8 @@ class LiveReports(StreamJob):
     """Keeps the four daily reports of a run made at ``as_of`` current in ``reports``.
 
     Report rows also store the totals behind their scores, so a batch can be added to them. The
-    mention rows so far are kept in ``mentions``, to tell which mentions and tweets are new.
+    mention rows so far are kept in ``mentions``, to tell which mentions and tweets are new. Each
+    cutoff has a folder of its own in ``output_dir``.
     """
 
     streamed = (SENTIMENTS,)
@@ -169,7 +171,7 @@ class LiveReports(StreamJob):
         as_of: datetime = DEFAULT_RUN_TIME,
         cutoff_hour: int = CUTOFF_HOUR,
     ) -> None:
-        super().__init__(at_rest, output_dir)
+        super().__init__(at_rest, f"{output_dir}/{run_id_at(daily_cutoff(as_of, cutoff_hour))}")
         self._specs = daily_specs(as_of, cutoff_hour)
         self._windows = WindowSet(spec.window for spec in self._specs)
 
