@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         "--landing": {"required": True, "help": "folder in which the streamed tables' files land"},
         "--every": {"help": "keep running, at an interval such as '1 minute'"},
         "--as-of": {**instant, "default": datetime.now(UTC), "help": "run time; now by default"},
-        "--cutoff-hour": {**hour, "default": CUTOFF_HOUR, "help": "when reporting days end, in UTC"},
+        "--cutoff-hour": {**hour, "default": CUTOFF_HOUR, "help": "when reporting days end"},
         "--league": {"choices": LEAGUES, "required": True},
         "--lineup": {"type": _league_file, "nargs": "+", "default": [], "metavar": "LEAGUE=FILE"},
         "--start": {**instant, "required": True},
