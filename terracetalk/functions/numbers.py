@@ -18,7 +18,8 @@ def parse_number(cell: Column) -> Column:
 
     A cast alone would be too generous: it reads ``12d`` as 12.
     """
-    return finite_or_zero(F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double")))
+    number = finite_or_zero(cell.try_cast("double"))
+    return F.when(cell.rlike(_DECIMAL_NUMBER), number).otherwise(0.0)
 
 
 def truncate(number: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.network.graph import CoMentionGraph, both_ways
-from terracetalk.operators.joins import balanced_join
 from terracetalk.operators.ordering import with_rank
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import materialize
@@ -22,6 +21,7 @@ def approx_similar_entities(
     source: Source,
     min_jaccard: Fraction = Fraction(1, 2),
     min_circle: int = 5,
+    chunk_size: int = 1024,
 ) -> DataFrame:
     """The pairs of entities whose circles have a Jaccard similarity of at least ``min_jaccard``."""
 
@@ -41,31 +41,51 @@ def approx_similar_entities(
         .join(larger.where(enough(F.col("large_rest"), F.col("large_size"))), "partner")
         .where(F.array("small_size", "small") < F.array("large_size", "large"))
         .where(enough(at_best, sizes - at_best))
-        .select("small", "large", sizes.alias("sizes"))
+        .select("small", "large", "small_size", "large_size")
         .distinct()
     )
-    common, either = F.col("count"), F.col("sizes") - F.col("count")
+    common = F.col("common_partners")
     return (
-        candidates.join(smaller, "small")
-        .join(larger, ["large", "partner"], "left_semi")
-        .groupBy("small", "large", "sizes")
-        .count()
-        .where(enough(common, either))
+        _count_common(candidates, circles, chunk_size)
+        .where(enough(common, sizes - common))
         .select(
             F.least("small", "large").alias("entity_a"),
             F.greatest("small", "large").alias("entity_b"),
-            common.alias("common_partners"),
-            (common / either).alias("jaccard"),
+            common,
+            (common / (sizes - common)).alias("jaccard"),
         )
     )
 
 
+def _count_common(pairs: DataFrame, circles: DataFrame, chunk_size: int) -> DataFrame:
+    """Intersect circles as arrays, cutting large ones by hash into chunks of about ``chunk_size``.
+
+    A circle's number of chunks is a power of two, so each chunk of the larger circle can only meet
+    one chunk of the smaller.
+    """
+
+    def chunk_of(hashed: Column, size: str) -> Column:
+        doublings = F.ceil(F.log2(F.ceil(F.col(size) / chunk_size)))
+        return F.pmod(hashed, F.pow(F.lit(2), doublings).cast("long"))
+
+    chunk = chunk_of(F.xxhash64("partner"), "size")
+    chunks = circles.groupBy("entity_id", chunk).agg(F.collect_list("partner"))
+    return (
+        pairs.join(chunks.toDF("large", "large_chunk", "large_members"), "large")
+        .withColumn("chunk", chunk_of(F.col("large_chunk"), "small_size"))
+        .join(chunks.toDF("small", "chunk", "small_members"), ["small", "chunk"])
+        .withColumn("common_partners", F.size(F.array_intersect("small_members", "large_members")))
+        .groupBy(*pairs.columns)
+        .agg(F.sum("common_partners").alias("common_partners"))
+    )
+
+
 def _circles(edges: DataFrame, min_circle: int) -> DataFrame:
     """Each circle's members, with its ``size`` and the ``rest``: how many of them are no rarer."""
-    degrees = edges.groupBy("entity_id").count()
+    degrees = materialize(edges.groupBy("entity_id").count())
     compared = degrees.toDF("entity_id", "size").where(F.col("size") >= min_circle)
-    members = balanced_join(edges, compared, "entity_id")
-    members = balanced_join(members, degrees.toDF("partner", "popularity"), "partner")
+    popularity = degrees.toDF("partner", "popularity")
+    members = edges.join(popularity, "partner").join(compared, "entity_id")
     ranked = with_rank(members, ["entity_id"], -F.col("popularity"), "rarity")
     rest = F.col("size") - F.col("rarity") + 1
     return ranked.select("entity_id", "partner", "size", rest.alias("rest"))

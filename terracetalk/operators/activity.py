@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terracetalk.operators.ordering import top_rows
 from terracetalk.operators.scoring import numeric_counts
+from terracetalk.storage.scratch import materialize
 
 # The summary line, and how many of the affected teams it names.
 LINE_FORMAT = "%s: %s rows | zero-rows: %s"
@@ -31,7 +32,7 @@ def summarise_activity(
     ``zero_teams`` names the first teams that have a zero row, by the ascending columns ``order``.
     """
     team_name = F.col(team) if team in rows.columns else F.lit(None)
-    per_team = (
+    per_team = materialize(
         rows.withColumn("is_zero", zero_activity_flag(rows))
         .groupBy(label, team_name.cast("string").alias("team"))
         .agg(

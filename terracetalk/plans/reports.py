@@ -19,10 +19,9 @@ from terracetalk.operators.lineups import clean_lineup, match_lineup
 from terracetalk.operators.mentions import avg_confidence
 from terracetalk.operators.scoring import score_hype, with_interest_metrics
 from terracetalk.operators.window_totals import window_totals
-from terracetalk.schemas import ACTIVITY_COUNTS, REPORT_COLUMNS, WINDOW_BOUNDS
+from terracetalk.schemas import REPORT_COLUMNS, WINDOW_BOUNDS
 from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.tables import Source, Tables, open_tables
-from terracetalk.storage.scratch import materialize
 from terracetalk.windows import (
     CUTOFF_HOUR,
     DEFAULT_RUN_TIME,
@@ -111,7 +110,7 @@ def assemble_reports(
 
 
 def audit_reports(reports: DataFrame, specs: Iterable[ReportSpec]) -> DataFrame:
-    """One summary row for each of ``specs``, even an empty one. ``reports`` is read twice."""
+    """One summary row for each of ``specs``, even an empty one."""
     names = spec_table(reports.sparkSession, specs).select("report")
     return for_every_label(summarise_activity(reports, "report", report_order()), names).select(
         "report",
@@ -144,6 +143,4 @@ def report_audit(
     """Count each daily report's rows, teams and zero rows, and warn of empty reports."""
     tables = open_tables(spark, source)
     specs = daily_specs(as_of, cutoff_hour)
-    reports = build_reports(tables, specs, league_roster(tables))
-    needed = reports.select("report", "team_name", "tag_team", "entity_id", *ACTIVITY_COUNTS)
-    return audit_reports(materialize(needed), specs)
+    return audit_reports(build_reports(tables, specs, league_roster(tables)), specs)

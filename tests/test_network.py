@@ -81,8 +81,11 @@ def test_nearest_team(spark, make_source):
     }
 
 
-@pytest.mark.parametrize("fixture", ["awkward_source", "medium_source"])
-def test_all_similar_entities_are_found(spark, request, fixture):
+@pytest.mark.parametrize(
+    ("fixture", "chunk_size"),
+    [("awkward_source", 1024), ("medium_source", 1024), ("medium_source", 4)],
+)
+def test_all_similar_entities_are_found(spark, request, fixture, chunk_size):
     source = request.getfixturevalue(fixture)
     circles = defaultdict(set)
     for a, b in shared_tweets(source):
@@ -94,7 +97,8 @@ def test_all_similar_entities_are_found(spark, request, fixture):
         for a, b in combinations(compared, 2)
     )
     expected = [(a, b, both, both / union) for a, b, both, union in overlaps if 2 * both >= union]
-    assert sorted(rows_of(approx_similar_entities(spark, source))) == expected
+    found = approx_similar_entities(spark, source, chunk_size=chunk_size)
+    assert sorted(rows_of(found)) == expected
 
 
 def test_communities_beat_the_teams_and_are_repeatable(spark, small_source):
