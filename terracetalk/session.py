@@ -26,7 +26,7 @@ SESSION_DEFAULTS = {
     # Unlike the legacy INT96, this type has the statistics that time filters are pushed down to.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column operation doubles the time to build a plan.
+    # Recording a Python call site for every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same stages batch after batch, more of them than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

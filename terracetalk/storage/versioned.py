@@ -128,7 +128,7 @@ class VersionedTable:
         self.replace(combine(self.read(touched), changes), touched, mark)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read. Removing them is left to the owner."""
+        """Folders that the current version does not read, and that may go while nothing writes."""
         used = {folder for folders in self._latest()["partitions"].values() for folder in folders}
         return [
             self._folder / folder
