@@ -1,18 +1,22 @@
 """A single league report, checked against the lineup files that were sent in."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.leagues import CHAMPIONS_LEAGUE, league_named
 from terracetalk.plans.reports import ReportSpec, build_reports, league_roster, report_order
 from terracetalk.schemas import LINEUP_FILES, MENTION_TABLES, REPORT_COLUMNS
-from terracetalk.sources.lineup_files import lineup_from_files
+from terracetalk.sources.lineup_files import OK, as_one_lineup, parse_lineup_files
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.files import Folder
 from terracetalk.storage.report_files import run_id_at, write_report_csv
 from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.windows import DEFAULT_CUMULATIVE, TimeWindow
 
+log = logging.getLogger(__name__)
+
 
 def league_report(
     spark: SparkSession,
@@ -24,16 +28,22 @@ def league_report(
     """Write one league's report over ``window`` as CSV, and return its rows.
 
     The report is named after the league and the window's end. The league's usable lineup files
-    count as one list, in the order they were sent; rejected ones add nothing. An unknown league
-    raises ``ValueError``.
+    count as one list, in the order they were sent; rejected ones are logged and add nothing. An
+    unknown league raises ``ValueError``.
     """
     spec = ReportSpec(league, league_named(league), window)
     tables = open_tables(spark, source)
     tables.verify((*MENTION_TABLES, LINEUP_FILES))
-    lineup = materialize(lineup_from_files(tables.lineup_files.where(F.col("league") == league)))
-    roster = league_roster(tables, [spec.league], lineup)
+    roster = league_roster(tables, [spec.league], _sent_lineup(tables.lineup_files, league))
     ordered = build_reports(tables, [spec], roster).orderBy(*report_order())
     report = materialize(ordered.select(*REPORT_COLUMNS))
     folder = Folder(spark, output_dir or fresh_folder(spark, "league-report"))
     write_report_csv(report, folder, f"{league}_{run_id_at(window.end)}")
     return report
+
+
+def _sent_lineup(files: DataFrame, league: str) -> DataFrame:
+    parsed = materialize(parse_lineup_files(files.where(F.col("league") == league)).drop("content"))
+    if faults := dict(parsed.where(F.col("status") != OK).groupBy("status").count().collect()):
+        log.warning("lineup files of %s were rejected: %s", league, faults)
+    return as_one_lineup(parsed)

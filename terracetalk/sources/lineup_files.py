@@ -67,10 +67,9 @@ def lineup_rows(parsed_files: DataFrame) -> DataFrame:
     )
 
 
-def lineup_from_files(files: DataFrame) -> DataFrame:
+def as_one_lineup(parsed_files: DataFrame) -> DataFrame:
     """The accepted files as one lineup, in which later files and later rows come last."""
-    rows = lineup_rows(parse_lineup_files(files))
-    return rows.withColumn("line_no", F.struct("file_id", "row_no"))
+    return lineup_rows(parsed_files).withColumn("line_no", F.struct("file_id", "row_no"))
 
 
 def scan_lineup_csv(spark: SparkSession, path: str, league: str) -> DataFrame:
@@ -80,12 +79,13 @@ def scan_lineup_csv(spark: SparkSession, path: str, league: str) -> DataFrame:
         F.lit(league_named(league).name).alias("league"),
         F.col("value").alias("content"),
     )
-    statuses = [row.status for row in parse_lineup_files(files).select("status").take(2)]
+    parsed = parse_lineup_files(files)
+    statuses = [row.status for row in parsed.select("status").take(2)]
     if len(statuses) > 1:
         raise LineupFileError(f"{path} holds several files; load them as the lineup_files table")
     if statuses != [OK]:
         raise LineupFileError(f"lineup file {path} is rejected: {next(iter(statuses), 'empty')}")
-    return lineup_from_files(files)
+    return as_one_lineup(parsed)
 
 
 def _header_places(column: str) -> Column:

@@ -6,6 +6,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from terracetalk.functions.text import MISSING_VALUE_TOKENS
 from terracetalk.jobs.league import league_report
@@ -16,7 +17,7 @@ from terracetalk.storage.versioned import VersionedTable
 from terracetalk.streaming.intake import LineupUpdates, stream_lineup_updates
 from terracetalk.streaming.replay import replay
 from tests.samples import at
-from tests.support import assert_same_rows, rows_of, run_sql, source_rows
+from tests.support import assert_same_rows, rows_of, run_sql, source_rows, stopping_before_commit
 
 
 def read_with_python(league, content):
@@ -100,7 +101,7 @@ def test_scanning_a_file_on_disk(spark, tmp_path):
         scan_lineup_csv(spark, str(path), "sunday_league")
 
 
-def test_league_report_uses_the_files_as_one_list(spark, medium_source):
+def test_league_report_uses_the_files_as_one_list(spark, medium_source, caplog):
     listings = enumerate(listings_with_python(medium_source))
     lineups = pa.Table.from_pylist(
         [
@@ -113,6 +114,7 @@ def test_league_report_uses_the_files_as_one_list(spark, medium_source):
     """
     expected = run_sql(medium_source, statement, lineups=lineups)
     assert_same_rows(league_report(spark, medium_source), expected)
+    assert "lineup files of champions_league were rejected" in caplog.text
 
 
 def test_streamed_files_never_override_newer_ones(spark, medium_source, tmp_path):
@@ -122,8 +124,12 @@ def test_streamed_files_never_override_newer_ones(spark, medium_source, tmp_path
         files.setdefault((league, player), set()).add(file_id)
     expected = sorted((*key, *listing, len(files[key])) for key, listing in latest.items())
 
-    in_loads = replay(LineupUpdates, spark, medium_source, str(tmp_path), load_rows=70)
-    assert sorted(rows_of(in_loads)) == expected
+    def in_loads():
+        return replay(LineupUpdates, spark, medium_source, str(tmp_path), load_rows=70)
+
+    with stopping_before_commit(4), pytest.raises(StreamingQueryException, match="Stopped"):
+        in_loads()
+    assert sorted(rows_of(in_loads())) == expected
     assert sorted(rows_of(stream_lineup_updates(spark, medium_source))) == expected
 
     rejected = VersionedTable(spark, str(tmp_path / "rejected")).read()
