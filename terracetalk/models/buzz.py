@@ -22,12 +22,14 @@ from terracetalk.storage.scratch import materialize
 
 MEASURES = ("volume", "tone", "engagement")
 
-# The least swing assumed between ordinary days, in natural logarithms or on the scale of tone.
+# The least swing assumed between ordinary days, in natural logarithms like all three measures.
 MIN_SWING = 0.05
 
 # The median of the square of a standard normal variable.
 _MEDIAN_SQUARE = 0.455
+
 _DAY_KEYS = ["entity_id", "day"]
+_SHOWN = (*_DAY_KEYS, "has_game", "total_mentions", "tweet_count", "expected_tweets")
 _SUMS = ("tweets", "tone", "engagement", "engagement_squares")
 
 
@@ -39,32 +41,8 @@ def unusual_buzz_detection(
     A day is judged if it has ``min_tweets`` tweets and the entity's other days together do too.
     ``reason`` names the stronger of the two signs that come with a flagged surge.
     """
-    tables = open_tables(spark, source)
-    games = materialize(game_days(tables))
-    days = materialize(_entity_days(tables).join(games, _DAY_KEYS, "left"))
-
-    tweets, others = F.col("tweets"), F.col("other_tweets")
-    expected = F.col("expected_tweets")
-    described = [*_DAY_KEYS, "has_game", "total_mentions", "tweet_count", "expected_tweets"]
-    judged = materialize(
-        _with_exposure(days, games)
-        .withColumns({f"other_{name}": _on_other_days(name) for name in _SUMS})
-        .where((tweets >= min_tweets) & (others >= min_tweets))
-        .withColumns(
-            {
-                "has_game": F.col("has_game").isNotNull(),
-                "tweet_count": tweets,
-                "expected_tweets": others * F.col("exposure") / F.col("other_exposure"),
-            }
-        )
-        .select(
-            *described,
-            _gap("volume", F.log1p(tweets) - F.log1p(expected), 1 / (1 + expected) + 1 / others),
-            _tone_gap(),
-            _engagement_gap(),
-        )
-    )
-    scored = judged.select(*described, *_standard_scores(judged))
+    judged = materialize(_gaps_from_normal(open_tables(spark, source), min_tweets))
+    scored = judged.select(*_SHOWN, *_standard_scores(judged))
     tone, engagement = F.col("tone_z"), F.col("engagement_z")
     anomaly = F.least("volume_z", F.greatest(F.abs(tone), F.abs(engagement)))
     sign = (
@@ -79,6 +57,22 @@ def unusual_buzz_detection(
     )
 
 
+def _gaps_from_normal(tables: Tables, min_tweets: int) -> DataFrame:
+    """The days that can be judged, with a :func:`_gap` for each of the :data:`MEASURES`."""
+    games = materialize(game_days(tables))
+    days = materialize(_entity_days(tables).join(games, _DAY_KEYS, "left"))
+    tweets, others, expected = map(F.col, ("tweets", "other_tweets", "expected_tweets"))
+    surge = _gap("volume", F.log1p(tweets) - F.log1p(expected), 1 / (1 + expected) + 1 / others)
+    return (
+        _with_exposure(days, games)
+        .withColumns({f"other_{name}": _on_other_days(name) for name in _SUMS})
+        .where((tweets >= min_tweets) & (others >= min_tweets))
+        .withColumn("expected_tweets", others * F.col("exposure") / F.col("other_exposure"))
+        .withColumns({"has_game": F.col("has_game").isNotNull(), "tweet_count": tweets})
+        .select(*_SHOWN, surge, _tone_gap(), _engagement_gap())
+    )
+
+
 def _entity_days(tables: Tables) -> DataFrame:
     """Per entity and day, sums over its tweets, from which any one day can be left out."""
     mentions = dated_mentions(tables, day=utc_date("tweet_date"))

@@ -10,6 +10,7 @@ left out, so a crowded block is the same problem again on shorter texts, and is
 """
 
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,17 @@ SEGMENTS = 5
 SEGMENTS_WITHIN_GROUPS = MAX_EDITS + 1
 
 
+class _Layout(NamedTuple):
+    """Two gaps, by their segment bounds, and how much longer each is in the probe."""
+
+    first_start: int
+    first_end: int
+    second_start: int
+    second_end: int
+    first_growth: int
+    second_growth: int
+
+
 def near_matches(
     probes: DataFrame,
     probe_text: str,
@@ -51,9 +63,10 @@ def near_matches(
         SEGMENTS_WITHIN_GROUPS if within else SEGMENTS,
         crowded_block,
     )
+    same_group = F.col("_probe_group") == F.col("_candidate_group")
     return (
         pairs.withColumn("distance", F.levenshtein(probe_text, candidate_text, MAX_EDITS))
-        .where(F.when(F.col("_probe_group") == F.col("_candidate_group"), F.col("distance") >= 0))
+        .where(same_group & (F.col("distance") >= 0))
         .drop("_block", "_probe_group", "_candidate_group")
         .distinct()
     )
@@ -65,7 +78,8 @@ def _pairs_in_blocks(
     """Cut the blocks of both sides further, and pair the rows of those that are small enough."""
     layouts = _layouts(segments)
     probes = _refine(probes, segments, layouts)
-    candidates = _refine(candidates, segments, [one for one in layouts if one[4:] == (0, 0)])
+    unshifted = [layout for layout in layouts if layout.first_growth == layout.second_growth == 0]
+    candidates = _refine(candidates, segments, unshifted)
     crowded = materialize(
         candidates.where(F.length("_rest") > MAX_EDITS)
         .groupBy("_block")
@@ -73,35 +87,38 @@ def _pairs_in_blocks(
         .where(F.col("count") > crowded_block)
     )
     if crowded.isEmpty():
-        return probes.drop("_rest").join(candidates.drop("_rest").hint("merge"), "_block")
+        return _pair_up(probes, candidates)
 
     roomy = candidates.join(crowded, "_block", "left_anti")
     crowded_probes = materialize(probes.join(crowded, "_block", "left_semi"))
     probed = crowded_probes.select("_block").distinct()
     crowded_candidates = materialize(balanced_join(candidates, probed, "_block", "left_semi"))
-    return (
-        probes.drop("_rest")
-        .join(roomy.drop("_rest").hint("merge"), "_block")
-        .unionByName(_pairs_in_blocks(crowded_probes, crowded_candidates, SEGMENTS, crowded_block))
-    )
+    refined = _pairs_in_blocks(crowded_probes, crowded_candidates, SEGMENTS, crowded_block)
+    return _pair_up(probes, roomy).unionByName(refined)
+
+
+def _pair_up(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    # Spark's size estimates ignore the many rows per text, so it must not choose to broadcast.
+    return probes.drop("_rest").join(candidates.drop("_rest").hint("merge"), "_block")
 
 
-def _layouts(segments: int) -> list[tuple[int, ...]]:
-    """Each way to leave two gaps: their four segment bounds, and by how much each has grown."""
+def _layouts(segments: int) -> list[_Layout]:
+    """Each way for two edits to fall. Neighbouring segments make one gap, which can hold both."""
     layouts = []
     for first, second in combinations(range(segments), 2):
         if second == first + 1:
-            growths = range(-MAX_EDITS, MAX_EDITS + 1)
-            layouts += [(first, first, first, second + 1, 0, growth) for growth in growths]
+            bounds = first, first, first, second + 1
+            growths = product([0], range(-MAX_EDITS, MAX_EDITS + 1))
         else:
+            bounds = first, first + 1, second, second + 1
             growths = product((-1, 0, 1), repeat=2)
-            layouts += [(first, first + 1, second, second + 1, *growth) for growth in growths]
+        layouts += [_Layout(*bounds, *growth) for growth in growths]
     return layouts
 
 
-def _refine(rows: DataFrame, segments: int, layouts: list[tuple[int, ...]]) -> DataFrame:
+def _refine(rows: DataFrame, segments: int, layouts: list[_Layout]) -> DataFrame:
     """One row per layout: the kept parts join the ``_block``, and the gaps become the ``_rest``."""
-    table = ", ".join(f"array{layout}" for layout in layouts)
+    table = ", ".join(f"array{tuple(layout)}" for layout in layouts)
     *bounds, first_growth, second_growth = (F.col("_layout")[index] for index in range(6))
     growth = first_growth + second_growth
     candidate_length = F.length("_rest") - growth
