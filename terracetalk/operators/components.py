@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terracetalk.operators.joins import balanced_join
-from terracetalk.storage.scratch import materialize
+from terracetalk.storage.scratch import LoopState
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -17,22 +17,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has one column of distinct ids, and ``edges`` two; direction does not matter.
     """
-    ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    stars = materialize(
-        ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    )
-    while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+    roots = component_roots(edges)
     labelled = (
         nodes.toDF("node")
-        .join(stars.withColumnRenamed("high", "node"), "node", "left")
-        .select("node", F.coalesce("low", "node").alias("component"))
+        .join(roots, "node", "left")
+        .select("node", F.coalesce("root", "node").alias("component"))
     )
-    leaves = stars.groupBy(F.col("low").alias("component")).count()
+    leaves = roots.groupBy(F.col("root").alias("component")).count()
     sized = balanced_join(labelled, leaves, "component", "left")
     return sized.select("node", "component", (F.zeroifnull("count") + 1).alias("size"))
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that is not the least of its component, with the ``root`` that is."""
+    ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    state = LoopState(edges.sparkSession)
+    stars = state.replace(
+        ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    )
+    while not _are_stars(stars):
+        stars = state.replace(_small_star(_large_star(stars)))
+    return stars.toDF("node", "root")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to its least neighbour, if that is less than itself."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")

@@ -20,6 +20,14 @@ def balanced_join(
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Count ``rows``, which must be narrow, and have them broadcast if there are at most ``most``.
+
+    A longer table is returned as it is, and so joined by a shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def in_key_range(partners: DataFrame, key: str) -> Column:
     """A filter on the id ``key`` that keeps every row which could join ``partners``.
 

@@ -36,7 +36,7 @@ SESSION_DEFAULTS = {
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is local rather than on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

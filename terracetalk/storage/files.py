@@ -64,6 +64,10 @@ class Folder:
         if not self._file_system.rename(self._locate(name), target):
             raise OSError(f"cannot rename {self / name} to {self / new_name}")
 
+    def discard(self, name: str) -> None:
+        """Delete working files. Only for what the caller itself has written in this run."""
+        self._file_system.delete(self._locate(name), True)
+
     @contextmanager
     def workspace(self) -> Iterator[str]:
         """Create a subfolder with a fresh name, hidden from Spark's readers, for one block."""
@@ -72,4 +76,4 @@ class Folder:
         try:
             yield name
         finally:
-            self._file_system.delete(self._locate(name), True)
+            self.discard(name)

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from terracetalk.session import runs_on_one_machine
+from terracetalk.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,14 +32,44 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to Parquet in the shared folder and read it back.
+
+    Spark then plans with the true size of the rows, and can skip columns and row groups.
+    """
+    return _write_and_read(frame, fresh_folder(frame.sparkSession, "stored"))
+
+
 def store_sorted(frame: DataFrame, key: str) -> DataFrame:
     """Write ``frame`` to Parquet files in which ranges of ``key`` are quickly found."""
-    path = fresh_folder(frame.sparkSession, "lookup")
-    frame.sortWithinPartitions(key).write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return store(frame.sortWithinPartitions(key))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, once, into a reliable checkpoint, and cut its lineage."""
+    """Compute ``frame`` now, once, into a reliable checkpoint, and cut its lineage.
+
+    A checkpoint inherits its plan's size estimate, which every self-join squares. A loop would
+    soon spend all its time on that number, so it must keep its passes in a :class:`LoopState`.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+class LoopState:
+    """A table that a loop replaces pass after pass. Only the latest pass stays on disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, fresh_folder(spark, "loop"))
+        self._passes = 0
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` and return it. The table returned before can no longer be read."""
+        self._passes += 1
+        stored = _write_and_read(frame, self._folder / f"pass-{self._passes}")
+        self._folder.discard(f"pass-{self._passes - 1}")
+        return stored
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
