@@ -12,13 +12,16 @@ from terracetalk.functions.text import without_idle_escapes
 TEAM = "team"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LEADING_NUMBER = r"^\s*\[\s*(-?\d[\d.eE+-]*)"
 
 
 def tag_list(tags: Column | str) -> Column:
     """The elements of a JSON array as text; null for anything that is not a valid array."""
-    # Spark stops reading at the closing bracket. Inside an object, text after it is an error.
-    wrapped = F.concat(F.lit('{"tags":'), tags, F.lit("}"))
-    return F.from_json(wrapped, "tags array<string>", _STRICT_JSON)["tags"]
+    # Spark stops reading at a closing bracket, so it overlooks text after the array. No such text
+    # is both a valid rest of an object and a valid rest of an array of one element.
+    in_object = F.concat(F.lit('{"tags":'), tags, F.lit("}"))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), tags, F.lit("]"))) == 1
+    return F.when(is_one_value, F.from_json(in_object, "tags array<string>", _STRICT_JSON)["tags"])
 
 
 def string_tags(tags: Column | str) -> Column:
@@ -33,8 +36,12 @@ def string_tags(tags: Column | str) -> Column:
 
 
 def first_tag(tags: Column | str) -> Column:
-    """The first element of a JSON array as text, or null if there is none."""
-    return F.get(tag_list(tags), 0)
+    """The first element of a JSON array as text, a number as it is written; else null."""
+    written = F.regexp_extract(tags, _LEADING_NUMBER, 1)
+    head = F.transform(
+        F.slice(tag_list(tags), 1, 1), lambda text: F.coalesce(F.nullif(written, F.lit("")), text)
+    )
+    return F.get(head, 0)
 
 
 def tags_match(patterns: Iterable[str]) -> Column:

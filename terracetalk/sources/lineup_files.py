@@ -35,7 +35,7 @@ def parse_lineup_files(files: DataFrame) -> DataFrame:
         F.when(F.col("league") == name, split_records(F.col("content"), league.lineup_separator))
         for name, league in LEAGUES.items()
     )
-    header = F.transform(F.get("records", 0), lambda cell: name_key(cell_text(cell)))
+    header = F.transform(F.get("records", 0), _header_name)
     accepted = F.col("status") == OK
     return (
         files.withColumn("records", F.coalesce(*by_league))
@@ -88,6 +88,11 @@ def scan_lineup_csv(spark: SparkSession, path: str, league: str) -> DataFrame:
     return as_one_lineup(parsed)
 
 
+def _header_name(cell: Column) -> Column:
+    """A name is trimmed and lower-cased, and only then loses its byte-order marks."""
+    return F.replace(name_key(cell_text(cell)), F.lit("\ufeff"))
+
+
 def _header_places(column: str) -> Column:
     """Where the header has ``column`` or, failing that, one of its aliases."""
 

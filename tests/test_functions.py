@@ -68,6 +68,15 @@ def test_first_tag(spark):
         "['A']": None,
         '["A"': None,
         '["A"] more': None,
+        '["a"]}': None,
+        '["a"]]': None,
+        '["a"],"x":1': None,
+        '["a"],"tags":["b"]': None,
+        '["a"],["b"]': None,
+        " [ 1.50 ] ": "1.50",
+        "[-1E+2, 3]": "-1E+2",
+        "[1.50": None,
+        "[true]": "true",
         None: None,
     }
     assert evaluate(spark, first_tag("x"), cases) == list(cases.values())
