@@ -1,7 +1,7 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect.
 
-Each package has a ``sql`` folder that states what its queries return, with their default
-parameters, as directly as possible. The tests hold the Spark plans to these statements.
+Each package has a ``sql`` folder that states what its queries return, for one sample run
+time, as directly as possible. The tests hold the Spark plans to these statements.
 """
 
 import re

@@ -10,7 +10,7 @@ from terracetalk.operators.entities import active_entities
 from terracetalk.operators.labels import first_and_last_labels
 from terracetalk.operators.mentions import across_entities, dated_mentions, per_tweet
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.windows import DEFAULT_CUMULATIVE, TimeWindow
+from terracetalk.windows import TimeWindow
 
 PLACE_COLUMNS = ("geo_country", "geo_state", "geo_city")
 
@@ -18,9 +18,7 @@ PLACE_COLUMNS = ("geo_country", "geo_state", "geo_city")
 GEO_LEVELS = ("city", "state", "country", "all")
 
 
-def tag_metrics(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE
-) -> DataFrame:
+def tag_metrics(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
     """The mentions of active entities by tag, for every tag at once."""
     tables = open_tables(spark, source)
     tags = F.array_distinct(F.array_compact(tag_list("tags")))
@@ -42,9 +40,7 @@ def tag_metrics(
     )
 
 
-def geo_rollup(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE
-) -> DataFrame:
+def geo_rollup(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
     """The mentions of active entities by city, with subtotals by state and country and a total."""
     tables = open_tables(spark, source)
     level = F.get(F.lit(list(GEO_LEVELS)), F.bit_count(F.grouping_id()))
@@ -65,7 +61,7 @@ def geo_rollup(
 
 
 def confidence_weighted_sentiment(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE
+    spark: SparkSession, source: Source, window: TimeWindow
 ) -> DataFrame:
     """Each entity's tone from the latest label of each link, weighted by its confidence.
 

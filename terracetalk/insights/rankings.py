@@ -14,11 +14,11 @@ from terracetalk.plans.reports import all_reports
 from terracetalk.schemas import MENTION_COUNTS
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import materialize
-from terracetalk.windows import DEFAULT_CUMULATIVE, DEFAULT_RUN_TIME, TimeWindow
+from terracetalk.windows import TimeWindow
 
 
 def hype_leaderboard(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_RUN_TIME, places: int = 10
+    spark: SparkSession, source: Source, as_of: datetime, places: int = 10
 ) -> DataFrame:
     """The most hyped teams and the most hyped people of each daily report."""
     board = F.when(is_team_row(), "teams").otherwise("people")
@@ -37,9 +37,7 @@ def hype_leaderboard(
     )
 
 
-def team_share_of_voice(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def team_share_of_voice(spark: SparkSession, source: Source, as_of: datetime) -> DataFrame:
     """Each daily report rolled up to teams, players included, with their share and rank."""
     own_mentions = F.when(is_team_row(), F.col("total_mentions")).otherwise(0)
     teams = materialize(
@@ -66,7 +64,7 @@ def team_share_of_voice(
 
 
 def top_players_per_team(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_RUN_TIME, places: int = 3
+    spark: SparkSession, source: Source, as_of: datetime, places: int = 3
 ) -> DataFrame:
     """Each team's people of most interest, ties included, with their share of its mentions."""
     squad = ["report", "team_key"]
@@ -82,7 +80,7 @@ def top_players_per_team(
 
 
 def top_tweets_per_entity(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE, places: int = 3
+    spark: SparkSession, source: Source, window: TimeWindow, places: int = 3
 ) -> DataFrame:
     """Each entity's tweets with the most engagement, and their net label."""
     tweets = per_tweet(dated_mentions(open_tables(spark, source), window), "entity_id")

@@ -42,8 +42,8 @@ def partition_of(spec: ReportSpec) -> str:
 def report_backfill(
     spark: SparkSession,
     source: Source,
-    first_day: date = date(2024, 1, 1),
-    last_day: date = date(2024, 1, 31),
+    first_day: date,
+    last_day: date,
     cutoff_hour: int = CUTOFF_HOUR,
     output_dir: str | None = None,
     cutoffs_per_pass: int = 16,

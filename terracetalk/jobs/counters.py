@@ -12,7 +12,6 @@ from terracetalk.schemas import TWEETS
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import fresh_folder
 from terracetalk.storage.versioned import VersionedTable
-from terracetalk.windows import DEFAULT_LOAD_STARTS
 
 COUNTER_COLUMNS = """
     tweet_id long, tweet_date timestamp, retweet_count long, like_count long, reply_count long,
@@ -52,7 +51,7 @@ def upsert_fetches(counters: VersionedTable, fetches: DataFrame) -> None:
 def tweet_counters_upsert(
     spark: SparkSession,
     source: Source,
-    load_starts: Sequence[datetime] = DEFAULT_LOAD_STARTS,
+    load_starts: Sequence[datetime] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge all tweet rows into the table, load by load, and return it."""

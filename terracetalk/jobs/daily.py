@@ -28,7 +28,7 @@ from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.files import Folder
 from terracetalk.storage.report_files import run_id_at, write_report_csv
 from terracetalk.storage.scratch import fresh_folder, materialize
-from terracetalk.windows import CUTOFF_HOUR, DEFAULT_RUN_TIME
+from terracetalk.windows import CUTOFF_HOUR
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +121,7 @@ def run_daily_reports(
 def daily_report_run(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = DEFAULT_RUN_TIME,
+    as_of: datetime | None = None,
     cutoff_hour: int = CUTOFF_HOUR,
     output_dir: str | None = None,
 ) -> DataFrame:

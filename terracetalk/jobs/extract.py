@@ -10,7 +10,7 @@ from terracetalk.schemas import ENTITIES, LINKS, MENTION_TABLES, SENTIMENTS, TWE
 from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import fresh_folder
-from terracetalk.windows import DEFAULT_CUMULATIVE, TimeWindow
+from terracetalk.windows import TimeWindow
 
 # After the tweets: each table and column, and the extracted table and column that it must match.
 _DEPENDENT_TABLES = (
@@ -21,10 +21,7 @@ _DEPENDENT_TABLES = (
 
 
 def source_window_extract(
-    spark: SparkSession,
-    source: Source,
-    window: TimeWindow = DEFAULT_CUMULATIVE,
-    output_dir: str | None = None,
+    spark: SparkSession, source: Source, window: TimeWindow, output_dir: str | None = None
 ) -> DataFrame:
     """Copy the window's tweets with their links, sentiments and entities, all unchanged.
 

@@ -1,7 +1,7 @@
 """A history of 24-hour reports in which recent days are restated as late rows arrive."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import DAY, as_utc, daily_cutoff, to_micros, trailing_24h_window
 
-DEFAULT_RUN_TIMES = tuple(datetime(2024, 1, day, 9, tzinfo=UTC) for day in range(25, 30))
 RESTATED_DAYS = 2
 
 HISTORY_COLUMNS = """
@@ -36,7 +35,7 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
 def report_history_upsert(
     spark: SparkSession,
     source: Source,
-    run_times: Sequence[datetime] = DEFAULT_RUN_TIMES,
+    run_times: Sequence[datetime],
     league: str = BUNDESLIGA.name,
     output_dir: str | None = None,
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.leagues import CHAMPIONS_LEAGUE, league_named
+from terracetalk.leagues import league_named
 from terracetalk.plans.reports import ReportSpec, build_reports, league_roster, report_order
 from terracetalk.schemas import LINEUP_FILES, MENTION_TABLES, REPORT_COLUMNS
 from terracetalk.sources.lineup_files import OK, as_one_lineup, parse_lineup_files
@@ -13,7 +13,7 @@ from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.files import Folder
 from terracetalk.storage.report_files import run_id_at, write_report_csv
 from terracetalk.storage.scratch import fresh_folder, materialize
-from terracetalk.windows import DEFAULT_CUMULATIVE, TimeWindow
+from terracetalk.windows import TimeWindow
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 def league_report(
     spark: SparkSession,
     source: Source,
-    league: str = CHAMPIONS_LEAGUE.name,
-    window: TimeWindow = DEFAULT_CUMULATIVE,
+    league: str,
+    window: TimeWindow,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write one league's report over ``window`` as CSV, and return its rows.

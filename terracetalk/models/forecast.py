@@ -21,10 +21,7 @@ LEVEL_DAYS = 28
 
 
 def mention_forecast(
-    spark: SparkSession,
-    source: Source,
-    first_day: date = date(2024, 1, 24),
-    last_day: date = date(2024, 1, 30),
+    spark: SparkSession, source: Source, first_day: date, last_day: date
 ) -> DataFrame:
     """One-day-ahead forecasts for every active entity and day, next to what really happened.
 

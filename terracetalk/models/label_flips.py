@@ -1,6 +1,6 @@
 """Which first labels are likely to change when a link is scored again."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,7 @@ from terracetalk.storage.scratch import materialize
 from terracetalk.windows import as_utc
 
 
-def label_flip_model(
-    spark: SparkSession, source: Source, train_before: datetime = datetime(2024, 1, 22, tzinfo=UTC)
-) -> DataFrame:
+def label_flip_model(spark: SparkSession, source: Source, train_before: datetime) -> DataFrame:
     """The chance of a flip for each link that was first scored at ``train_before`` or later.
 
     The model learns from earlier links that were scored again, and sees only a link's first label

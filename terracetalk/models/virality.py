@@ -1,6 +1,6 @@
 """Which new tweets will reach the engagement at which the engagement score is full."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,7 @@ PRIOR_TWEETS = 10
 FEATURES = ("mean_pull", "best_pull", "fame", "breadth", "positive_share", "negative_share")
 
 
-def viral_tweet_model(
-    spark: SparkSession, source: Source, train_before: datetime = datetime(2024, 1, 22, tzinfo=UTC)
-) -> DataFrame:
+def viral_tweet_model(spark: SparkSession, source: Source, train_before: datetime) -> DataFrame:
     """The chance of going viral for each tweet dated ``train_before`` or later, and the outcome.
 
     A tweet is judged by its labels and by how the entities it names did in the training tweets.

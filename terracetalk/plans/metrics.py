@@ -15,7 +15,7 @@ from terracetalk.operators.window_totals import HALF_COUNTS, window_totals
 from terracetalk.plans.reports import report_order
 from terracetalk.schemas import INTEREST_COLUMNS, METRIC_COLUMNS
 from terracetalk.sources.tables import Source, Tables, open_tables
-from terracetalk.windows import DEFAULT_CUMULATIVE, DEFAULT_TRAILING, TimeWindow
+from terracetalk.windows import TimeWindow
 
 
 def tagged_metrics(tables: Tables, window: TimeWindow, patterns: Sequence[str]) -> DataFrame:
@@ -34,7 +34,7 @@ def league_entities(spark: SparkSession, source: Source) -> DataFrame:
 def league_metrics(
     spark: SparkSession,
     source: Source,
-    window: TimeWindow = DEFAULT_CUMULATIVE,
+    window: TimeWindow,
     patterns: Sequence[str] = CHAMPIONS_LEAGUE.tag_patterns,
 ) -> DataFrame:
     """Mentions, labels, tweets and engagement per entity, with its ``position`` in the report."""
@@ -45,7 +45,7 @@ def league_metrics(
 def single_pattern_metrics(
     spark: SparkSession,
     source: Source,
-    window: TimeWindow = DEFAULT_TRAILING,
+    window: TimeWindow,
     pattern: str = BUNDESLIGA.tag_patterns[0],
 ) -> DataFrame:
     """:func:`league_metrics` for a league that one tag pattern selects."""
@@ -55,7 +55,7 @@ def single_pattern_metrics(
 def interest_metrics(
     spark: SparkSession,
     source: Source,
-    window: TimeWindow = DEFAULT_CUMULATIVE,
+    window: TimeWindow,
     patterns: Sequence[str] = CHAMPIONS_LEAGUE.tag_patterns,
 ) -> DataFrame:
     """Each entity's net sentiment, engagement scores, label shares and interest rate."""
@@ -66,7 +66,7 @@ def interest_metrics(
 def hype_scores(
     spark: SparkSession,
     source: Source,
-    window: TimeWindow = DEFAULT_CUMULATIVE,
+    window: TimeWindow,
     patterns: Sequence[str] = CHAMPIONS_LEAGUE.tag_patterns,
 ) -> DataFrame:
     """Each entity's hype: how recent its mentions are, how its tone moves and how many it has."""
@@ -75,19 +75,14 @@ def hype_scores(
     return score_hype(totals).select("entity_id", "total_mentions", "recent_mentions", "hype_score")
 
 
-def half_window_comparison(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_TRAILING
-) -> DataFrame:
+def half_window_comparison(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
     """Every mentioned entity's counts in the two halves of a window, and its sentiment trend."""
     totals = window_totals(open_tables(spark, source), [window])
     return totals.select("entity_id", *HALF_COUNTS, sentiment_trend().alias("sentiment_trend"))
 
 
 def apply_lineup(
-    spark: SparkSession,
-    source: Source,
-    league: str = CHAMPIONS_LEAGUE.name,
-    window: TimeWindow = DEFAULT_CUMULATIVE,
+    spark: SparkSession, source: Source, window: TimeWindow, league: str = CHAMPIONS_LEAGUE.name
 ) -> DataFrame:
     """The mentioned entities that a league's lineup keeps, under their listed teams, in order."""
     tables = open_tables(spark, source)

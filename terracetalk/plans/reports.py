@@ -22,13 +22,7 @@ from terracetalk.operators.window_totals import window_totals
 from terracetalk.schemas import REPORT_COLUMNS, WINDOW_BOUNDS
 from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.tables import Source, Tables, open_tables
-from terracetalk.windows import (
-    CUTOFF_HOUR,
-    DEFAULT_RUN_TIME,
-    WINDOW_KINDS,
-    TimeWindow,
-    daily_cutoff,
-)
+from terracetalk.windows import CUTOFF_HOUR, WINDOW_KINDS, TimeWindow, daily_cutoff
 
 
 @dataclass(frozen=True)
@@ -123,10 +117,7 @@ def audit_reports(reports: DataFrame, specs: Iterable[ReportSpec]) -> DataFrame:
 
 
 def all_reports(
-    spark: SparkSession,
-    source: Source,
-    as_of: datetime = DEFAULT_RUN_TIME,
-    cutoff_hour: int = CUTOFF_HOUR,
+    spark: SparkSession, source: Source, as_of: datetime, cutoff_hour: int = CUTOFF_HOUR
 ) -> DataFrame:
     """The rows of a run's four reports as one table, told apart by ``report``."""
     tables = open_tables(spark, source)
@@ -135,10 +126,7 @@ def all_reports(
 
 
 def report_audit(
-    spark: SparkSession,
-    source: Source,
-    as_of: datetime = DEFAULT_RUN_TIME,
-    cutoff_hour: int = CUTOFF_HOUR,
+    spark: SparkSession, source: Source, as_of: datetime, cutoff_hour: int = CUTOFF_HOUR
 ) -> DataFrame:
     """Count each daily report's rows, teams and zero rows, and warn of empty reports."""
     tables = open_tables(spark, source)

@@ -11,7 +11,7 @@ from terracetalk.operators.lineups import clean_lineup, match_lineup
 from terracetalk.operators.scoring import with_hype_score, with_interest_metrics
 from terracetalk.schemas import ACTIVITY_COUNTS, INTEREST_COLUMNS
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.windows import DEFAULT_CUMULATIVE, TimeWindow
+from terracetalk.windows import TimeWindow
 
 
 def sheet_interest_metrics(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,9 +20,7 @@ def sheet_interest_metrics(spark: SparkSession, source: Source) -> DataFrame:
     return scored.select("row_id", *ACTIVITY_COUNTS, *INTEREST_COLUMNS)
 
 
-def sheet_hype_scores(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE
-) -> DataFrame:
+def sheet_hype_scores(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
     """Every sheet row's hype, from its own total and its entity's mentions in ``window``."""
     tables = open_tables(spark, source)
     scored = with_hype_score(tables.sheets, tables, window)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from terracetalk.operators.ordering import with_position
 from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.windows import DEFAULT_RUN_TIME, as_utc
+from terracetalk.windows import as_utc
 
 # The ids of the entities shown in the demo.
 DEMO_ENTITY_IDS = (3191, 1238, 19704, 19705, 19703, 762, 3476, 825, 841)
@@ -53,9 +53,9 @@ def pre_game_snapshot(
     spark: SparkSession,
     source: Source,
     entity_ids: Sequence[int] = DEMO_ENTITY_IDS,
-    as_of: datetime | None = DEFAULT_RUN_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """The attributes and geography of the listed entities. ``as_of=None`` uses the clock."""
+    """The attributes and geography of the listed entities, stamped ``as_of`` or by the clock."""
     return snapshot(open_tables(spark, source).entities, entity_ids, PRE_GAME_COLUMNS, as_of)
 
 
@@ -63,7 +63,7 @@ def live_post_snapshot(
     spark: SparkSession,
     source: Source,
     entity_ids: Sequence[int] = DEMO_ENTITY_IDS,
-    as_of: datetime | None = DEFAULT_RUN_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The listed entities in the live layout, with zeros in place of its metrics.
 
@@ -75,7 +75,7 @@ def live_post_snapshot(
 
 
 def watchlist_snapshots(
-    spark: SparkSession, source: Source, as_of: datetime | None = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """The pre-game snapshots of all games at once: one row per watchlist row of a known entity."""
     tables = open_tables(spark, source)

@@ -9,22 +9,13 @@ from terracetalk.operators.entities import in_any_league, league_members
 from terracetalk.operators.joins import balanced_join
 from terracetalk.operators.mentions import dated_mentions, dated_tweets, join_mentions, sums
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.windows import (
-    CUTOFF_HOUR,
-    DAY,
-    DEFAULT_CUMULATIVE,
-    DEFAULT_TRAILING,
-    HOUR,
-    TimeWindow,
-)
+from terracetalk.windows import CUTOFF_HOUR, DAY, HOUR, TimeWindow
 
 # How long a run could wait after the cutoff.
 WAITS = {"ready_at_cutoff": 0 * HOUR, "ready_after_1h": HOUR, "ready_after_24h": DAY}
 
 
-def engagement_fanout_audit(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE
-) -> DataFrame:
+def engagement_fanout_audit(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
     """Per entity, the engagement as reported and as it would be if each tweet counted once."""
     return (
         dated_mentions(open_tables(spark, source), window)
@@ -67,9 +58,7 @@ def late_arrival_impact(
     )
 
 
-def silent_entities(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_TRAILING
-) -> DataFrame:
+def silent_entities(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
     """League entities without a mention in ``window``, with their last mention before it.
 
     The reason is ``unscored`` if tweets named the entity but no link was scored, else

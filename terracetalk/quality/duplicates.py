@@ -12,12 +12,10 @@ from terracetalk.operators.mentions import across_entities, dated_mentions, per_
 from terracetalk.operators.near_matches import near_matches
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import materialize
-from terracetalk.windows import DEFAULT_CUMULATIVE, TimeWindow
+from terracetalk.windows import TimeWindow
 
 
-def duplicate_entity_metrics(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE
-) -> DataFrame:
+def duplicate_entity_metrics(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
     """The names that several entities share, with their mentions in ``window`` combined."""
     tables = open_tables(spark, source)
     entities = named_entities(tables.entities)

@@ -14,7 +14,7 @@ from terracetalk.operators.near_matches import near_matches
 from terracetalk.plans.reports import league_roster
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import materialize
-from terracetalk.windows import DEFAULT_CUMULATIVE, TimeWindow
+from terracetalk.windows import TimeWindow
 
 
 def lineup_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,9 +44,7 @@ def lineup_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return tagged.unionByName(only_listed, allowMissingColumns=True).withColumn("status", status)
 
 
-def lineup_filter_losses(
-    spark: SparkSession, source: Source, window: TimeWindow = DEFAULT_CUMULATIVE
-) -> DataFrame:
+def lineup_filter_losses(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
     """The mentioned entities that a league's lineup keeps out of its report.
 
     ``league_share`` is each one's part of all the league's mentions, so it shows which gaps in the

@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from terracetalk.functions.scores import FULL_ENGAGEMENT, FULL_HYPE_MENTIONS, FULL_INTEREST_MENTIONS
 from terracetalk.plans.reports import all_reports
 from terracetalk.sources.tables import Source
-from terracetalk.windows import DEFAULT_RUN_TIME
 
 
-def score_cap_audit(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def score_cap_audit(spark: SparkSession, source: Source, as_of: datetime) -> DataFrame:
     """Per daily report and limit, the rows beyond it and their share of the report's mentions.
 
     Beyond a cap, more talk no longer raises a score, so the score cannot tell those rows apart.

@@ -15,7 +15,6 @@ from pyspark.sql.types import ArrayType
 
 from terracetalk import schemas
 from terracetalk.operators.joins import balanced_join, in_key_range
-from terracetalk.session import apply_defaults
 from terracetalk.sources.database import Database
 from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.windows import as_utc
@@ -168,8 +167,7 @@ Source = str | os.PathLike | Database | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Open a folder or database, and give the session the library's default settings."""
-    apply_defaults(spark)
+    """Open a folder or database. The session's settings are left as they are."""
     if isinstance(source, Tables):
         return source
     if isinstance(source, Database):

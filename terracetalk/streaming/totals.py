@@ -49,7 +49,7 @@ from terracetalk.storage.versioned import VersionedTable, aggregate_on
 from terracetalk.streaming.job import StreamJob
 from terracetalk.streaming.redelivery import unseen_rows
 from terracetalk.streaming.replay import replay
-from terracetalk.windows import CUTOFF_HOUR, DAY, DEFAULT_RUN_TIME, HOUR, daily_cutoff
+from terracetalk.windows import CUTOFF_HOUR, DAY, HOUR, daily_cutoff
 
 
 def _link_lookup(tables: Tables, tweets: DataFrame, *columns: str) -> DataFrame:
@@ -165,11 +165,7 @@ class LiveReports(StreamJob):
     buckets = 8
 
     def __init__(
-        self,
-        at_rest: Tables,
-        output_dir: str,
-        as_of: datetime = DEFAULT_RUN_TIME,
-        cutoff_hour: int = CUTOFF_HOUR,
+        self, at_rest: Tables, output_dir: str, as_of: datetime, cutoff_hour: int = CUTOFF_HOUR
     ) -> None:
         super().__init__(at_rest, f"{output_dir}/{run_id_at(daily_cutoff(as_of, cutoff_hour))}")
         self._specs = daily_specs(as_of, cutoff_hour)

@@ -93,11 +93,3 @@ def whole_days(first: date, last: date) -> TimeWindow:
 
 
 WINDOW_KINDS = {CUMULATIVE: cumulative_window, TRAILING_24H: trailing_24h_window}
-
-# Queries called without a time use this one, so that their results are repeatable.
-DEFAULT_RUN_TIME = datetime(2024, 1, 29, 12, tzinfo=UTC)
-DEFAULT_CUMULATIVE = cumulative_window(daily_cutoff(DEFAULT_RUN_TIME))
-DEFAULT_TRAILING = trailing_24h_window(daily_cutoff(DEFAULT_RUN_TIME))
-
-# Where jobs that work load by load end one load and start the next, unless told otherwise.
-DEFAULT_LOAD_STARTS = tuple(datetime(2024, 1, day, tzinfo=UTC) for day in (8, 15, 22, 29))

@@ -1,7 +1,9 @@
 """Small source tables. All names, files and numbers in them are made up for the tests."""
 
+import inspect
 import random
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from terracetalk.schemas import SOURCE_SCHEMAS
+from terracetalk.windows import TimeWindow
 
 Rows = list[tuple]
 
@@ -18,6 +21,26 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(f"2024-01-{text}").replace(tzinfo=UTC)
 
 
+# The times that the SQL definitions are written for.
+RUN_TIME = at("29 12:00")
+CUMULATIVE = TimeWindow(at("19 19:30"), at("29 09:00"))
+TRAILING = TimeWindow(at("28 09:00"), at("29 09:00"))
+FORECAST_DAYS = (date(2024, 1, 24), date(2024, 1, 30))
+TRAINING_END = at("22 00:00")
+
+
+def sample_times(query: Callable) -> dict[str, object]:
+    """The arguments that put ``query`` at those times."""
+    over_a_day = {"single_pattern_metrics", "half_window_comparison", "silent_entities"}
+    times = {
+        "as_of": RUN_TIME,
+        "window": TRAILING if query.__name__ in over_a_day else CUMULATIVE,
+        "train_before": TRAINING_END,
+        **dict(zip(("first_day", "last_day"), FORECAST_DAYS)),
+    }
+    return {name: times[name] for name in times.keys() & inspect.signature(query).parameters}
+
+
 def write_rows(path: Path, table: str, rows: Rows) -> None:
     schema = to_arrow_schema(SOURCE_SCHEMAS[table])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -52,6 +52,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def checkpointed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the plans that checkpoints cut off, and that a result's own plan no longer shows."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def note_plan(frame):
+        plans.append(physical_plan(frame))
+        return checkpoint(frame)
+
+    with mock.patch.object(frame_type, "checkpoint", note_plan):
+        yield plans
+
+
 def run_sql(source: str, statement: str, **replaced: pa.Table) -> pa.Table:
     """Run a statement in DuckDB over a source folder, some of whose tables may be replaced."""
     with duckdb.connect() as connection:

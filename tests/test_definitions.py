@@ -8,7 +8,8 @@ from terracetalk.models import engagement
 from terracetalk.network import connections, graph
 from terracetalk.plans import lineups, metrics, reports, requests, sheets, snapshots
 from terracetalk.quality import counting, duplicates, labels, matching, scores
-from tests.support import assert_matches_definition, physical_plan
+from tests.samples import sample_times
+from tests.support import assert_matches_definition, checkpointed_plans, physical_plan
 
 QUERIES = [
     metrics.league_entities,
@@ -67,9 +68,10 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_definition(spark, awkward_source, small_source, query):
     for source in (awkward_source, small_source):
-        result = query(spark, source)
+        with checkpointed_plans(spark) as plans:
+            result = query(spark, source, **sample_times(query))
         assert_matches_definition(result, source, query.__name__)
-    plan = physical_plan(result)
+    plan = "".join([*plans, physical_plan(result)])
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 

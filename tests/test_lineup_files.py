@@ -16,7 +16,7 @@ from terracetalk.sources.lineup_files import LineupFileError, scan_lineup_csv
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.streaming.intake import LineupUpdates, stream_lineup_updates
 from terracetalk.streaming.replay import replay
-from tests.samples import at
+from tests.samples import CUMULATIVE, at
 from tests.support import assert_same_rows, rows_of, run_sql, source_rows, stopping_before_commit
 
 
@@ -113,7 +113,7 @@ def test_league_report_uses_the_files_as_one_list(spark, medium_source, caplog):
         SELECT * EXCLUDE (report) FROM {{all_reports}} WHERE report = 'champions_league_cumulative'
     """
     expected = run_sql(medium_source, statement, lineups=lineups)
-    assert_same_rows(league_report(spark, medium_source), expected)
+    assert_same_rows(league_report(spark, medium_source, "champions_league", CUMULATIVE), expected)
     assert "lineup files of champions_league were rejected" in caplog.text
 
 

@@ -15,7 +15,7 @@ from terracetalk.models.segments import FEATURES, entity_segments
 from terracetalk.models.team_inference import infer_player_team
 from terracetalk.models.virality import viral_tweet_model
 from terracetalk.schemas import ENTITIES, LINKS, SENTIMENTS, SOURCE_SCHEMAS, TWEETS
-from tests.samples import at, links_of
+from tests.samples import FORECAST_DAYS, TRAINING_END, at, links_of
 from tests.support import assert_same_rows, rows_of, run_sql, source_rows
 
 
@@ -25,7 +25,7 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 
 def test_forecast_beats_yesterday_without_seeing_the_day(spark, medium_source):
-    forecast = mention_forecast(spark, medium_source)
+    forecast = mention_forecast(spark, medium_source, *FORECAST_DAYS)
     actuals = """
         WITH days AS {{incremental_daily_rollup}}
         SELECT id AS entity_id, forecast_day, coalesce(a.total_mentions, 0) AS actual_mentions,
@@ -50,13 +50,13 @@ def test_forecast_beats_yesterday_without_seeing_the_day(spark, medium_source):
     past = tables.replace({TWEETS: tables.tweets.where(F.col("tweet_date") < at("24 00:00"))})
     first_days = (
         frame.where("forecast_day = '2024-01-24'").drop("actual_mentions")
-        for frame in (mention_forecast(spark, past), forecast)
+        for frame in (mention_forecast(spark, past, *FORECAST_DAYS), forecast)
     )
     assert_same_rows(*first_days)
 
 
 def test_viral_tweets_are_ranked_high_without_their_counters(spark, medium_source):
-    scored = viral_tweet_model(spark, medium_source)
+    scored = viral_tweet_model(spark, medium_source, TRAINING_END)
     outcomes = """
         SELECT id AS tweet_id, max(engagement) >= 1000 AS is_viral
         FROM {{tweet_rows}} GROUP BY id HAVING min(posted) >= '2024-01-22'
@@ -69,12 +69,12 @@ def test_viral_tweets_are_ranked_high_without_their_counters(spark, medium_sourc
     tables = open_tables(spark, medium_source)
     likes = F.when(F.col("is_viral").isNull(), F.col("like_count")).otherwise(5000)
     altered = tables.tweets.join(scored, "tweet_id", "left").withColumn("like_count", likes)
-    rescored = viral_tweet_model(spark, tables.replace({TWEETS: altered}))
+    rescored = viral_tweet_model(spark, tables.replace({TWEETS: altered}), TRAINING_END)
     assert_same_rows(rescored.drop("is_viral"), scored.drop("is_viral"))
 
 
 def test_label_flips_are_ranked_high(spark, medium_source):
-    scored = label_flip_model(spark, medium_source)
+    scored = label_flip_model(spark, medium_source, TRAINING_END)
     outcomes = """
         WITH labels AS {{ordered_labels}}
         SELECT link_id, a.label AS first_label,

@@ -24,8 +24,7 @@ from terracetalk.operators.window_totals import HALF_COUNTS, window_totals
 from terracetalk.plans.snapshots import pre_game_snapshot
 from terracetalk.schemas import INTEREST_COLUMNS
 from terracetalk.sources.literals import parameter_table
-from terracetalk.windows import DEFAULT_TRAILING
-from tests.samples import at, awkward_tables
+from tests.samples import TRAILING, at, awkward_tables
 from tests.support import (
     assert_matches_definition,
     components,
@@ -79,7 +78,7 @@ def test_hype_of_rows_without_an_id_or_a_total(spark, golden_source):
     rows = parameter_table(spark, totals, longs("entity_id", "total_mentions"))
 
     def hype(frame):
-        scored = with_hype_score(frame, tables, DEFAULT_TRAILING)
+        scored = with_hype_score(frame, tables, TRAILING)
         return sorted(row.hype_score for row in scored.collect())
 
     assert hype(rows) == [0.0, 19.0, 47.66]
@@ -146,7 +145,7 @@ def test_positions_run_on_across_ranges(spark):
 
 
 def test_snapshot_repeats_repeated_ids_and_can_use_the_clock(spark, golden_source):
-    rows = pre_game_snapshot(spark, golden_source, [1, 5, 99, 5], as_of=None).toArrow().to_pylist()
+    rows = pre_game_snapshot(spark, golden_source, [1, 5, 99, 5]).toArrow().to_pylist()
     assert sorted((row["position"], row["entity_id"]) for row in rows) == [(1, 5), (2, 5), (3, 1)]
     assert abs(rows[0]["demo_generated_at"] - datetime.now(UTC)) < timedelta(minutes=10)
 
@@ -168,6 +167,12 @@ def test_components_of_long_chains_and_stars(spark):
     assert sorted(rows_of(found)) == sorted(components(nodes, edges))
 
 
+def test_a_chain_of_a_hundred_thousand_nodes(spark):
+    nodes = spark.range(100_000)
+    found = connected_components(nodes, nodes.where("id > 0").selectExpr("id", "id - 1"))
+    assert rows_of(found.groupBy("component", "size").count()) == [(0, 100_000, 100_000)]
+
+
 @pytest.mark.parametrize("crowded_block", [256, 6])
 def test_near_matches_equal_brute_force(spark, crowded_block):
     rng = random.Random(3)

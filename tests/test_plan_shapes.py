@@ -14,7 +14,7 @@ from terracetalk.plans.metrics import hype_scores
 from terracetalk.plans.reports import all_reports
 from terracetalk.schemas import FACT_TABLES, LINKS, SENTIMENTS
 from terracetalk.sources.tables import JOIN_NAMES
-from terracetalk.windows import DEFAULT_CUMULATIVE
+from tests.samples import CUMULATIVE, RUN_TIME
 from tests.support import physical_plan, sql_settings
 
 # Settings under which small tables are planned as huge ones would be.
@@ -38,7 +38,7 @@ def scans(frame, table):
 
 
 def test_four_reports_share_one_pruned_scan_of_each_fact_table(spark, small_source):
-    reports = all_reports(spark, small_source)
+    reports = all_reports(spark, small_source, RUN_TIME)
     (tweets,), (links,), (sentiments,) = (scans(reports, table) for table in FACT_TABLES)
     assert "GreaterThanOrEqual(tweet_date" in tweets
     assert "LessThan(tweet_date" in tweets
@@ -48,7 +48,7 @@ def test_four_reports_share_one_pruned_scan_of_each_fact_table(spark, small_sour
 
 
 def test_unused_measures_are_not_read(spark, small_source):
-    plan = physical_plan(hype_scores(spark, small_source))
+    plan = physical_plan(hype_scores(spark, small_source, CUMULATIVE))
     assert not re.search("like_count|confidence|fetched_at|geo_city", plan)
 
 
@@ -59,7 +59,7 @@ def test_lineup_files_are_split_once_and_not_shuffled(spark, small_source):
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, small_source):
-    plan = physical_plan(top_tweets_per_entity(spark, small_source))
+    plan = physical_plan(top_tweets_per_entity(spark, small_source, CUMULATIVE))
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
@@ -68,10 +68,10 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_source):
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, medium_source, table, key):
     tables = open_tables(spark, medium_source)
-    in_window = dated_mentions(tables, DEFAULT_CUMULATIVE).first()
+    in_window = dated_mentions(tables, CUMULATIVE).first()
     hot_id = in_window[JOIN_NAMES[table].get(key, key)]
     hot = F.when(F.xxhash64("id") % 3 == 0, hot_id).otherwise(F.col(key))
     skewed = tables.read(table).withColumn(key, hot).repartition(4)
-    totals = window_totals(tables.replace({table: skewed}), [DEFAULT_CUMULATIVE])
+    totals = window_totals(tables.replace({table: skewed}), [CUMULATIVE])
     totals.collect()
     assert "skew=true" in physical_plan(totals)

@@ -15,17 +15,10 @@ from terracetalk.schemas import REPORT_COLUMNS
 from terracetalk.storage.files import Folder
 from terracetalk.storage.report_files import HEADER_LINE, write_report_csv
 from terracetalk.storage.scratch import materialize
-from terracetalk.windows import DEFAULT_TRAILING
-from tests.samples import GOLDEN_LINEUP_CSV, at, golden_tables
-from tests.support import (
-    assert_matches_definition,
-    assert_same_rows,
-    read_report,
-    rows_of,
-    run_sql,
-)
+from tests.samples import CUMULATIVE, GOLDEN_LINEUP_CSV, RUN_TIME, TRAILING, at, golden_tables
+from tests.support import assert_matches_definition, assert_same_rows, read_report, rows_of, run_sql
 
-RUN_TIME, RUN_ID = at("29 12:00"), "20240129_120000"
+RUN_ID = "20240129_120000"
 
 GOLDEN_CSV = (
     "Alpha FC,1,Alpha FC,team,4,2,1,0,0.75,7,28,3,3,0.25,38,12.67,0.013,50.0,25.0,19.3,47.66,"
@@ -45,19 +38,19 @@ def request_statuses(folder):
 
 
 def test_league_report_worked_out_by_hand(spark, golden_source, tmp_path):
-    league_report(spark, golden_source, "bundesliga", DEFAULT_TRAILING, str(tmp_path))
+    league_report(spark, golden_source, "bundesliga", TRAILING, str(tmp_path))
     (part,) = tmp_path.glob("bundesliga_20240129_090000/*.csv")
     assert part.read_text() == HEADER_LINE + GOLDEN_CSV
 
 
 def test_league_report_without_a_lineup_or_a_known_league(spark, awkward_source):
-    assert league_report(spark, awkward_source).isEmpty()
+    assert league_report(spark, awkward_source, "champions_league", CUMULATIVE).isEmpty()
     with pytest.raises(ValueError, match="unknown league"):
-        league_report(spark, awkward_source, "sunday_league")
+        league_report(spark, awkward_source, "sunday_league", CUMULATIVE)
 
 
 def test_daily_run_writes_ordered_reports_and_its_status(spark, awkward_source, tmp_path):
-    rows = daily.daily_report_run(spark, awkward_source, output_dir=str(tmp_path))
+    rows = daily.daily_report_run(spark, awkward_source, RUN_TIME, output_dir=str(tmp_path))
     assert_matches_definition(rows, awkward_source, "all_reports")
 
     in_order = """
@@ -143,7 +136,7 @@ def test_a_request_that_breaks_while_running_fails_alone(spark, make_source, tmp
 def test_archive_round_trip(spark, golden_source, tmp_path):
     texts = [" a\t", "a,b", '"a"', "a\r\nb", "a\rb", "\n", "a\\", "#a", "null", "Łódź 𝄞", "", None]
     rows = materialize(
-        all_reports(spark, golden_source)
+        all_reports(spark, golden_source, RUN_TIME)
         .withColumn("team_name", F.explode(F.lit(texts)))
         .withColumns({"entity_id": F.lit(2**62 + 1), "avg_confidence": F.lit(1e-9 / 3)})
         .drop("report")

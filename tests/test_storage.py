@@ -12,9 +12,9 @@ from terracetalk.schemas import ARRIVAL_STAMPS, ENTITIES, MENTION_TABLES, TWEETS
 from terracetalk.sources.literals import parameter_table
 from terracetalk.storage import versioned
 from terracetalk.storage.files import Folder
-from terracetalk.storage.scratch import fresh_folder, shared_folder
+from terracetalk.storage.scratch import LoopState, fresh_folder, shared_folder
 from terracetalk.storage.versioned import VersionedTable, aggregate_on
-from tests.samples import golden_tables
+from tests.samples import TRAILING, golden_tables
 from tests.support import Stopped, assert_matches_definition, rows_of, stopping_before_commit
 
 COLUMNS = "shelf string, amount long"
@@ -85,6 +85,21 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    state = LoopState(spark)
+    first = state.replace(spark.range(3))
+    second = state.replace(first.where("id > 0"))
+    assert second.count() == 2
+    assert not any(Folder(spark, path).exists() for path in first.inputFiles())
+
+
+def test_opening_tables_leaves_the_session_alone(spark, golden_source):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert open_tables(session, golden_source).tweets.count() == 4
+    assert session.conf.getAll == before
+
+
 def test_missing_columns_are_named(spark, make_source):
     source = make_source(**golden_tables())
     path = f"{source}/{TWEETS}.parquet"
@@ -99,7 +114,7 @@ def test_own_frames_need_no_arrival_stamps_and_may_have_tag_arrays(spark, golden
     stored = open_tables(spark, golden_source)
     frames = {name: stored.read(name).drop(*ARRIVAL_STAMPS.values()) for name in MENTION_TABLES}
     frames[ENTITIES] = frames[ENTITIES].withColumn("tags", F.from_json("tags", "array<string>"))
-    metrics = single_pattern_metrics(spark, Tables(spark, frames=frames))
+    metrics = single_pattern_metrics(spark, Tables(spark, frames=frames), TRAILING)
     assert_matches_definition(metrics, golden_source, "single_pattern_metrics")
 
 

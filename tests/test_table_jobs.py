@@ -12,14 +12,15 @@ from terracetalk.plans.metrics import league_metrics
 from terracetalk.quality.integrity import source_integrity_audit
 from terracetalk.schemas import FACT_TABLES, NAMED_REPORT_SCHEMA, SOURCE_SCHEMAS, TWEETS
 from terracetalk.storage.versioned import VersionedTable
-from tests.samples import at
+from tests.samples import CUMULATIVE, at
 from tests.support import Stopped, assert_matches_definition, rows_of, stopping_before_commit
 
 
 def test_extract_serves_as_a_source(spark, awkward_source, tmp_path):
-    summary = extract.source_window_extract(spark, awkward_source, output_dir=str(tmp_path))
+    summary = extract.source_window_extract(spark, awkward_source, CUMULATIVE, str(tmp_path))
     assert_matches_definition(summary, awkward_source, "source_window_extract")
-    assert_matches_definition(league_metrics(spark, tmp_path), awkward_source, "league_metrics")
+    metrics = league_metrics(spark, tmp_path, CUMULATIVE)
+    assert_matches_definition(metrics, awkward_source, "league_metrics")
 
 
 def test_a_rerun_of_one_day_of_facts_leaves_the_others(spark, awkward_source, tmp_path):
@@ -40,7 +41,8 @@ def test_a_rerun_of_one_day_of_facts_leaves_the_others(spark, awkward_source, tm
 
 def test_backfill_resumes_without_redoing_cutoffs(spark, awkward_source, tmp_path):
     def run():
-        return backfill.report_backfill(spark, awkward_source, output_dir=str(tmp_path))
+        january = date(2024, 1, 1), date(2024, 1, 31)
+        return backfill.report_backfill(spark, awkward_source, *january, output_dir=str(tmp_path))
 
     with stopping_before_commit(2), pytest.raises(Stopped):
         run()
@@ -59,7 +61,7 @@ def test_history_restates_only_recent_days(spark, awkward_source, tmp_path):
             spark, awkward_source, run_times, output_dir=str(tmp_path)
         )
 
-    *earlier, latest = history.DEFAULT_RUN_TIMES
+    *earlier, latest = (at(f"{day} 09:00") for day in range(25, 30))
     merge(earlier)
     settled = history.history_table(spark, str(tmp_path)).read([date(2024, 1, 26)]).inputFiles()
     final = merge([latest])
@@ -80,7 +82,7 @@ def test_rollup_survives_a_stop_a_replay_and_other_cuts(spark, awkward_source, t
 
 
 def test_counters_do_not_depend_on_the_order_of_loads(spark, awkward_source, tmp_path):
-    in_order = counters.tweet_counters_upsert(spark, awkward_source)
+    in_order = counters.tweet_counters_upsert(spark, awkward_source, [at("22"), at("29")])
     assert_matches_definition(in_order, awkward_source, "tweet_counters_upsert")
 
     table = counters.counters_table(spark, str(tmp_path))
