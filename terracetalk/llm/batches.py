@@ -19,6 +19,11 @@ def plain_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def document_identity() -> Column:
+    """A row's id and a hash of its text. Repeated rows share it, and it joins even if null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("document")
+
+
 def chunk_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive rows whose ``sizes`` add up to less than ``limit`` plus that of the last."""
     starts = np.cumsum(sizes, dtype=np.int64) - sizes

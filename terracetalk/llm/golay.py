@@ -12,8 +12,8 @@ then by the pigeonhole principle one of the following holds, and each has its fa
 - Every segment differs in exactly one bit. Of two such segments one has an even number of ones, and
   its home is among the other's nearby codewords. The key is one codeword for each segment.
 
-That makes about 48 keys of 33 bits or more, and two random fingerprints share one with a
-probability of about one in a hundred million.
+That makes about 48 keys of 33 bits or more. Among random fingerprints, about one pair in ten
+million has to be compared.
 """
 
 from itertools import combinations

@@ -129,7 +129,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], kernel: Kernel) -> DataFrame:
-    """The ``lang``, ``spectrum`` and ``position`` of each language's texts with the least hashes."""
+    """The ``lang``, ``spectrum`` and ``position`` of each language's texts of least hash."""
 
     def spectra(texts: pa.Array) -> pa.Array:
         slots = [kernel.spectrum(text).view(np.int32) for text in texts.to_pylist()]

@@ -16,11 +16,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh3_64_intdigest
 
-from terracetalk.llm.batches import map_texts, plain_text, text_slices
+from terracetalk.llm.batches import document_identity, map_texts, plain_text, text_slices
 from terracetalk.operators.joins import balanced_join
 from terracetalk.storage.scratch import store
 
@@ -57,10 +57,10 @@ def drop_repeated_lines(documents: DataFrame, shortest: RunLength = RunLength())
     are edited alike. A null id comes first, and different texts under one id are ordered by hash.
     """
     outline = map_texts(partial(_outlines, shortest=shortest), _OUTLINE)
-    outlines = documents.select(_identity(), outline.alias("outline"))
+    outlines = documents.select(document_identity(), outline.alias("outline"))
     outlines = store(outlines.select("document", "outline.*"))
     matches = store(_extended_matches(_with_shared_positions(outlines), shortest))
-    rows = documents.select(_identity(), F.struct("*").alias("row"))
+    rows = documents.select(document_identity(), F.struct("*").alias("row"))
     return _without_spans(rows.join(_later_spans(matches), "document", "left"))
 
 
@@ -84,10 +84,6 @@ def _windows(words: list[int], shortest: RunLength) -> Iterator[tuple[int, int]]
             start += 1
 
 
-def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("document")
-
-
 def _outlines(texts: pa.Array, shortest: RunLength) -> pa.Array:
     outlines = []
     for text in texts.cast(pa.binary()).to_pylist():

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from terracetalk.llm.batches import map_texts
+from terracetalk.llm.batches import document_identity, map_texts
 from terracetalk.llm.golay import GUARANTEED_DISTANCE, fuzzy_keys
 from terracetalk.operators.components import component_roots
 from terracetalk.operators.joins import balanced_join, broadcast_if_few
@@ -33,10 +33,7 @@ KeyMaker = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def near_duplicate_groups(
-    documents: DataFrame,
-    shingle_words: int = 3,
-    max_distance: int = GUARANTEED_DISTANCE,
-    bucket_limit: int = BUCKET_LIMIT,
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = GUARANTEED_DISTANCE
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` (a long) and ``component_id``.
 
@@ -44,14 +41,9 @@ def near_duplicate_groups(
     named by the least id that chains of links reach. Words end at ASCII white space, and only A to
     Z are lower-cased. A text with fewer words than a shingle is one shingle. A null or blank text
     has fingerprint zero and is linked like any other. Repeated rows and rows with a null id get a
-    result row each; other columns are ignored. ``bucket_limit`` changes only the plan.
+    result row each; other columns are ignored.
     """
-    fingerprint = map_texts(partial(_fingerprints, shingle_words=shingle_words), "long")
-    prints = store(documents.select("doc_id", fingerprint.alias("fingerprint")))
-    roots = fingerprint_roots(prints.select("fingerprint"), max_distance, bucket_limit)
-    rooted = prints.join(roots, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+    rooted = _rooted(documents, shingle_words, max_distance).select("document.doc_id", "*")
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return balanced_join(rooted, names, "root").select("doc_id", "fingerprint", "component_id")
 
@@ -61,20 +53,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id in each group of near duplicates, with all its columns.
 
-    Rows that repeat an id and a text stay once. Other rows that share an id stay or go together,
-    and all null ids count as one id, greater than any other.
+    Rows that repeat an id and a text stay once. A null id comes last, and different texts under one
+    id are different documents.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("component_id")
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("hash"))
-    kept = rows.join(leaders, F.col("doc_id").eqNullSafe(F.col("component_id")), "left_semi")
-    return top_rows(kept, ["doc_id", "hash"], ["hash"], 1).select("row.*")
+    precedence = F.struct(F.col("document.doc_id").isNull(), "document")
+    groups = _rooted(documents, shingle_words, max_distance).groupBy("root")
+    leaders = groups.agg(F.min_by("document", precedence).alias("document"))
+    rows = documents.select(document_identity(), F.struct("*").alias("row"))
+    once_each = top_rows(rows, ["document"], ["document"], 1)
+    return once_each.join(leaders, "document", "left_semi").select("row.*")
 
 
 def fingerprint_roots(
     fingerprints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Each ``fingerprint`` that links join to lesser ones, with the least of them as ``root``."""
+    """Each ``fingerprint`` that links join to lesser ones, with the least of them as ``root``.
+
+    ``bucket_limit`` says when a bucket is overfull, and changes only the plan.
+    """
     if not 0 <= max_distance <= GUARANTEED_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {GUARANTEED_DISTANCE}")
     distinct = fingerprints.distinct()
@@ -92,6 +88,15 @@ def fingerprint_roots(
     return component_roots(links).toDF("fingerprint", "root")
 
 
+def _rooted(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``document`` and ``fingerprint``, and the ``root`` fingerprint of its group."""
+    fingerprint = map_texts(partial(_fingerprints, shingle_words=shingle_words), "long")
+    prints = store(documents.select(document_identity(), fingerprint.alias("fingerprint")))
+    roots = fingerprint_roots(prints.select("fingerprint"), max_distance)
+    rooted = prints.join(roots, "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     bits = [_majority_bits(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
     return pa.array(np.packbits(bits).view("<i8"))
