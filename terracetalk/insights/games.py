@@ -1,31 +1,26 @@
 """Talk about the watched entities before, during and after each game."""
 
 from datetime import timedelta
-from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.functions.calendar import floor_time, period_number, shift
+from terracetalk.functions.calendar import micros
 from terracetalk.functions.numbers import floor_divide
 from terracetalk.functions.scores import net_sentiment, total_engagement
 from terracetalk.operators.joins import balanced_join
-from terracetalk.operators.mentions import (
-    DISTINCT_COUNTS,
-    dated_tweets,
-    join_mentions,
-    mention_totals,
-    sums,
-)
+from terracetalk.operators.mentions import DISTINCT_COUNTS, join_mentions, mention_totals, sums
 from terracetalk.operators.window_totals import SLICE_KEYS, distinct_counts, slice_tweets
 from terracetalk.schemas import ENGAGEMENT_SUMS
 from terracetalk.sources.tables import Source, Tables, open_tables
-from terracetalk.windows import DAY, HOUR, MICROSECOND
+from terracetalk.storage.scratch import store
+from terracetalk.windows import DAY, HOUR, TimeWindow, from_micros
 
 # Each phase with its start and end in hours from kickoff.
 PHASES = {"pre_game": (-24, 0), "live": (0, 2), "post_game": (2, 24)}
 
-_GRAINS = (HOUR, timedelta(minutes=15), timedelta(minutes=1), timedelta(seconds=1))
+_EDGES = sorted({hours for span in PHASES.values() for hours in span})
+_GRAIN = timedelta(minutes=15)
 _PHASE_KEYS = ["entity_id", "kickoff_at", "phase"]
 
 
@@ -52,20 +47,17 @@ def _phase_totals(tables: Tables, kickoffs: DataFrame) -> DataFrame:
     """Totals by entity, kickoff and phase, shared by all games that start at the same time.
 
     Mentions are first counted in slices of time that no phase boundary cuts, so a much-watched
-    entity brings a bounded number of rows per day to the range join, not all its mentions.
+    entity brings few rows per day to the range join, not all its mentions.
     """
-    grain = _common_grain(kickoffs)
-    tweets = slice_tweets(dated_tweets(tables), period_number("tweet_date", grain))
+    tables = tables.during(*_watched_span(kickoffs))
+    tweets = _sliced_around(tables.tweets, kickoffs)
     mentions = join_mentions(tables.about(kickoffs).links, tables.sentiments, tweets)
 
-    def slice_at(hours: int, name: str) -> Column:
-        return period_number(shift("kickoff_at", hours * HOUR), grain).alias(name)
-
-    def day_of(slice_number: Column) -> Column:
-        return floor_divide(slice_number, F.lit(DAY // grain))
+    def day_of(instant: Column) -> Column:
+        return floor_divide(instant, micros(DAY))
 
     spans = (
-        F.struct(F.lit(name).alias("phase"), slice_at(start, "first"), slice_at(end, "end"))
+        F.struct(F.lit(name).alias("phase"), _edge(start).alias("first"), _edge(end).alias("end"))
         for name, (start, end) in PHASES.items()
     )
     first, end = F.col("first"), F.col("end")
@@ -82,7 +74,25 @@ def _phase_totals(tables: Tables, kickoffs: DataFrame) -> DataFrame:
     )
 
 
-def _common_grain(kickoffs: DataFrame) -> timedelta:
-    """The longest unit of time that every kickoff falls on."""
-    fits = (F.every(floor_time("kickoff_at", grain) == F.col("kickoff_at")) for grain in _GRAINS)
-    return next(compress(_GRAINS, kickoffs.agg(*fits).first()), MICROSECOND)
+def _edge(hours: int) -> Column:
+    """A phase boundary in microseconds since the epoch."""
+    return F.unix_micros("kickoff_at") + micros(hours * HOUR)
+
+
+def _watched_span(kickoffs: DataFrame) -> list[TimeWindow]:
+    """The time from the first phase of any game to the last, if there are games."""
+    start, end = kickoffs.agg(F.min(_edge(min(_EDGES))), F.max(_edge(max(_EDGES)))).first()
+    return [] if start is None else [TimeWindow(from_micros(start), from_micros(end))]
+
+
+def _sliced_around(tweets: DataFrame, kickoffs: DataFrame) -> DataFrame:
+    """Slices are quarter hours, but single instants in a quarter hour that a boundary cuts."""
+
+    def quarter(instant: Column) -> Column:
+        return instant - F.pmod(instant, micros(_GRAIN))
+
+    edge, posted = F.col("edge"), F.unix_micros("tweet_date")
+    edges = kickoffs.select(F.explode(F.array(*map(_edge, _EDGES))).alias("edge"))
+    cut = store(edges.where(edge != quarter(edge)).select(quarter(edge).alias("cut")).distinct())
+    marked = tweets.join(cut, quarter(posted) == F.col("cut"), "left")
+    return slice_tweets(marked, F.when(F.col("cut").isNull(), quarter(posted)).otherwise(posted))

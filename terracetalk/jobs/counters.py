@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import split_at, utc_date
-from terracetalk.operators.joins import in_key_range
+from terracetalk.operators.joins import rows_with_keys_of
 from terracetalk.schemas import TWEETS
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import fresh_folder
@@ -33,8 +33,7 @@ def upsert_fetches(counters: VersionedTable, fetches: DataFrame) -> None:
     Only the days that hold one of the load's tweets, or will hold one, are rewritten.
     """
     fetches = fetches.withColumn("first_fetched_at", F.col("fetched_at"))
-    nearby = counters.read().where(in_key_range(fetches, "tweet_id"))
-    refetched = nearby.join(fetches.select("tweet_id").distinct(), "tweet_id", "left_semi")
+    refetched = rows_with_keys_of(counters.read(), fetches, "tweet_id")
     days = counters.partitions_of(refetched.unionByName(fetches))
     merged = (
         counters.read(days)

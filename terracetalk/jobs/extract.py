@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.operators.joins import balanced_join, in_key_range
+from terracetalk.operators.joins import rows_with_keys_of
 from terracetalk.schemas import ENTITIES, LINKS, MENTION_TABLES, SENTIMENTS, TWEETS
+from terracetalk.sources.database import Database
 from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import fresh_folder
@@ -31,12 +32,14 @@ def source_window_extract(
     tables = open_tables(spark, source)
     tables.verify(MENTION_TABLES)
     extract = ParquetFolder(output_dir or fresh_folder(spark, "extract"))
+    if isinstance(tables.store, Database) and not tables.frames:
+        tables = tables.during(window)
 
     tables.read(TWEETS).where(window.covers("tweet_date")).write.parquet(extract.location(TWEETS))
     for table, column, parent, parent_column in _DEPENDENT_TABLES:
         keys = extract.read(spark, parent).select(F.col(parent_column).alias(column))
-        rows = tables.read(table).where(in_key_range(keys, column))
-        needed = balanced_join(rows, keys.distinct(), column, "left_semi").select(*rows.columns)
+        rows = tables.read(table)
+        needed = rows_with_keys_of(rows, keys, column).select(*rows.columns)
         needed.write.parquet(extract.location(table))
 
     summaries = (_describe(table, extract.read(spark, table)) for table in MENTION_TABLES)

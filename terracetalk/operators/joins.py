@@ -1,10 +1,18 @@
 """Keeping joins balanced when one key holds much of the data, and small when few keys match."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ids are summed up in bands of their logarithm, of which 64 bits span fewer than 50,000.
+BANDS_PER_E_FOLD = 512
+KEY_RANGES = 4
+
 
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -32,6 +40,23 @@ def in_key_range(partners: DataFrame, key: str) -> Column:
     """A filter on the id ``key`` that keeps every row which could join ``partners``.
 
     Ids tend to rise with time, so for recent partners the filter, which reaches the scan, skips
-    most of a long history. Finding the range reads one column of ``partners`` straight away.
+    most of a long history. It leaves out the widest gaps between the ids, so a few stray ones do
+    not spoil that. Finding the ranges reads one column of ``partners`` straight away.
     """
-    return F.col(key).between(*partners.agg(F.min(key), F.max(key)).first())
+    ids = F.col(key)
+    band = F.floor(F.asinh(ids) * BANDS_PER_E_FOLD)
+    bands = partners.where(ids.isNotNull()).groupBy(band).agg(F.min(key), F.max(key))
+    spans = sorted((low, high) for _, low, high in bands.collect())
+    if not spans:
+        return F.lit(False)
+    reached = list(accumulate((high for _, high in spans), max))
+    gaps = [(high, low) for high, (low, _) in zip(reached, spans[1:]) if low > high + 1]
+    widest = sorted(nlargest(KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [spans[0][0], *chain(*widest), reached[-1]]
+    return reduce(operator.or_, map(ids.between, edges[::2], edges[1::2]))
+
+
+def rows_with_keys_of(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose id ``key`` occurs in ``partners``, read only where such ids can lie."""
+    nearby = rows.where(in_key_range(partners, key))
+    return balanced_join(nearby, partners.select(key).distinct(), key, "left_semi")

@@ -37,19 +37,21 @@ def avg_confidence() -> Column:
     return F.try_divide("confidence_sum", "confidence_rows")
 
 
+def fetch_totals(counted: Column) -> dict[str, Column]:
+    """Aggregates, by name, over those of a tweet's rows that are ``counted``."""
+    counters = zip(COUNTERS, ENGAGEMENT_SUMS, strict=True)
+    return {
+        "mention_rows": F.count_if(counted),
+        **{total: F.sum(F.when(counted, F.zeroifnull(counter))) for counter, total in counters},
+        "peak_engagement": F.max(F.when(counted, engagement())),
+        "tweet_date": F.min(F.when(counted, F.col("tweet_date"))),
+    }
+
+
 def collapse_fetches(tweets: DataFrame, **periods: Column) -> DataFrame:
     """One row per tweet, or per tweet and period where fetches disagree on its date."""
-    counters = zip(COUNTERS, ENGAGEMENT_SUMS, strict=True)
-    return (
-        tweets.withColumns(periods)
-        .groupBy("tweet_id", *periods)
-        .agg(
-            F.count("*").alias("mention_rows"),
-            *(F.sum(F.zeroifnull(counter)).alias(total) for counter, total in counters),
-            F.max(engagement()).alias("peak_engagement"),
-            F.min("tweet_date").alias("tweet_date"),
-        )
-    )
+    totals = (total.alias(name) for name, total in fetch_totals(F.lit(True)).items())
+    return tweets.withColumns(periods).groupBy("tweet_id", *periods).agg(*totals)
 
 
 def join_mentions(links: DataFrame, sentiments: DataFrame, tweets: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def dated_mentions(
     ``periods`` are expressions on ``tweet_date`` to group by later, such as its day.
     """
     if window is not None:
-        tables = tables.with_tweets(window.covers("tweet_date"))
+        tables = tables.during(window)
     tweets = collapse_fetches(dated_tweets(tables), **periods)
     return join_mentions(entity_links(tables), tables.sentiments, tweets)
 

@@ -2,14 +2,23 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terracetalk.functions.calendar import utc_date
 from terracetalk.operators.joins import balanced_join
 from terracetalk.sources.literals import parameter_table
 from terracetalk.storage.scratch import materialize
 
+# Each running aggregate, and how two of its partial results are combined.
+_RUNNING = {
+    "sum": (F.sum, lambda first, second: F.zeroifnull(first) + F.zeroifnull(second)),
+    "max": (F.max, F.greatest),
+    "min": (F.min, F.least),
+}
+
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str = "position"
@@ -62,3 +71,32 @@ def top_rows(
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     leaders = rows.withColumn("position", position).where(F.col("position") <= count)
     return leaders.withColumn("position", F.col("position").cast("long"))
+
+
+def with_preceding(
+    rows: DataFrame,
+    group: Sequence[str],
+    time: str,
+    how: Literal["sum", "max", "min"],
+    latest_first: bool = False,
+    **values: Column,
+) -> DataFrame:
+    """Add each of ``values`` aggregated over the group's earlier rows, or else its later ones.
+
+    One window runs within each day and one over the days, so no task gets a group's whole history.
+    A sum over no rows is 0, and the others are null. The group and the time must identify a row and
+    not be null. ``rows`` is read twice.
+    """
+    aggregate, combine = _RUNNING[how]
+    direction = F.desc if latest_first else F.asc
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    over_days = before.partitionBy(*group).orderBy(direction("_day"))
+    within_day = before.partitionBy(*group, "_day").orderBy(direction(time))
+    dated = rows.withColumn("_day", utc_date(time))
+    carried = (
+        dated.groupBy(*group, "_day")
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .withColumns({name: aggregate(name).over(over_days) for name in values})
+    )
+    totals = {name: combine(name, aggregate(v).over(within_day)) for name, v in values.items()}
+    return dated.join(carried, [*group, "_day"]).withColumns(totals).select(*rows.columns, *values)

@@ -6,9 +6,7 @@ each of a tweet's slices also records the tweet's previous one: a distinct count
 if that previous slice lies before the range being counted.
 """
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +17,7 @@ from terracetalk.operators.mentions import (
     ROW_SUMS,
     collapse_fetches,
     entity_links,
+    fetch_totals,
     join_mentions,
     mention_totals,
     sums,
@@ -40,6 +39,9 @@ HALF_COUNTS = {
 WINDOW_MEASURES = (*DISTINCT_COUNTS, *ROW_SUMS, *HALF_COUNTS)
 SLICE_KEYS = ("entity_id", "slice", "previous_slice")
 
+# The daily reports have four slices. Many more would make the rows of one aggregation too wide.
+SLICES_SIDE_BY_SIDE = 6
+
 
 def slice_tweets(tweets: DataFrame, slice_of_row: Column) -> DataFrame:
     """Collapse tweet rows by ``slice``, and add the tweet's ``previous_slice`` if it has one."""
@@ -47,6 +49,26 @@ def slice_tweets(tweets: DataFrame, slice_of_row: Column) -> DataFrame:
     return collapse_fetches(tweets, slice=slice_of_row).withColumn("previous_slice", previous)
 
 
+def _slice_in_one_step(tweets: DataFrame, count: int) -> DataFrame:
+    """:func:`slice_tweets` with one shuffle instead of two, by giving each slice own columns."""
+    numbers, current = range(count), F.col("slice")
+    by_slice = [fetch_totals(current == number) for number in numbers]
+    columns = (total.alias(f"{name}_{n}") for n in numbers for name, total in by_slice[n].items())
+    filled = [F.when(F.col(f"mention_rows_{n}") > 0, n) for n in numbers]
+    previous = F.coalesce(*(F.when(current > n, filled[n]) for n in reversed(numbers)))
+    own = (
+        F.coalesce(*(F.when(current == n, F.col(f"{name}_{n}")) for n in numbers)).alias(name)
+        for name in by_slice[0]
+    )
+    return (
+        tweets.groupBy("tweet_id")
+        .agg(*columns)
+        .withColumn("slice", F.explode(F.array(*filled)))
+        .where(current.isNotNull())
+        .select("tweet_id", "slice", *own, previous.alias("previous_slice"))
+    )
+
+
 def _count_from(count: str, first_slice: Column, within: Column) -> Column:
     first_seen = F.col("previous_slice").isNull() | (F.col("previous_slice") < first_slice)
     return F.sum(F.when(within & first_seen, F.col(count)).otherwise(0))
@@ -73,13 +95,13 @@ class WindowSet:
         self.windows = sorted(set(windows))
         self.edges = sorted({edge for w in self.windows for edge in (w.start, w.midpoint, w.end)})
 
-    def covers(self, column: str) -> Column:
-        """Whether the timestamp in ``column`` lies in any of the windows."""
-        return reduce(operator.or_, (span.covers(column) for span in self._spans()), F.lit(False))
-
     def slice_tweets(self, covered_tweets: DataFrame) -> DataFrame:
         """:func:`slice_tweets` for rows that the windows cover."""
-        return slice_tweets(covered_tweets, slice_number(F.col("tweet_date"), self.edges[:-1]))
+        starts = self.edges[:-1]
+        slice_of_row = slice_number(F.col("tweet_date"), starts)
+        if 0 < len(starts) <= SLICES_SIDE_BY_SIDE:
+            return _slice_in_one_step(covered_tweets.withColumn("slice", slice_of_row), len(starts))
+        return slice_tweets(covered_tweets, slice_of_row)
 
     def add_up(self, slice_totals: DataFrame) -> DataFrame:
         """Turn totals by :data:`SLICE_KEYS` into :data:`WINDOW_MEASURES` by window and entity."""
@@ -94,7 +116,7 @@ class WindowSet:
             )
         )
 
-    def _spans(self) -> list[TimeWindow]:
+    def spans(self) -> list[TimeWindow]:
         """The windows, with those that touch or overlap merged."""
         spans: list[TimeWindow] = []
         for window in self.windows:
@@ -122,7 +144,7 @@ class WindowSet:
 def window_totals(tables: Tables, windows: Iterable[TimeWindow]) -> DataFrame:
     """One row per window and entity mentioned in it, with the :data:`WINDOW_MEASURES`."""
     window_set = WindowSet(windows)
-    tables = tables.with_tweets(window_set.covers("tweet_date"))
+    tables = tables.during(*window_set.spans())
     tweets = window_set.slice_tweets(tables.tweets)
     mentions = join_mentions(entity_links(tables), tables.sentiments, tweets)
     return window_set.add_up(mention_totals(mentions, *SLICE_KEYS))

@@ -29,6 +29,9 @@ LINEUP_FILES = "lineup_files"
 WATCHLISTS = "watchlists"
 SHEETS = "metric_sheets"
 REQUESTS = "report_requests"
+GAMES = "games"
+PARTNER_POSTS = "partner_posts"
+REVIEWS = "buzz_reviews"
 
 FACT_TABLES = (TWEETS, LINKS, SENTIMENTS)
 MENTION_TABLES = (ENTITIES, *FACT_TABLES)
@@ -83,6 +86,24 @@ SOURCE_SCHEMAS = {
         as_of=_TIME,
         cutoff_hour=IntegerType(),
     ),
+    GAMES: _layout(
+        game_id=_LONG,
+        kickoff_at=_TIME,
+        home_entity_id=_LONG,
+        away_entity_id=_LONG,
+        home_goals=IntegerType(),
+        away_goals=IntegerType(),
+    ),
+    PARTNER_POSTS: _layout(
+        post_id=_LONG,
+        entity_id=_LONG,
+        posted_at=_TIME,
+        sentiment=_TEXT,
+        retweet_count=_LONG,
+        like_count=_LONG,
+        reply_count=_LONG,
+    ),
+    REVIEWS: _layout(review_id=_LONG, entity_id=_LONG, day_start=_TIME, verdict=_TEXT),
 }
 
 # When each row arrived. The reports do not need these columns, so a source may lack them.

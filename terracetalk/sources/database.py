@@ -6,7 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.schemas import SOURCE_SCHEMAS
+from terracetalk.schemas import LINKS, SENTIMENTS, SOURCE_SCHEMAS, TWEETS
+from terracetalk.windows import TimeWindow
+
+# The tables that have no date of their own, each with its column that refers to one that has.
+_DATED_THROUGH = {LINKS: ("tweet_id", TWEETS), SENTIMENTS: ("tweet_about_entity_id", LINKS)}
 
 
 @dataclass(frozen=True)
@@ -15,36 +19,53 @@ class Database:
 
     ``options`` are Spark JDBC options such as ``user`` and ``password``. ``partitions`` is the
     number of id ranges that are read side by side, and so bounds the connections per table.
+
+    With ``windows``, the database itself selects the tweets dated in them, with their links and
+    sentiments, and the ranges divide the ids of just these rows.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partitions: int = 32
     fetch_size: int = 10_000
+    windows: tuple[TimeWindow, ...] = ()
 
     def columns(self, spark: SparkSession, table: str) -> list[str]:
         return self._reader(spark, dbtable=table).load().columns
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table in parallel with its declared types. Filters run in the database."""
-        schema = SOURCE_SCHEMAS[table]
-        ranges = self._id_ranges(spark, table, key=schema.names[0])
-        rows = self._reader(spark, dbtable=table, **ranges).load()
+        schema, selection = SOURCE_SCHEMAS[table], self._selection(table)
+        ranges = self._id_ranges(spark, selection, key=schema.names[0])
+        rows = self._reader(spark).jdbc(self.url, f"(SELECT * {selection}) t", predicates=ranges)
         present = [column for column in schema if column.name in rows.columns]
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in present))
 
-    def _id_ranges(self, spark: SparkSession, table: str, key: str) -> dict[str, str]:
-        bounds = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}"
-        low, high = self._reader(spark, query=bounds).load().first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": key,
-            "lowerBound": str(low),
-            "upperBound": str(high),
-            "numPartitions": str(self.partitions),
-        }
+    def _selection(self, table: str) -> str:
+        """The FROM and WHERE clauses of the table's rows in the windows."""
+        if self.windows and table == TWEETS:
+            return f"FROM {table} WHERE {' OR '.join(map(_dated_in, self.windows))}"
+        if self.windows and table in _DATED_THROUGH:
+            column, parent = _DATED_THROUGH[table]
+            return f"FROM {table} WHERE {column} IN (SELECT id {self._selection(parent)})"
+        return f"FROM {table}"
+
+    def _id_ranges(self, spark: SparkSession, selection: str, key: str) -> list[str]:
+        """Conditions that divide all rows, the selected ones equally however their ids lie."""
+        tiles = f"SELECT {key}, NTILE({self.partitions}) OVER (ORDER BY {key}) AS tile {selection}"
+        lowest = f"SELECT MIN({key}) AS low FROM ({tiles}) t GROUP BY tile"
+        starts = self._reader(spark, query=lowest).load().collect()
+        cuts = sorted({low for (low,) in starts if low is not None})[1:]
+        if not cuts:
+            return ["1 = 1"]
+        between = (f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:]))
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
 
     def _reader(self, spark: SparkSession, **options: str) -> DataFrameReader:
         settings = {"url": self.url, "fetchsize": str(self.fetch_size), **self.options, **options}
         return spark.read.format("jdbc").options(**settings)
+
+
+def _dated_in(window: TimeWindow) -> str:
+    start, end = (f"TIMESTAMP WITH TIME ZONE '{time}'" for time in (window.start, window.end))
+    return f"(tweet_date >= {start} AND tweet_date < {end})"

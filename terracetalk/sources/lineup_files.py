@@ -4,6 +4,7 @@ A file is one row of a table, so any number of files is checked and read in para
 shuffle, and a bad file affects no other.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +53,11 @@ def parse_lineup_files(files: DataFrame) -> DataFrame:
     )
 
 
-def lineup_rows(parsed_files: DataFrame) -> DataFrame:
-    """One row per listing of the accepted files, numbered within its file, with name keys."""
+def lineup_rows(parsed_files: DataFrame, *carried: str) -> DataFrame:
+    """Each listing of the accepted files, with its number, name keys and ``carried`` columns."""
     # Exploding the bare column would make Spark add a filter that parses each file again.
     listings = F.posexplode(F.coalesce("listings", F.array())).alias("index", "listing")
-    return parsed_files.select("file_id", "league", listings).select(
+    return parsed_files.select("file_id", "league", *carried, listings).select(
         "file_id",
         (F.col("index") + 1).cast("long").alias("row_no"),
         "league",
@@ -64,6 +65,7 @@ def lineup_rows(parsed_files: DataFrame) -> DataFrame:
         "listing.player_name",
         name_key("listing.team_name").alias("team_key"),
         name_key("listing.player_name").alias("player_key"),
+        *carried,
     )
 
 
@@ -74,7 +76,11 @@ def as_one_lineup(parsed_files: DataFrame) -> DataFrame:
 
 def scan_lineup_csv(spark: SparkSession, path: str, league: str) -> DataFrame:
     """Read a league's lineup from one CSV file, raising :class:`LineupFileError` if it is bad."""
-    files = spark.read.text(path, wholetext=True).select(
+    try:
+        texts = spark.read.text(path, wholetext=True)
+    except AnalysisException as error:
+        raise LineupFileError(f"lineup file {path} of {league} cannot be read: {error}") from error
+    files = texts.select(
         F.lit(0).cast("long").alias("file_id"),
         F.lit(league_named(league).name).alias("league"),
         F.col("value").alias("content"),

@@ -1,5 +1,6 @@
 """The source tables under the column names that the library joins on."""
 
+import operator
 import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
@@ -17,7 +18,7 @@ from terracetalk import schemas
 from terracetalk.operators.joins import balanced_join, in_key_range
 from terracetalk.sources.database import Database
 from terracetalk.sources.parquet import ParquetFolder
-from terracetalk.windows import as_utc
+from terracetalk.windows import TimeWindow, as_utc
 
 # Every table calls its key "id". With one name per key, joins need no conditions or aliases.
 JOIN_NAMES = {
@@ -67,6 +68,9 @@ class Tables:
     watchlists = _table_property(schemas.WATCHLISTS)
     sheets = _table_property(schemas.SHEETS)
     requests = _table_property(schemas.REQUESTS)
+    games = _table_property(schemas.GAMES)
+    partner_posts = _table_property(schemas.PARTNER_POSTS)
+    reviews = _table_property(schemas.REVIEWS)
 
     @property
     def entities(self) -> DataFrame:
@@ -104,6 +108,18 @@ class Tables:
         """
         return replace(self, _subjects=(*self._subjects, entities.select("entity_id", *columns)))
 
+    def during(self, *windows: TimeWindow) -> Self:
+        """The same source with only the tweet rows dated in one of ``windows``.
+
+        A database leaves out the other tweets' links and sentiments itself.
+        """
+        dated = reduce(operator.or_, (w.covers("tweet_date") for w in windows), F.lit(False))
+        all_stored = self.frames.keys().isdisjoint(schemas.FACT_TABLES)
+        if isinstance(self.store, Database) and all_stored and windows:
+            narrowed = replace(self, store=replace(self.store, windows=windows), _opened={})
+            return narrowed.replace({schemas.TWEETS: narrowed.read(schemas.TWEETS).where(dated)})
+        return self.with_tweets(dated)
+
     def with_tweets(self, condition: Column) -> Self:
         """The same source with only the tweet rows that meet ``condition``.
 

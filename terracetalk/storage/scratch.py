@@ -40,11 +40,6 @@ def store(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, fresh_folder(frame.sparkSession, "stored"))
 
 
-def store_sorted(frame: DataFrame, key: str) -> DataFrame:
-    """Write ``frame`` to Parquet files in which ranges of ``key`` are quickly found."""
-    return store(frame.sortWithinPartitions(key))
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, once, into a reliable checkpoint, and cut its lineage.
 

@@ -5,8 +5,9 @@ closed. Each batch is reduced to what it adds, and merged into the partitions th
 """
 
 from abc import abstractmethod
+from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,12 @@ from terracetalk.functions.calendar import (
 )
 from terracetalk.functions.labels import count_by_sentiment
 from terracetalk.operators.entities import in_any_league
-from terracetalk.operators.joins import balanced_join, in_key_range
+from terracetalk.operators.joins import rows_with_keys_of
 from terracetalk.operators.mentions import (
     collapse_fetches,
     dated_tweets,
     entity_links,
+    join_mentions,
     mention_increments,
     sums,
 )
@@ -41,10 +43,16 @@ from terracetalk.operators.window_totals import (
     slice_tweets,
 )
 from terracetalk.plans.reports import assemble_reports, daily_specs, league_roster
-from terracetalk.schemas import MENTION_COUNTS, NAMED_REPORT_SCHEMA, SENTIMENTS, WINDOW_BOUNDS
+from terracetalk.schemas import (
+    MENTION_COUNTS,
+    NAMED_REPORT_SCHEMA,
+    SENTIMENTS,
+    TWEETS,
+    WINDOW_BOUNDS,
+)
 from terracetalk.sources.tables import Source, Tables
 from terracetalk.storage.report_files import run_id_at
-from terracetalk.storage.scratch import materialize, store_sorted
+from terracetalk.storage.scratch import materialize
 from terracetalk.storage.versioned import VersionedTable, aggregate_on
 from terracetalk.streaming.job import StreamJob
 from terracetalk.streaming.redelivery import unseen_rows
@@ -52,14 +60,14 @@ from terracetalk.streaming.replay import replay
 from terracetalk.windows import CUTOFF_HOUR, DAY, HOUR, daily_cutoff
 
 
-def _link_lookup(tables: Tables, tweets: DataFrame, *columns: str) -> DataFrame:
-    """Links with ``columns`` of their tweets, joined once for all batches."""
-    links = balanced_join(entity_links(tables), tweets, "tweet_id")
-    return store_sorted(links.select("link_id", *columns), "link_id")
-
-
-def _look_up(sentiments: DataFrame, links: DataFrame) -> DataFrame:
-    return sentiments.join(links.where(in_key_range(sentiments, "link_id")), "link_id")
+def _look_up(
+    sentiments: DataFrame, at_rest: Tables, collapse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A batch's mention rows. Only its own links, and only their tweets, are looked at."""
+    links = rows_with_keys_of(entity_links(at_rest), sentiments, "link_id")
+    links = materialize(links.drop("linked_at"))
+    tweets = rows_with_keys_of(dated_tweets(at_rest), links, "tweet_id")
+    return join_mentions(links, sentiments, collapse(tweets))
 
 
 class MentionCounter(StreamJob):
@@ -98,15 +106,10 @@ class HourlyMentions(MentionCounter):
         """
         return self.table("hours", columns, utc_date("hour_start_utc"))
 
-    @cached_property
-    def _links(self) -> DataFrame:
-        hour = floor_time("tweet_date", HOUR)
-        tweets = collapse_fetches(dated_tweets(self.at_rest), hour_start_utc=hour)
-        return _link_lookup(self.at_rest, tweets, *self.keys, "peak_engagement")
-
     def count(self, sentiments: DataFrame, number: int) -> None:
         peak = F.max("peak_engagement").alias("peak_engagement")
-        mentions = _look_up(sentiments, self._links)
+        by_hour = partial(collapse_fetches, hour_start_utc=floor_time("tweet_date", HOUR))
+        mentions = _look_up(sentiments, self.at_rest, by_hour)
         added = mentions.groupBy(*self.keys).agg(*count_by_sentiment(), peak)
         self.hours.merge(added, aggregate_on(self.keys, *sums(MENTION_COUNTS), peak), mark=number)
 
@@ -126,18 +129,13 @@ class TrailingHype(MentionCounter):
         columns = f"window_end_utc timestamp, entity_id long, {counts}, hype_score double"
         return self.table("windows", columns, utc_date("window_end_utc"))
 
-    @cached_property
-    def _links(self) -> DataFrame:
-        steps = period_number(shift("tweet_date", -CUTOFF_HOUR * HOUR), self.step)
-        tweets = slice_tweets(dated_tweets(self.at_rest), steps)
-        return _link_lookup(self.at_rest, tweets, *SLICE_KEYS)
-
     def count(self, sentiments: DataFrame, number: int) -> None:
         length, first = DAY // self.step, F.col("first_slice")
         midpoint = first + length // 2
         end = shift(F.timestamp_micros((first + length) * micros(self.step)), CUTOFF_HOUR * HOUR)
+        steps = period_number(shift("tweet_date", -CUTOFF_HOUR * HOUR), self.step)
         added = (
-            _look_up(sentiments, self._links)
+            _look_up(sentiments, self.at_rest, partial(slice_tweets, slice_of_row=steps))
             .groupBy(*SLICE_KEYS)
             .agg(*count_by_sentiment())
             .withColumn("first_slice", F.explode(F.sequence(F.col("slice") - length + 1, "slice")))
@@ -193,19 +191,18 @@ class LiveReports(StreamJob):
         return materialize(league_roster(self.at_rest))
 
     @cached_property
-    def _links(self) -> DataFrame:
-        relevant = self.at_rest.about(in_any_league(self.at_rest.entities))
-        relevant = relevant.with_tweets(self._windows.covers("tweet_date"))
-        tweets = self._windows.slice_tweets(relevant.tweets)
-        return _link_lookup(relevant, tweets, "entity_id", *tweets.columns)
+    def _relevant(self) -> Tables:
+        (span,) = self._windows.spans()
+        in_span = self.at_rest.tweets.where(span.covers("tweet_date"))
+        return self.at_rest.replace({TWEETS: in_span}).about(in_any_league(self.at_rest.entities))
 
     def transform(self, feeds: Tables) -> DataFrame:
         return feeds.sentiments.drop("scored_at")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = materialize(_look_up(batch, self._links).select(*self.mentions.schema.names))
-        touched = new.select("tweet_id").distinct()
-        earlier = balanced_join(self.mentions.read(), touched, "tweet_id", "left_semi")
+        found = _look_up(batch, self._relevant, self._windows.slice_tweets)
+        new = materialize(found.select(*self.mentions.schema.names))
+        earlier = rows_with_keys_of(self.mentions.read(), new, "tweet_id")
         rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
         added = self._windows.add_up(mention_increments(rows, F.col("is_new"), *SLICE_KEYS))
         # The mention rows are committed last: a repeated batch must find the same ones new.
@@ -236,7 +233,7 @@ def stream_trailing_24h_hype(
 
 
 def stream_daily_reports(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """The four daily reports as the stream of sentiments leaves them: equal to the batch job's."""
-    return replay(LiveReports, spark, source, output_dir)
+    return replay(LiveReports, spark, source, output_dir, as_of=as_of)

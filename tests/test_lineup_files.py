@@ -33,7 +33,7 @@ def read_with_python(league, content):
     if not records(text):
         return "empty", None, []
     header, *rows = records(text)
-    names = [name.strip().lower() for name in header]
+    names = [name.strip().lower().replace("\N{BYTE ORDER MARK}", "") for name in header]
     places = [
         [place for place, name in enumerate(names) if name == f"{kind}_name"]
         or [place for place, name in enumerate(names) if name in (kind, f"{kind}name")]
@@ -62,6 +62,7 @@ def garbled_source(make_source):
     rng = random.Random(5)
     headers = ["team,player", '" Team_Name",x,PLAYERNAME', "team,team_name,player", "team,x", ""]
     headers += ["\N{BYTE ORDER MARK}\nplayer_name,teamname,x", "team,teamname,player"]
+    headers += ["te\ufeffam,\ufeffPlayer\ufeff", "team,\ufeff player"]
     headers += ['"team,player', 'team,"player']
     pieces = ["Ana", "b", " ", ",", ",", ",", ";", '"', '""', "\n", "\n", "\r\n", "NA", '"x,\ny"']
     files = [("bundesliga", None), ("bundesliga", "\r\n\n"), ("Bundesliga", "team,player")]

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from terracetalk import open_tables
+from terracetalk.insights.games import game_phase_metrics
 from terracetalk.insights.rankings import top_tweets_per_entity
+from terracetalk.operators.joins import in_key_range
 from terracetalk.operators.mentions import dated_mentions
 from terracetalk.operators.window_totals import window_totals
 from terracetalk.plans.lineups import load_lineup_files
 from terracetalk.plans.metrics import hype_scores
 from terracetalk.plans.reports import all_reports
-from terracetalk.schemas import FACT_TABLES, LINKS, SENTIMENTS
+from terracetalk.schemas import FACT_TABLES, LINKS, SENTIMENTS, TWEETS
 from terracetalk.sources.tables import JOIN_NAMES
 from tests.samples import CUMULATIVE, RUN_TIME
 from tests.support import physical_plan, sql_settings
@@ -47,6 +49,23 @@ def test_four_reports_share_one_pruned_scan_of_each_fact_table(spark, small_sour
     assert "Broadcast" not in physical_plan(reports)
 
 
+def test_tweets_are_sliced_by_one_aggregation(spark, small_source):
+    plan = physical_plan(all_reports(spark, small_source, RUN_TIME))
+    assert "Window" not in plan
+
+
+def test_game_phases_read_only_the_tweets_around_the_games(spark, small_source):
+    (tweets,) = scans(game_phase_metrics(spark, small_source), TWEETS)
+    assert "GreaterThanOrEqual(tweet_date" in tweets
+    assert "LessThan(tweet_date" in tweets
+
+
+def test_stray_ids_do_not_widen_a_key_range(spark):
+    wanted = spark.range(9000, 9500).union(spark.sql(f"VALUES (-7), (3), ({2**63 - 1}), (NULL)"))
+    assert spark.range(-100, 20_000).where(in_key_range(wanted, "id")).count() == 502
+    assert wanted.where(in_key_range(wanted, "id")).count() == 503
+
+
 def test_unused_measures_are_not_read(spark, small_source):
     plan = physical_plan(hype_scores(spark, small_source, CUMULATIVE))
     assert not re.search("like_count|confidence|fetched_at|geo_city", plan)
