@@ -1,72 +1,90 @@
 """Alerts for links that get no sentiment in time, which the reports would drop unnoticed.
 
-A link and its sentiments are grouped into session windows, and a link that ends up alone in its
-session was not served. That takes one state row per link where an outer join takes four, and a
-flood of rows for one link is combined before it is shuffled. The watermark closes each session.
+A watermark would discard the links that arrive behind it, and those are the likeliest to be
+unscored. So the times of the sentiments are logged by day, and each batch checks its links, however
+late, against the days around them.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.functions.calendar import shift, week_of
+from terracetalk.functions.calendar import micros, shift, utc_date, week_of
+from terracetalk.operators.joins import in_key_range
 from terracetalk.schemas import LINKS, SENTIMENTS
 from terracetalk.sources.tables import Source, Tables
 from terracetalk.storage.scratch import materialize
 from terracetalk.storage.versioned import VersionedTable
-from terracetalk.streaming.job import CHECKPOINT, StreamJob
-from terracetalk.streaming.redelivery import unseen_rows
+from terracetalk.streaming.job import StreamJob
+from terracetalk.streaming.redelivery import days_within, unseen_rows
 from terracetalk.streaming.replay import replay
 from terracetalk.windows import HOUR
 
+_LINK_COLUMNS = "link_id long, tweet_id long, entity_id long, linked_at timestamp"
+
 
 class UnscoredLinks(StreamJob):
-    """Appends to ``alerts`` each link that no sentiment arrives near, before or after it."""
+    """Appends to ``alerts`` each link that no sentiment arrives near, before or after it.
+
+    A link is overdue once the sentiments are ``max_delay`` past its deadline. A sentiment that
+    comes later still does not take the alert back.
+    """
 
     streamed = (LINKS, SENTIMENTS)
     patience = HOUR
 
     @cached_property
     def alerts(self) -> VersionedTable:
-        columns = """
-            link_id long, tweet_id long, entity_id long, linked_at timestamp, deadline_utc timestamp
-        """
+        columns = f"{_LINK_COLUMNS}, deadline_utc timestamp"
         return self.table("alerts", columns, week_of("linked_at"))
 
+    @cached_property
+    def waiting(self) -> VersionedTable:
+        """The links that are neither served nor overdue yet."""
+        return self.table("waiting", _LINK_COLUMNS)
+
+    @cached_property
+    def scorings(self) -> VersionedTable:
+        return self.table("scorings", "link_id long, scored_at timestamp", utc_date("scored_at"))
+
     def transform(self, feeds: Tables) -> DataFrame:
-        links = feeds.links.withColumn("link", F.struct("*"))
-        links = links.select("link_id", F.col("linked_at").alias("at"), "link")
-        labels = feeds.sentiments.select("link_id", F.col("scored_at").alias("at")).dropna()
-        # One second more, because a watermark also drops the rows that lie exactly on it.
-        delay = f"{self.max_delay.total_seconds() + 1} seconds"
-        return _lone_links(
-            links.withWatermark("at", delay)
-            .unionByName(labels.withWatermark("at", delay), allowMissingColumns=True)
-            .groupBy("link_id", F.session_window("at", f"{self.patience.total_seconds()} seconds"))
-            .agg(F.count("*").alias("events"), F.max("link").alias("link"))
-        )
-
-    def store(self, batch: DataFrame, number: int | None) -> None:
-        overdue = batch.withColumn("deadline_utc", shift("linked_at", self.patience))
-        self.alerts.append(unseen_rows(overdue, self.alerts, "linked_at"), mark=number)
-
-    def waiting(self) -> DataFrame:
-        """The links that are neither served nor overdue yet, from the stream's own state."""
-        held = self.spark.read.format("statestore").load(self.folder / CHECKPOINT)
-        return _lone_links(held.select("value.count", "value.max").toDF("events", "link"))
-
-    def finish(self) -> None:
-        """Raise alerts for the waiting links too. None is raised again if the streams go on."""
-        if self.folder.names(f"{CHECKPOINT}/commits"):
-            self.store(materialize(self.waiting()), None)
+        scorings = feeds.sentiments.select("link_id", "scored_at")
+        return feeds.links.unionByName(scorings, allowMissingColumns=True)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        new_links = batch.where(F.col("linked_at").isNotNull()).drop("scored_at")
+        new_scorings = batch.select("link_id", "scored_at").dropna(subset="scored_at")
+        self.scorings.append(new_scorings, mark=number)
+
+        unserved = materialize(self._unserved(self.waiting.read().unionByName(new_links)))
+        overdue = self._is_overdue()
+        alerts = unseen_rows(self._as_alerts(unserved.where(overdue)), self.alerts, "linked_at")
+        # The waiting links are committed last: a repeated batch must find the same ones overdue.
+        self.alerts.append(alerts, mark=number)
+        self.waiting.replace(unserved.where(~overdue), self.waiting.partitions, mark=number)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def final_result(self) -> DataFrame:
+        return self.result().unionByName(self._as_alerts(self.waiting.read()))
+
+    def _unserved(self, links: DataFrame) -> DataFrame:
+        scorings = self.scorings.read(days_within(links, F.col("linked_at"), self.patience))
+        scored = scorings.where(in_key_range(links, "link_id")).join(links, "link_id")
+        delay = F.abs(F.unix_micros("scored_at") - F.unix_micros("linked_at"))
+        served = scored.where(delay <= micros(self.patience)).select("link_id").distinct()
+        return links.join(served, "link_id", "left_anti").distinct()
+
+    def _is_overdue(self) -> Column:
+        last_day = self.scorings.read(self.scorings.partitions[-1:])
+        (newest,) = last_day.agg(F.max(F.unix_micros("scored_at"))).first()
+        waited = F.lit(newest) - F.unix_micros("linked_at")
+        return F.coalesce(waited > micros(self.patience + self.max_delay), F.lit(False))
 
-def _lone_links(sessions: DataFrame) -> DataFrame:
-    return sessions.where((F.col("events") == 1) & F.col("link").isNotNull()).select("link.*")
+    def _as_alerts(self, links: DataFrame) -> DataFrame:
+        return links.withColumn("deadline_utc", shift("linked_at", self.patience))
 
 
 def stream_unscored_links(

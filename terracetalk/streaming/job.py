@@ -1,6 +1,5 @@
 """What all streaming jobs share: starting, storing batches exactly once, and resuming."""
 
-import logging
 from abc import ABC, abstractmethod
 from datetime import timedelta
 from typing import ClassVar
@@ -15,8 +14,6 @@ from terracetalk.storage.files import Folder
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import HOUR
 
-log = logging.getLogger(__name__)
-
 CHECKPOINT = "checkpoint"
 MAX_DELAY = 6 * HOUR
 
@@ -25,8 +22,8 @@ class StreamJob(ABC):
     """A stream and the tables that it maintains, all kept in ``output_dir``.
 
     ``at_rest`` supplies the tables that are not streamed; they must not change while the job runs.
-    A job that depends on the order of arrival is exact for rows up to ``max_delay`` behind the
-    newest stamp. The others are exact in any order.
+    A job that depends on the order of arrival waits for rows up to ``max_delay`` behind the newest
+    stamp. No job drops a later row; each says what it does with one.
 
     Every table commits the number of a batch together with its rows. After a stop, Spark repeats
     the unfinished batch and the tables that already have it skip it, so a new job on the same
@@ -53,8 +50,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands."""
 
-    def finish(self) -> None:
-        """Settle whatever is still waiting for more input. Most jobs have nothing to settle."""
+    def final_result(self) -> DataFrame:
+        """The job's output if the streams were to end now. Nothing is stored, so they can go on."""
+        return self.result()
 
     def start(self, feeds: Tables, **trigger: str | bool) -> StreamingQuery:
         """Start on streams from any source. ``trigger`` is as for ``DataStreamWriter.trigger``."""
@@ -75,9 +73,6 @@ class StreamJob(ABC):
         """Process the files that have landed since the last run, and return the ended query."""
         query = self.start(self.file_feeds(landing_dir, **options), availableNow=True)
         query.awaitTermination()
-        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            log.warning("%d rows were more than %s out of order", dropped, self.max_delay)
         return query
 
     def table(

@@ -2,7 +2,8 @@
 
 Spark's stream-stream join sends all rows of a key to one state store, and adaptive execution cannot
 split it, so one flooded tweet or link stalls the whole stream. Here the rows that may still find a
-partner wait in a table by day, and each batch meets them in ordinary joins.
+partner wait in a table by day, and each batch meets them in ordinary joins. The result is the same
+in any order of arrival.
 """
 
 from datetime import date
@@ -12,15 +13,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import micros, shift, utc_date
+from terracetalk.operators.joins import in_key_range, rows_with_keys_of
 from terracetalk.schemas import ARRIVAL_STAMPS, FACT_TABLES
 from terracetalk.sources.tables import Source, Tables, join_columns
+from terracetalk.storage.scratch import materialize
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.streaming.job import StreamJob
+from terracetalk.streaming.redelivery import days_within
 from terracetalk.streaming.replay import replay
 from terracetalk.windows import DAY
 
 _STAMPS = [ARRIVAL_STAMPS[table] for table in FACT_TABLES]
 
+# Rows of all three streams. Each has the columns, and the stamp, of its own.
+_ARRIVAL_COLUMNS = """
+    tweet_id long, tweet_date timestamp, retweet_count long, like_count long, reply_count long,
+    fetched_at timestamp,
+    link_id long, entity_id long, linked_at timestamp,
+    sentiment_id long, sentiment string, confidence double, scored_at timestamp
+"""
+
 
 class MentionJoin(StreamJob):
     """Appends to ``mentions`` each link with the tweet rows and sentiments that arrive near it."""
@@ -39,47 +51,51 @@ class MentionJoin(StreamJob):
 
     @cached_property
     def held(self) -> VersionedTable:
-        """Rows of all three streams. Each has the columns, and the stamp, of its own."""
-        columns = """
-            tweet_id long, tweet_date timestamp, retweet_count long, like_count long,
-            reply_count long, fetched_at timestamp,
-            link_id long, entity_id long, linked_at timestamp,
-            sentiment_id long, sentiment string, confidence double, scored_at timestamp
-        """
-        return self.table("held", columns, _arrival_day())
+        """The rows that can still pair with one that is at most ``max_delay`` late."""
+        return self.table("held", _ARRIVAL_COLUMNS, _arrival_day())
+
+    @cached_property
+    def released(self) -> VersionedTable:
+        """The rows that are no longer held. A day of them is read only for a row that is later."""
+        return self.table("released", _ARRIVAL_COLUMNS, _arrival_day())
 
     def transform(self, feeds: Tables) -> DataFrame:
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(union, (feeds.tweets, feeds.links, feeds.sentiments))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        held = self.held.read()
-        both = held.unionByName(batch)
-        tweets, _, labels = _by_stream(both)
-        new_tweets, new_links, new_labels = _by_stream(batch)
-        old_tweets, old_links, _ = _by_stream(held)
-        # A mention is new by its link, or else by its tweet row, or else by its sentiment.
-        mentions = (
-            self._with_labels(self._with_tweets(new_links, tweets), labels),
-            self._with_labels(self._with_tweets(old_links, new_tweets), labels),
-            self._with_tweets(self._with_labels(old_links, new_labels), old_tweets),
-        )
-        self.mentions.append(reduce(DataFrame.unionByName, mentions), mark=number)
+        self.mentions.append(self._new_mentions(batch, self._earlier_rows(batch)), mark=number)
 
-        # The held rows are committed last: a repeated batch must find the same mentions new.
-        first_day = self._first_day_in_reach(both)
-        released = set(self.held.partitions) - set(self.held.partitions_from(first_day))
-        waiting = batch.where(_arrival_day() >= F.lit(first_day)) if first_day > date.min else batch
-        self.held.append(waiting, replacing=released, mark=number)
+        first_day = self._first_day_in_reach(self.held.read().unionByName(batch))
+        expired = set(self.held.partitions) - set(self.held.partitions_from(first_day))
+        waits = _arrival_day() >= F.lit(first_day) if first_day > date.min else F.lit(True)
+        self.released.append(self.held.read(expired).unionByName(batch.where(~waits)), mark=number)
+        self.held.append(batch.where(waits), replacing=expired, mark=number)
 
     def result(self) -> DataFrame:
         return self.mentions.read()
 
-    def _with_tweets(self, links: DataFrame, tweets: DataFrame) -> DataFrame:
-        return links.join(tweets, "tweet_id").where(self._near_link("fetched_at"))
-
-    def _with_labels(self, links: DataFrame, sentiments: DataFrame) -> DataFrame:
-        return links.join(sentiments, "link_id").where(self._near_link("scored_at"))
+    def _earlier_rows(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that arrived near enough to the batch's own to share a mention."""
+        days = days_within(batch, F.coalesce(*_STAMPS), 2 * self.patience)
+        return self.held.read(days).unionByName(self.released.read(days))
+
+    def _new_mentions(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Join only the links that the batch brings, or brings a partner for."""
+        new_tweets, new_links, new_labels = _by_stream(batch, is_new=True)
+        old_tweets, old_links, old_labels = _by_stream(earlier, is_new=False)
+        revived = rows_with_keys_of(old_links, new_tweets, "tweet_id").unionByName(
+            rows_with_keys_of(old_links, new_labels, "link_id")
+        )
+        links = new_links.unionByName(materialize(revived.distinct()))
+        tweets = new_tweets.unionByName(old_tweets.where(in_key_range(links, "tweet_id")))
+        labels = new_labels.unionByName(old_labels.where(in_key_range(links, "link_id")))
+        return (
+            links.join(tweets, "tweet_id")
+            .join(labels, "link_id")
+            .where(self._near_link("fetched_at") & self._near_link("scored_at"))
+            .where(F.greatest(*(f"new_in_{table}" for table in FACT_TABLES)))
+        )
 
     def _near_link(self, stamp: str) -> Column:
         return F.abs(F.unix_micros(stamp) - F.unix_micros("linked_at")) <= micros(self.patience)
@@ -96,10 +112,12 @@ def _arrival_day() -> Column:
     return utc_date(F.coalesce(*_STAMPS))
 
 
-def _by_stream(rows: DataFrame) -> list[DataFrame]:
-    """Mixed rows as tweets, links and sentiments."""
+def _by_stream(rows: DataFrame, is_new: bool) -> list[DataFrame]:
+    """Mixed rows as tweets, links and sentiments, each marked as new or not."""
     return [
-        rows.where(F.col(ARRIVAL_STAMPS[table]).isNotNull()).select(*join_columns(table))
+        rows.where(F.col(ARRIVAL_STAMPS[table]).isNotNull()).select(
+            *join_columns(table), F.lit(is_new).alias(f"new_in_{table}")
+        )
         for table in FACT_TABLES
     ]
 

@@ -1,12 +1,21 @@
-"""Recognising rows that a stream delivers again, however much later."""
+"""Finding the stored rows that concern a batch, however late it delivers or repeats its own."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terracetalk.functions.calendar import shift, utc_date
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import from_micros
 
 
+def days_within(rows: DataFrame, stamp: Column, reach: timedelta) -> list[date]:
+    """The UTC days that come within ``reach`` of the ``stamp`` of any of ``rows``."""
+    days = F.sequence(utc_date(shift(stamp, -reach)), utc_date(shift(stamp, reach)))
+    return [day for (day,) in rows.select(F.explode(days)).distinct().collect()]
+
+
 def unseen_rows(batch: DataFrame, seen: VersionedTable, stamp: str) -> DataFrame:
     """The distinct rows of ``batch`` that differ from all of ``seen`` in one of its columns.
 

@@ -1,25 +1,24 @@
 """Running a streaming job over stored history, in the order in which it arrived."""
 
-import json
 import math
-from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terracetalk.functions.calendar import split_at
-from terracetalk.schemas import ARRIVAL_STAMPS
+from terracetalk.functions.calendar import period_number, slice_number
+from terracetalk.schemas import ARRIVAL_STAMPS, SOURCE_SCHEMAS
 from terracetalk.sources.parquet import ParquetFolder
-from terracetalk.sources.tables import Source, Tables, open_tables
-from terracetalk.storage.scratch import fresh_folder
+from terracetalk.sources.tables import Source, Tables, join_columns, open_tables, with_join_names
+from terracetalk.storage.scratch import fresh_folder, store
 from terracetalk.streaming.job import StreamJob
-from terracetalk.windows import from_micros
+from terracetalk.windows import EPOCH, HOUR, from_micros
 
-# The rows of one batch, for each core of the cluster. This bounds the state that a batch can add.
+# The rows of one batch, for each core of the cluster.
 LOAD_ROWS_PER_CORE = 2_000_000
 
-_LANDING = "landing"
-_LOAD_STARTS = "load_starts.json"
+_QUEUE = "queue"
+_LANDING = ParquetFolder("landing")
+_LOAD = "load"
 
 
 def replay(
@@ -28,47 +27,71 @@ def replay(
     source: Source,
     output_dir: str | None = None,
     load_rows: int | None = None,
+    **settings: object,
 ) -> DataFrame:
-    """Stream the source's history through a job to its end, and return the job's result.
+    """Stream the source's history through a job to its end, and return the job's final result.
 
-    The history is cut by arrival stamp into loads of about ``load_rows`` rows, which land one after
-    the other. A folder of tables that makes a single load is streamed from where it lies. A replay
-    that was stopped resumes in the same ``output_dir``.
+    The rows that the job has not had yet are queued, cut by arrival stamp into loads of about
+    ``load_rows`` rows, and land one load after the other. Run again on the same ``output_dir``, a
+    replay first finishes what was queued and then takes in the rows that the source has gained.
+    ``settings`` go to the job.
     """
     tables = open_tables(spark, source)
-    job = job_type(tables, output_dir or fresh_folder(spark, job_type.__name__))
+    job = job_type(tables, output_dir or fresh_folder(spark, job_type.__name__), **settings)
     tables.verify(job.streamed, stamped=True)
-    if not job.folder.exists(_LOAD_STARTS):
-        rows = load_rows or LOAD_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        job.folder.write_text(_LOAD_STARTS, json.dumps(_load_starts(tables, job.streamed, rows)))
-    starts = [from_micros(start) for start in json.loads(job.folder.read_text(_LOAD_STARTS))]
+    _drain_queue(job)
+    _enqueue_new_rows(job, load_rows or LOAD_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
+    _drain_queue(job)
+    return job.final_result()
 
-    if not starts and isinstance(tables.store, ParquetFolder) and not tables.frames:
-        job.catch_up(tables.store.path)
-    else:
-        for load in range(len(starts) + 1):
-            for table in job.streamed:
-                _land(job, table, starts, load)
-            job.catch_up(job.folder / _LANDING, recursiveFileLookup="true")
-    job.finish()
-    return job.result()
 
-
-def _load_starts(tables: Tables, names: Sequence[str], load_rows: int) -> list[int]:
-    arrivals = tables.arrivals(names)
+def _enqueue_new_rows(job: StreamJob, load_rows: int) -> None:
+    """Write each table's new rows in one pass. They join the queue together or not at all."""
+    new = Tables(job.spark, frames={table: _new_rows(job, table) for table in job.streamed})
+    arrivals = new.arrivals(job.streamed)
     loads = math.ceil(arrivals.count() / load_rows)
-    if loads <= 1:
-        return []
-    fractions = [load / loads for load in range(1, loads)]
-    cuts = arrivals.approxQuantile("micros", fractions, 0.1 / loads)
-    return sorted({int(cut) for cut in cuts})
-
-
-def _land(job: StreamJob, table: str, starts: Sequence[datetime], load: int) -> None:
-    target = f"{ParquetFolder(_LANDING).location(table)}/load-{load:05d}"
-    if job.folder.exists(target):
+    if not loads:
         return
-    rows = job.at_rest.read(table).where(split_at(ARRIVAL_STAMPS[table], starts)[load])
+    cuts = arrivals.approxQuantile("micros", [load / loads for load in range(loads)], 0.1 / loads)
+    starts = sorted({from_micros(int(cut)) for cut in cuts})
     with job.folder.workspace() as workspace:
-        rows.write.parquet(job.folder / f"{workspace}/load")
-        job.folder.rename(f"{workspace}/load", target)
+        for table in job.streamed:
+            load = F.format_string("%06d", slice_number(F.col(ARRIVAL_STAMPS[table]), starts))
+            writer = new.read(table).withColumn(_LOAD, load).write.partitionBy(_LOAD)
+            writer.parquet(job.folder / f"{workspace}/rows/{table}")
+        job.folder.rename(f"{workspace}/rows", f"{_QUEUE}/{len(job.folder.names(_QUEUE)):06d}")
+
+
+def _drain_queue(job: StreamJob) -> None:
+    """Land and process the loads of the latest addition to the queue that are still there."""
+    for addition in job.folder.names(_QUEUE)[-1:]:
+        queued = {table: job.folder.names(f"{_QUEUE}/{addition}/{table}") for table in job.streamed}
+        loads = sorted({n for names in queued.values() for n in names if n.startswith(_LOAD)})
+        # Without any, a run may still have stopped between landing its last load and storing it.
+        for load in loads or [None]:
+            for table in (table for table, names in queued.items() if load in names):
+                target = f"{_LANDING.location(table)}/{addition}/{load}"
+                job.folder.rename(f"{_QUEUE}/{addition}/{table}/{load}", target)
+            job.catch_up(job.folder / _LANDING.path, recursiveFileLookup="true")
+
+
+def _new_rows(job: StreamJob, table: str) -> DataFrame:
+    """The source's rows that have not landed. Repeated rows count as often as they occur.
+
+    Rows are compared only from the first hour in which the source has more of them.
+    """
+    schema, stamp = SOURCE_SCHEMAS[table], ARRIVAL_STAMPS[table]
+    rows = with_join_names(table, job.at_rest.read(table))
+    rows = rows.select(*join_columns(table)).toDF(*schema.names)
+    if not job.folder.exists(_LANDING.location(table)):
+        return rows
+    path = job.folder / _LANDING.location(table)
+    landed = job.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    hour = period_number(stamp, HOUR).alias("hour")
+    signed = rows.select(hour, F.lit(1).alias("sign")).union(landed.select(hour, F.lit(-1)))
+    grown = signed.groupBy("hour").agg(F.sum("sign").alias("gain")).where(F.col("gain") > 0)
+    (first_hour,) = grown.agg(F.min("hour")).first()
+    if first_hour is None:
+        return rows.limit(0)
+    recent = F.col(stamp) >= F.lit(EPOCH + first_hour * HOUR)
+    return store(rows.where(recent).exceptAll(landed.where(recent)))

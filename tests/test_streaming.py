@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from terracetalk import open_tables
 from terracetalk.schemas import LINKS, SENTIMENTS, TWEETS
@@ -16,7 +17,7 @@ from terracetalk.streaming.sessions import BuzzSessions
 from terracetalk.streaming.streaks import NegativeStreaks
 from terracetalk.streaming.totals import HourlyMentions, LiveReports, TrailingHype
 from terracetalk.windows import DAY, MICROSECOND
-from tests.samples import at, write_rows
+from tests.samples import at, sample_times, write_rows
 from tests.support import assert_matches_definition, rows_of, source_rows, stopping_before_commit
 
 
@@ -42,7 +43,8 @@ def test_shuffled_batches_with_a_stop_between_two_commits(
     random.Random(11).shuffle(rows)
 
     def restart():
-        job = job_type(open_tables(spark, awkward_source), str(tmp_path / "job"))
+        tables = open_tables(spark, awkward_source)
+        job = job_type(tables, str(tmp_path / "job"), **sample_times(job_type))
         job.catch_up(str(tmp_path))
         return job
 
@@ -74,25 +76,67 @@ def test_a_stopped_replay_in_arrival_order(spark, awkward_source, tmp_path, job_
     assert_matches_definition(run(), awkward_source, definition)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "definition", "load_rows"),
+    [
+        (TweetIntake, "stream_tweet_intake", None),
+        (TweetIntake, "stream_tweet_intake", 150),
+        (MentionJoin, "stream_mention_join", None),
+    ],
+)
+def test_a_replay_takes_in_what_the_source_has_gained(
+    spark, awkward_source, make_source, tmp_path, job_type, definition, load_rows
+):
+    half = {table: source_rows(awkward_source, table)[::2] for table in job_type.streamed}
+    replay(job_type, spark, make_source(**half), str(tmp_path), load_rows)
+    for _ in range(2):
+        grown = replay(job_type, spark, awkward_source, str(tmp_path), load_rows)
+        assert_matches_definition(grown, awkward_source, definition)
+
+
+@pytest.mark.parametrize("job_type", [HourlyMentions, TrailingHype, LiveReports])
+def test_a_batch_looks_only_at_its_own_links(spark, golden_source, tmp_path, job_type):
+    """Any other link, and any other tweet, fails if it is so much as read."""
+    tables = open_tables(spark, golden_source)
+
+    def trapped(rows, column, own):
+        return rows.withColumn(column, F.when(own, rows[column]).otherwise(F.raise_error("read")))
+
+    at_rest = tables.replace(
+        {
+            LINKS: trapped(tables.links, "tweet_id", F.col("link_id") == 100),
+            TWEETS: trapped(tables.tweets, "like_count", F.col("tweet_id") == 10),
+        }
+    )
+    land(tmp_path, SENTIMENTS, 0, source_rows(golden_source, SENTIMENTS)[:2])
+    job = job_type(at_rest, str(tmp_path / "job"), **sample_times(job_type))
+    job.catch_up(str(tmp_path))
+    assert {row.total_mentions for row in job.result().collect()} == {2}
+
+
 def test_links_are_held_only_until_they_are_served_or_overdue(spark, golden_source, tmp_path):
     links = [(1, at("01 12:00")), (2, at("01 12:00")), (3, at("03 12:00")), (4, at("03 12:00"))]
     land(tmp_path, LINKS, 0, [(link, None, None, time) for link, time in links])
     sentiments = [(1, 1, None, 1.0, at("01 13:00")), (2, 3, "", 1.0, at("03 11:00"))]
-    land(tmp_path, SENTIMENTS, 0, sentiments)
+    land(tmp_path, SENTIMENTS, 0, [*sentiments, (9, 6, None, None, at("01 11:30"))])
     job = UnscoredLinks(open_tables(spark, golden_source), str(tmp_path / "job"))
 
     def alerted():
         return sorted(row.link_id for row in job.result().collect())
 
     job.catch_up(str(tmp_path))
-    assert (alerted(), [row.link_id for row in job.waiting().collect()]) == ([2], [4])
-    job.finish()
-    assert alerted() == [2, 4]
+    assert (alerted(), [row.link_id for row in job.waiting.read().collect()]) == ([2], [4])
+    assert sorted(row.link_id for row in job.final_result().collect()) == [2, 4]
 
     land(tmp_path, LINKS, 1, [(5, None, None, at("09 12:00"))])
     land(tmp_path, SENTIMENTS, 1, [(3, 5, "neutral", 1.0, at("09 12:00"))])
     job.catch_up(str(tmp_path))
-    assert (alerted(), job.waiting().count()) == ([2, 4], 0)
+    assert (alerted(), job.waiting.read().count()) == ([2, 4], 0)
+
+    # Links that come a week late are still held against the sentiments of their own time.
+    land(tmp_path, LINKS, 2, [(6, None, None, at("01 12:00")), (7, None, None, at("01 12:00"))])
+    job.catch_up(str(tmp_path))
+    assert alerted() == [2, 4, 7]
 
 
 def test_the_join_waits_24_hours_across_a_clock_change_and_then_lets_go(
@@ -114,6 +158,12 @@ def test_the_join_waits_24_hours_across_a_clock_change_and_then_lets_go(
     stamps = job.held.read().selectExpr("coalesce(fetched_at, linked_at, scored_at)")
     assert rows_of(stamps) == [(later,)] * 3
 
+    # A row that comes weeks late still finds its partners among those released.
+    land(tmp_path, SENTIMENTS, 1, [(3, 1, None, None, linked)])
+    job.catch_up(str(tmp_path))
+    assert sorted(row.sentiment_id for row in job.result().collect()) == [1, 3]
+    assert job.held.read().count() == 3
+
 
 def test_streaks_are_revised_within_a_stamp_and_late_labels_set_aside(spark, make_source, tmp_path):
     source = make_source(tweet_about_entities=[(1, 1, 7, at("01 00:00"))])
