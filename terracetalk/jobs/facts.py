@@ -1,31 +1,36 @@
-"""The joined mention rows, stored by day for other questions to start from."""
+"""The joined mention rows, stored by day for other questions to start from.
 
+The table is plain Parquet, partitioned by ``tweet_day``, so any engine can read it and skip days.
+"""
+
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from terracetalk.functions.calendar import utc_date
 from terracetalk.operators.mentions import join_mentions
 from terracetalk.schemas import MENTION_TABLES
 from terracetalk.sources.tables import Source, open_tables
+from terracetalk.storage.files import Folder
 from terracetalk.storage.scratch import fresh_folder
-from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import whole_days
 
-UNDATED = "undated"
-
 FACT_COLUMNS = """
     sentiment_id long, link_id long, tweet_id long, entity_id long, entity_type string,
     tweet_date timestamp, tweet_day date, sentiment string, confidence double,
     retweet_count long, like_count long, reply_count long
 """
 
+# Replaced days are kept here. Readers skip folders whose names start with an underscore.
+REPLACED = "_replaced"
 
-def fact_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored mention rows. Its partitions are the tweet days, and :data:`UNDATED`."""
-    day = F.coalesce(F.col("tweet_day").cast("string"), F.lit(UNDATED))
-    return VersionedTable(spark, path, FACT_COLUMNS, day)
+
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored mention rows. Undated ones have a null ``tweet_day``."""
+    schema = StructType.fromDDL(FACT_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def mention_fact_table(
@@ -37,11 +42,25 @@ def mention_fact_table(
     """
     tables = open_tables(spark, source)
     tables.verify(MENTION_TABLES)
-    facts = fact_table(spark, output_dir or fresh_folder(spark, "mention-facts"))
-    replaced = facts.partitions
     if day is not None:
-        tables, replaced = tables.with_tweets(whole_days(day, day).covers("tweet_date")), [day]
+        tables = tables.during(whole_days(day, day))
     mentions = join_mentions(tables.links, tables.sentiments, tables.tweets)
     typed = mentions.join(tables.entities.select("entity_id", "entity_type"), "entity_id")
-    facts.replace(typed.withColumn("tweet_day", utc_date("tweet_date")), replaced)
-    return facts.read()
+    facts = typed.withColumn("tweet_day", utc_date("tweet_date"))
+    folder = Folder(spark, output_dir or fresh_folder(spark, "mention-facts"))
+    _replace_days(facts.select(*StructType.fromDDL(FACT_COLUMNS).names), folder, day)
+    return read_facts(spark, folder.path)
+
+
+def _replace_days(facts: DataFrame, folder: Folder, day: date | None) -> None:
+    """Swap in one day or all, once the new ones are complete."""
+    prefix, attic = f"tweet_day={day or ''}", f"{REPLACED}/{uuid.uuid4().hex}"
+    with folder.workspace() as workspace:
+        draft = f"{workspace}/facts"
+        facts.hint("rebalance", "tweet_day").write.partitionBy("tweet_day").parquet(folder / draft)
+        old, new = set(folder.names()), set(folder.names(draft))
+        for name in sorted(name for name in old | new if name.startswith(prefix)):
+            if name in old:
+                folder.rename(name, f"{attic}/{name}")
+            if name in new:
+                folder.rename(f"{draft}/{name}", name)

@@ -23,6 +23,7 @@ MAX_FRAGMENTS = 64
 
 _PARTITION = "part"
 
+Mark = int | list
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -32,8 +33,9 @@ class VersionedTable:
     Writers also give its ``columns`` and the expression that names a row's ``partition``, such as
     a date. It must never be null and must take few values: partition names are held in memory.
 
-    An update can carry a rising ``mark``, such as a batch number. It is committed together with
-    the rows, and an update whose mark has been reached is skipped, so replays do no harm.
+    An update can carry a rising ``mark``, such as a batch number or a list of positions. It is
+    committed with the rows, and an update whose mark has been reached is skipped, so replays do no
+    harm.
     """
 
     def __init__(
@@ -53,7 +55,7 @@ class VersionedTable:
             self._load(int(commits[-1].removesuffix(".json")))
 
     @property
-    def mark(self) -> int | None:
+    def mark(self) -> Mark | None:
         """The mark of the last update that had one."""
         return self._latest()["mark"]
 
@@ -70,7 +72,7 @@ class VersionedTable:
             return StructType.fromJson(stored)
         raise FileNotFoundError(f"no table has been written to {self._folder.path}")
 
-    def has_reached(self, mark: int | None) -> bool:
+    def has_reached(self, mark: Mark | None) -> bool:
         """Whether an update with this mark, or a later one, has been committed."""
         reached = self.mark
         return mark is not None and reached is not None and mark <= reached
@@ -93,7 +95,7 @@ class VersionedTable:
         return [name for (name,) in rows.select(self._partition).distinct().collect()]
 
     def append(
-        self, rows: DataFrame, replacing: Iterable[object] = (), mark: int | None = None
+        self, rows: DataFrame, replacing: Iterable[object] = (), mark: Mark | None = None
     ) -> None:
         """Add ``rows`` to what is stored, after dropping the partitions in ``replacing``.
 
@@ -110,14 +112,14 @@ class VersionedTable:
         self._publish(kept | grown, mark)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[object] = (), mark: int | None = None
+        self, rows: DataFrame, partitions: Iterable[object] = (), mark: Mark | None = None
     ) -> None:
         """Replace the partitions that ``rows`` belong to, and empty the rest of ``partitions``."""
         if not self.has_reached(mark):
             emptied = {str(name): [] for name in partitions}
             self._publish(self._commit["partitions"] | emptied | self._write(rows), mark)
 
-    def merge(self, changes: DataFrame, combine: Combine, mark: int | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, mark: Mark | None = None) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(stored rows, changes)``."""
         if self.has_reached(mark):
             return
@@ -151,7 +153,7 @@ class VersionedTable:
         entries = (entry for entry in self._folder.names(update) if entry.startswith(prefix))
         return {unquote(entry.removeprefix(prefix)): f"{update}/{entry}" for entry in entries}
 
-    def _publish(self, partitions: dict[str, list[str]], mark: int | None) -> None:
+    def _publish(self, partitions: dict[str, list[str]], mark: Mark | None) -> None:
         commit = {
             "mark": self._commit["mark"] if mark is None else mark,
             "schema": self.schema.jsonValue(),

@@ -10,10 +10,16 @@ from terracetalk.functions.calendar import split_at
 from terracetalk.jobs import backfill, counters, extract, facts, history, rollup
 from terracetalk.plans.metrics import league_metrics
 from terracetalk.quality.integrity import source_integrity_audit
-from terracetalk.schemas import FACT_TABLES, NAMED_REPORT_SCHEMA, SOURCE_SCHEMAS, TWEETS
+from terracetalk.schemas import FACT_TABLES, NAMED_REPORT_SCHEMA, SENTIMENTS, SOURCE_SCHEMAS, TWEETS
 from terracetalk.storage.versioned import VersionedTable
 from tests.samples import CUMULATIVE, at
-from tests.support import Stopped, assert_matches_definition, rows_of, stopping_before_commit
+from tests.support import (
+    Stopped,
+    assert_matches_definition,
+    physical_plan,
+    rows_of,
+    stopping_before_commit,
+)
 
 
 def test_extract_serves_as_a_source(spark, awkward_source, tmp_path):
@@ -27,16 +33,19 @@ def test_a_rerun_of_one_day_of_facts_leaves_the_others(spark, awkward_source, tm
     stored = facts.mention_fact_table(spark, awkward_source, str(tmp_path))
     assert_matches_definition(stored, awkward_source, "mention_fact_table")
     day = date(2024, 1, 28)
-    on_that_day = facts.fact_table(spark, str(tmp_path)).read([day]).count()
+    that_day = spark.read.parquet(str(tmp_path)).where(F.col("tweet_day") == day)
+    assert "PartitionFilters: [isnotnull(tweet_day" in physical_plan(that_day)
+    in_all, on_that_day = stored.count(), that_day.count()
     assert on_that_day == stored.where(F.col("tweet_day") == day).count() > 0
 
     tables = open_tables(spark, awkward_source)
     without_tweets = tables.replace({TWEETS: tables.tweets.limit(0)})
     emptied = facts.mention_fact_table(spark, without_tweets, str(tmp_path), day)
-    assert emptied.count() == stored.count() - on_that_day
+    assert emptied.count() == in_all - on_that_day
     restored = facts.mention_fact_table(spark, awkward_source, str(tmp_path), day)
     assert_matches_definition(restored, awkward_source, "mention_fact_table")
     assert set(emptied.inputFiles()) < set(restored.inputFiles())
+    assert spark.read.parquet(str(tmp_path)).count() == in_all
 
 
 def test_backfill_resumes_without_redoing_cutoffs(spark, awkward_source, tmp_path):
@@ -81,6 +90,20 @@ def test_rollup_survives_a_stop_a_replay_and_other_cuts(spark, awkward_source, t
     assert set(run(at("28 21:00")).inputFiles()) == set(resumed.inputFiles())
 
 
+@pytest.mark.parametrize(
+    ("arrived", "recounts"),
+    [("scored_at < '2024-01-26'", False), ("false", False), ("id % 2 = 0", True)],
+    ids=["lagging", "empty", "out of order"],
+)
+def test_rollup_awaits_a_slow_table(spark, awkward_source, tmp_path, caplog, arrived, recounts):
+    tables = open_tables(spark, awkward_source)
+    behind = tables.replace({SENTIMENTS: tables.read(SENTIMENTS).where(arrived)})
+    rollup.incremental_daily_rollup(spark, behind, output_dir=str(tmp_path))
+    resumed = rollup.incremental_daily_rollup(spark, tables, output_dir=str(tmp_path))
+    assert_matches_definition(resumed, awkward_source, "incremental_daily_rollup")
+    assert ("counting all of them again" in caplog.text) == recounts
+
+
 def test_counters_do_not_depend_on_the_order_of_loads(spark, awkward_source, tmp_path):
     in_order = counters.tweet_counters_upsert(spark, awkward_source, [at("22"), at("29")])
     assert_matches_definition(in_order, awkward_source, "tweet_counters_upsert")
