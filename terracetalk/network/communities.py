@@ -6,6 +6,7 @@ against swapping places forever: a lone node only joins a larger community, and
 others, chosen by hash, sits out each sweep. Nothing is random, so a rerun gives the same split.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,21 @@ from pyspark.sql import functions as F
 from terracetalk.network.graph import CoMentionGraph, both_ways
 from terracetalk.operators.joins import balanced_join
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.storage.scratch import materialize
+from terracetalk.storage.scratch import LoopState, store
 
-SWEEPS_PER_LEVEL = 3
 RESTING_ONE_IN = 5
 
 
-def co_mention_communities(spark: SparkSession, source: Source, min_gain: float = 0.1) -> DataFrame:
+def co_mention_communities(
+    spark: SparkSession, source: Source, tolerance: float = 1e-4
+) -> DataFrame:
     """Split the entities that share at least two tweets with another into communities.
 
-    The search stops after a level that raises modularity by less than ``min_gain``.
+    Sweeps and levels both go on until they raise modularity by no more than ``tolerance``.
     """
-    pairs = materialize(CoMentionGraph(open_tables(spark, source)).repeated_pairs())
+    pairs = store(CoMentionGraph(open_tables(spark, source)).repeated_pairs())
     edges = both_ways(pairs).toDF("node", "partner", "weight")
-    members = materialize(_louvain(edges, min_gain))
+    members = _louvain(edges, tolerance)
     communities = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -36,43 +38,51 @@ def co_mention_communities(spark: SparkSession, source: Source, min_gain: float
     )
 
 
-def _louvain(edges: DataFrame, min_gain: float) -> DataFrame:
+def _louvain(edges: DataFrame, tolerance: float) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``community``."""
+    graph, split = LoopState(edges.sparkSession), LoopState(edges.sparkSession)
     nodes = members = _each_alone(edges)
-    total, modularity = _measure(nodes)
-    for first_sweep in count(step=SWEEPS_PER_LEVEL):
-        for sweep in range(first_sweep, first_sweep + SWEEPS_PER_LEVEL):
-            nodes = materialize(_move_nodes(nodes, edges, total, sweep))
-        edges = materialize(_shrink(edges, nodes))
-        merged, before = _each_alone(edges), modularity
-        _, modularity = _measure(merged)
-        if modularity <= before:
+    (total,) = nodes.agg(F.coalesce(F.sum("degree"), F.lit(1))).first()
+    sweeps = count()
+    while True:
+        nodes, gain = _settle(nodes, edges, total, sweeps, tolerance)
+        if gain <= tolerance:
             return members
-        moves = nodes.select("node", "community").toDF("community", "moved_to")
-        members = members.join(moves, "community").select(
-            "node", "degree", F.col("moved_to").alias("community")
+        members = split.replace(
+            members.join(nodes.toDF("community", "moved_to"), "community").select(
+                "node", "degree", F.col("moved_to").alias("community")
+            )
         )
-        if modularity - before < min_gain:
-            return members
-        nodes = merged
+        edges = graph.replace(_shrink(edges, nodes))
+        nodes = _each_alone(edges)
 
 
 def _each_alone(edges: DataFrame) -> DataFrame:
-    """Every node as a community of its own, with the ``inner`` weight of its loop."""
-    inner = F.when(F.col("node") == F.col("partner"), F.col("weight")).otherwise(0)
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("degree"), F.sum(inner).alias("inner"))
-    return materialize(nodes.withColumn("community", F.col("node")))
+    """Every node as a community of its own."""
+    nodes = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+    return store(nodes.withColumn("community", F.col("node")))
+
 
+def _settle(
+    nodes: DataFrame, edges: DataFrame, total: int, sweeps: Iterator[int], tolerance: float
+) -> tuple[DataFrame, float]:
+    """Sweep while that helps. Returns each ``node``'s best community and the modularity gained.
 
-def _measure(lone_nodes: DataFrame) -> tuple[int, float]:
-    """The graph's total degree, and its modularity if every node stays alone."""
-    degree = F.col("degree").cast("decimal(19, 0)")
-    sums = lone_nodes.agg(F.sum("degree"), F.sum("inner"), F.sum(degree * degree))
-    total, inner, squares = sums.first()
-    return (total, inner / total - int(squares) / total**2) if total else (1, 0.0)
+    A sweep also measures the split that it starts from, so the last one only tells when to stop.
+    """
+    state, scores = LoopState(edges.sparkSession), []
+    nodes = nodes.withColumn("home", F.col("community"))
+    while len(scores) < 2 or scores[-1] - scores[-2] > tolerance:
+        nodes = state.replace(_move_nodes(nodes, edges, total, next(sweeps)))
+        crowding = F.col("degree").cast("decimal(19, 0)") * F.col("home_volume")
+        held, crowded = nodes.agg(*map(F.zeroifnull, (F.sum("hold"), F.sum(crowding)))).first()
+        scores.append(held / total - int(crowded) / total**2)
+    best = F.col("home" if scores[-1] >= scores[-2] else "former_home").alias("community")
+    return nodes.select("node", best), max(scores[-2:]) - scores[0]
 
 
 def _move_nodes(nodes: DataFrame, edges: DataFrame, total: int, sweep: int) -> DataFrame:
+    """Each node's next ``community``, with its present ``home`` and the ``hold`` of that."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = balanced_join(nodes, volumes, "community")
     # A node may join the community of any partner, or stay in its own.
@@ -83,8 +93,9 @@ def _move_nodes(nodes: DataFrame, edges: DataFrame, total: int, sweep: int) -> D
         .groupBy("node", "community", "volume")
         .agg(F.sum("weight").alias("pull"))
     )
-    homes = placed.select("node", "degree", "community", "volume")
-    options = balanced_join(offers, homes.toDF("node", "degree", "home", "home_volume"), "node")
+    homes = placed.select("node", "degree", "home", "community", "volume")
+    homes = homes.toDF("node", "degree", "former_home", "home", "home_volume")
+    options = balanced_join(offers, homes, "node")
 
     degree, volume, community = F.col("degree"), F.col("volume"), F.col("community")
     stays = community == F.col("home")
@@ -93,7 +104,8 @@ def _move_nodes(nodes: DataFrame, edges: DataFrame, total: int, sweep: int) -> D
     allowed = stays | F.when(F.col("home_volume") == degree, larger).otherwise(awake)
     gain = F.col("pull") - degree / total * F.when(stays, volume - degree).otherwise(volume)
     best = F.max_by(community, F.struct(gain, stays, community)).alias("community")
-    return options.where(allowed).groupBy("node", "degree").agg(best)
+    hold = F.sum(F.when(stays, F.col("pull"))).alias("hold")
+    return options.where(allowed).groupBy(*homes.columns).agg(best, hold)
 
 
 def _shrink(edges: DataFrame, nodes: DataFrame) -> DataFrame:

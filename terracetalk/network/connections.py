@@ -9,7 +9,7 @@ from terracetalk.functions.tags import TEAM
 from terracetalk.network.graph import PAIR, CoMentionGraph, both_ways, tweets_of_either
 from terracetalk.operators.components import connected_components
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.storage.scratch import materialize
+from terracetalk.storage.scratch import store
 
 # A tie is strong if at least one in this many of the tweets about either end names both.
 STRONG_TIE = 20
@@ -32,14 +32,14 @@ def nearest_team_hops(spark: SparkSession, source: Source) -> DataFrame:
     teams the least id wins; an entity that reaches none has nulls.
     """
     tables = open_tables(spark, source)
-    edges = both_ways(materialize(CoMentionGraph(tables).repeated_pairs()))
+    edges = both_ways(store(CoMentionGraph(tables).repeated_pairs()))
     teams = tables.entities.where(F.col("entity_type") == TEAM)
     frontier = teams.select("entity_id", "entity_id", F.lit(0)).toDF("entity_id", "team_id", "hops")
     rings = [frontier]
     while not frontier.isEmpty():
         # In an undirected graph, a step leads back no further than the ring before.
         visited = reduce(DataFrame.unionByName, rings[-2:])
-        frontier = materialize(
+        frontier = store(
             edges.join(frontier, "entity_id")
             .groupBy(F.col("partner").alias("entity_id"))
             .agg(F.min("team_id").alias("team_id"), (F.min("hops") + 1).alias("hops"))

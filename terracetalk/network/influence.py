@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from terracetalk.network.graph import CoMentionGraph, both_ways
 from terracetalk.operators.joins import balanced_join
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.storage.scratch import materialize
+from terracetalk.storage.scratch import LoopState, materialize
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 4
@@ -39,11 +39,13 @@ def page_rank(graph: CoMentionGraph, tolerance: float) -> DataFrame:
     # A weightless loop hands each node its own state, so that a step reads the ranks only once.
     routes = edges.union(nodes.select("entity_id", "entity_id", F.lit(0)))
 
-    momentum = _chebyshev_weights()
+    state, momentum = LoopState(nodes.sparkSession), _chebyshev_weights()
     while True:
-        for weight in islice(momentum, STEPS_PER_CHECK):
+        for number, weight in enumerate(islice(momentum, STEPS_PER_CHECK), 1):
             ranks = _step(ranks, routes, graph.wide, weight)
-        ranks = materialize(ranks)
+            # With wide tweets a step reads the ranks three times, so every step is stored.
+            if number == STEPS_PER_CHECK or graph.wide is not None:
+                ranks = state.replace(ranks)
         if _error_bound(ranks) <= tolerance:
             influence = ranks.select("entity_id", F.col("plain").alias("influence"))
             return graph.partner_counts(edges).join(influence, "entity_id")
@@ -59,8 +61,6 @@ def _chebyshev_weights() -> Iterator[float]:
 
 def _step(ranks: DataFrame, routes: DataFrame, wide: DataFrame | None, weight: float) -> DataFrame:
     """Take a ``plain`` PageRank step, and extrapolate it from the values of two steps ago."""
-    if wide is not None:
-        ranks = materialize(ranks)
     share = F.col("influence") / F.col("strength")
     state = ("strength", "influence", "previous")
     messages = balanced_join(routes, ranks, "entity_id").select(

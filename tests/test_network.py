@@ -101,6 +101,14 @@ def test_all_similar_entities_are_found(spark, request, fixture, chunk_size):
     assert sorted(rows_of(found)) == expected
 
 
+def test_communities_keep_merging_while_that_helps(spark, make_source):
+    """The best split of a ring of n nodes has about the root of n arcs, several levels up."""
+    ring = [[node, (node + 1) % 400] for node in range(400)] * 2
+    source = make_source(entities=[*map(entity, range(400))], tweet_about_entities=links_of(ring))
+    communities = co_mention_communities(spark, source).select("community_id").distinct()
+    assert 14 <= communities.count() <= 28
+
+
 def test_communities_beat_the_teams_and_are_repeatable(spark, small_source):
     edges = {pair: shared for pair, shared in shared_tweets(small_source).items() if shared >= 2}
     degrees = Counter()
