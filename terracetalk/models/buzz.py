@@ -25,6 +25,9 @@ MEASURES = ("volume", "tone", "engagement")
 # The least swing assumed between ordinary days, in natural logarithms like all three measures.
 MIN_SWING = 0.05
 
+# Every entity's history is padded with this many tweets of the average tone and engagement.
+PRIOR_TWEETS = 10
+
 # The median of the square of a standard normal variable.
 _MEDIAN_SQUARE = 0.455
 
@@ -34,14 +37,15 @@ _SUMS = ("tweets", "tone", "engagement", "engagement_squares")
 
 
 def unusual_buzz_detection(
-    spark: SparkSession, source: Source, threshold: float = 3.0, min_tweets: int = 10
+    spark: SparkSession, source: Source, threshold: float = 3.0
 ) -> DataFrame:
     """Score each active entity's days in standard deviations from its normal, and flag odd ones.
 
-    A day is judged if it has ``min_tweets`` tweets and the entity's other days together do too.
+    Every day with a mention is judged. The thinner an entity's history, the more its normal tone
+    and engagement are those of all entities, so a campaign on a silent one stands out too.
     ``reason`` names the stronger of the two signs that come with a flagged surge.
     """
-    judged = materialize(_gaps_from_normal(open_tables(spark, source), min_tweets))
+    judged = materialize(_gaps_from_normal(open_tables(spark, source)))
     scored = judged.select(*_SHOWN, *_standard_scores(judged))
     tone, engagement = F.col("tone_z"), F.col("engagement_z")
     anomaly = F.least("volume_z", F.greatest(F.abs(tone), F.abs(engagement)))
@@ -57,19 +61,26 @@ def unusual_buzz_detection(
     )
 
 
-def _gaps_from_normal(tables: Tables, min_tweets: int) -> DataFrame:
-    """The days that can be judged, with a :func:`_gap` for each of the :data:`MEASURES`."""
+def _gaps_from_normal(tables: Tables) -> DataFrame:
+    """Each entity's days, with a :func:`_gap` for each of the :data:`MEASURES`."""
     games = materialize(game_days(tables))
     days = materialize(_entity_days(tables).join(games, _DAY_KEYS, "left"))
-    tweets, others, expected = map(F.col, ("tweets", "other_tweets", "expected_tweets"))
-    surge = _gap("volume", F.log1p(tweets) - F.log1p(expected), 1 / (1 + expected) + 1 / others)
+    pooled = days.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS)).first()
+    prior = {name: PRIOR_TWEETS * pooled[name] / max(pooled.tweets, 1) for name in _SUMS}
+
+    tweets, history, expected = map(F.col, ("tweets", "history", "expected_tweets"))
+    # Half a tweet is added, since a silent history does not mean that none is to be expected.
+    rate = F.when(F.col("other_exposure") > 0, (history + 0.5) / F.col("other_exposure"))
+    chance = 1 / (1 + expected) + (expected / (1 + expected)) ** 2 / (history + 0.5)
+    surge = _gap("volume", F.log1p(tweets) - F.log1p(expected), chance)
+    well_known = (F.least(tweets, history) >= PRIOR_TWEETS).alias("well_known")
     return (
         _with_exposure(days, games)
-        .withColumns({f"other_{name}": _on_other_days(name) for name in _SUMS})
-        .where((tweets >= min_tweets) & (others >= min_tweets))
-        .withColumn("expected_tweets", others * F.col("exposure") / F.col("other_exposure"))
+        .withColumn("history", _on_other_days("tweets"))
+        .withColumns({f"other_{name}": _on_other_days(name) + prior[name] for name in _SUMS})
+        .withColumn("expected_tweets", F.coalesce(rate * F.col("exposure"), tweets))
         .withColumns({"has_game": F.col("has_game").isNotNull(), "tweet_count": tweets})
-        .select(*_SHOWN, surge, _tone_gap(), _engagement_gap())
+        .select(*_SHOWN, well_known, surge, _tone_gap(), _engagement_gap())
     )
 
 
@@ -159,11 +170,13 @@ def _engagement_gap() -> Column:
 def _standard_scores(judged: DataFrame) -> list[Column]:
     """Each gap in standard deviations, allowing for the swing that days show beyond chance.
 
-    The swing is learned from the median day, so manipulated days do not inflate it.
+    The swing is learned from the median day, so manipulated days do not inflate it. Days with few
+    tweets, or little history, are scored but teach nothing: in them, chance hides any swing.
     """
     gaps = [F.col(measure) for measure in MEASURES]
     excess = (F.percentile_approx(gap.size**2 / _MEDIAN_SQUARE - gap.chance, 0.5) for gap in gaps)
-    swings = (max(round(value or 0.0, 3), MIN_SWING**2) for value in judged.agg(*excess).first())
+    medians = judged.where("well_known").agg(*excess).first()
+    swings = (max(round(value or 0.0, 3), MIN_SWING**2) for value in medians)
     return [
         (gap.size / F.sqrt(gap.chance + swing)).alias(f"{measure}_z")
         for measure, gap, swing in zip(MEASURES, gaps, swings, strict=True)

@@ -1,5 +1,7 @@
 """Tomorrow's mentions, from an entity's usual level and whether it has a game."""
 
+import json
+from collections import Counter
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -13,25 +15,19 @@ from terracetalk.operators.entities import active_entities
 from terracetalk.operators.mentions import count_mentions, dated_mentions
 from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.scratch import materialize
-from terracetalk.windows import DAY, whole_days
-
-TRAINING_DAYS = 14
-WARM_UP_DAYS = 7
-LEVEL_DAYS = 28
+from terracetalk.windows import DAY
 
 
 def mention_forecast(
-    spark: SparkSession, source: Source, first_day: date, last_day: date
+    spark: SparkSession, source: Source, first_day: date, last_day: date, level_days: int = 28
 ) -> DataFrame:
     """One-day-ahead forecasts for every active entity and day, next to what really happened.
 
-    One regression for all entities is fitted to the days before ``first_day``. A forecast uses only
-    the schedule and the mentions of earlier days.
+    One regression for all entities is fitted to every day of talk before ``first_day``. A forecast
+    uses only the schedule and the mentions of earlier days: yesterday's, and the entity's usual
+    level over the last ``level_days``.
     """
-    training_start = first_day - TRAINING_DAYS * DAY
-    tables = open_tables(spark, source)
-    series = _daily_series(tables, training_start - WARM_UP_DAYS * DAY, last_day)
-    series = materialize(series.where(F.col("day") >= F.lit(training_start)))
+    series = materialize(_daily_series(open_tables(spark, source), first_day, last_day, level_days))
     is_past = F.col("day") < F.lit(first_day)
     return series.where(~is_past).select(
         "entity_id",
@@ -42,28 +38,57 @@ def mention_forecast(
     )
 
 
-def _daily_series(tables: Tables, first_day: date, last_day: date) -> DataFrame:
-    """Every active entity's days, silent ones included, with what was known the evening before."""
-    mentions = dated_mentions(tables, whole_days(first_day, last_day), day=utc_date("tweet_date"))
-    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
-    history = Window.partitionBy("entity_id").orderBy("day")
+def _daily_series(tables: Tables, first_day: date, last_day: date, level_days: int) -> DataFrame:
+    """Every active entity's days, silent ones included, with what was known the evening before.
+
+    The ``level`` is the entity's share of recent talk times a typical day's talk. Days on which the
+    source holds next to nothing, such as those before it was fully fed, do not pull that down.
+    """
+    mentions = dated_mentions(tables, day=utc_date("tweet_date")).where(F.col("day") <= last_day)
+    counts = materialize(count_mentions(mentions, "entity_id", "day"))
+    history = Window.partitionBy("entity_id").orderBy(F.unix_date("day"))
     actual = F.zeroifnull("total_mentions")
+
+    def in_last(days: int) -> Column:
+        return F.zeroifnull(F.sum(actual).over(history.rangeBetween(-days, -1)))
+
+    calendar = _calendar(counts, first_day, last_day, level_days)
     return (
         active_entities(tables.entities)
-        .select("entity_id", days)
-        .join(count_mentions(mentions, "entity_id", "day"), ["entity_id", "day"], "left")
+        .select("entity_id", F.inline(calendar))
+        .join(counts, ["entity_id", "day"], "left")
         .join(game_days(tables), ["entity_id", "day"], "left")
         .select(
             "entity_id",
             "day",
             "has_game",
+            "steadiness",
             actual.alias("actual_mentions"),
-            F.lag(actual).over(history).alias("previous_mentions"),
-            F.avg(actual).over(history.rowsBetween(-LEVEL_DAYS, -1)).alias("level"),
+            in_last(1).alias("previous_mentions"),
+            (in_last(level_days) * F.col("typical_share")).alias("level"),
         )
     )
 
 
+def _calendar(counts: DataFrame, first_day: date, last_day: date, level_days: int) -> Column:
+    """An array of each ``day`` that has talk or is forecast.
+
+    ``typical_share`` is a typical day's share of the talk in the days before it. ``steadiness``
+    falls from 1 to 0 as the day's own talk departs from that typical day's.
+    """
+    talk = Counter(dict(counts.groupBy("day").agg(F.sum("total_mentions")).collect()))
+    forecast = (first_day + number * DAY for number in range((last_day - first_day).days + 1))
+    days = []
+    for day in sorted({*talk, *forecast}):
+        recent = [talk[day - age * DAY] for age in range(1, level_days + 1)]
+        typical = sum(mentions**2 for mentions in recent) / max(sum(recent), 1)
+        steadiness = min(typical, talk[day]) / max(typical, talk[day], 1)
+        share = typical / max(sum(recent), 1)
+        days.append({"day": day.isoformat(), "typical_share": share, "steadiness": steadiness})
+    layout = "array<struct<day: date, typical_share: double, steadiness: double>>"
+    return F.from_json(F.lit(json.dumps(days)), layout)
+
+
 def _fit(training: DataFrame) -> Column:
     """The fitted forecast as an expression; with nothing to learn from, just the usual level."""
     level = F.col("level")
@@ -75,7 +100,7 @@ def _fit(training: DataFrame) -> Column:
     examples = training.select(
         feature_vector(features),
         F.col("actual_mentions").alias("label"),
-        (1 / (1 + level)).alias("weight"),
+        (F.col("steadiness") / (1 + level)).alias("weight"),
     )
     model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6).fit(examples)
     return weighted_sum(features, model.coefficients.toArray(), model.intercept)

@@ -15,7 +15,7 @@ from terracetalk.models.segments import FEATURES, entity_segments
 from terracetalk.models.team_inference import infer_player_team
 from terracetalk.models.virality import viral_tweet_model
 from terracetalk.schemas import ENTITIES, LINKS, SENTIMENTS, SOURCE_SCHEMAS, TWEETS
-from tests.samples import FORECAST_DAYS, TRAINING_END, at, links_of
+from tests.samples import FORECAST_DAYS, TRAINING_END, at, entity, links_of
 from tests.support import assert_same_rows, rows_of, run_sql, source_rows
 
 
@@ -128,6 +128,22 @@ def test_held_out_teams_are_inferred_without_their_tags(spark, medium_source):
     assert_same_rows(infer_player_team(spark, untagged).drop("tag_team"), guesses.drop("tag_team"))
 
 
+def test_forecast_learns_from_all_earlier_days(spark, make_source):
+    """Games trebled the talk in autumn. There has been none since, but there is one tomorrow."""
+    days = [at("24 12:00") - timedelta(days=age) for age in range(1, 120)]
+    games = days[70::5]
+    times = [day for day in days for _ in range(30 if day in games else 10)]
+    source = make_source(
+        entities=[entity(1)],
+        vw_tweets=[(number, time, 0, 0, 0, time) for number, time in enumerate(times)],
+        tweet_about_entities=links_of([[1]] * len(times)),
+        twitter_sentiments=[(number, number, None, 1.0, time) for number, time in enumerate(times)],
+        watchlists=[(number, 1, day) for number, day in enumerate([*games, at("24 12:00")])],
+    )
+    (row,) = mention_forecast(spark, source, date(2024, 1, 24), date(2024, 1, 24)).collect()
+    assert row.predicted_mentions > 20
+
+
 def test_undetermined_effects_are_null(spark, make_source):
     now = at("10 12:00")
     links = links_of([[1], [1, 2]] * 30)
@@ -147,11 +163,13 @@ def test_planted_campaigns_are_flagged_and_little_else(spark, medium_source, mak
         ORDER BY count(*) DESC, entity_id LIMIT 2 OFFSET 10
     """
     (smeared,), (boosted,) = rows_of(run_sql(medium_source, well_known))
-    # Two campaigns, made up for the test: a smear, and a flood of posts with bought likes.
-    campaigns = [(smeared, "negative", 20), (boosted, "neutral", 9000)]
-    for number in range(-400, 0):
+    silent = -1
+    tables[ENTITIES].append(entity(silent))
+    # Three campaigns, made up for the test: a smear, and two floods of posts with bought likes.
+    campaigns = [(smeared, "negative", 20), (boosted, "neutral", 9000), (silent, "positive", 9000)]
+    for number in range(-600, 0):
         time = at("11 12:00") + timedelta(seconds=number)
-        target, label, likes = campaigns[number % 2]
+        target, label, likes = campaigns[number % 3]
         tables[TWEETS].append((number, time, 0, likes, 0, time))
         tables[LINKS].append((number, number, target, time))
         tables[SENTIMENTS].append((number, number, label, 0.9, time))
@@ -160,4 +178,5 @@ def test_planted_campaigns_are_flagged_and_little_else(spark, medium_source, mak
     flagged = {(row.entity_id, row.day): row.reason for row in days if row.flagged}
     assert flagged[smeared, date(2024, 1, 11)] == "negative_wave"
     assert flagged[boosted, date(2024, 1, 11)] == "inflated_engagement"
-    assert len(flagged) <= 0.03 * len(days)
+    assert (silent, date(2024, 1, 11)) in flagged
+    assert len(flagged) <= 0.03 * sum(row.tweet_count >= 10 for row in days)
