@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +17,23 @@ from terracetalk.jobs.history import report_history_upsert
 from terracetalk.jobs.league import league_report
 from terracetalk.jobs.requests import requested_run_status
 from terracetalk.jobs.rollup import incremental_daily_rollup
+from terracetalk.jobs.run_status import read_run_statuses
+from terracetalk.jobs.transfers import player_transfer_history
 from terracetalk.leagues import LEAGUES, league_named
 from terracetalk.operators.activity import FAILED
 from terracetalk.quality.integrity import source_integrity_audit
 from terracetalk.session import build_session
 from terracetalk.sources.database import Database
+from terracetalk.sources.lineup_files import LineupFileError
 from terracetalk.sources.tables import Source, SourceError, open_tables
 from terracetalk.streaming.alerts import UnscoredLinks
 from terracetalk.streaming.intake import LineupUpdates, TweetIntake
+from terracetalk.streaming.job import MAX_DELAY
 from terracetalk.streaming.mentions import MentionJoin
 from terracetalk.streaming.sessions import BuzzSessions
 from terracetalk.streaming.streaks import NegativeStreaks
 from terracetalk.streaming.totals import HourlyMentions, LiveReports, TrailingHype
-from terracetalk.windows import CUTOFF_HOUR, TimeWindow, as_utc
+from terracetalk.windows import CUTOFF_HOUR, HOUR, TimeWindow, as_utc
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +54,7 @@ STREAM_JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job. Returns 1 if its source is unusable or a daily report failed, else 0."""
+    """Run one job. Returns 1 if its source or a lineup is unusable or a daily report failed."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job = options.pop("job")
@@ -58,9 +62,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if options["start"] >= options["end"]:
             parser.error("--start must lie before --end")
         options["window"] = TimeWindow(options.pop("start"), options.pop("end"))
+    if "lineup" in options:
+        options["lineup_paths"] = dict(options.pop("lineup"))
     try:
         result = job(spark or build_session(), **options)
-    except SourceError as error:
+    except (SourceError, LineupFileError) as error:
         log.error("%s", error)
         return 1
     if isinstance(result, DataFrame):
@@ -69,8 +75,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return result
 
 
-def _daily(spark: SparkSession, lineup: list[tuple[str, str]], **options) -> int:
-    run = run_daily_reports(spark, lineup_paths=dict(lineup), **options)
+def _daily(spark: SparkSession, **options) -> int:
+    run = run_daily_reports(spark, **options)
     print(f"run {run.run_id}: {run.status}", *run.summary, sep="\n")
     return int(run.status == FAILED)
 
@@ -91,9 +97,10 @@ def _stream(
     output_dir: str,
     as_of: datetime,
     every: str | None,
+    max_delay: timedelta,
 ) -> int:
     job_type = STREAM_JOBS[name]
-    settings = {"as_of": as_of} if job_type is LiveReports else {}
+    settings = {"as_of": as_of} if job_type is LiveReports else {"max_delay": max_delay}
     job = job_type(open_tables(spark, source), output_dir, **settings)
     if every:
         job.start(job.file_feeds(landing), processingTime=every).awaitTermination()
@@ -113,6 +120,12 @@ def _instant(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _hours(text: str) -> timedelta:
+    if not 0 <= float(text) < float("inf"):
+        raise ValueError(text)
+    return float(text) * HOUR
+
+
 def _league_file(text: str) -> tuple[str, str]:
     league, path = text.split("=", 1)
     return league_named(league).name, path
@@ -130,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "--archive-dir": {"required": True},
         "--landing": {"required": True, "help": "folder in which the streamed tables' files land"},
         "--every": {"help": "keep running, at an interval such as '1 minute'"},
+        "--max-delay": {"type": _hours, "default": MAX_DELAY, "help": "hours to await late rows"},
         "--as-of": {**instant, "default": datetime.now(UTC), "help": "run time; now by default"},
         "--cutoff-hour": {**hour, "default": CUTOFF_HOUR, "help": "when reporting days end"},
         "--league": {"choices": LEAGUES, "required": True},
@@ -147,16 +161,19 @@ def _parser() -> argparse.ArgumentParser:
         for option in (*options.split(), "--output-dir"):
             subparser.add_argument(option, **known_options[option])
 
-    window, days = "--source --start --end", "--source --first-day --last-day --cutoff-hour"
-    command("daily", _daily, "write the daily reports", "--source --as-of --cutoff-hour --lineup")
-    command("league", league_report, "write one league's report", f"{window} --league")
-    command("requests", requested_run_status, "write the requested reports", "--source")
-    command("backfill", report_backfill, "rebuild the reports of past days", days)
-    command("history", _history, "merge a run into the history", "--source --as-of --league")
+    window, reports = "--start --end", "--source --lineup"
+    days, feed = "--first-day --last-day --cutoff-hour", "--landing --every --max-delay"
+    command("daily", _daily, "write the daily reports", f"{reports} --as-of --cutoff-hour")
+    command("status", read_run_statuses, "show how the daily runs in a folder went", "")
+    command("league", league_report, "write one league's report", f"{reports} {window} --league")
+    command("requests", requested_run_status, "write the requested reports", reports)
+    command("backfill", report_backfill, "rebuild the reports of past days", f"{reports} {days}")
+    command("history", _history, "merge a run into the history", f"{reports} --as-of --league")
+    command("transfers", player_transfer_history, "store each player's spells", "--source")
     command("rollup", _rollup, "add new arrivals to the daily counts", "--source")
     command("facts", mention_fact_table, "store the joined mentions", "--source --day")
-    command("extract", source_window_extract, "copy what a window needs", window)
+    command("extract", source_window_extract, "copy what a window needs", f"--source {window}")
     command("audit", source_integrity_audit, "set bad source rows aside", "--source")
     command("archive", load_report_archive, "load written reports", "--archive-dir")
-    command("stream", _stream, "run a streaming job", "name --source --landing --as-of --every")
+    command("stream", _stream, "run a streaming job", f"name --source --as-of {feed}")
     return parser

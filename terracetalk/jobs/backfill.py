@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import utc_date, utc_hour
-from terracetalk.plans.reports import ReportSpec, build_reports, daily_specs, league_roster
-from terracetalk.schemas import LINEUPS, MENTION_TABLES, NAMED_REPORT_SCHEMA, WINDOW_BOUNDS
+from terracetalk.jobs.rosters import LineupPaths, Rosters, report_tables
+from terracetalk.leagues import LEAGUES
+from terracetalk.plans.reports import ReportSpec, build_reports, daily_specs
+from terracetalk.schemas import NAMED_REPORT_SCHEMA, WINDOW_BOUNDS
+from terracetalk.sources.lineup_files import LineupFileError
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.storage.versioned import VersionedTable
@@ -47,27 +50,34 @@ def report_backfill(
     cutoff_hour: int = CUTOFF_HOUR,
     output_dir: str | None = None,
     cutoffs_per_pass: int = 16,
+    lineup_paths: LineupPaths = None,
 ) -> DataFrame:
     """Store the reports of each day's cutoff, and return their headline figures.
 
     One pass over the mentions serves ``cutoffs_per_pass`` cutoffs and commits them together, so a
     stop costs at most one pass. Cutoffs that ``output_dir`` already has are not built again.
+    If a file in ``lineup_paths`` is missing or rejected, the other leagues' reports are stored and
+    then ``LineupFileError`` is raised.
     """
     if first_day > last_day:
         raise ValueError(f"the first day, {first_day}, lies after the last, {last_day}")
     tables = open_tables(spark, source)
-    tables.verify((*MENTION_TABLES, LINEUPS))
+    tables.verify(report_tables(lineup_paths))
     stored = backfill_table(spark, output_dir or fresh_folder(spark, "backfill"))
 
+    rosters = Rosters(tables, LEAGUES.values(), lineup_paths)
+    leagues = [league for league in LEAGUES.values() if league not in rosters.faults]
     first_cutoff = datetime.combine(first_day, time(cutoff_hour), UTC)
     days = range((last_day - first_day).days + 1)
-    runs = [daily_specs(first_cutoff + day * DAY, cutoff_hour) for day in days]
+    runs = [daily_specs(first_cutoff + day * DAY, cutoff_hour, leagues) for day in days]
     finished = set(stored.partitions)
     pending = [specs for specs in runs if not finished.issuperset(map(partition_of, specs))]
-    roster = materialize(league_roster(tables))
+    roster = materialize(rosters.of(leagues)) if pending else None
     for start in range(0, len(pending), cutoffs_per_pass):
         batch = [spec for specs in pending[start : start + cutoffs_per_pass] for spec in specs]
         stored.replace(build_reports(tables, batch, roster), map(partition_of, batch))
+    if rosters.faults:
+        raise LineupFileError("; ".join(map(str, rosters.faults.values())))
 
     asked_for = (partition_of(spec) for specs in runs for spec in specs)
     return stored.read(asked_for).select(*HEADLINE_COLUMNS)

@@ -1,91 +1,44 @@
 """The daily job: a CSV report for each league and window, and a record of how the run went."""
 
-import json
 import logging
 import traceback
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
+from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.jobs.isolation import together_or_alone
-from terracetalk.operators.activity import FAILED, OK, WARNING
+from terracetalk.jobs.rosters import LineupPaths, Rosters, report_tables
+from terracetalk.jobs.run_status import CONNECT, DailyRun, Outcome
+from terracetalk.operators.activity import FAILED
 from terracetalk.plans.reports import (
     ReportSpec,
     audit_reports,
     build_reports,
     daily_specs,
-    league_roster,
     leagues_of,
     report_order,
 )
-from terracetalk.schemas import LINEUPS, MENTION_TABLES, REPORT_COLUMNS
-from terracetalk.sources.lineup_files import scan_lineup_csv
+from terracetalk.schemas import REPORT_COLUMNS
 from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.files import Folder
-from terracetalk.storage.report_files import run_id_at, write_report_csv
+from terracetalk.storage.report_files import read_report_archive, run_id_at, write_report_csv
 from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.windows import CUTOFF_HOUR
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """How one report went. ``kept`` says that an earlier attempt's files were left in place."""
-
-    status: str
-    rows: int = 0
-    teams: int = 0
-    line: str | None = None
-    kept: bool = False
-    error: str | None = None
-
-
-@dataclass
-class DailyRun:
-    """What a run did: each report's outcome, and the rows of those that were finished."""
-
-    run_id: str
-    cutoff_hour: int
-    error: str | None = None
-    outcomes: dict[str, Outcome] = field(default_factory=dict)
-    reports: dict[str, DataFrame] = field(default_factory=dict)
-
-    @property
-    def status(self) -> str:
-        """The worst outcome of the run."""
-        statuses = {outcome.status for outcome in self.outcomes.values()}
-        if self.error is not None or FAILED in statuses:
-            return FAILED
-        return WARNING if WARNING in statuses else OK
-
-    @property
-    def summary(self) -> list[str]:
-        """One line per finished report."""
-        return [outcome.line for outcome in self.outcomes.values() if outcome.line]
-
-    def to_json(self) -> str:
-        record = {
-            "run_id": self.run_id,
-            "cutoff_hour": self.cutoff_hour,
-            "status": self.status,
-            "error": self.error,
-            "reports": {name: asdict(outcome) for name, outcome in self.outcomes.items()},
-        }
-        return json.dumps(record, indent=2, ensure_ascii=False)
-
-
 def run_daily_reports(
     spark: SparkSession,
     source: Source,
     output_dir: str,
     as_of: datetime | None = None,
     cutoff_hour: int = CUTOFF_HOUR,
-    lineup_paths: Mapping[str, str] | None = None,
+    lineup_paths: LineupPaths = None,
 ) -> DailyRun:
     """Write the reports of a run made at ``as_of``, by default now, to ``output_dir``.
 
@@ -93,28 +46,26 @@ def run_daily_reports(
 
     A report that fails is recorded, with its traceback in ``{report}_{run_id}_error.txt``, and the
     others go on. A source that cannot be reached stops the run with ``SourceError``. Either way,
-    ``run_status_{run_id}.json`` is written. Nothing is ever overwritten: another attempt at a run
-    adds the reports that are missing and a numbered status file.
+    ``run_status_{run_id}`` is written as JSON and Markdown. A report's seconds are those of writing
+    it, plus an equal share of the computation that the reports have in common.
+
+    No report is ever overwritten. Another attempt at a run adds those that are missing, and reads
+    the others back, so that the status and the returned rows describe the files as they stand.
     """
     as_of = as_of or datetime.now(UTC)
-    run = DailyRun(run_id_at(as_of), cutoff_hour)
-    folder = Folder(spark, output_dir)
+    specs = daily_specs(as_of, cutoff_hour)
+    run, folder = DailyRun(run_id_at(as_of), cutoff_hour), Folder(spark, output_dir)
     try:
-        specs = daily_specs(as_of, cutoff_hour)
         tables = open_tables(spark, source)
-        tables.verify(MENTION_TABLES if lineup_paths else (*MENTION_TABLES, LINEUPS))
-
-        def produce(batch: Sequence[ReportSpec]) -> None:
-            reports = build_reports(tables, batch, _roster(tables, batch, lineup_paths))
-            _deliver(reports, batch, run, folder)
-
-        for spec, error in together_or_alone(specs, produce).items():
-            _record_failure(spec.name, error, run, folder)
+        tables.verify(report_tables(lineup_paths))
+        run.db_connected = True
+        _Delivery(run, folder).complete(tables, specs, lineup_paths)
     except Exception as error:
-        run.error = str(error)
+        for step in [spec.name for spec in specs] if run.db_connected else [CONNECT]:
+            run.outcomes.setdefault(step, Outcome.failure(error))
         raise
     finally:
-        folder.write_text(folder.free_name(f"run_status_{run.run_id}", ".json"), run.to_json())
+        run.write_status(folder)
     return run
 
 
@@ -124,51 +75,70 @@ def daily_report_run(
     as_of: datetime | None = None,
     cutoff_hour: int = CUTOFF_HOUR,
     output_dir: str | None = None,
+    lineup_paths: LineupPaths = None,
 ) -> DataFrame:
     """Run the daily job and return the rows of its reports. Raises if any report failed."""
     output_dir = output_dir or fresh_folder(spark, "daily-reports")
-    run = run_daily_reports(spark, source, output_dir, as_of, cutoff_hour)
+    run = run_daily_reports(spark, source, output_dir, as_of, cutoff_hour, lineup_paths)
     if run.status == FAILED:
         raise RuntimeError(f"the run in {output_dir} is incomplete: {run.to_json()}")
     return reduce(DataFrame.unionByName, run.reports.values())
 
 
-def _roster(
-    tables: Tables, specs: Sequence[ReportSpec], paths: Mapping[str, str] | None
-) -> DataFrame:
-    leagues = leagues_of(specs)
-    if not paths:
-        return league_roster(tables, leagues)
-    if missing := [league.name for league in leagues if league.name not in paths]:
-        raise ValueError(f"no lineup file was given for {', '.join(missing)}")
-    lineups = (scan_lineup_csv(tables.spark, paths[league.name], league.name) for league in leagues)
-    return league_roster(tables, leagues, reduce(DataFrame.unionByName, lineups))
-
-
-def _deliver(
-    reports: DataFrame, specs: Sequence[ReportSpec], run: DailyRun, folder: Folder
-) -> None:
-    """Compute and sort the reports once, and write each on its own."""
-    ordered = materialize(reports.orderBy("report", *report_order()))
-    for audit in sorted(audit_reports(ordered, specs).collect()):
-        rows = ordered.where(F.col("report") == audit.report).select("report", *REPORT_COLUMNS)
-        name = f"{audit.report}_{run.run_id}"
-        try:
-            kept = folder.exists(f"{name}/_SUCCESS")
-            if not kept:
-                write_report_csv(rows, folder, name)
-        except Exception as error:
-            _record_failure(audit.report, error, run, folder)
-            continue
-        log.info("%s", audit.line)
-        run.reports[audit.report] = rows
-        run.outcomes[audit.report] = Outcome(
-            audit.status, audit.row_count, audit.team_count, audit.line, kept
-        )
-
-
-def _record_failure(report: str, error: Exception, run: DailyRun, folder: Folder) -> None:
-    log.error("%s failed: %s", report, error)
-    run.outcomes[report] = Outcome(FAILED, error=str(error))
-    trace = "".join(traceback.format_exception(error))
-    folder.write_text(folder.free_name(f"{report}_{run.run_id}_error", ".txt"), trace)
+class _Delivery:
+    """Puts a run's reports into its folder, and their outcomes into its record."""
+
+    def __init__(self, run: DailyRun, folder: Folder) -> None:
+        self.run, self.folder = run, folder
+
+    def complete(self, tables: Tables, specs: Sequence[ReportSpec], paths: LineupPaths) -> None:
+        kept = [spec for spec in specs if self.folder.exists(f"{self._name(spec.name)}/_SUCCESS")]
+        missing = [spec for spec in specs if spec not in kept]
+        rosters = Rosters(tables, leagues_of(missing), paths)
+
+        def read_back(batch: Sequence[ReportSpec]) -> None:
+            started, folders = perf_counter(), [self.folder / self._name(s.name) for s in batch]
+            self._deliver(read_report_archive(tables.spark, folders), batch, started, kept=True)
+
+        def produce(batch: Sequence[ReportSpec]) -> None:
+            started = perf_counter()
+            reports = build_reports(tables, batch, rosters.of(leagues_of(batch)))
+            ordered = materialize(reports.orderBy("report", *report_order()))
+            self._deliver(ordered, batch, started, kept=False)
+
+        failures = together_or_alone(kept, read_back)
+        failures |= together_or_alone(missing, produce, rosters.faults)
+        for spec, error in failures.items():
+            self._record_failure(spec.name, error)
+
+    def _name(self, report: str) -> str:
+        return f"{report}_{self.run.run_id}"
+
+    def _deliver(
+        self, ordered: DataFrame, specs: Sequence[ReportSpec], started: float, kept: bool
+    ) -> None:
+        """Record each report, after writing it unless it is ``kept``."""
+        audited = ordered.withColumn("tag_team", F.col("team_name")) if kept else ordered
+        audits = sorted(audit_reports(audited, specs).collect())
+        shared_seconds = (perf_counter() - started) / len(specs)
+        for audit in audits:
+            started = perf_counter()
+            rows = ordered.where(F.col("report") == audit.report).select("report", *REPORT_COLUMNS)
+            try:
+                if not kept:
+                    write_report_csv(rows, self.folder, self._name(audit.report))
+            except Exception as error:
+                self._record_failure(audit.report, error)
+                continue
+            seconds = round(shared_seconds + perf_counter() - started, 3)
+            log.info("%s", audit.line)
+            self.run.reports[audit.report] = rows
+            self.run.outcomes[audit.report] = Outcome(
+                audit.status, audit.row_count, audit.team_count, seconds, audit.line, kept
+            )
+
+    def _record_failure(self, report: str, error: Exception) -> None:
+        log.error("%s failed: %s", report, error)
+        self.run.outcomes[report] = Outcome.failure(error)
+        trace = "".join(traceback.format_exception(error))
+        self.folder.write_text(self.folder.free_name(f"{self._name(report)}_error", ".txt"), trace)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import utc_date
+from terracetalk.jobs.rosters import LineupPaths, Rosters, report_tables
 from terracetalk.leagues import BUNDESLIGA, league_named
-from terracetalk.plans.reports import ReportSpec, build_reports, league_roster
-from terracetalk.schemas import LINEUPS, MENTION_TABLES
+from terracetalk.plans.reports import ReportSpec, build_reports
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.storage.versioned import VersionedTable
@@ -38,18 +38,20 @@ def report_history_upsert(
     run_times: Sequence[datetime],
     league: str = BUNDESLIGA.name,
     output_dir: str | None = None,
+    lineup_paths: LineupPaths = None,
 ) -> DataFrame:
     """Merge daily runs into a league's history, in order, and return the history.
 
     A run sees the rows that arrived before its time. It adds its own day and restates the
     :data:`RESTATED_DAYS` before it; older days are not touched. ``revisions`` counts the runs that
     changed a row's mentions or engagement. A run that the history has already passed is skipped.
+    The lineup is the ``lineups`` table, or the league's CSV file in ``lineup_paths``.
     """
     competition = league_named(league)
     tables = open_tables(spark, source)
-    tables.verify((*MENTION_TABLES, LINEUPS), stamped=True)
+    tables.verify(report_tables(lineup_paths), stamped=True)
     history = history_table(spark, output_dir or fresh_folder(spark, "report-history"))
-    roster = materialize(league_roster(tables, [competition]))
+    roster = materialize(Rosters(tables, [competition], lineup_paths).of([competition]))
     for run_time in sorted(map(as_utc, run_times)):
         if history.has_reached(to_micros(run_time)):
             continue

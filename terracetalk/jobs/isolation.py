@@ -1,17 +1,26 @@
 """Sharing work between reports without letting one failure take the others down."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from terracetalk.leagues import League
 from terracetalk.plans.reports import ReportSpec
 
 log = logging.getLogger(__name__)
 
 
 def together_or_alone(
-    specs: Sequence[ReportSpec], produce: Callable[[Sequence[ReportSpec]], None]
+    specs: Sequence[ReportSpec],
+    produce: Callable[[Sequence[ReportSpec]], None],
+    faults: Mapping[League, Exception] | None = None,
 ) -> dict[ReportSpec, Exception]:
-    """Produce all reports in one pass or, if that fails, one by one. Returns the failures."""
+    """Produce all reports in one pass or, if that fails, one by one. Returns the failures.
+
+    The reports of a league in ``faults`` fail with its fault, without being tried.
+    """
+    if faults:
+        doomed = {spec: faults[spec.league] for spec in specs if spec.league in faults}
+        return doomed | together_or_alone([spec for spec in specs if spec not in doomed], produce)
     if not specs:
         return {}
     try:

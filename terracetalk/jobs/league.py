@@ -5,15 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracetalk.jobs.rosters import LineupPaths, Rosters, report_tables
 from terracetalk.leagues import league_named
 from terracetalk.plans.reports import ReportSpec, build_reports, league_roster, report_order
-from terracetalk.schemas import LINEUP_FILES, MENTION_TABLES, REPORT_COLUMNS
+from terracetalk.schemas import LINEUP_FILES, REPORT_COLUMNS
 from terracetalk.sources.lineup_files import OK, as_one_lineup, parse_lineup_files
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.files import Folder
 from terracetalk.storage.report_files import run_id_at, write_report_csv
 from terracetalk.storage.scratch import fresh_folder, materialize
-from terracetalk.windows import TimeWindow
+from terracetalk.windows import WINDOW_KINDS, TimeWindow
 
 log = logging.getLogger(__name__)
 
@@ -24,24 +25,37 @@ def league_report(
     league: str,
     window: TimeWindow,
     output_dir: str | None = None,
+    lineup_paths: LineupPaths = None,
 ) -> DataFrame:
     """Write one league's report over ``window`` as CSV, and return its rows.
 
-    The report is named after the league and the window's end. The league's usable lineup files
-    count as one list, in the order they were sent; rejected ones are logged and add nothing. An
-    unknown league raises ``ValueError``.
+    The report is named after the league, the kind of window (or else its start) and its end. The
+    lineup is the league's file in ``lineup_paths`` or, without those, its usable ``lineup_files``
+    as one list in the order they were sent; rejected ones are logged and add nothing. An unknown
+    league raises ``ValueError``.
     """
-    spec = ReportSpec(league, league_named(league), window)
+    spec = ReportSpec(f"{league}_{_window_name(window)}", league_named(league), window)
+    folder = Folder(spark, output_dir or fresh_folder(spark, "league-report"))
+    name = f"{spec.name}_{run_id_at(window.end)}"
+    if folder.exists(name):
+        raise FileExistsError(f"{folder / name} already exists")
     tables = open_tables(spark, source)
-    tables.verify((*MENTION_TABLES, LINEUP_FILES))
-    roster = league_roster(tables, [spec.league], _sent_lineup(tables.lineup_files, league))
+    tables.verify(report_tables(lineup_paths, LINEUP_FILES))
+    if lineup_paths:
+        roster = Rosters(tables, [spec.league], lineup_paths).of([spec.league])
+    else:
+        roster = league_roster(tables, [spec.league], _sent_lineup(tables.lineup_files, league))
     ordered = build_reports(tables, [spec], roster).orderBy(*report_order())
     report = materialize(ordered.select(*REPORT_COLUMNS))
-    folder = Folder(spark, output_dir or fresh_folder(spark, "league-report"))
-    write_report_csv(report, folder, f"{league}_{run_id_at(window.end)}")
+    write_report_csv(report, folder, name)
     return report
 
 
+def _window_name(window: TimeWindow) -> str:
+    kinds = (kind for kind, ending in WINDOW_KINDS.items() if ending(window.end) == window)
+    return next(kinds, f"from_{run_id_at(window.start)}")
+
+
 def _sent_lineup(files: DataFrame, league: str) -> DataFrame:
     parsed = materialize(parse_lineup_files(files.where(F.col("league") == league)).drop("content"))
     if faults := dict(parsed.where(F.col("status") != OK).groupBy("status").count().collect()):

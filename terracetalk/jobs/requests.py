@@ -7,34 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.jobs.isolation import together_or_alone
+from terracetalk.jobs.rosters import LineupPaths, Rosters, report_tables
 from terracetalk.leagues import LEAGUES
 from terracetalk.operators.activity import FAILED, WARNING, report_status
 from terracetalk.plans.reports import (
     ReportSpec,
     build_reports,
-    league_roster,
+    leagues_of,
     report_order,
     spec_table,
 )
 from terracetalk.plans.requests import distinct_windows, with_windows
-from terracetalk.schemas import LINEUPS, MENTION_TABLES, REPORT_COLUMNS, REQUESTS, WINDOW_BOUNDS
+from terracetalk.schemas import REPORT_COLUMNS, REQUESTS, WINDOW_BOUNDS
 from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.files import Folder
-from terracetalk.storage.report_files import CSV_DIALECT, HEADER_LINE
+from terracetalk.storage.report_files import CSV_DIALECT
 from terracetalk.storage.scratch import fresh_folder, materialize
 
 SIZES = ("row_count", "team_count", "total_mentions")
 
 
 def requested_run_status(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    lineup_paths: LineupPaths = None,
 ) -> DataFrame:
     """Write every valid request's report, and return each request's outcome.
 
     Reports go to ``reports/request_id={id}`` as CSV and outcomes, with their errors, to ``status``
     as JSON lines. A request fails with the reason ``unknown_league``, ``bad_cutoff_hour`` or, if
-    its report could not be made, ``report_error``. Equal requests share one computation.
+    its report could not be made, ``report_error``. Equal requests share one computation. Lineups
+    come from the ``lineups`` table, or from one CSV file per league in ``lineup_paths``.
     """
     tables = open_tables(spark, source)
     tables.verify([REQUESTS])
@@ -45,11 +50,13 @@ def requested_run_status(
     requests = _validate(tables.requests)
     specs = _distinct_specs(requests)
     requests = requests.join(spec_table(spark, specs), ["league", *WINDOW_BOUNDS], "left")
-    outcomes = materialize(_outcomes(requests, _run_reports(tables, requests, specs, folder)))
+    results = _run_reports(tables, requests, specs, folder, lineup_paths)
+    outcomes = materialize(_outcomes(requests, results))
 
-    empty = outcomes.where(F.col("status") == WARNING).select("request_id")
-    for (request_id,) in empty.toLocalIterator():
-        folder.write_text(f"reports/request_id={request_id}/part-00000.csv", HEADER_LINE)
+    # Spark writes no file for a request without rows, so its header is written as its only row.
+    header = (F.lit(name).alias(name) for name in REPORT_COLUMNS)
+    empty = outcomes.where(F.col("status") == WARNING).select("request_id", *header)
+    _write_by_request(empty, folder, header="false")
     outcomes.write.json(folder / "status", ignoreNullFields=False)
     return outcomes.drop("error")
 
@@ -74,26 +81,25 @@ def _distinct_specs(requests: DataFrame) -> list[ReportSpec]:
 
 
 def _run_reports(
-    tables: Tables, requests: DataFrame, specs: Sequence[ReportSpec], folder: Folder
+    tables: Tables,
+    requests: DataFrame,
+    specs: Sequence[ReportSpec],
+    folder: Folder,
+    lineup_paths: LineupPaths,
 ) -> DataFrame:
     """Write the reports. Returns the sizes of those with rows and the error of each failed one."""
-    results = []
+    results, rosters = [], Rosters(tables, leagues_of(specs), lineup_paths)
 
     def produce(batch: Sequence[ReportSpec]) -> None:
-        tables.verify((*MENTION_TABLES, LINEUPS))
-        reports = materialize(build_reports(tables, batch, league_roster(tables)))
-        (
-            reports.join(requests.select("request_id", "report"), "report")
-            .orderBy("request_id", *report_order())
-            .select("request_id", *REPORT_COLUMNS)
-            .write.partitionBy("request_id")
-            .options(**CSV_DIALECT)
-            .csv(folder / "reports", mode="append")
-        )
+        tables.verify(report_tables(lineup_paths))
+        reports = materialize(build_reports(tables, batch, rosters.of(leagues_of(batch))))
+        requested = reports.join(requests.select("request_id", "report"), "report")
+        _write_by_request(requested.orderBy("request_id", *report_order()), folder)
         sizes = F.count("*"), F.count_distinct("team_name"), F.sum("total_mentions")
         results.append(reports.groupBy("report").agg(*sizes).toDF("report", *SIZES))
 
-    errors = [(spec.name, str(error)) for spec, error in together_or_alone(specs, produce).items()]
+    failures = together_or_alone(specs, produce, rosters.faults)
+    errors = [(spec.name, str(error)) for spec, error in failures.items()]
     results.append(
         parameter_table(tables.spark, errors, "report string, error string").withColumns(
             dict.fromkeys(SIZES, F.lit(0).cast("long"))
@@ -102,6 +108,11 @@ def _run_reports(
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), results)
 
 
+def _write_by_request(rows: DataFrame, folder: Folder, **options: str) -> None:
+    writer = rows.select("request_id", *REPORT_COLUMNS).write.partitionBy("request_id")
+    writer.options(**CSV_DIALECT | options).csv(folder / "reports", mode="append")
+
+
 def _outcomes(requests: DataFrame, results: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", F.when(F.col("error").isNotNull(), "report_error"))
     return (

@@ -45,8 +45,8 @@ def write_report_csv(ordered_rows: DataFrame, folder: Folder, name: str) -> None
         folder.rename(draft, name)
 
 
-def read_report_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """All reports below a folder, with the ``run_id`` and ``report`` that their names give.
+def read_report_archive(spark: SparkSession, archive_dir: str | list[str]) -> DataFrame:
+    """All reports below some folders, with the ``run_id`` and ``report`` that their names give.
 
     Other files are skipped unread. A wrong header or a damaged record is an error.
     """

@@ -1,17 +1,22 @@
 """The jobs that write reports as CSV, and the one that loads them back."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from terracetalk import SourceError
+from terracetalk import LEAGUES, SourceError, Tables, open_tables
 from terracetalk.cli import main
 from terracetalk.jobs import daily, requests
 from terracetalk.jobs.archive import load_report_archive
+from terracetalk.jobs.backfill import backfill_table, report_backfill
+from terracetalk.jobs.history import report_history_upsert
 from terracetalk.jobs.league import league_report
+from terracetalk.jobs.run_status import read_run_statuses
 from terracetalk.plans.reports import all_reports
-from terracetalk.schemas import REPORT_COLUMNS
+from terracetalk.schemas import LINKS, MENTION_TABLES, REPORT_COLUMNS, REQUESTS
+from terracetalk.sources.lineup_files import LineupFileError
 from terracetalk.storage.files import Folder
 from terracetalk.storage.report_files import HEADER_LINE, write_report_csv
 from terracetalk.storage.scratch import materialize
@@ -28,8 +33,8 @@ GOLDEN_CSV = (
 )
 
 
-def run_status(folder, attempt=""):
-    return json.loads((folder / f"run_status_{RUN_ID}{attempt}.json").read_text(encoding="utf-8"))
+def run_status(folder, attempt="run"):
+    return json.loads((folder / f"{attempt}_status_{RUN_ID}.json").read_text(encoding="utf-8"))
 
 
 def request_statuses(folder):
@@ -39,7 +44,9 @@ def request_statuses(folder):
 
 def test_league_report_worked_out_by_hand(spark, golden_source, tmp_path):
     league_report(spark, golden_source, "bundesliga", TRAILING, str(tmp_path))
-    (part,) = tmp_path.glob("bundesliga_20240129_090000/*.csv")
+    league_report(spark, golden_source, "bundesliga", CUMULATIVE, str(tmp_path))
+    assert len(read_report(tmp_path / "bundesliga_cumulative_20240129_090000")) == 2
+    (part,) = tmp_path.glob("bundesliga_trailing_24h_20240129_090000/*.csv")
     assert part.read_text() == HEADER_LINE + GOLDEN_CSV
 
 
@@ -58,13 +65,13 @@ def test_daily_run_writes_ordered_reports_and_its_status(spark, awkward_source,
         FROM {{all_reports}} JOIN {{league_rosters}} USING (league, entity_id) GROUP BY report
     """
     status = run_status(tmp_path)
-    assert (status["status"], len(status["reports"])) == ("OK", 4)
+    assert (status["status"], len(status["steps"])) == ("OK", 4)
     for report, entity_ids in rows_of(run_sql(awkward_source, in_order)):
         written = read_report(tmp_path / f"{report}_{RUN_ID}")
         assert tuple(written[0]) == REPORT_COLUMNS
         assert [int(row["entity_id"]) for row in written] == entity_ids
-        assert status["reports"][report]["rows"] == len(entity_ids)
-        assert status["reports"][report]["line"].startswith(f"{report}: {len(entity_ids)} rows")
+        assert status["steps"][report]["rows"] == len(entity_ids)
+        assert status["steps"][report]["line"].startswith(f"{report}: {len(entity_ids)} rows")
 
 
 def test_a_missing_lineup_fails_only_its_league_until_a_second_attempt(
@@ -75,8 +82,8 @@ def test_a_missing_lineup_fails_only_its_league_until_a_second_attempt(
     command = f"daily --source {golden_source} --output-dir {out} --as-of 2024-01-29T12:00"
     command += f" --lineup bundesliga={tmp_path}/bl.csv champions_league={tmp_path}/cl.csv"
 
-    def outcomes(attempt=""):
-        reports = sorted(run_status(out, attempt)["reports"].items())
+    def outcomes(attempt="run"):
+        reports = sorted(run_status(out, attempt)["steps"].items())
         return [(outcome["status"], outcome["kept"]) for _, outcome in reports]
 
     assert main(command.split(), spark) == 1
@@ -86,7 +93,8 @@ def test_a_missing_lineup_fails_only_its_league_until_a_second_attempt(
 
     (tmp_path / "cl.csv").write_text("team;player\n")
     assert main(command.split(), spark) == 0
-    assert outcomes(".2") == [("OK", True)] * 2 + [("WARNING", False)] * 2
+    assert outcomes("earlier") == [("OK", False)] * 2 + [("FAILED", False)] * 2
+    assert outcomes() == [("OK", True)] * 2 + [("WARNING", False)] * 2
     (empty,) = out.glob(f"champions_league_cumulative_{RUN_ID}/*.csv")
     assert empty.read_text() == HEADER_LINE
 
@@ -103,7 +111,49 @@ def test_an_unreachable_source_stops_the_run_on_record(spark, tmp_path):
         daily.run_daily_reports(spark, tmp_path / "nowhere", str(tmp_path), RUN_TIME)
     status = run_status(tmp_path)
     assert status["status"] == "FAILED"
-    assert "entities cannot be read" in status["error"]
+    assert "entities cannot be read" in status["steps"]["db_connect"]["error"]
+    assert "| db_connect | FAILED | 0 |" in (tmp_path / f"run_status_{RUN_ID}.md").read_text()
+    steps = read_run_statuses(spark, str(tmp_path)).drop("started_at", "error")
+    assert rows_of(steps) == [(RUN_ID, "db_connect", 1, False, False, 0, 0.0)]
+
+
+def test_after_late_rows_a_rerun_describes_the_files_as_they_stand(spark, golden_source, tmp_path):
+    tables = open_tables(spark, golden_source)
+    early = tables.replace({LINKS: tables.links.where("entity_id = 1")})
+    daily.daily_report_run(spark, early, RUN_TIME, output_dir=str(tmp_path))
+    before = datetime.now(UTC)
+    returned = daily.daily_report_run(spark, tables, RUN_TIME, output_dir=str(tmp_path)).collect()
+
+    steps = read_run_statuses(spark, str(tmp_path)).toArrow().to_pylist()
+    assert [(step["step_no"], step["row_count"]) for step in steps] == [*enumerate([1, 1, 0, 0], 1)]
+    for step in steps:
+        written = read_report(tmp_path / f"{step['step']}_{RUN_ID}")
+        assert step["row_count"] == len(written) == [r.report for r in returned].count(step["step"])
+        assert (step["ok"], step["db_connected"], step["error"]) == (True, True, "")
+        assert 0 < step["seconds"] < (datetime.now(UTC) - step["started_at"]).total_seconds()
+        assert step["started_at"] >= before
+
+
+def test_every_report_job_takes_lineup_files(spark, make_source, tmp_path):
+    asked = [(n, league, None, "trailing_24h", RUN_TIME, 9) for n, league in enumerate(LEAGUES)]
+    stored = open_tables(spark, make_source(**golden_tables(), report_requests=asked))
+    source = Tables(spark, frames={name: stored.read(name) for name in (*MENTION_TABLES, REQUESTS)})
+    (tmp_path / "bundesliga").write_text(GOLDEN_LINEUP_CSV)
+    (tmp_path / "champions_league").write_text("club;player\n")
+    given = {"lineup_paths": {league: str(tmp_path / league) for league in LEAGUES}}
+
+    def teams(rows):
+        return sorted(rows_of(rows.select("entity_id", "team_name").distinct()))
+
+    expected = [(1, "Alpha FC"), (2, "Beta FC")]
+    assert teams(league_report(spark, source, "bundesliga", TRAILING, **given)) == expected
+    assert teams(report_history_upsert(spark, source, [RUN_TIME], **given)) == expected
+    day, past = RUN_TIME.date(), str(tmp_path / "past")
+    with pytest.raises(LineupFileError, match="champions_league is rejected: missing_column"):
+        report_backfill(spark, source, day, day, output_dir=past, **given)
+    assert teams(backfill_table(spark, past).read()) == expected
+    outcomes = requests.requested_run_status(spark, source, **given).select("request_id", "status")
+    assert sorted(rows_of(outcomes)) == [(0, "OK"), (1, "FAILED")]
 
 
 def test_requested_reports(spark, awkward_source, tmp_path):
