@@ -4,7 +4,7 @@ The method follows Ugander and Backstrom (2013). Linked documents start evenly s
 joins find the shard that pulls each of them most. The wishes to move are added up in parcels, whose
 number depends only on the number of shards, and the most useful parcels that fit the shards' quotas
 are granted. Documents without links cut no edge wherever they go, so they are dealt out last, to
-level the shards.
+level the shards: first the large ones, and then the small ones to even out what those leave.
 """
 
 from dataclasses import dataclass
@@ -23,6 +23,8 @@ BUCKETS = 4096
 # this many lots in all.
 GRADES = 16
 LOTS = 16384
+# Rows are dealt out in three lines: the linked ones, then the others above and up to the mean size.
+LINES = LINKED, COARSE, FINE = range(3)
 
 
 @dataclass(frozen=True)
@@ -64,23 +66,25 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     edges = store(_both_ways(links))
-    rows = store(_lined_up(documents.drop("shard", "slot"), edges))
-    linked, size = F.col("linked"), F.col("size")
-    sums = (F.sum(F.when(linked, size)), F.sum(F.when(~linked, size)), F.max(F.when(linked, size)))
-    linked_size, ballast, largest = rows.agg(*map(F.zeroifnull, sums)).first()
-    mean = (linked_size + ballast) / shards
-    leeway = max(search.slack * mean, largest)
-
-    middle = F.min("before") + F.sum("size") / 2
-    start = F.least(F.floor(middle * shards / max(linked_size, 1)), F.lit(shards - 1))
-    nodes = rows.where(linked).groupBy("doc_id")
-    nodes = store(nodes.agg(F.sum("size").alias("size"), start.cast("int").alias("shard")))
-    quota = Quota(mean - leeway, mean + leeway, ballast)
+    size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
+    rows = documents.drop("shard", "slot").select("doc_id", size, F.struct("*").alias("row"))
+    rows = store(_lined_up(rows, edges))
+    sizes, largest = [0] * len(LINES), [0] * len(LINES)
+    for line, total, most in rows.groupBy("line").agg(F.sum("size"), F.max("size")).collect():
+        sizes[line], largest[line] = total, most
+    linked, coarse, fine = (rows.where(F.col("line") == line) for line in LINES)
+    mean = sum(sizes) / shards
+    leeway = max(search.slack * mean, largest[LINKED])
+    quota = Quota(mean - leeway, mean + leeway, sizes[COARSE] + sizes[FINE])
+
+    nodes = linked.groupBy("doc_id").agg(F.sum("size"), F.min("before"))
+    nodes = nodes.toDF("doc_id", "size", "before")
+    nodes = store(_levelled(nodes, np.zeros(shards), sizes[LINKED]).drop("before"))
     nodes, loads = _propagate(nodes, edges, shards, quota, search)
-
-    placed = rows.where(linked).join(nodes.drop("size"), "doc_id")
-    filling = rows.where(~linked).withColumn("shard", _levelling_shard(loads, ballast))
-    numbered = _with_total_before(store(placed.unionByName(filling)), "shard", F.lit(1))
+    coarse = _levelled(coarse, loads, sizes[COARSE])
+    fine = _levelled(fine, loads + _loads(coarse, shards), sizes[FINE])
+    placed = linked.join(nodes.drop("size"), "doc_id").unionByName(coarse).unionByName(fine)
+    numbered = _with_total_before(store(placed), "shard", F.lit(1))
     return numbered.select("row.*", "shard", F.col("before").alias("slot"))
 
 
@@ -143,13 +147,20 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return real.select(F.inline(F.array(*ways)), F.col("weight").cast("double"))
 
 
-def _lined_up(documents: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``linked`` rows in one line and the others in another, with the size ``before`` each."""
-    size = F.greatest(F.col("size").cast("long"), F.lit(0))
-    rows = documents.select("doc_id", size.alias("size"), F.struct("*").alias("row"))
-    ends = edges.select("doc_id", F.lit(True).alias("linked")).distinct()
-    marked = balanced_join(rows, ends, "doc_id", "left").fillna({"linked": False})
-    return _with_total_before(marked, "linked", F.col("size"))
+def _lined_up(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Puts each row in its ``line``, with the size of all that stand ``before`` it there."""
+    (mean_size,) = rows.agg(F.zeroifnull(F.sum("size") / F.count("*"))).first()
+    ends = edges.select("doc_id", F.lit(LINKED).alias("line")).distinct()
+    line = F.coalesce("line", F.when(F.col("size") > mean_size, COARSE).otherwise(FINE))
+    marked = balanced_join(rows, ends, "doc_id", "left").withColumn("line", line)
+    return _with_total_before(marked, "line", F.col("size"))
+
+
+def _loads(rows: DataFrame, shards: int) -> np.ndarray:
+    loads = np.zeros(shards, np.int64)
+    for shard, load in rows.groupBy("shard").agg(F.sum("size")).collect():
+        loads[shard] = load
+    return loads
 
 
 def _with_total_before(rows: DataFrame, group: str, amount: Column) -> DataFrame:
@@ -167,9 +178,7 @@ def _with_total_before(rows: DataFrame, group: str, amount: Column) -> DataFrame
 def _propagate(
     nodes: DataFrame, edges: DataFrame, shards: int, quota: Quota, search: Propagation
 ) -> tuple[DataFrame, np.ndarray]:
-    spark, loads = nodes.sparkSession, np.zeros(shards, np.int64)
-    for shard, load in nodes.groupBy("shard").agg(F.sum("size")).collect():
-        loads[shard] = load
+    spark, loads = nodes.sparkSession, _loads(nodes, shards)
     (all_weight,) = edges.agg(F.zeroifnull(F.sum("weight")) / 2).first()
     state = LoopState(spark)
     for number in range(search.max_passes):
@@ -217,9 +226,9 @@ def _with_wishes(nodes: DataFrame, edges: DataFrame, shards: int, number: int) -
     return chosen.withColumn("parcel", parcel)
 
 
-def _levelling_shard(loads: np.ndarray, ballast: int) -> Column:
-    """Cuts the line of unlinked rows so that it raises the emptier shards to one level."""
-    level = ((ballast + np.cumsum(np.sort(loads))) / np.arange(1, len(loads) + 1)).min()
-    cuts = np.cumsum(np.maximum(level - loads, 0))[:-1]
+def _levelled(line: DataFrame, loads: np.ndarray, size: int) -> DataFrame:
+    """Cuts a line of rows of this total ``size`` so that it lifts the emptier shards to a level."""
+    level = ((size + np.cumsum(np.sort(loads))) / np.arange(1, len(loads) + 1)).min()
+    cuts = F.lit(np.cumsum(np.maximum(level - loads, 0))[:-1].tolist()).cast("array<double>")
     middle = F.col("before") + F.col("size") / 2
-    return F.size(F.filter(F.lit(cuts.tolist()).cast("array<double>"), lambda cut: cut <= middle))
+    return line.withColumn("shard", F.size(F.filter(cuts, lambda cut: cut <= middle)))

@@ -41,6 +41,8 @@ def test_sample_documents_keep_equal_texts_together(spark, medium_source):
     texts = {row[0]: row[1].encode() for row in source_rows(medium_source, "documents")}
     rows = document_shards(spark, medium_source).collect()
     assert_even_and_gapless(rows, 24)
+    loads = np.bincount([row.shard for row in rows], [row.size for row in rows])
+    assert np.abs(loads / loads.mean() - 1).max() < 0.03
     assert sorted((*row[:4], row.grown_shard) for row in rows) == [
         (key, len(text) + 8, zlib.crc32(text), "bytes", None) for key, text in sorted(texts.items())
     ]
