@@ -99,11 +99,13 @@ def _move_nodes(nodes: DataFrame, edges: DataFrame, total: int, sweep: int) -> D
 
     degree, volume, community = F.col("degree"), F.col("volume"), F.col("community")
     stays = community == F.col("home")
-    larger = (volume > degree) | ((volume == degree) & (community < F.col("home")))
+    # Ties go by hash. By id, all nodes of a chain would chase each other, and one pair would merge.
+    lot = F.xxhash64(community)
+    larger = (volume > degree) | ((volume == degree) & (lot > F.xxhash64("home")))
     awake = F.pmod(F.xxhash64("node", F.lit(sweep)), RESTING_ONE_IN) != 0
     allowed = stays | F.when(F.col("home_volume") == degree, larger).otherwise(awake)
     gain = F.col("pull") - degree / total * F.when(stays, volume - degree).otherwise(volume)
-    best = F.max_by(community, F.struct(gain, stays, community)).alias("community")
+    best = F.max_by(community, F.struct(gain, stays, lot)).alias("community")
     hold = F.sum(F.when(stays, F.col("pull"))).alias("hold")
     return options.where(allowed).groupBy(*homes.columns).agg(best, hold)
 

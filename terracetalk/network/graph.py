@@ -4,12 +4,14 @@ An ordinary tweet names a handful of entities and so adds a bounded number of pa
 could add billions. Wide tweets count in full, but by exact methods that avoid listing their pairs.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.operators.joins import balanced_join
 from terracetalk.sources.tables import Source, Tables, open_tables
-from terracetalk.storage.scratch import materialize
+from terracetalk.storage.scratch import materialize, store
 
 WIDE_TWEET = 128
 PAIR = ["entity_a", "entity_b"]
@@ -22,6 +24,26 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*ends)), "shared_tweets").toDF(*EDGE)
 
 
+@dataclass(frozen=True)
+class WideClasses:
+    """Entities that appear in the very same wide tweets, and so have the same partners there.
+
+    ``members`` gives each ``entity_id`` its ``class``, named by the least member. ``meeting`` has
+    each ``class`` with every ``other`` that shares a wide tweet, itself too, and ``other_size``.
+    """
+
+    members: DataFrame
+    meeting: DataFrame
+
+    def further(self, edges: DataFrame) -> DataFrame:
+        """The ``edges`` that no wide tweet makes too, with the classes, if any, of their ends."""
+        return (
+            edges.join(self.members, "entity_id", "left")
+            .join(self.members.toDF("partner", "other"), "partner", "left")
+            .join(self.meeting, ["class", "other"], "left_anti")
+        )
+
+
 class CoMentionGraph:
     """Known entities and the tweets that they appear in. Repeated links count once."""
 
@@ -43,12 +65,6 @@ class CoMentionGraph:
         left, right = (self.narrow.withColumnRenamed("entity_id", end) for end in PAIR)
         return _count_pairs(left.join(right, "tweet_id"))
 
-    def all_pairs(self) -> DataFrame:
-        """Every pair that shares a tweet. A wide tweet makes this result itself very large."""
-        if self.wide is None:
-            return self.narrow_pairs()
-        return _add_pairs(self.narrow_pairs(), self._tiled_pairs(self.wide))
-
     def repeated_pairs(self) -> DataFrame:
         """The pairs that share at least two tweets.
 
@@ -77,39 +93,33 @@ class CoMentionGraph:
         return counted.select(*pairs.columns, "tweets_a", "tweets_b")
 
     def partner_counts(self, narrow_edges: DataFrame) -> DataFrame:
-        """How many ``partners`` each entity has, given :meth:`narrow_pairs` :func:`both_ways`.
-
-        Entities that appear in the very same wide tweets have the same partners through them, so
-        those are counted between whole classes of such entities.
-        """
+        """How many ``partners`` each entity has, given :meth:`narrow_pairs` :func:`both_ways`."""
         if self.wide is None:
             return narrow_edges.groupBy("entity_id").agg(F.count("*").alias("partners"))
+        classes = self.wide_classes()
+        reach = classes.meeting.groupBy("class").agg(F.sum("other_size").alias("reach"))
+        return (
+            balanced_join(classes.members, reach, "class")
+            .select("entity_id", (F.col("reach") - 1).alias("partners"))
+            .union(classes.further(narrow_edges).select("entity_id", F.lit(1)))
+            .groupBy("entity_id")
+            .agg(F.sum("partners").alias("partners"))
+        )
 
+    def wide_classes(self) -> WideClasses:
+        """The entities of the wide tweets, of which there must be some, in classes."""
         fingerprint = (F.bit_xor(F.xxhash64("tweet_id", F.lit(seed))) for seed in range(2))
         prints = self.wide.groupBy("entity_id").agg(F.struct(*fingerprint).alias("print"))
         classes = prints.groupBy("print").agg(
             F.min("entity_id").alias("class"), F.count("*").alias("size")
         )
-        members = materialize(balanced_join(prints, classes, "print").drop("print"))
+        members = store(balanced_join(prints, classes, "print").drop("print"))
         heads = members.where(F.col("entity_id") == F.col("class"))
         overlaps = self._tiled_pairs(self.wide.join(heads, "entity_id", "left_semi"))
         meeting = both_ways(overlaps).drop("weight").union(heads.select("class", "entity_id"))
-        meeting = materialize(meeting.toDF("class", "other"))
-
-        sizes = heads.select(F.col("class").alias("other"), "size")
-        reach = meeting.join(sizes, "other").groupBy("class").agg(F.sum("size").alias("reach"))
-        wide_partners = balanced_join(members, reach, "class")
-        further_partners = (
-            narrow_edges.join(members, "entity_id", "left")
-            .join(members.select("entity_id", "class").toDF("partner", "other"), "partner", "left")
-            .join(meeting, ["class", "other"], "left_anti")
-        )
-        return (
-            wide_partners.select("entity_id", (F.col("reach") - 1).alias("partners"))
-            .union(further_partners.select("entity_id", F.lit(1)))
-            .groupBy("entity_id")
-            .agg(F.sum("partners").alias("partners"))
-        )
+        sizes = heads.select("class", "size").toDF("other", "other_size")
+        meeting = store(meeting.toDF("class", "other").join(sizes, "other"))
+        return WideClasses(members.select("entity_id", "class"), meeting)
 
     def _tiled_pairs(self, wide: DataFrame) -> DataFrame:
         """Count pairs in wide tweets, cut into tiles of bounded size that spread over tasks."""

@@ -3,6 +3,9 @@
 An entity's *circle* is the set of its partners in the co-mention graph. Two circles that overlap
 enough must share one of their rarest members, so only those are used to find candidates (Xiao et
 al., 2008). The hubs that lie in everybody's circle therefore bring no pairs, and none is missed.
+
+The members of wide tweets are never listed circle by circle. They stay together in their classes,
+each of which is one *part* of a circle, weighted by how many of its members the circle holds.
 """
 
 from fractions import Fraction
@@ -10,7 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.network.graph import CoMentionGraph, both_ways
+from terracetalk.network.graph import WIDE_TWEET, CoMentionGraph, WideClasses, both_ways
+from terracetalk.operators.joins import balanced_join
 from terracetalk.operators.ordering import with_rank
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.scratch import materialize
@@ -22,31 +26,49 @@ def approx_similar_entities(
     min_jaccard: Fraction = Fraction(1, 2),
     min_circle: int = 5,
     chunk_size: int = 1024,
+    wide_tweet: int = WIDE_TWEET,
 ) -> DataFrame:
     """The pairs of entities whose circles have a Jaccard similarity of at least ``min_jaccard``."""
 
     def enough(common: Column, either: Column) -> Column:
         return min_jaccard.denominator * common >= min_jaccard.numerator * either
 
-    edges = both_ways(materialize(CoMentionGraph(open_tables(spark, source)).all_pairs()))
-    circles = materialize(_circles(edges, min_circle))
-    smaller = circles.toDF("small", "partner", "small_size", "small_rest")
-    larger = circles.toDF("large", "partner", "large_size", "large_rest")
+    graph = CoMentionGraph(open_tables(spark, source), wide_tweet)
+    edges = both_ways(materialize(graph.narrow_pairs()))
+    classes = None if graph.wide is None else graph.wide_classes()
+    if classes is not None:
+        edges = materialize(classes.further(edges))
+    circles = materialize(_circles(_parts(edges, classes), min_circle))
+    smaller, larger = (
+        circles.select("entity_id", "part", "size", "rest").toDF(
+            side, "part", f"{side}_size", f"{side}_rest"
+        )
+        for side in ("small", "large")
+    )
     sizes = F.col("small_size") + F.col("large_size")
 
     # From their rarest common member on, both circles must still hold enough members.
     at_best = F.least("small_rest", "large_rest")
     candidates = (
         smaller.where(enough(F.col("small_rest"), 2 * F.col("small_size") - F.col("small_rest")))
-        .join(larger.where(enough(F.col("large_rest"), F.col("large_size"))), "partner")
+        .join(larger.where(enough(F.col("large_rest"), F.col("large_size"))), "part")
         .where(F.array("small_size", "small") < F.array("large_size", "large"))
         .where(enough(at_best, sizes - at_best))
         .select("small", "large", "small_size", "large_size")
         .distinct()
     )
     common = F.col("common_partners")
+    if classes is None:
+        overlaps = _common_partners(candidates, circles, chunk_size)
+    else:
+        candidates = materialize(candidates)
+        singles = balanced_join(edges, circles.select("entity_id", "size").distinct(), "entity_id")
+        singles = singles.withColumnRenamed("partner", "part")
+        overlaps = _common_partners(candidates, singles, chunk_size)
+        overlaps = overlaps.unionByName(_common_in_classes(candidates, circles, edges))
     return (
-        _count_common(candidates, circles, chunk_size)
+        overlaps.groupBy(*candidates.columns)
+        .agg(F.sum(common).alias("common_partners"))
         .where(enough(common, sizes - common))
         .select(
             F.least("small", "large").alias("entity_a"),
@@ -57,7 +79,7 @@ def approx_similar_entities(
     )
 
 
-def _count_common(pairs: DataFrame, circles: DataFrame, chunk_size: int) -> DataFrame:
+def _common_partners(pairs: DataFrame, circles: DataFrame, chunk_size: int) -> DataFrame:
     """Intersect circles as arrays, cutting large ones by hash into chunks of about ``chunk_size``.
 
     A circle's number of chunks is a power of two, so each chunk of the larger circle can only meet
@@ -68,24 +90,63 @@ def _count_common(pairs: DataFrame, circles: DataFrame, chunk_size: int) -> Data
         doublings = F.ceil(F.log2(F.ceil(F.col(size) / chunk_size)))
         return F.pmod(hashed, F.pow(F.lit(2), doublings).cast("long"))
 
-    chunk = chunk_of(F.xxhash64("partner"), "size")
-    chunks = circles.groupBy("entity_id", chunk).agg(F.collect_list("partner"))
+    chunk = chunk_of(F.xxhash64("part"), "size")
+    chunks = circles.groupBy("entity_id", chunk).agg(F.collect_list("part"))
     return (
         pairs.join(chunks.toDF("large", "large_chunk", "large_members"), "large")
         .withColumn("chunk", chunk_of(F.col("large_chunk"), "small_size"))
         .join(chunks.toDF("small", "chunk", "small_members"), ["small", "chunk"])
         .withColumn("common_partners", F.size(F.array_intersect("small_members", "large_members")))
-        .groupBy(*pairs.columns)
-        .agg(F.sum("common_partners").alias("common_partners"))
+        .select(*pairs.columns, "common_partners")
+    )
+
+
+def _common_in_classes(pairs: DataFrame, circles: DataFrame, further: DataFrame) -> DataFrame:
+    """What two circles share in the classes that at least one of them holds whole."""
+    parts = circles.where("is_class").select("entity_id", "part", "weight", "whole_size")
+    small, large = (
+        parts.toDF(side, "part", f"{side}_weight", f"{side}_whole") for side in ("small", "large")
+    )
+    shared = (
+        F.when(F.col("small_whole").isNull(), F.col("small_weight"))
+        .when(F.col("large_whole").isNull(), F.col("large_weight"))
+        .otherwise(F.col("small_weight") + F.col("large_weight") - F.col("small_whole"))
+    )
+    in_classes = (
+        pairs.join(small, "small")
+        .join(large, ["large", "part"])
+        .where(F.coalesce("small_whole", "large_whole").isNotNull())
+        .select(*pairs.columns, shared.alias("common_partners"))
+    )
+    # If the two are further partners, each was just counted in its own class, but is not common.
+    surplus = F.size(F.array_compact(F.array("class", "other")))
+    partners = further.select("entity_id", "partner", -surplus)
+    corrections = pairs.join(partners.toDF("small", "large", "common_partners"), ["small", "large"])
+    return in_classes.unionByName(corrections)
+
+
+def _parts(edges: DataFrame, classes: WideClasses | None) -> DataFrame:
+    """Each circle's parts with their ``weight``. A class that it holds whole has ``whole_size``."""
+    if classes is None:
+        return edges.select("entity_id", F.col("partner").alias("part"), F.lit(1).alias("weight"))
+    part, is_class = F.coalesce("other", "partner"), F.col("other").isNotNull()
+    further = edges.groupBy("entity_id", part.alias("part"), is_class.alias("is_class"))
+    whole = classes.members.join(classes.meeting, "class").select(
+        "entity_id",
+        F.col("other").alias("part"),
+        F.lit(True).alias("is_class"),
+        (F.col("other_size") - (F.col("other") == F.col("class")).cast("int")).alias("weight"),
+        F.col("other_size").alias("whole_size"),
     )
+    return whole.unionByName(further.agg(F.count("*").alias("weight")), allowMissingColumns=True)
 
 
-def _circles(edges: DataFrame, min_circle: int) -> DataFrame:
-    """Each circle's members, with its ``size`` and the ``rest``: how many of them are no rarer."""
-    degrees = materialize(edges.groupBy("entity_id").count())
-    compared = degrees.toDF("entity_id", "size").where(F.col("size") >= min_circle)
-    popularity = degrees.toDF("partner", "popularity")
-    members = edges.join(popularity, "partner").join(compared, "entity_id")
-    ranked = with_rank(members, ["entity_id"], -F.col("popularity"), "rarity")
+def _circles(parts: DataFrame, min_circle: int) -> DataFrame:
+    """Add each circle's ``size`` and the ``rest``: how many of its members are no rarer."""
+    sizes = parts.groupBy("entity_id").agg(F.sum("weight").alias("size"))
+    popularity = parts.groupBy("part").agg(F.count("*").alias("popularity"))
+    members = balanced_join(parts, popularity, "part")
+    members = balanced_join(members, sizes.where(F.col("size") >= min_circle), "entity_id")
+    ranked = with_rank(members, ["entity_id"], -F.col("popularity"), "rarity", "weight")
     rest = F.col("size") - F.col("rarity") + 1
-    return ranked.select("entity_id", "partner", "size", rest.alias("rest"))
+    return ranked.select(*parts.columns, "size", rest.alias("rest"))

@@ -44,8 +44,10 @@ def with_position(
     return ranges.join(offsets, "_range").select(*rows.columns, position.alias(name))
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], score: Column, name: str) -> DataFrame:
-    """Add 1 plus the number of rows in the same group with a greater ``score``.
+def with_rank(
+    rows: DataFrame, group: Sequence[str], score: Column, name: str, weight: str | None = None
+) -> DataFrame:
+    """Add 1 plus the number, or the ``weight``, of the group's rows with a greater ``score``.
 
     The window runs over each group's distinct scores rather than its rows, so this suits scores
     that take few values, such as counts. Neither the group nor the score may be null. ``rows`` is
@@ -55,7 +57,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: Column, name: str) -
     best_first = Window.partitionBy(*group).orderBy(F.desc("_score"))
     ranks = (
         scored.groupBy(*group, "_score")
-        .agg(F.count("*").alias("_ties"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_ties"))
         .withColumn(name, F.sum("_ties").over(best_first) - F.col("_ties") + 1)
     )
     return balanced_join(scored, ranks, [*group, "_score"]).select(*rows.columns, name)

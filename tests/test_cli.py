@@ -1,7 +1,7 @@
 """The command line hands its options to the jobs, and fails clearly."""
 
 import inspect
-from datetime import date
+from datetime import date, timedelta
 from unittest import mock
 
 import pytest
@@ -23,6 +23,13 @@ WINDOW = TimeWindow(at("20 00:00"), at("21 00:00"))
         ("audit --source jdbc:x", "source_integrity_audit", {"source": Database("jdbc:x")}),
         ("facts --source s --day 2024-01-05", "mention_fact_table", {"day": date(2024, 1, 5)}),
         ("rollup --source s", "incremental_daily_rollup", {"load_starts": []}),
+        ("transfers --source s", "player_transfer_history", {"source": "s"}),
+        ("status", "read_run_statuses", {}),
+        (
+            "requests --source s --lineup bundesliga=bl.csv",
+            "requested_run_status",
+            {"lineup_paths": {"bundesliga": "bl.csv"}},
+        ),
         ("archive --archive-dir a", "load_report_archive", {"archive_dir": "a"}),
         (
             "history --source s --league bundesliga --as-of 2024-01-20T09:30",
@@ -52,6 +59,14 @@ def test_a_stream_processes_what_has_landed(spark, golden_source, tmp_path):
     assert VersionedTable(spark, str(tmp_path / "tweets")).read().count() == 4
 
 
+def test_a_stream_waits_as_long_as_it_is_told(spark):
+    job_type = mock.Mock()
+    command = "stream mention-join --source s --landing in --output-dir out --max-delay 36"
+    with mock.patch.dict(cli.STREAM_JOBS, {"mention-join": job_type}):
+        assert cli.main(command.split(), spark) == 0
+    assert job_type.call_args.kwargs == {"max_delay": timedelta(hours=36)}
+
+
 @pytest.mark.parametrize(
     "command",
     [

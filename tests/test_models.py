@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from terracetalk import open_tables
 from terracetalk.models.buzz import unusual_buzz_detection
+from terracetalk.models.campaigns import partner_campaign_detection
 from terracetalk.models.engagement import engagement_drivers
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.models.label_flips import label_flip_model
@@ -180,3 +181,10 @@ def test_planted_campaigns_are_flagged_and_little_else(spark, medium_source, mak
     assert flagged[boosted, date(2024, 1, 11)] == "inflated_engagement"
     assert (silent, date(2024, 1, 11)) in flagged
     assert len(flagged) <= 0.03 * sum(row.tweet_count >= 10 for row in days)
+
+
+def test_campaigns_in_the_partner_feed_are_found_for_held_out_entities(spark, data_dir):
+    days = partner_campaign_detection(spark, data_dir / "sf0.1").toPandas()
+    assert days.probability.between(0, 1).all() and not days.duplicated(["entity_id", "day"]).any()
+    judged = days[days.held_out].dropna()
+    assert area_under_curve(judged.manipulated.astype(bool), judged.probability) > 0.85

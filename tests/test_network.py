@@ -50,7 +50,6 @@ def wide_source(make_source):
 def test_wide_tweets_count_in_full(spark, wide_source):
     graph = CoMentionGraph(open_tables(spark, wide_source), wide_tweet=5)
     expected = sorted((*pair, shared) for pair, shared in shared_tweets(wide_source).items())
-    assert sorted(rows_of(graph.all_pairs())) == expected
     assert sorted(rows_of(graph.repeated_pairs())) == [row for row in expected if row[2] >= 2]
     assert_is_page_rank(page_rank(graph, 1e-3), wide_source)
 
@@ -63,6 +62,14 @@ def test_a_tweet_that_names_everyone_is_not_paired_up(spark, make_source):
     assert sorted(rows_of(pairs)) == [(1, 2, 2), (2, 3, 2), (2, 4, 2), (3, 4, 2)]
 
 
+def test_similar_entities_of_a_wide_tweet_cost_no_more_than_their_pairs(spark, make_source):
+    everyone = list(range(1500))
+    links = links_of([everyone])
+    source = make_source(entities=list(map(entity, everyone)), tweet_about_entities=links)
+    found = approx_similar_entities(spark, source).groupBy("common_partners").count()
+    assert rows_of(found) == [(1498, 1500 * 1499 // 2)]
+
+
 def test_influence(spark, medium_source):
     assert_is_page_rank(co_mention_influence(spark, medium_source), medium_source)
 
@@ -82,10 +89,15 @@ def test_nearest_team(spark, make_source):
 
 
 @pytest.mark.parametrize(
-    ("fixture", "chunk_size"),
-    [("awkward_source", 1024), ("medium_source", 1024), ("medium_source", 4)],
+    ("fixture", "settings"),
+    [
+        ("awkward_source", {}),
+        ("medium_source", {}),
+        ("medium_source", {"chunk_size": 4, "wide_tweet": 20}),
+        ("wide_source", {"wide_tweet": 5}),
+    ],
 )
-def test_all_similar_entities_are_found(spark, request, fixture, chunk_size):
+def test_all_similar_entities_are_found(spark, request, fixture, settings):
     source = request.getfixturevalue(fixture)
     circles = defaultdict(set)
     for a, b in shared_tweets(source):
@@ -97,7 +109,7 @@ def test_all_similar_entities_are_found(spark, request, fixture, chunk_size):
         for a, b in combinations(compared, 2)
     )
     expected = [(a, b, both, both / union) for a, b, both, union in overlaps if 2 * both >= union]
-    found = approx_similar_entities(spark, source, chunk_size=chunk_size)
+    found = approx_similar_entities(spark, source, **settings)
     assert sorted(rows_of(found)) == expected
 
 
