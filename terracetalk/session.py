@@ -10,15 +10,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # HotSpot does not compile larger methods, so a stage beyond this size is better split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Combine the rows of a session before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Stream state grows with the data, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting state rows for the progress report costs a lookup on every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 SESSION_DEFAULTS = {
@@ -43,7 +34,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply each of :data:`RUNTIME_DEFAULTS` that the session's owner has left unset."""
     defaults = dict(RUNTIME_DEFAULTS)
     if runs_on_one_machine(spark):
-        # Spark's 200 partitions cost files in every shuffle and a state store each in a stream.
+        # Spark's 200 partitions cost tasks and files in every shuffle.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

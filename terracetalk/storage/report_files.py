@@ -26,7 +26,6 @@ CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ssxxx",
     "timeZone": "UTC",
 }
-HEADER_LINE = ",".join(REPORT_COLUMNS) + CSV_DIALECT["lineSep"]
 
 # A part file in a report's folder, or a whole report in a single file.
 _REPORT_FILE = r"/([^/]+)_(\d{8}_\d{6})(?:/part-[^/]*)?\.csv$"

@@ -67,11 +67,11 @@ def checkpointed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 
 def run_sql(source: str, statement: str, **replaced: pa.Table) -> pa.Table:
-    """Run a statement in DuckDB over a source folder, some of whose tables may be replaced."""
+    """Run a statement in DuckDB over a source folder, with some tables replaced or added."""
     with duckdb.connect() as connection:
-        for table in SOURCE_SCHEMAS:
-            stored = pq.read_table(f"{source}/{table}.parquet")
-            connection.register("arrow_rows", replaced.get(table, stored))
+        stored = {table: pq.read_table(f"{source}/{table}.parquet") for table in SOURCE_SCHEMAS}
+        for table, rows in (stored | replaced).items():
+            connection.register("arrow_rows", rows)
             connection.execute(f"CREATE TABLE {table} AS FROM arrow_rows")
         return connection.sql(expand_includes(statement)).to_arrow_table()
 

@@ -18,13 +18,14 @@ from terracetalk.plans.reports import all_reports
 from terracetalk.schemas import LINKS, MENTION_TABLES, REPORT_COLUMNS, REQUESTS
 from terracetalk.sources.lineup_files import LineupFileError
 from terracetalk.storage.files import Folder
-from terracetalk.storage.report_files import HEADER_LINE, write_report_csv
+from terracetalk.storage.report_files import write_report_csv
 from terracetalk.storage.scratch import materialize
 from tests.samples import CUMULATIVE, GOLDEN_LINEUP_CSV, RUN_TIME, TRAILING, at, golden_tables
 from tests.support import assert_matches_definition, assert_same_rows, read_report, rows_of, run_sql
 
 RUN_ID = "20240129_120000"
 
+HEADER_LINE = ",".join(REPORT_COLUMNS) + "\n"
 GOLDEN_CSV = (
     "Alpha FC,1,Alpha FC,team,4,2,1,0,0.75,7,28,3,3,0.25,38,12.67,0.013,50.0,25.0,19.3,47.66,"
     "bundesliga,2024-01-28 09:00:00+00:00,2024-01-29 09:00:00+00:00\n"
