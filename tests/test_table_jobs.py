@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from terracetalk import open_tables
+from terracetalk import SourceError, open_tables
 from terracetalk.functions.calendar import split_at
 from terracetalk.jobs import backfill, counters, extract, facts, history, rollup
 from terracetalk.plans.metrics import league_metrics
@@ -102,6 +102,8 @@ def test_rollup_awaits_a_slow_table(spark, awkward_source, tmp_path, caplog, arr
     resumed = rollup.incremental_daily_rollup(spark, tables, output_dir=str(tmp_path))
     assert_matches_definition(resumed, awkward_source, "incremental_daily_rollup")
     assert ("counting all of them again" in caplog.text) == recounts
+    with pytest.raises(SourceError, match="lost rows"):
+        rollup.incremental_daily_rollup(spark, behind, output_dir=str(tmp_path))
 
 
 def test_counters_do_not_depend_on_the_order_of_loads(spark, awkward_source, tmp_path):
