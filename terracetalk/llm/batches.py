@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 SPACE = ord(" ")
 
 
@@ -43,6 +43,8 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
         for texts in batches:
             for rows in text_slices(texts):
                 yield compute(texts[rows])
+        # Workers are reused, and would keep their peak while the JVM needs the memory for shuffles.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_chunks, result_type)(plain_text())
 
