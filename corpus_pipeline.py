@@ -10,12 +10,14 @@ operators' docstrings say what becomes of null, empty and repeated rows; an empt
 
 import argparse
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk import build_session
 from terracetalk.llm import queries
+from terracetalk.llm.batches import CHUNK_BYTES
 from terracetalk.llm.language import train_language_model, with_language
 from terracetalk.llm.line_dedup import drop_repeated_lines
 from terracetalk.llm.simhash import drop_near_duplicates
@@ -24,10 +26,27 @@ from terracetalk.storage.files import Folder
 from terracetalk.storage.scratch import LoopState
 
 MIN_LANGUAGE_SCORE = 0.3
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """Have texts sent to Python in small batches, unless the session's owner has chosen a size.
+
+    Spark's default of 64 MB is buffered several times for each core, and all of it off the heap.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Without labels, all stay."""
     labels = queries.read_table(spark, sf_dir, "labels").where(~queries.held_out())
@@ -35,6 +54,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("toxicity") < queries.TOXIC_FROM).select("document.*")
 
 
+@in_small_batches
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no language of the corpus, and fill in a null ``lang``.
 
@@ -48,6 +68,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return known.select(document.alias("document")).select("document.*")
 
 
+@in_small_batches
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and count ``n_chars`` anew. Emptied documents stay."""
     document = F.col("document").withField("text", F.col("text"))
@@ -56,11 +77,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_repeated_lines(_wrapped(docs)).select(document.alias("edited")).select("edited.*")
 
 
+@in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates. All empty texts are one group."""
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the tokens of every document their place in a training sequence."""
     return queries.pack_documents(docs, queries.corpus_codec())
