@@ -21,7 +21,9 @@ def plain_text(column: str = "text") -> Column:
 
 def document_identity() -> Column:
     """A row's id and a hash of its text. Repeated rows share it, and it joins even if null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("document")
+    # A hash that can be null keeps its type when stored. A cast in a join would cost a shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("hash")).alias("document")
 
 
 def chunk_slices(sizes: np.ndarray, limit: int) -> list[slice]:

@@ -60,8 +60,8 @@ def drop_near_duplicates(
     groups = _rooted(documents, shingle_words, max_distance).groupBy("root")
     leaders = groups.agg(F.min_by("document", precedence).alias("document"))
     rows = documents.select(document_identity(), F.struct("*").alias("row"))
-    once_each = top_rows(rows, ["document"], ["document"], 1)
-    return once_each.join(leaders, "document", "left_semi").select("row.*")
+    # Repeats go before the one shuffle of the texts. A semi-join would be moved ahead of that.
+    return top_rows(rows, ["document"], ["document"], 1).join(leaders, "document").select("row.*")
 
 
 def fingerprint_roots(
