@@ -123,7 +123,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with score 0, as is every text if the model has learned no language.
     """
     prediction = map_texts(model.predict, "struct<name: string, score: double>")
-    return documents.withColumn("lang_pred", prediction).withColumns(
+    # Exploding stops Spark from predicting once more for a filter on the result.
+    return documents.withColumn("lang_pred", F.explode(F.array(prediction))).withColumns(
         {"lang_pred": F.col("lang_pred.name"), "lang_score": F.col("lang_pred.score")}
     )
 

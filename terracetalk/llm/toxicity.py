@@ -69,7 +69,8 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     replaced. A text that is null or has no letter gives no evidence either way.
     """
     log_odds = model.slope * _evidence(model.log_ratios) + model.intercept
-    return documents.withColumn("toxicity", 1 / (1 + F.exp(-log_odds)))
+    # Exploding stops Spark from scoring once more for a filter on the result.
+    return documents.withColumn("toxicity", F.explode(F.array(1 / (1 + F.exp(-log_odds)))))
 
 
 def _evidence(log_ratios: LogRatios) -> Column:

@@ -10,7 +10,7 @@ from terracetalk.llm.language import Kernel, train_language_model, with_language
 from terracetalk.llm.queries import document_languages
 from terracetalk.sources.literals import parameter_table
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
-from tests.support import rows_of, source_rows
+from tests.support import physical_plan, rows_of, source_rows
 
 
 def texts_by_language(seed, count, length):
@@ -72,6 +72,7 @@ def test_odd_documents(spark, model):
     assert names[:6] == ("und", "und", "und", "bb", "bb", "cc")
     assert scores[:3] == (0, 0, 0) and scores[5] > 0.8
     assert names[6] in SYLLABLES and scores[6] < 0.2
+    assert physical_plan(found.where("lang_score > 0.5")).count("ArrowEvalPython") == 1
     assert with_language(documents(spark, []), model).collect() == []
 
 

@@ -12,7 +12,7 @@ from terracetalk.llm.queries import toxicity_scores
 from terracetalk.llm.toxicity import train_toxicity, with_toxicity
 from terracetalk.sources.literals import parameter_table
 from tests.llm.corpus import INSULTS, documents, prose, with_clashing_columns
-from tests.support import source_rows
+from tests.support import physical_plan, source_rows
 
 
 def labelled_texts(seed, count):
@@ -98,6 +98,7 @@ def test_odd_documents(spark, model):
     assert [(*row[:2], 0 <= row.toxicity < 0.5) for row in scored.collect()] == [
         (*row, True) for row in rows
     ]
+    assert physical_plan(scored.where("toxicity < 0.5")).count("ArrowEvalPython") == 1
     assert scores_of(spark, model, []) == []
 
 
