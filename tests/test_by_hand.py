@@ -8,7 +8,9 @@ from datetime import date, timedelta
 import pytest
 
 from terracetalk.insights import breakdowns, games, rankings, trends
-from terracetalk.quality import counting, labels
+from terracetalk.network import connections, graph
+from terracetalk.plans import lineups, metrics, reports
+from terracetalk.quality import counting, duplicates, labels, matching
 from tests.samples import at, entity, golden_tables, links_of, sample_times
 from tests.support import rows_of
 
@@ -74,11 +76,42 @@ GOLDEN_RESULTS = {
         (MONDAY, "neutral", True, 4, 0.4, 4, 1.75 / 4),
         (MONDAY, "positive", True, 4, 0.4, 3, 2.5 / 3),
     ],
+    metrics.half_window_comparison: [
+        (1, 2, 2, 1, 1, 0, 1, 0.5),
+        (2, 1, 1, 0, 1, 0, 0, -1.0),
+        *[(named, 1, 0, 0, 0, 0, 0, 0.0) for named in (3, 4, 5)],
+    ],
+    lineups.player_team_lookup: [
+        ("bundesliga", "ana one", "Beta FC", 2, 2, 2),
+        ("bundesliga", "cy three", "Alpha FC", 1, 1, 1),
+    ],
+    reports.report_audit: [
+        (report, rows, rows, 0, status, f"{report}: {rows} rows | zero-rows: 0")
+        for league, rows, status in [("bundesliga", 2, "OK"), ("champions_league", 0, "WARNING")]
+        for report in (f"{league}_cumulative", f"{league}_trailing_24h")
+    ],
+    matching.league_tag_audit: [
+        ("bundesliga", "2. Bundesliga", True, 1, 1, 0),
+        ("bundesliga", "Bundesliga", True, 3, 2, 1),
+    ],
+    matching.lineup_reconciliation: [
+        ("bundesliga", "ana one", 2, "Old Club", "Beta FC", "moved"),
+        ("bundesliga", "bo two", 3, "Alpha FC", None, "not_in_lineup"),
+        ("bundesliga", "cy three", None, None, "Alpha FC", "no_entity"),
+    ],
+    breakdowns.tag_metrics: [
+        ("2. Bundesliga", 1, 1, 0, 0, 1, 12),
+        ("Alpha FC", 1, 1, 0, 0, 1, 12),
+        ("Bundesliga", 2, 6, 3, 1, 3, 53),
+        ("Old Club", 1, 2, 1, 0, 2, 15),
+    ],
+    graph.co_mention_pairs: [(1, 2, 3, 4, 3, 0.75)],
+    connections.co_mention_components: [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1), (5, 5, 1)],
 }
 
 
-def results(query, spark, source):
-    return sorted(rows_of(query(spark, source, **sample_times(query))))
+def results(query, spark, source, **options):
+    return sorted(rows_of(query(spark, source, **sample_times(query), **options)))
 
 
 @pytest.mark.parametrize("query", GOLDEN_RESULTS, ids=lambda query: query.__name__)
@@ -139,3 +172,44 @@ def test_game_phases_start_at_the_very_instant(spark, make_source):
         (1, 1, kickoff, "post_game", "Alpha FC", 0, 0, 0, 0.0),
         (1, 1, kickoff, "pre_game", "Alpha FC", 3, 2, 26, 1 / 3),
     ]
+
+
+def test_interest_builds_on_rounded_parts(spark, golden_source):
+    assert results(metrics.interest_metrics, spark, golden_source, patterns=["%Bundesliga%"]) == [
+        (1, 4, 0.25, 38, 12.67, 0.013, 50.0, 25.0, 19.3),
+        (2, 2, 0.5, 15, 7.5, 0.007, 50.0, 0.0, 22.79),
+        (3, 1, 0.0, 12, 12.0, 0.012, 0.0, 0.0, 15.4),
+    ]
+
+
+def test_a_lineup_moves_one_player_and_drops_another(spark, golden_source):
+    assert results(metrics.apply_lineup, spark, golden_source, league="bundesliga") == [
+        ("Alpha FC", 1, "Alpha FC", "team", 4, 1),
+        ("Beta FC", 2, "Ana One", "player", 2, 2),
+    ]
+
+
+def test_namesakes_count_a_shared_tweet_once(spark, make_source):
+    names = {1: "Ana One", 2: "\u00a0ANA ONE ", 3: "Ána One", 6: "ana one", 7: "Mute", 8: "mute"}
+    people = [entity(number, name) for number, name in (names | {4: " ", 5: ""}).items()]
+    source = make_source(**golden_tables() | {"entities": people})
+    assert results(duplicates.duplicate_entity_metrics, spark, source) == [
+        ("ana one", 1, 3, 2, 6, 3, 1, 3),
+        ("mute", 7, 2, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_an_unknown_place_is_not_a_subtotal(spark, make_source):
+    places = {1: ("DE", "BY", "Au"), 2: ("DE", "BY", None), 3: ("DE", "", None), 5: ("FR", "", "")}
+    people = [entity(number, active=number != 5, place=place) for number, place in places.items()]
+    source = make_source(**golden_tables() | {"entities": people})
+    totals = breakdowns.geo_rollup(spark, source, **sample_times(breakdowns.geo_rollup))
+    assert sorted(rows_of(totals), key=str) == [
+        ("all", None, None, None, 3, 7, 3, 2 / 7),
+        ("city", "DE", "", None, 1, 1, 1, 0.0),
+        ("city", "DE", "BY", "Au", 1, 4, 3, 0.25),
+        ("city", "DE", "BY", None, 1, 2, 2, 0.5),
+        ("country", "DE", None, None, 3, 7, 3, 2 / 7),
+        ("state", "DE", "", None, 1, 1, 1, 0.0),
+        ("state", "DE", "BY", None, 2, 6, 3, 2 / 6),
+    ]
