@@ -93,7 +93,10 @@ class LanguageModel:
 def train_language_model(documents: DataFrame, kernel: Kernel = Kernel()) -> LanguageModel:
     """Learn from the ``text`` of documents that have a letter and a ``lang`` that is not null."""
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", plain_text().alias("text"))
-    sizes = dict(labelled.groupBy("lang").count().limit(kernel.landmarks + 1).collect())
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    # Counting rows instead would thin out, or even lose, a language that has many copies of a text.
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.limit(kernel.landmarks + 1).collect())
     if len(sizes) > kernel.landmarks:
         raise ValueError(f"{kernel.landmarks} landmarks are too few for so many languages")
     sample = store(_sample(labelled, sizes, kernel))
@@ -140,8 +143,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], kernel: Kernel) -> DataF
     size = F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))[F.col("lang")]
     lot = F.xxhash64("text") / 2.0**64 + 0.5
     likely = labelled.where(lot * size <= 2 * kernel.rows_per_language) if sizes else labelled
-    distinct = likely.where(F.col("text").rlike(r"\p{L}")).distinct()
-    drawn = top_rows(distinct, ["lang"], [F.xxhash64("text")], kernel.rows_per_language)
+    drawn = top_rows(likely.distinct(), ["lang"], [F.xxhash64("text")], kernel.rows_per_language)
     return drawn.select("lang", "position", map_texts(spectra, "array<int>").alias("spectrum"))
 
 

@@ -55,6 +55,15 @@ def test_short_unseen_texts(model):
     assert model.predict(pa.array(texts)).field("name").to_pylist() == list(languages)
 
 
+def test_a_language_is_learned_even_if_nearly_all_its_rows_are_copies(spark):
+    rows = texts_by_language(7, 10, 20)
+    floods = [rows[0]] * 5000 + [(str(number), "bb") for number in range(5000)]
+    kernel = Kernel(landmarks=30, rows_per_language=10)
+    flooded, plain = train(spark, rows + floods, kernel), train(spark, rows, kernel)
+    assert flooded.languages == tuple(SYLLABLES)
+    np.testing.assert_allclose(flooded.weights.matrix, plain.weights.matrix, atol=1e-4)
+
+
 def test_a_score_does_not_depend_on_its_batch(model):
     texts = pa.array([text for text, _ in texts_by_language(5, 30, 10)])
     assert model.predict(texts).to_pylist() == [
