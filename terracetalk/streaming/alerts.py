@@ -27,8 +27,9 @@ _LINK_COLUMNS = "link_id long, tweet_id long, entity_id long, linked_at timestam
 class UnscoredLinks(StreamJob):
     """Appends to ``alerts`` each link that no sentiment arrives near, before or after it.
 
-    A link is overdue once the sentiments are ``max_delay`` past its deadline. A sentiment that
-    comes later still does not take the alert back.
+    A link is overdue once the sentiments are ``max_delay`` past its deadline. A sentiment scored
+    after the deadline changes nothing. One that was scored in time, but delivered later still,
+    withdraws the alert, so the final result is the same in any order of arrival.
     """
 
     streamed = (LINKS, SENTIMENTS)
@@ -39,6 +40,11 @@ class UnscoredLinks(StreamJob):
         columns = f"{_LINK_COLUMNS}, deadline_utc timestamp"
         return self.table("alerts", columns, week_of("linked_at"))
 
+    @cached_property
+    def withdrawn(self) -> VersionedTable:
+        """The alerts that have proved false."""
+        return self.table("withdrawn", "link_id long")
+
     @cached_property
     def waiting(self) -> VersionedTable:
         """The links that are neither served nor overdue yet."""
@@ -56,6 +62,9 @@ class UnscoredLinks(StreamJob):
         new_links = batch.where(F.col("linked_at").isNotNull()).drop("scored_at")
         new_scorings = batch.select("link_id", "scored_at").dropna(subset="scored_at")
         self.scorings.append(new_scorings, mark=number)
+        if self.alerts.partitions:
+            alerted = self.alerts.read().where(in_key_range(new_scorings, "link_id"))
+            self.withdrawn.append(self._served(alerted, new_scorings), mark=number)
 
         unserved = materialize(self._unserved(self.waiting.read().unionByName(new_links)))
         overdue = self._is_overdue()
@@ -65,18 +74,22 @@ class UnscoredLinks(StreamJob):
         self.waiting.replace(unserved.where(~overdue), self.waiting.partitions, mark=number)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().join(self.withdrawn.read(), "link_id", "left_anti")
 
     def final_result(self) -> DataFrame:
         return self.result().unionByName(self._as_alerts(self.waiting.read()))
 
     def _unserved(self, links: DataFrame) -> DataFrame:
         scorings = self.scorings.read(days_within(links, F.col("linked_at"), self.patience))
-        scored = scorings.where(in_key_range(links, "link_id")).join(links, "link_id")
-        delay = F.abs(F.unix_micros("scored_at") - F.unix_micros("linked_at"))
-        served = scored.where(delay <= micros(self.patience)).select("link_id").distinct()
+        served = self._served(links, scorings.where(in_key_range(links, "link_id")))
         return links.join(served, "link_id", "left_anti").distinct()
 
+    def _served(self, links: DataFrame, scorings: DataFrame) -> DataFrame:
+        """The ids of the links that one of ``scorings`` is near enough to."""
+        delay = F.abs(F.unix_micros("scored_at") - F.unix_micros("linked_at"))
+        in_time = scorings.join(links, "link_id").where(delay <= micros(self.patience))
+        return in_time.select("link_id").distinct()
+
     def _is_overdue(self) -> Column:
         last_day = self.scorings.read(self.scorings.partitions[-1:])
         (newest,) = last_day.agg(F.max(F.unix_micros("scored_at"))).first()

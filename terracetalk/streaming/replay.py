@@ -78,7 +78,8 @@ def _drain_queue(job: StreamJob) -> None:
 def _new_rows(job: StreamJob, table: str) -> DataFrame:
     """The source's rows that have not landed. Repeated rows count as often as they occur.
 
-    Rows are compared only from the first hour in which the source has more of them.
+    Rows are compared only in the hours whose ids and stamps have changed. The source may have let
+    go of rows that have landed.
     """
     schema, stamp = SOURCE_SCHEMAS[table], ARRIVAL_STAMPS[table]
     rows = with_join_names(table, job.at_rest.read(table))
@@ -87,11 +88,11 @@ def _new_rows(job: StreamJob, table: str) -> DataFrame:
         return rows
     path = job.folder / _LANDING.location(table)
     landed = job.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    hour = period_number(stamp, HOUR).alias("hour")
-    signed = rows.select(hour, F.lit(1).alias("sign")).union(landed.select(hour, F.lit(-1)))
-    grown = signed.groupBy("hour").agg(F.sum("sign").alias("gain")).where(F.col("gain") > 0)
-    (first_hour,) = grown.agg(F.min("hour")).first()
-    if first_hour is None:
+    hour, key = period_number(stamp, HOUR), schema.names[0]
+    checksum = F.count("*"), F.sum(F.hash(key, stamp)), F.bit_xor(F.xxhash64(key, stamp))
+    now, before = (each.groupBy(hour.alias("hour")).agg(*checksum) for each in (rows, landed))
+    hours = [row.hour for row in now.subtract(before).dropna().collect()]
+    if not hours:
         return rows.limit(0)
-    recent = F.col(stamp) >= F.lit(EPOCH + first_hour * HOUR)
-    return store(rows.where(recent).exceptAll(landed.where(recent)))
+    changed = hour.isin(hours) & (F.col(stamp) >= F.lit(EPOCH + min(hours) * HOUR))
+    return store(rows.where(changed).exceptAll(landed.where(changed)))

@@ -1,9 +1,10 @@
 """Backlashes: long runs of negative labels about one entity.
 
-Labels are *settled* once they lie further back than rows can still arrive. All that a job needs to
-remember is each entity's settled negatives since its last other label, as one weighted row, and the
-unsettled labels. Runs are found by numbering rows across sorted ranges, so the labels of a popular
-entity are spread over many tasks.
+Labels are *settled* once they lie further back than rows usually arrive. All that a batch needs of
+the past is each entity's settled negatives since its last other label, as one weighted row, and the
+unsettled labels. Only if a label comes later still is its entity worked out anew, from a log of all
+labels. Runs are found by numbering rows across sorted ranges, so the labels of a popular entity are
+spread over many tasks.
 """
 
 from functools import cached_property
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import week_of
 from terracetalk.functions.labels import NEGATIVE
-from terracetalk.operators.joins import balanced_join, in_key_range
+from terracetalk.operators.joins import balanced_join, in_key_range, rows_with_keys_of
 from terracetalk.operators.mentions import entity_links
 from terracetalk.operators.ordering import with_position
 from terracetalk.schemas import SENTIMENTS
@@ -43,7 +44,7 @@ def _as_one_run() -> list[Column]:
 
 
 class NegativeStreaks(StreamJob):
-    """Keeps ``streaks`` current. Labels that come too far out of order are put in ``too_late``."""
+    """Keeps ``streaks`` current. The result is the same in any order of arrival."""
 
     streamed = (SENTIMENTS,)
     min_length = 5
@@ -58,21 +59,19 @@ class NegativeStreaks(StreamJob):
         return self.table("pending", f"{_RUN_COLUMNS}, negative boolean")
 
     @cached_property
-    def too_late(self) -> VersionedTable:
-        columns = "sentiment_id long, link_id long, sentiment string, scored_at timestamp"
-        return self.table("too_late", columns, week_of("scored_at"))
+    def log(self) -> VersionedTable:
+        """Every label as a run of one. It is read only for a label beyond ``max_delay``."""
+        return self.table("log", self.pending.schema, week_of("ended_at"))
 
     def transform(self, feeds: Tables) -> DataFrame:
-        return feeds.sentiments.select(*self.too_late.schema.names)
+        return feeds.sentiments.drop("confidence")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        pending = self.pending.read()
-        if self.pending.partitions:
-            late = self._is_settled("scored_at", pending)
-            self.too_late.append(batch.where(late), mark=number)
-            batch = batch.where(~late)
-        labels = materialize(pending.unionByName(self._as_runs(batch)).distinct())
-        settled = self._is_settled("ended_at", labels)
+        new = self._as_runs(batch)
+        self.log.append(new, mark=number)
+        earlier, standing, stale = self._starting_point(new)
+        labels = materialize(earlier.unionByName(new).distinct())
+        settled = self._is_settled(labels)
 
         last_breaks = (
             labels.where(settled & ~F.col("negative"))
@@ -92,13 +91,33 @@ class NegativeStreaks(StreamJob):
             .groupBy("entity_id", "negative", F.when(~settled, F.col("first_sentiment_id")))
             .agg(*_as_one_run())
         )
+        streaks = with_closed(streaks).select(*standing.columns).union(standing)
         # The pending labels are committed last: a repeated batch must start from the same ones.
-        self.streaks.append(with_closed(streaks), replacing=[_OPEN], mark=number)
+        self.streaks.append(streaks, replacing=[_OPEN, *stale], mark=number)
         self.pending.replace(still_pending, self.pending.partitions, mark=number)
 
     def result(self) -> DataFrame:
         return self.streaks.read().drop("closed")
 
+    def _starting_point(self, new: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The runs that ``new`` adds to, the closed streaks to store again, and their partitions.
+
+        An entity with a new label among its settled ones starts over and loses its stored streaks.
+        """
+        pending = self.pending.read()
+        revised = new.where(self._is_settled(pending)).select("entity_id").distinct()
+        if revised.isEmpty():
+            return pending, self.streaks.read([]), []
+        revised = materialize(revised)
+        closed = self.streaks.read().where("closed")
+        stale = self.streaks.partitions_of(rows_with_keys_of(closed, revised, "entity_id"))
+        pending, standing = (
+            balanced_join(rows, revised, "entity_id", "left_anti")
+            for rows in (pending, self.streaks.read(stale))
+        )
+        history = rows_with_keys_of(self.log.read(), revised, "entity_id")
+        return pending.unionByName(history), standing, stale
+
     def _as_runs(self, sentiments: DataFrame) -> DataFrame:
         links = entity_links(self.at_rest).where(in_key_range(sentiments, "link_id"))
         return sentiments.join(links, "link_id").select(
@@ -110,12 +129,12 @@ class NegativeStreaks(StreamJob):
             F.col("sentiment").eqNullSafe(NEGATIVE).alias("negative"),
         )
 
-    def _is_settled(self, stamp: str, labels: DataFrame) -> Column:
-        """Whether ``stamp`` lies more than the allowed delay before the newest of ``labels``."""
+    def _is_settled(self, labels: DataFrame) -> Column:
+        """Whether a run ends more than the allowed delay before the newest of ``labels``."""
         (newest,) = labels.agg(F.max(F.unix_micros("ended_at"))).first()
         if newest is None:
             return F.lit(False)
-        return F.col(stamp) < F.lit(from_micros(newest) - self.max_delay)
+        return F.col("ended_at") < F.lit(from_micros(newest) - self.max_delay)
 
 
 def _negative_runs(labels: DataFrame) -> DataFrame:

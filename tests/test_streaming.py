@@ -33,6 +33,7 @@ def land(folder, table, number, rows):
         (TrailingHype, "stream_trailing_24h_hype"),
         (LiveReports, "all_reports"),
         (BuzzSessions, "stream_buzz_sessions"),
+        (NegativeStreaks, "stream_negative_streaks"),
     ],
 )
 def test_shuffled_batches_with_a_stop_between_two_commits(
@@ -82,18 +83,28 @@ def test_a_stopped_replay_in_arrival_order(spark, awkward_source, tmp_path, job_
         (TweetIntake, "stream_tweet_intake", None),
         (TweetIntake, "stream_tweet_intake", 150),
         (MentionJoin, "stream_mention_join", None),
+        (UnscoredLinks, "stream_unscored_links", None),
+        (NegativeStreaks, "stream_negative_streaks", None),
     ],
 )
 def test_a_replay_takes_in_what_the_source_has_gained(
     spark, awkward_source, make_source, tmp_path, job_type, definition, load_rows
 ):
     half = {table: source_rows(awkward_source, table)[::2] for table in job_type.streamed}
-    replay(job_type, spark, make_source(**half), str(tmp_path), load_rows)
+    at_rest = {LINKS: source_rows(awkward_source, LINKS)}
+    replay(job_type, spark, make_source(**at_rest | half), str(tmp_path), load_rows)
     for _ in range(2):
         grown = replay(job_type, spark, awkward_source, str(tmp_path), load_rows)
         assert_matches_definition(grown, awkward_source, definition)
 
 
+def test_a_replay_finds_a_new_row_in_an_hour_that_has_lost_one(spark, make_source, tmp_path):
+    tweets = [(number, at("10 12:00"), 0, 0, 0, at("10 12:30")) for number in (1, 2, 3)]
+    for kept in (tweets[:2], tweets[1:]):
+        taken = replay(TweetIntake, spark, make_source(vw_tweets=kept), str(tmp_path))
+    assert sorted(row[0] for row in taken.collect()) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("job_type", [HourlyMentions, TrailingHype, LiveReports])
 def test_a_batch_looks_only_at_its_own_links(spark, golden_source, tmp_path, job_type):
     """Any other link, and any other tweet, fails if it is so much as read."""
@@ -138,6 +149,12 @@ def test_links_are_held_only_until_they_are_served_or_overdue(spark, golden_sour
     job.catch_up(str(tmp_path))
     assert alerted() == [2, 4, 7]
 
+    # Of two sentiments delivered a week late, only the one scored in time withdraws its alert.
+    delayed = [(4, 2, None, None, at("01 13:00")), (5, 7, None, None, at("01 13:00:01"))]
+    land(tmp_path, SENTIMENTS, 2, delayed)
+    job.catch_up(str(tmp_path))
+    assert (alerted(), job.alerts.read().count()) == ([4, 7], 3)
+
 
 def test_the_join_waits_24_hours_across_a_clock_change_and_then_lets_go(
     spark, golden_source, tmp_path
@@ -165,7 +182,7 @@ def test_the_join_waits_24_hours_across_a_clock_change_and_then_lets_go(
     assert job.held.read().count() == 3
 
 
-def test_streaks_are_revised_within_a_stamp_and_late_labels_set_aside(spark, make_source, tmp_path):
+def test_streaks_are_revised_within_a_stamp_and_by_very_late_labels(spark, make_source, tmp_path):
     source = make_source(tweet_about_entities=[(1, 1, 7, at("01 00:00"))])
     job = NegativeStreaks(open_tables(spark, source), str(tmp_path / "job"), timedelta(0))
 
@@ -178,5 +195,5 @@ def test_streaks_are_revised_within_a_stamp_and_late_labels_set_aside(spark, mak
     assert after(0, dict.fromkeys([10, 20, 30, 40, 50], "negative"), "02 12:00") == [(10, 5)]
     assert after(1, {15: None, 20: "negative"}, "02 12:00") == []
     assert after(2, {1: "negative"}, "20 12:00") == [(20, 5)]
-    assert after(3, {35: "positive"}, "02 12:00") == [(20, 5)]
-    assert [row.sentiment_id for row in job.too_late.read().collect()] == [35]
+    assert after(3, {16: "negative"}, "02 12:00") == [(16, 6)]
+    assert after(4, {35: "positive"}, "02 12:00") == []
