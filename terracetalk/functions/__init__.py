@@ -1 +1,5 @@
-"""Column expressions. All are built from native Spark functions; there are no UDFs."""
+"""Column expressions. All are built from native Spark functions; there are no UDFs.
+
+Every step of an expression is a call into the JVM, and streams and backfills plan the same ones
+over and over. Columns are immutable, so the long ones that never vary are built once and cached.
+"""

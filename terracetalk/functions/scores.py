@@ -3,6 +3,8 @@
 Doubles are not associative, so the order of the operations is part of each definition.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,7 @@ def interest_rate(mentions: Column, tone: Column, engagement_score: Column) -> C
     )
 
 
+@cache
 def sentiment_trend() -> Column:
     """The recent half's net sentiment minus the historic half's, from -2 to 2."""
     recent, historic = (

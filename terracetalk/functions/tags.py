@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +50,7 @@ def tags_match(patterns: Iterable[str]) -> Column:
     return reduce(operator.or_, matches, F.lit(False))
 
 
+@cache
 def derive_team_name() -> Column:
     """An entity's team: its own name if it is a team, else its first tag."""
     return F.when(F.col("entity_type") == TEAM, F.col("entity_name")).otherwise(first_tag("tags"))

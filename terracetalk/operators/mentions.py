@@ -12,6 +12,7 @@ entity. Spark prunes the measures that a query does not select.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,12 @@ MEASURES = (*DISTINCT_COUNTS, *ROW_SUMS)
 
 def sums(columns: Iterable[str]) -> list[Column]:
     """Aggregates that add up each of ``columns`` under its own name."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [_sum(column) for column in columns]
+
+
+@cache
+def _sum(column: str) -> Column:
+    return F.sum(column).alias(column)
 
 
 def avg_confidence() -> Column:

@@ -1,5 +1,7 @@
 """Adding the interest and hype scores to rows of counts."""
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
@@ -40,28 +42,16 @@ def with_interest_metrics(rows: DataFrame) -> DataFrame:
 
     Each step works on the rounded results of the one before.
     """
-    tweets = F.col("tweet_count")
-    scored = _with_scores(
-        coerce_metrics(rows).withColumn("total_engagement", scores.total_engagement()),
-        sentiment_score=scores.net_sentiment(),
-        avg_engagement_per_tweet=ratio(F.col("total_engagement"), tweets),
-        positive_sentiment_pct=scores.mention_share(F.col("positive_mentions")) * 100,
-        negative_sentiment_pct=scores.mention_share(F.col("negative_mentions")) * 100,
-    )
-    engagement = scores.saturation(F.col("avg_engagement_per_tweet"), scores.FULL_ENGAGEMENT)
-    scored = _with_scores(scored, engagement_score=engagement)
-    interest = scores.interest_rate(
-        F.col("total_mentions"), F.col("sentiment_score"), F.col("engagement_score")
-    )
+    counts = coerce_metrics(rows).withColumn("total_engagement", scores.total_engagement())
     kept = [name for name in rows.columns if name not in INTEREST_COLUMNS]
-    return _with_scores(scored, interest_rate=interest).select(*kept, *INTEREST_COLUMNS)
+    return reduce(_with_scores, _interest_steps(), counts).select(*kept, *INTEREST_COLUMNS)
 
 
 def score_hype(rows: DataFrame) -> DataFrame:
     """Append ``hype_score`` to rows that have half-window counts. A missing total counts as 0."""
     total = numeric_counts(rows).get("total_mentions", F.lit(0))
     hype = scores.hype_score(total, F.col("recent_mentions"), scores.sentiment_trend())
-    return _with_scores(rows, hype_score=hype)
+    return _with_scores(rows, {"hype_score": hype})
 
 
 def with_hype_score(rows: DataFrame, tables: Tables, window: TimeWindow) -> DataFrame:
@@ -89,8 +79,29 @@ def _as_number(cell: Column, kind: DataType) -> Column:
     return finite_or_zero(cell.try_cast("double"))
 
 
-def _with_scores(rows: DataFrame, **formulas: Column) -> DataFrame:
-    rounded = {name: round_score(F.col(name), PLACES[name]) for name in formulas}
+@cache
+def _interest_steps() -> tuple[dict[str, Column], ...]:
+    """The formulas of the interest columns, in the order in which they build on each other."""
+    shares = {
+        "sentiment_score": scores.net_sentiment(),
+        "avg_engagement_per_tweet": ratio(F.col("total_engagement"), F.col("tweet_count")),
+        "positive_sentiment_pct": scores.mention_share(F.col("positive_mentions")) * 100,
+        "negative_sentiment_pct": scores.mention_share(F.col("negative_mentions")) * 100,
+    }
+    engagement = scores.saturation(F.col("avg_engagement_per_tweet"), scores.FULL_ENGAGEMENT)
+    interest = scores.interest_rate(
+        F.col("total_mentions"), F.col("sentiment_score"), F.col("engagement_score")
+    )
+    return shares, {"engagement_score": engagement}, {"interest_rate": interest}
+
+
+@cache
+def _rounded(score: str) -> Column:
+    return round_score(F.col(score), PLACES[score])
+
+
+def _with_scores(rows: DataFrame, formulas: dict[str, Column]) -> DataFrame:
+    rounded = {name: _rounded(name) for name in formulas}
     # No score is null. Telling Spark so keeps the generated method small enough for the JIT.
     exact = {name: F.coalesce(formula, F.lit(0.0)) for name, formula in formulas.items()}
     return rows.withColumns(exact).withColumns(rounded)

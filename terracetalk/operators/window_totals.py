@@ -7,6 +7,7 @@ if that previous slice lies before the range being counted.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,19 @@ def slice_tweets(tweets: DataFrame, slice_of_row: Column) -> DataFrame:
 
 def _slice_in_one_step(tweets: DataFrame, count: int) -> DataFrame:
     """:func:`slice_tweets` with one shuffle instead of two, by giving each slice own columns."""
+    aggregates, filled_slices, own_columns = _side_by_side(count)
+    return (
+        tweets.groupBy("tweet_id")
+        .agg(*aggregates)
+        .withColumn("slice", F.explode(filled_slices))
+        .where(F.col("slice").isNotNull())
+        .select("tweet_id", "slice", *own_columns)
+    )
+
+
+@cache
+def _side_by_side(count: int) -> tuple[tuple[Column, ...], Column, tuple[Column, ...]]:
+    """The aggregates of all slices, the slices that a tweet has, and the columns of one of them."""
     numbers, current = range(count), F.col("slice")
     by_slice = [fetch_totals(current == number) for number in numbers]
     columns = (total.alias(f"{name}_{n}") for n in numbers for name, total in by_slice[n].items())
@@ -60,13 +74,7 @@ def _slice_in_one_step(tweets: DataFrame, count: int) -> DataFrame:
         F.coalesce(*(F.when(current == n, F.col(f"{name}_{n}")) for n in numbers)).alias(name)
         for name in by_slice[0]
     )
-    return (
-        tweets.groupBy("tweet_id")
-        .agg(*columns)
-        .withColumn("slice", F.explode(F.array(*filled)))
-        .where(current.isNotNull())
-        .select("tweet_id", "slice", *own, previous.alias("previous_slice"))
-    )
+    return tuple(columns), F.array(*filled), (*own, previous.alias("previous_slice"))
 
 
 def _count_from(count: str, first_slice: Column, within: Column) -> Column:
@@ -88,6 +96,13 @@ def half_counts(first_slice: Column, first_recent_slice: Column) -> list[Column]
     ]
 
 
+@cache
+def _window_measures() -> tuple[Column, ...]:
+    first, first_recent = F.col("first_slice"), F.col("first_recent_slice")
+    counts = distinct_counts(DISTINCT_COUNTS, first)
+    return *counts, *sums(ROW_SUMS), *half_counts(first, first_recent)
+
+
 class WindowSet:
     """Report windows, and the slices that their edges cut time into."""
 
@@ -105,16 +120,8 @@ class WindowSet:
 
     def add_up(self, slice_totals: DataFrame) -> DataFrame:
         """Turn totals by :data:`SLICE_KEYS` into :data:`WINDOW_MEASURES` by window and entity."""
-        first, first_recent = F.col("first_slice"), F.col("first_recent_slice")
-        return (
-            slice_totals.join(self._coverage(slice_totals.sparkSession), "slice")
-            .groupBy(*WINDOW_BOUNDS, "entity_id")
-            .agg(
-                *distinct_counts(DISTINCT_COUNTS, first),
-                *sums(ROW_SUMS),
-                *half_counts(first, first_recent),
-            )
-        )
+        covered = slice_totals.join(self._coverage(slice_totals.sparkSession), "slice")
+        return covered.groupBy(*WINDOW_BOUNDS, "entity_id").agg(*_window_measures())
 
     def spans(self) -> list[TimeWindow]:
         """The windows, with those that touch or overlap merged."""

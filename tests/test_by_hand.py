@@ -11,7 +11,7 @@ from terracetalk.insights import breakdowns, games, rankings, trends
 from terracetalk.network import connections, graph
 from terracetalk.plans import lineups, metrics, reports
 from terracetalk.quality import counting, duplicates, labels, matching
-from tests.samples import at, entity, golden_tables, links_of, sample_times
+from tests.samples import CUMULATIVE, TRAILING, at, entity, golden_tables, links_of, sample_times
 from tests.support import rows_of
 
 WEEK_REPORT, DAY_REPORT = "bundesliga_cumulative", "bundesliga_trailing_24h"
@@ -182,6 +182,15 @@ def test_interest_builds_on_rounded_parts(spark, golden_source):
     ]
 
 
+def test_reports_that_share_their_formulas_can_be_joined(spark, golden_source):
+    week, day = (
+        metrics.hype_scores(spark, golden_source, window, ["%Old Club%"])
+        for window in (CUMULATIVE, TRAILING)
+    )
+    both = week.join(day, "entity_id").select(week.hype_score.alias("week"), day.hype_score)
+    assert rows_of(both) == [(72.58, 25.08)]
+
+
 def test_a_lineup_moves_one_player_and_drops_another(spark, golden_source):
     assert results(metrics.apply_lineup, spark, golden_source, league="bundesliga") == [
         ("Alpha FC", 1, "Alpha FC", "team", 4, 1),
