@@ -61,13 +61,13 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     first by name is reported.
     """
     lookup = store(known.groupBy("digest").agg(F.min("licence")).toDF("sought", "name"))
-    canonical = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    bare = documents.select("doc_id", _bare_lines(F.col("text")).alias("lines"))
     # Inlining puts a barrier in the plan, so that the texts go no further than their digests.
     digests = F.struct(
         _text_digest(F.col("lines")).alias("digest"),
-        F.transform(F.split("lines", "\n+"), _digest).alias("of_lines"),
+        F.transform(F.split(_respelled(F.col("lines")), "\n+"), _digest).alias("of_lines"),
     )
-    parts = canonical.select("doc_id", F.inline(F.array(digests))).select(
+    parts = bare.select("doc_id", F.inline(F.array(digests))).select(
         "doc_id",
         "digest",
         F.posexplode(F.array_prepend("of_lines", F.col("digest"))).alias("part", "sought"),
@@ -85,8 +85,8 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
 
 def licence_digests(texts: DataFrame) -> DataFrame:
     """The ``licence`` and ``digest`` of each row's ``text``, unless nothing is left of it."""
-    canonical = texts.select("licence", canonical_lines(F.col("text")).alias("lines"))
-    worded = canonical.where(F.col("lines").rlike("[^\n]"))
+    bare = texts.select("licence", _bare_lines(F.col("text")).alias("lines"))
+    worded = bare.where(F.col("lines").rlike("[^\n]"))
     return worded.select("licence", _text_digest(F.col("lines")).alias("digest"))
 
 
@@ -104,11 +104,14 @@ def licences_in_folder(spark: SparkSession, path: str) -> DataFrame:
     return licence_digests(files.select(name.alias("licence"), F.col("value").alias("text")))
 
 
-def canonical_lines(text: Column) -> Column:
-    """Only the letters, digits and line breaks of ``text``, in lower case and one spelling."""
+def _bare_lines(text: Column) -> Column:
+    """Only the letters, digits and line breaks of ``text``, in lower case, without copyrights."""
     text = _replaced(F.lower(F.coalesce(text, F.lit(""))), {"\r": "\n", "&": "and"})
     text = F.regexp_replace(text, _COPYRIGHT_LINE, "")
-    text = F.regexp_replace(_replaced(text, {" ": ""}), r"[^a-z\p{L}\p{N}\n]+", "")
+    return F.regexp_replace(_replaced(text, {" ": ""}), r"[^a-z\p{L}\p{N}\n]+", "")
+
+
+def _respelled(text: Column) -> Column:
     spellings = {a.replace(" ", ""): b.replace(" ", "") for a, b in EQUIVALENT_SPELLINGS.items()}
     return _replaced(text, spellings)
 
@@ -123,7 +126,8 @@ def _text_digest(lines: Column) -> Column:
     """Line breaks do not count, nor does "all rights reserved", unless it is the whole text."""
     text = _replaced(lines, {"\n": ""})
     terms = _replaced(text, {_RESERVATION: ""})
-    return _digest(F.when(text == _RESERVATION, text).otherwise(terms))
+    # Spellings come last, because a line may be wrapped in the middle of one.
+    return _digest(_respelled(F.when(text == _RESERVATION, text).otherwise(terms)))
 
 
 def _digest(canonical: Column) -> Column:

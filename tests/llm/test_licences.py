@@ -42,6 +42,16 @@ def test_changes_of_form(spark, known):
     assert scan(spark, known, [notice]) == [("BSD-3-Clause", [RESERVED])]
 
 
+def test_a_line_may_be_wrapped_inside_an_equivalent_spelling(spark, known):
+    apache = (TEXTS / "Apache-2.0.txt").read_text()
+    variants = [
+        MIT.replace("COPYRIGHT HOLDERS", "COPYRIGHT\nOWNERS"),
+        apache.replace("License", "Li-\ncence"),
+    ]
+    assert MIT not in variants
+    assert [licence for licence, _ in scan(spark, known, variants)] == ["MIT", "Apache-2.0"]
+
+
 def test_changes_of_meaning(spark, known):
     variants = [
         MIT.replace("hereby granted", "hereby not granted"),
