@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terracetalk.llm.batches import map_texts, plain_text
+from terracetalk.llm.examples import distinct_examples
 from terracetalk.llm.kneser_ney import LogRatios, Smoothing, fit_log_ratios
 from terracetalk.operators.joins import broadcast_if_few
-from terracetalk.operators.ordering import top_rows
-from terracetalk.storage.scratch import store
 
 # Added to every text's length, so that one ambiguous word does not condemn a short text.
 PRIOR_WORDS = 50
@@ -49,9 +48,7 @@ def train_toxicity(
     labelled = documents.select("doc_id", plain_text().alias("text")).join(
         broadcast_if_few(known), "doc_id"
     )
-    alike = labelled.select("text", "toxic", map_texts(_least_shingles, "long").alias("likeness"))
-    distinct = top_rows(alike, ["likeness", "toxic"], ["text"], 1)
-    examples = store(distinct.select("text", "toxic"))
+    examples = distinct_examples(labelled, "toxic")
 
     log_ratios = fit_log_ratios(examples, smoothing)
     evidence = F.greatest(
@@ -82,16 +79,6 @@ def _normalised_ratios(log_ratios: LogRatios, texts: pa.Array) -> pa.Array:
     return pa.array(ratios / (words + PRIOR_WORDS))
 
 
-def _least_shingles(texts: pa.Array) -> pa.Array:
-    """The least hash of any 16 bytes of each text, which near copies are likely to share."""
-    factor, least = np.int64(0x2545F4914F6CDD1D), []
-    for text in texts.cast(pa.binary()).to_pylist():
-        padded = text.ljust(16)
-        eights = np.ndarray(len(padded) - 7, "<i8", padded, strides=(1,))
-        least.append((((eights[:-8] * factor).byteswap() + eights[8:]) * factor).min())
-    return pa.array(least, pa.int64())
-
-
 def _fit_curve(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:
     """Logistic regression by Newton's method, with one more ordinary text of no evidence."""
     steps, toxic, counts = np.array([*histogram, (0, False, 1)], float).T

@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from terracetalk.llm.examples import distinct_examples
 from terracetalk.llm.kneser_ney import Smoothing, fit_log_ratios
 from terracetalk.llm.queries import toxicity_scores
 from terracetalk.llm.toxicity import train_toxicity, with_toxicity
@@ -78,6 +79,18 @@ def test_log_ratios_equal_those_of_two_plain_models(spark):
     assert fitted.of_words(pa.array(words)).tolist() == pytest.approx(expected)
 
 
+def test_only_copies_and_near_copies_are_left_out_of_the_examples(spark):
+    chance = random.Random(5)
+    footer, copied = prose(chance, 60), prose(chance, 400)
+    unrelated = [(f"{text}\n{footer}", toxic) for text, toxic in labelled_texts(6, 300)]
+    copies = [(f"{copied} {number % 50}", True) for number in range(150)]
+    rows = [*unrelated, *copies, (copied, False), ("", False), ("", False)]
+    table = parameter_table(spark, rows, "text string, toxic boolean")
+    kept = Counter(map(tuple, distinct_examples(table, "toxic").collect()))
+    assert all(kept[row] == 1 for row in [*unrelated, (copied, False), ("", False)])
+    assert 1 <= sum(kept[row] for row in set(copies)) <= 2
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     texts, labels = zip(*labelled_texts(3, 300))
     assert [score >= 0.5 for score in scores_of(spark, model, texts)] == list(labels)
