@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from terracetalk.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -32,12 +37,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Give the tables that a block stores a new folder of their own, and delete it afterwards.
+
+    Results must be written within the block, since their plans may read those tables.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    with shared.workspace() as name:
+        outer = _workspace.set(shared / name)
+        try:
+            yield
+        finally:
+            _workspace.reset(outer)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to Parquet in the shared folder and read it back.
 
     Spark then plans with the true size of the rows, and can skip columns and row groups.
     """
-    return _write_and_read(frame, fresh_folder(frame.sparkSession, "stored"))
+    return _write_and_read(frame, _working_path(frame.sparkSession, "stored"))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -54,7 +74,7 @@ class LoopState:
     """A table that a loop replaces pass after pass. Only the latest pass stays on disk."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = Folder(spark, fresh_folder(spark, "loop"))
+        self._folder = Folder(spark, _working_path(spark, "loop"))
         self._passes = 0
 
     def replace(self, frame: DataFrame) -> DataFrame:
@@ -65,6 +85,12 @@ class LoopState:
         return stored
 
 
+def _working_path(spark: SparkSession, purpose: str) -> str:
+    if workspace := _workspace.get():
+        return f"{workspace}/{purpose}-{uuid.uuid4().hex}"
+    return fresh_folder(spark, purpose)
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -12,7 +12,13 @@ from terracetalk.schemas import ARRIVAL_STAMPS, ENTITIES, FACT_TABLES, MENTION_T
 from terracetalk.sources.literals import parameter_table
 from terracetalk.storage import versioned
 from terracetalk.storage.files import Folder
-from terracetalk.storage.scratch import LoopState, fresh_folder, shared_folder
+from terracetalk.storage.scratch import (
+    LoopState,
+    fresh_folder,
+    shared_folder,
+    store,
+    working_tables,
+)
 from terracetalk.storage.versioned import VersionedTable, aggregate_on
 from tests.samples import CUMULATIVE, TRAILING, golden_tables
 from tests.support import (
@@ -99,6 +105,16 @@ def test_a_loop_keeps_only_its_latest_pass(spark):
     assert not any(Folder(spark, path).exists() for path in first.inputFiles())
 
 
+def test_a_block_takes_only_its_own_working_tables_with_it_even_if_it_fails(spark):
+    earlier, outer_loop = store(spark.range(3)), LoopState(spark)
+    with pytest.raises(Stopped), working_tables(spark):
+        own = [store(earlier), LoopState(spark).replace(earlier)]
+        result = outer_loop.replace(own[0].union(own[1]))
+        raise Stopped
+    assert not any(Folder(spark, path).exists() for table in own for path in table.inputFiles())
+    assert (earlier.count(), result.count(), store(result).count()) == (3, 6, 6)
+
+
 def test_opening_tables_leaves_the_session_alone(spark, golden_source):
     session = spark.newSession()
     before = session.conf.getAll
