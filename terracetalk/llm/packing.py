@@ -17,15 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from terracetalk.operators.ordering import top_rows
 from terracetalk.storage.scratch import store
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
-_PLACEMENT = (
-    "doc_id long, piece long, token_start long, n_tokens long, "
-    "sequence_id long, sequence_length long, sequence_offset long"
-)
+_PLACE = ("sequence_id", "sequence_length", "sequence_offset")
 
 
 def sequence_costs(
@@ -40,26 +39,29 @@ def sequence_costs(
 
 
 def pack_sequences(
-    documents: DataFrame, costs: Mapping[int, float], group_size: int = 20_000
+    documents: DataFrame,
+    costs: Mapping[int, float],
+    group_size: int = 20_000,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Place the ``n_tokens`` of each ``doc_id`` in sequences, whose lengths have these ``costs``.
+    """Place the ``n_tokens`` of each document in sequences, whose lengths have these ``costs``.
 
-    Only a document that exceeds the greatest length is cut. Each ``piece`` gets a row: its
-    ``token_start`` in the document, its ``n_tokens``, and its ``sequence_id``, ``sequence_length``
-    and ``sequence_offset``. Sequence ids are unique but have gaps.
+    Only a document that exceeds the greatest length is cut. Each ``piece`` gets a row: the ``keys``
+    of its document, its ``token_start`` there, its ``n_tokens``, and its ``sequence_id``,
+    ``sequence_length`` and ``sequence_offset``. Sequence ids are unique but have gaps.
 
     A document with no tokens, or a null count, gets one row without a sequence. Rows that agree in
-    id and count, null ids included, are one document. Other columns are ignored. Equal lengths are
-    taken in order of id, so the result depends on the rows alone.
+    keys and count, nulls included, are one document. Other columns are ignored. Equal lengths are
+    taken in order of their keys, so the result depends on the rows alone.
     """
     if not costs or min(costs) < 1:
         raise ValueError("there must be at least one sequence length, and all must be positive")
     costs = dict(sorted(costs.items()))
-    pieces = store(_pieces(documents, max(costs)))
+    pieces = store(_pieces(documents, keys, max(costs)))
     groups = max(1, ceil(pieces.count() / group_size))
 
     def pack_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+        order = [("n_tokens", "descending"), *((name, "ascending") for name in (*keys, "piece"))]
         group = group.drop_columns("group").sort_by(order)
         bins, offsets, lengths = best_fit(group["n_tokens"].to_pylist(), costs)
         return (
@@ -68,16 +70,49 @@ def pack_sequences(
             .append_column("sequence_offset", pa.array(offsets))
         )
 
+    layout = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACE)])
     has_tokens = F.col("n_tokens") > 0
     packed = (
         pieces.where(has_tokens)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), groups))
+        .withColumn("group", F.pmod(F.xxhash64(*keys, "piece", "n_tokens"), groups))
         .groupBy("group")
-        .applyInArrow(pack_group, _PLACEMENT)
+        .applyInArrow(pack_group, layout)
     )
     return packed.unionByName(pieces.where(~has_tokens), allowMissingColumns=True)
 
 
+def fill_sequences(
+    placements: DataFrame, documents: DataFrame, pad_id: int, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Copy the ``ids`` of the documents to the places that :func:`pack_sequences` has given them.
+
+    Each ``sequence_id`` gets its ``sequence_length``, its padded ``ids``, and its ``pieces`` in
+    order, which say where attention must stop and where the tokens came from. Rows that agree in
+    their ``keys``, nulls included, must hold the same ids, and are used once. A document without
+    tokens is in no sequence. No group is larger than one sequence.
+    """
+    document = F.struct(*keys).alias("document")
+    tokens = top_rows(documents.select(document, "ids"), ["document"], ["document"], 1)
+    placed = placements.where(F.col("n_tokens") > 0).withColumn("document", document)
+    part = F.struct(
+        F.struct("sequence_offset", "n_tokens", *keys, "token_start").alias("piece"),
+        F.slice("ids", F.col("token_start") + 1, F.col("n_tokens")).alias("ids"),
+    )
+    sequences = (
+        placed.join(tokens.select("document", "ids"), "document")
+        .groupBy("sequence_id", "sequence_length")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .withColumn("ids", F.flatten("parts.ids"))
+    )
+    padding = F.array_repeat(F.lit(pad_id), (F.col("sequence_length") - F.size("ids")).cast("int"))
+    return sequences.select(
+        "sequence_id",
+        "sequence_length",
+        F.concat("ids", padding).alias("ids"),
+        F.col("parts.piece").alias("pieces"),
+    )
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,13 +141,13 @@ def _first_to_hold(size: int, lengths: list[int]) -> int:
     return next(length for length in lengths if length >= size)
 
 
-def _pieces(documents: DataFrame, longest: int) -> DataFrame:
+def _pieces(documents: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    counts = documents.select(F.col("doc_id").cast("long"), total.alias("total")).distinct()
+    counts = documents.select(*keys, total.alias("total")).distinct()
     last_piece = F.greatest(F.ceil(F.col("total") / longest) - 1, F.lit(0))
     start = F.col("piece") * longest
     return counts.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).select(
-        "doc_id",
+        *keys,
         "piece",
         start.alias("token_start"),
         F.least(F.col("total") - start, F.lit(longest)).alias("n_tokens"),

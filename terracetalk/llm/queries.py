@@ -19,7 +19,7 @@ from terracetalk.llm.collision_search import nearest_neighbours
 from terracetalk.llm.language import train_language_model, with_language
 from terracetalk.llm.licences import common_licences, scan_licences
 from terracetalk.llm.line_dedup import drop_repeated_lines
-from terracetalk.llm.packing import pack_sequences, sequence_costs
+from terracetalk.llm.packing import fill_sequences, pack_sequences, sequence_costs
 from terracetalk.llm.sharding import assign_shards, links_between_equals
 from terracetalk.llm.simhash import near_duplicate_groups
 from terracetalk.llm.toxicity import train_toxicity, with_toxicity
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 TOXIC_FROM = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_TEXT = "<|endoftext|>"
+DOCUMENT_KEYS = ("doc_id", "text_hash")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -167,6 +169,21 @@ def packed_sequences(
 
 
 def pack_documents(documents: DataFrame, codec: Codec) -> DataFrame:
-    """Pack each document's tokens and one more that ends it, so an empty one has a place too."""
-    counts = with_token_ids(documents, codec).withColumn("n_tokens", F.size("ids") + 1)
-    return pack_sequences(counts, sequence_costs())
+    """Pack each document's tokens and one more that ends it, so an empty one has a place too.
+
+    A ``text_hash`` tells apart different texts under one id, or under a null id.
+    """
+    counts = _token_ids(documents, codec).withColumn("n_tokens", F.size("ids") + 1)
+    return pack_sequences(counts, sequence_costs(), keys=DOCUMENT_KEYS)
+
+
+def training_sequences(documents: DataFrame, placements: DataFrame, codec: Codec) -> DataFrame:
+    """The token ids of the sequences planned by :func:`pack_documents`, padded with end tokens."""
+    end = codec.special_ids[END_OF_TEXT]
+    ended = _token_ids(documents, codec).withColumn("ids", F.array_append("ids", end))
+    return fill_sequences(placements, ended, end, DOCUMENT_KEYS)
+
+
+def _token_ids(documents: DataFrame, codec: Codec) -> DataFrame:
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return with_token_ids(documents, codec).select("doc_id", text_hash, "ids")

@@ -7,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from terracetalk.llm.packing import best_fit, pack_sequences, sequence_costs
-from terracetalk.llm.queries import packed_sequences, token_digests
+from terracetalk.llm.packing import best_fit, fill_sequences, pack_sequences, sequence_costs
+from terracetalk.llm.queries import corpus_codec, pack_documents, packed_sequences, token_digests
 from terracetalk.sources.literals import parameter_table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import documents, with_clashing_columns
 
 # The middle length is the cheapest per token.
 COSTS = {4: 6.0, 10: 11.0, 16: 20.0}
@@ -77,6 +77,30 @@ def test_odd_rows(spark):
         pack_sequences(table, {})
 
 
+def test_different_texts_under_one_id_each_get_a_place(spark):
+    rows = [(key, text) for key in (None, 1) for text in ("one", "two", "two")]
+    placed = pack_documents(documents(spark, rows), corpus_codec()).orderBy("doc_id")
+    assert placed.select("doc_id", "n_tokens").collect() == [(None, 2)] * 2 + [(1, 2)] * 2
+
+
+def test_filled_sequences_give_back_every_document(spark):
+    ids = {None: [*range(100, 117)], 1: [*range(200, 240)], 2: [7, 8, 9], 3: [5] * 6}
+    rows = [*ids.items(), (2, ids[2]), (4, []), (5, None)]
+    table = parameter_table(spark, rows, "doc_id long, ids array<int>")
+    table = with_clashing_columns(table, "parts", "pieces", "sequence_id")
+    placements = pack_sequences(table.selectExpr("doc_id", "size(ids) AS n_tokens"), COSTS)
+    restored = defaultdict(dict)
+    for sequence in fill_sequences(placements, table, pad_id=0).collect():
+        filled = 0
+        for offset, length, key, start in sequence.pieces:
+            assert offset == filled and start not in restored[key]
+            filled += length
+            restored[key].update(enumerate(sequence.ids[offset:filled], start))
+        assert sequence.ids[filled:] == [0] * (sequence.sequence_length - filled)
+    assert restored == {key: dict(enumerate(own)) for key, own in ids.items()}
+    assert fill_sequences(placements.limit(0), table, pad_id=0).collect() == []
+
+
 def test_sample_documents(spark, medium_source):
     tokens = {row.doc_id: row.n_tokens + 1 for row in token_digests(spark, medium_source).collect()}
     rows = packed_sequences(spark, medium_source).collect()
