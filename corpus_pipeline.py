@@ -10,7 +10,7 @@ operators' docstrings say what becomes of null, empty and repeated rows; an empt
 
 import argparse
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,10 @@ from terracetalk.llm.line_dedup import drop_repeated_lines
 from terracetalk.llm.simhash import drop_near_duplicates
 from terracetalk.llm.toxicity import train_toxicity, with_toxicity
 from terracetalk.storage.files import Folder
-from terracetalk.storage.scratch import LoopState
+from terracetalk.storage.scratch import LoopState, working_tables
 
 MIN_LANGUAGE_SCORE = 0.3
+SEQUENCES = "sequences"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -39,8 +40,7 @@ def in_small_batches(stage: Stage) -> Stage:
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-            spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+        _use_small_batches(spark)
         return stage(spark, docs, sf_dir)
 
     return configured
@@ -102,22 +102,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in the folder ``sf_dir``, and return the packing."""
     docs, state = queries.read_table(spark, sf_dir, "documents"), LoopState(spark)
     for _, stage in STAGES:
-        docs = state.replace(stage(spark, docs, sf_dir))
+        with working_tables(spark):
+            docs = state.replace(stage(spark, docs, sf_dir))
     return docs
 
 
 def write_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
     """Like :func:`run`, but keep each stage's table under its name. A rerun skips finished stages.
 
-    The packing refers to the texts of the stage before it.
+    A last table, ``sequences``, holds the token ids of each packed sequence, ready for training.
     """
-    docs, output = queries.read_table(spark, sf_dir, "documents"), Folder(spark, output_dir)
+    tables, output = [queries.read_table(spark, sf_dir, "documents")], Folder(spark, output_dir)
     for name, stage in STAGES:
-        if not output.exists(name):
-            with output.workspace() as workspace:
-                stage(spark, docs, sf_dir).write.parquet(output / f"{workspace}/{name}")
-                output.rename(f"{workspace}/{name}", name)
-        docs = spark.read.parquet(output / name)
+        tables.append(_written_once(spark, output, name, partial(stage, spark, tables[-1], sf_dir)))
+    *_, docs, placements = tables
+    _written_once(spark, output, SEQUENCES, partial(_sequences, docs, placements))
+
+
+def _written_once(
+    spark: SparkSession, output: Folder, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table of that name, computed first if it is missing. It appears whole or not at all."""
+    if not output.exists(name):
+        with output.workspace() as workspace, working_tables(spark):
+            compute().write.parquet(output / f"{workspace}/{name}")
+            output.rename(f"{workspace}/{name}", name)
+    return spark.read.parquet(output / name)
+
+
+def _sequences(docs: DataFrame, placements: DataFrame) -> DataFrame:
+    _use_small_batches(docs.sparkSession)
+    return queries.training_sequences(docs, placements, queries.corpus_codec())
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

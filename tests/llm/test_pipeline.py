@@ -8,6 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from terracetalk.llm.queries import END_OF_TEXT, corpus_codec
+from terracetalk.storage.files import Folder
+from terracetalk.storage.scratch import shared_folder
 from tests.llm.corpus import SYLLABLES, prose
 
 TOXIC = {*range(0, 240, 6), 300}
@@ -85,6 +88,18 @@ def test_columns_are_kept_and_edits_take_effect(planted, stages):
         assert row["n_chars"] == len(row["text"]) and OWN_COLUMNS.items() <= row.items()
 
 
+def test_the_sequences_hold_the_tokens_of_every_kept_text_once(folders, stages):
+    sequences = pq.read_table(folders[1] / corpus_pipeline.SEQUENCES).to_pylist()
+    found = [
+        (piece["doc_id"], sequence["ids"][piece["sequence_offset"] :][: piece["n_tokens"]])
+        for sequence in sequences
+        for piece in sequence["pieces"]
+    ]
+    kept = stages[3].to_pydict()
+    ids = corpus_codec().encode(pa.array([text + END_OF_TEXT for text in kept["text"]]))
+    assert sorted(found) == sorted(zip(kept["doc_id"], ids.to_pylist()))
+
+
 def test_a_rerun_skips_the_finished_stages(spark, folders):
     stages = [(name, mock.Mock()) for name, _ in corpus_pipeline.STAGES]
     with mock.patch.object(corpus_pipeline, "STAGES", stages):
@@ -98,5 +113,8 @@ def test_a_rerun_skips_the_finished_stages(spark, folders):
     ids=["no documents", "nothing to learn from"],
 )
 def test_bare_corpora(spark, tmp_path, rows, packed):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
     result = corpus_pipeline.run(spark, write_source(tmp_path, rows, []))
     assert [row.doc_id for row in result.collect()] == packed
+    assert len(set(shared.names()) - before) == 1, "only the result stays in the shared folder"
