@@ -7,6 +7,9 @@ in toxic texts, are counted by class. Rare and neutral words lend their counts t
 the chance vocabulary of a few toxic texts makes no difference.
 
 The two likelihoods therefore differ only in some contexts. Only the log ratios there are kept.
+
+Tables of n-grams grow with the examples, and are stored whole. Tasks get a copy of one if a count
+shows it to be small. A longer one is joined to the distinct words, with the same results.
 """
 
 from collections.abc import Iterator
@@ -20,11 +23,22 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terracetalk.llm.batches import code_points, find_sorted, lower_letters, text_slices
+from terracetalk.llm.batches import (
+    code_points,
+    find_sorted,
+    lower_letters,
+    map_texts,
+    plain_text,
+    text_slices,
+)
 from terracetalk.operators.joins import balanced_join
+from terracetalk.operators.ordering import top_rows
+from terracetalk.sources.literals import parameter_table
 from terracetalk.storage.scratch import store
 
 CLASSES = ("toxic", "ordinary")
+# The most entries of a table that is copied to every task, at 16 bytes each.
+FEW_ENTRIES = 1_000_000
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,42 +47,51 @@ class Smoothing:
     """The models' settings.
 
     An n-gram is telling if a G-test statistic above ``min_evidence`` shows it to be more than
-    ``min_lift`` times as frequent in toxic texts. The finished table is pruned to the ``max_grams``
-    entries that weigh most, which bounds what every task holds.
+    ``min_lift`` times as frequent in toxic texts.
     """
 
     order: int = 6
     discount: float = 0.75
     min_lift: float = 3.0
     min_evidence: float = 10.0
-    max_grams: int = 250_000
 
 
 @dataclass(frozen=True)
-class LogRatios:
-    """Toxic less ordinary log probability by n-gram, and by context for unseen continuations.
+class GramLookup:
+    """A task's copy of a :class:`GramTable`.
 
-    ``keys`` are sorted hashes. ``ratios`` has one more entry, zero, for what is absent.
+    ``keys`` are sorted hashes. ``values`` has one more entry, zero, for what is absent.
     """
 
     order: int
     keys: np.ndarray
-    ratios: np.ndarray
+    values: np.ndarray
 
-    def of_words(self, words: pa.Array) -> np.ndarray:
+    def of_grams(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each n-gram of the words, and its word."""
         windows, real, owners = gram_windows(words, self.order)
-        contexts = _hash_rows(windows[:, :-1])[real]
-        at = find_sorted(self.keys, contexts)
-        known = np.flatnonzero(at < len(self.keys))
-        seen = find_sorted(self.keys, (contexts[known] + windows[real[known], -1]) * _HASH_FACTOR)
-        ratios = self.ratios[np.where(seen < len(self.keys), seen, at[known])]
-        return np.bincount(owners[known], ratios, len(words))
+        keys, grams = np.unique(_hash_rows(windows)[real], return_inverse=True)
+        at = find_sorted(self.keys, keys)[grams]
+        unseen = at == len(self.keys)
+        at[unseen] = find_sorted(self.keys, _hash_rows(windows[real[unseen], :-1]))
+        return self.values[at], owners
+
+    def of_words(self, words: pa.Array) -> np.ndarray:
+        values, owners = self.of_grams(words)
+        return np.bincount(owners, values, len(words))
+
 
-    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's toxic less ordinary log likelihood, and its number of words."""
-        vocabulary, words, owners = split_words(texts)
-        ratios = np.bincount(owners, self.of_words(vocabulary)[words], len(texts))
-        return ratios, np.bincount(owners, minlength=len(texts))
+@dataclass(frozen=True)
+class GramTable:
+    """Stored ``rows`` of a ``gram`` and its ``value``, with a ``lookup`` if at most ``few``.
+
+    An n-gram without a row has the value of its context's row, or else zero.
+    """
+
+    order: int
+    rows: DataFrame
+    few: int
+    lookup: GramLookup | None
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -89,24 +112,102 @@ def gram_windows(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, n
     return sliding_window_view(padded, order), np.arange(len(owners)) + owners * (order - 2), owners
 
 
-def fit_log_ratios(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> LogRatios:
-    """Count all ``examples``, a ``text`` and a boolean ``toxic``. A word counts once in a text."""
+def fit_log_ratios(
+    examples: DataFrame, smoothing: Smoothing = Smoothing(), few: int = FEW_ENTRIES
+) -> GramTable:
+    """Toxic less ordinary log probability by n-gram, and by context for unseen continuations.
+
+    All ``examples``, a ``text`` and a boolean ``toxic``, are counted. A word counts once in a text.
+    """
     if smoothing.order < 2 or not 0 < smoothing.discount < 1:
         raise ValueError("the order must be at least 2, and the discount between 0 and 1")
-    words = examples.mapInArrow(_count_words, "word string, toxic long, ordinary long")
-    vocabulary = store(_summed(words, "word"))
+    as_table = partial(_gram_table, order=smoothing.order, few=few)
+    vocabulary = _vocabulary(examples)
     totals = vocabulary.agg(*(F.sum(name).alias(name) for name in CLASSES)).first().asDict()
     if not all(totals.values()):
-        return LogRatios(smoothing.order, np.empty(0, np.uint64), np.zeros(1))
+        return as_table(parameter_table(examples.sparkSession, [], "gram string, value double"))
     shares = {name: total / sum(totals.values()) for name, total in totals.items()}
 
     grams = store(_gram_counts(vocabulary, smoothing.order))
-    by_class = _gram_counts(vocabulary, smoothing.order, _telling_keys(grams, shares, smoothing))
-    counts = _class_counts(grams, store(by_class), shares)
-    table = _log_ratios(store(_with_backoff(counts, grams, smoothing)), smoothing)
+    weighted = _weighted(vocabulary, as_table(_gram_weights(grams, shares, smoothing)))
+    counts = _class_counts(grams, store(_gram_counts(weighted, smoothing.order)), shares)
+    return as_table(_log_ratios(store(_with_backoff(counts, grams, smoothing)), smoothing))
+
+
+def with_log_ratio(rows: DataFrame, ratios: GramTable, name: str) -> DataFrame:
+    """Set ``name`` to each ``text``'s log likelihood ``ratio`` and its number of ``words``."""
+    if ratios.lookup is not None:
+        totals = partial(_text_totals, ratios.lookup)
+        return rows.withColumn(name, map_texts(totals, "struct<ratio: double, words: long>"))
+    digest = F.unhex(F.sha2(plain_text(), 256)).alias("digest")
+    totals = _joined_totals(rows.select(digest, plain_text().alias("text")), ratios)
+    joined = balanced_join(rows.select(digest, F.struct("*").alias("row")), totals, "digest")
+    row = F.col("row").withField(name, F.struct("ratio", "words"))
+    return joined.select(row.alias("row")).select("row.*")
+
+
+def _gram_table(rows: DataFrame, order: int, few: int) -> GramTable:
+    rows = store(rows)
+    if rows.count() > few:
+        return GramTable(order, rows, few, None)
+    table = rows.toArrow()
     keys = _hash_strings(table["gram"].to_pylist())
     by_key = np.argsort(keys)
-    return LogRatios(smoothing.order, keys[by_key], np.append(table["ratio"].to_numpy()[by_key], 0))
+    values = np.append(table["value"].to_numpy()[by_key], 0)
+    return GramTable(order, rows, few, GramLookup(order, keys[by_key], values))
+
+
+def _text_totals(lookup: GramLookup, texts: pa.Array) -> pa.Array:
+    vocabulary, words, owners = split_words(texts)
+    totals = _totals(lookup.of_words(vocabulary)[words], owners, len(texts))
+    return pa.StructArray.from_arrays(totals, ["ratio", "words"])
+
+
+def _totals(ratios: np.ndarray, owners: np.ndarray, texts: int) -> list[np.ndarray]:
+    return [np.bincount(owners, ratios, texts).astype(float), np.bincount(owners, minlength=texts)]
+
+
+def _joined_totals(texts: DataFrame, ratios: GramTable) -> DataFrame:
+    """The ``ratio`` and ``words`` for each ``digest``. Every distinct word is scored once.
+
+    No more than ``few`` words can each make up one in ``few`` uses. Tasks add those up themselves,
+    and only the uses of the other words are shuffled.
+    """
+    vocabulary = _vocabulary(texts.select("text", F.lit(False).alias("toxic")))
+    unseen = ratios.rows.select(F.col("gram").alias("context"), F.col("value").alias("unseen"))
+    sums = (
+        _word_grams(vocabulary, ratios.order)
+        .join(ratios.rows, "gram", "left")
+        .select("word_id", "value", _context().alias("context"))
+        .join(unseen, "context")
+        .groupBy("word_id")
+        .agg(F.sum(F.coalesce("value", "unseen")).alias("ratio"))
+    )
+    words = vocabulary.select("word_id", "word", F.col("ordinary").alias("uses"))
+    scored = store(words.join(sums, "word_id", "left").fillna(0, "ratio"))
+    (uses,) = scored.agg(F.zeroifnull(F.sum("uses"))).first()
+    common = scored.where(F.col("uses") * ratios.few >= uses).select("word", "ratio").toArrow()
+
+    layout = "struct<ratio: double, words: long, rare: array<string>>"
+    parts = texts.select("digest", map_texts(partial(_common_totals, common), layout).alias("part"))
+    parts = store(top_rows(parts, ["digest"], ["digest"], 1).select("digest", "part.*"))
+    rare = parts.select("digest", F.explode("rare").alias("word")).join(scored, "word")
+    return (
+        parts.drop("rare")
+        .unionByName(rare.select("digest", "ratio"), allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(F.sum("ratio").alias("ratio"), F.sum("words").alias("words"))
+    )
+
+
+def _common_totals(common: pa.Table, texts: pa.Array) -> pa.Array:
+    vocabulary, words, owners = split_words(texts)
+    ratios = common["ratio"].take(pc.index_in(vocabulary, common["word"]))
+    totals = _totals(ratios.fill_null(0).to_numpy()[words], owners, len(texts))
+    rare = ratios.is_null().to_numpy()[words]
+    starts = np.searchsorted(owners[rare], np.arange(len(texts) + 1))
+    rare_words = pa.ListArray.from_arrays(starts, vocabulary.take(words[rare]))
+    return pa.StructArray.from_arrays([*totals, rare_words], ["ratio", "words", "rare"])
 
 
 def _hash_rows(rows: np.ndarray) -> np.ndarray:
@@ -128,6 +229,12 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in CLASSES))
 
 
+def _vocabulary(examples: DataFrame) -> DataFrame:
+    """Each ``word`` with a ``word_id`` and the number of texts of each class that hold it."""
+    words = examples.mapInArrow(_count_words, "word string, toxic long, ordinary long")
+    return store(_summed(words, "word").withColumn("word_id", F.monotonically_increasing_id()))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
@@ -139,28 +246,56 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([vocabulary, *counts], ["word", *CLASSES]).filter(sum(counts) > 0)
 
 
-def _gram_counts(vocabulary: DataFrame, order: int, having: np.ndarray | None = None) -> DataFrame:
-    """Each ``gram``'s count by class, in all words or in those ``having`` one of some keys."""
-    spell = partial(_count_grams, order=order, having=having)
-    return _summed(vocabulary.mapInArrow(spell, "gram string, toxic long, ordinary long"), "gram")
+def _spelled(windows: np.ndarray) -> pa.Array:
+    return pa.array(windows.ravel().view(f"<U{windows.shape[1]}").tolist(), pa.string())
+
+
+def _word_grams(vocabulary: DataFrame, order: int) -> DataFrame:
+    """One row for each ``gram`` of each ``word_id``."""
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, real, owners = gram_windows(batch["word"], order)
+            columns = [batch["word_id"].take(owners), _spelled(windows[real])]
+            yield pa.record_batch(columns, ["word_id", "gram"])
 
-def _count_grams(
-    batches: Iterator[pa.RecordBatch], order: int, having: np.ndarray | None
-) -> Iterator[pa.RecordBatch]:
+    return vocabulary.select("word_id", "word").mapInArrow(spell, "word_id long, gram string")
+
+
+def _gram_counts(vocabulary: DataFrame, order: int) -> DataFrame:
+    """Each ``gram``'s count by class."""
+    spell, layout = partial(_count_grams, order=order), "gram string, toxic double, ordinary double"
+    return _summed(vocabulary.select("word", *CLASSES).mapInArrow(spell, layout), "gram")
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         windows, real, owners = gram_windows(batch["word"], order)
         keys = _hash_rows(windows)[real]
-        if having is not None:
-            counted = np.isin(owners, owners[find_sorted(having, keys) < len(having)])
-            keys, real, owners = keys[counted], real[counted], owners[counted]
         _, firsts, grams = np.unique(keys, return_index=True, return_inverse=True)
-        spelled = pa.array(windows[real[firsts]].ravel().view(f"<U{order}"), pa.string())
         counts = [np.bincount(grams, batch[name].to_numpy()[owners]) for name in CLASSES]
-        yield pa.record_batch([spelled, *np.array(counts, np.int64)], ["gram", *CLASSES])
+        yield pa.record_batch([_spelled(windows[real[firsts]]), *counts], ["gram", *CLASSES])
+
+
+def _weighted(vocabulary: DataFrame, weights: GramTable) -> DataFrame:
+    """Each word's class counts, times the greatest weight among its n-grams."""
+    lookup = weights.lookup
 
+    def greatest(words: pa.Array) -> pa.Array:
+        values, owners = lookup.of_grams(words)
+        return pa.array(np.maximum.reduceat(values, np.flatnonzero(np.diff(owners, prepend=-1))))
 
-def _telling_keys(grams: DataFrame, shares: dict[str, float], smoothing: Smoothing) -> np.ndarray:
+    if lookup is not None:
+        words = vocabulary.withColumn("weight", F.arrow_udf(greatest, "double")("word"))
+    else:
+        grams = _word_grams(vocabulary, weights.order).join(weights.rows, "gram")
+        by_word = grams.groupBy("word_id").agg(F.max("value").alias("weight"))
+        words = vocabulary.join(by_word, "word_id")
+    # Stored, so that no task needs two Python workers at once.
+    return store(words.select("word", *((F.col(c) * F.col("weight")).alias(c) for c in CLASSES)))
+
+
+def _gram_weights(grams: DataFrame, shares: dict[str, float], smoothing: Smoothing) -> DataFrame:
     odds = smoothing.min_lift * shares["toxic"] / shares["ordinary"]
     both = F.col("toxic") + F.col("ordinary")
     expected = {"toxic": both * odds / (1 + odds), "ordinary": both / (1 + odds)}
@@ -168,12 +303,7 @@ def _telling_keys(grams: DataFrame, shares: dict[str, float], smoothing: Smoothi
     telling = grams.withColumn("evidence", evidence).where(
         (F.col("toxic") > expected["toxic"]) & (F.col("evidence") > smoothing.min_evidence)
     )
-    strongest = _heaviest(telling.select("gram", "evidence"), "evidence", smoothing.max_grams)
-    return np.sort(_hash_strings(strongest["gram"].to_pylist()))
-
-
-def _heaviest(grams: DataFrame, weight: str, most: int) -> pa.Table:
-    return grams.orderBy(F.desc(weight), "gram").limit(most).toArrow()
+    return telling.select("gram", F.lit(1.0).alias("value"))
 
 
 def _context() -> Column:
@@ -233,11 +363,10 @@ def _with_backoff(counts: DataFrame, grams: DataFrame, smoothing: Smoothing) ->
     )
 
 
-def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> pa.Table:
-    """The ``ratio`` of each ``gram``, and of each context for the continuations never seen."""
+def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The log ratio of each ``gram``, and of each context for the continuations never seen."""
     discount = smoothing.discount
     contexts = counts.groupBy("context").agg(
-        F.sum("pooled").alias("uses"),
         *(F.sum(name).alias(f"{name}_total") for name in CLASSES),
         *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in CLASSES),
     )
@@ -248,10 +377,7 @@ def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> pa.Table:
         return F.log(F.coalesce(F.try_divide(kept + passed_on, f"{name}_total"), "backoff"))
 
     # The backoff probability of an unseen continuation cancels out of its ratio.
-    unseen = contexts.withColumns(
-        {"gram": F.col("context"), "pooled": F.col("uses"), "backoff": F.lit(1.0)}
-    )
+    unseen = contexts.withColumns({"gram": F.col("context"), "backoff": F.lit(1.0)})
     entries = counts.join(contexts, "context").unionByName(unseen, allowMissingColumns=True)
     ratio = log_probability("toxic") - log_probability("ordinary")
-    ratios = entries.select("gram", "pooled", ratio.alias("ratio"))
-    return _heaviest(ratios, "pooled", smoothing.max_grams)
+    return entries.select("gram", ratio.alias("value"))

@@ -6,16 +6,20 @@ texts, turns that into a probability.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terracetalk.llm.batches import map_texts, plain_text
+from terracetalk.llm.batches import plain_text
 from terracetalk.llm.examples import distinct_examples
-from terracetalk.llm.kneser_ney import LogRatios, Smoothing, fit_log_ratios
+from terracetalk.llm.kneser_ney import (
+    FEW_ENTRIES,
+    GramTable,
+    Smoothing,
+    fit_log_ratios,
+    with_log_ratio,
+)
 from terracetalk.operators.joins import broadcast_if_few
 
 # Added to every text's length, so that one ambiguous word does not condemn a short text.
@@ -30,19 +34,25 @@ NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    log_ratios: LogRatios
+    """A long table of ``log_ratios`` is read from the working tables, so they must still exist."""
+
+    log_ratios: GramTable
     slope: float
     intercept: float
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()
+    documents: DataFrame,
+    labels: DataFrame,
+    smoothing: Smoothing = Smoothing(),
+    few: int = FEW_ENTRIES,
 ) -> ToxicityModel:
     """Learn from all documents whose ``doc_id`` has a ``toxic`` label, 0 or 1, in ``labels``.
 
     Null labels and ids are ignored. Copies and near copies of a text count as one example of their
     label. Without examples of both classes, every text gets the share of toxic examples as its
-    score, and without any examples a score near zero.
+    score, and without any examples a score near zero. Tables of more than ``few`` n-grams are
+    joined instead of being copied to the tasks, which changes no score.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     labelled = documents.select("doc_id", plain_text().alias("text")).join(
@@ -50,11 +60,11 @@ def train_toxicity(
     )
     examples = distinct_examples(labelled, "toxic")
 
-    log_ratios = fit_log_ratios(examples, smoothing)
-    evidence = F.greatest(
-        F.least(_evidence(log_ratios), F.lit(EVIDENCE_RANGE)), F.lit(-EVIDENCE_RANGE)
+    log_ratios = fit_log_ratios(examples, smoothing, few)
+    evidence = F.greatest(F.least(_evidence("sums"), F.lit(EVIDENCE_RANGE)), F.lit(-EVIDENCE_RANGE))
+    steps = with_log_ratio(examples, log_ratios, "sums").select(
+        F.round(evidence / EVIDENCE_STEP).alias("step"), "toxic"
     )
-    steps = examples.select(F.round(evidence / EVIDENCE_STEP).alias("step"), "toxic")
     histogram = sorted(steps.groupBy("step", "toxic").count().collect())
     return ToxicityModel(log_ratios, *_fit_curve(histogram))
 
@@ -65,18 +75,14 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Each row is scored on its own, whatever its other columns hold, and an older ``toxicity`` is
     replaced. A text that is null or has no letter gives no evidence either way.
     """
-    log_odds = model.slope * _evidence(model.log_ratios) + model.intercept
+    summed = with_log_ratio(documents, model.log_ratios, "toxicity")
+    log_odds = model.slope * _evidence("toxicity") + model.intercept
     # Exploding stops Spark from scoring once more for a filter on the result.
-    return documents.withColumn("toxicity", F.explode(F.array(1 / (1 + F.exp(-log_odds)))))
-
-
-def _evidence(log_ratios: LogRatios) -> Column:
-    return map_texts(partial(_normalised_ratios, log_ratios), "double")
+    return summed.withColumn("toxicity", F.explode(F.array(1 / (1 + F.exp(-log_odds)))))
 
 
-def _normalised_ratios(log_ratios: LogRatios, texts: pa.Array) -> pa.Array:
-    ratios, words = log_ratios.of_texts(texts)
-    return pa.array(ratios / (words + PRIOR_WORDS))
+def _evidence(sums: str) -> Column:
+    return F.col(sums)["ratio"] / (F.col(sums)["words"] + PRIOR_WORDS)
 
 
 def _fit_curve(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:

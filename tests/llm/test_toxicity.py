@@ -76,7 +76,41 @@ def test_log_ratios_equal_those_of_two_plain_models(spark):
         sum(math.log(probability(gram, True) / probability(gram, False)) for gram in grams(word))
         for word in words
     ]
-    assert fitted.of_words(pa.array(words)).tolist() == pytest.approx(expected)
+    assert fitted.lookup.of_words(pa.array(words)).tolist() == pytest.approx(expected)
+
+
+def test_a_long_table_keeps_every_gram_and_context(spark):
+    # The words are random characters, made up for the test.
+    chance = random.Random(7)
+    letters = [chr(0x4E00 + number) for number in range(3000)]
+    words = ["".join(chance.choices(letters, k=20)) for _ in range(7000)]
+    examples = [(" ".join(words), True)] * 20 + [("kalo", False)]
+    table = parameter_table(spark, examples, "text string, toxic boolean")
+    ordinary = spark.range(500_000).selectExpr("'ka lo mi ne' AS text", "false AS toxic")
+    fitted = fit_log_ratios(table.union(ordinary), Smoothing(order=3))
+    grams = {f"  {word} "[at : at + 3] for word in words for at in range(21)}
+    expected = grams | {gram[:-1] for gram in grams}
+    assert len(expected) > 250_000
+    assert len(fitted.lookup.keys) >= len(expected)
+    assert not expected - set(fitted.rows.toArrow()["gram"].to_pylist())
+
+
+def test_joined_tables_give_the_scores_of_copied_ones(spark):
+    examples = labelled_texts(8, 90)
+    table = documents(spark, enumerate(text for text, _ in examples))
+    labels = labels_of(spark, [(key, int(toxic)) for key, (_, toxic) in enumerate(examples)])
+    copied, joined = train_toxicity(table, labels), train_toxicity(table, labels, few=20)
+    assert copied.log_ratios.lookup is not None and joined.log_ratios.lookup is None
+
+    texts = [text for text, _ in labelled_texts(9, 30)]
+    texts += [None, "", " 12 ?! ", "😀 語", "grobnixes zarfa zarfa", "kalo" * 5000]
+    rows = [*enumerate(texts), (0, texts[0]), *[(None, "grobnix ka")] * 200]
+    unseen = with_clashing_columns(documents(spark, rows), "toxicity", "ratio", "words")
+    scored = [with_toxicity(unseen, fitted) for fitted in (copied, joined)]
+    assert scored[1].columns == unseen.columns
+    expected, found = (sorted(each.collect(), key=lambda row: str(row[:2])) for each in scored)
+    assert [row[:-3] + row[-2:] for row in found] == [row[:-3] + row[-2:] for row in expected]
+    assert [row.toxicity for row in found] == pytest.approx([row.toxicity for row in expected])
 
 
 def test_only_copies_and_near_copies_are_left_out_of_the_examples(spark):
