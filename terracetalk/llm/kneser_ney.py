@@ -2,11 +2,9 @@
 
 Both are interpolated character n-gram models (Kneser and Ney, 1995; Chen and Goodman, 1998), so a
 new form of a known insult is recognised. Their lower orders are one shared set of continuation
-counts. At the highest order, only words with a telling n-gram, one that is provably more frequent
-in toxic texts, are counted by class. Rare and neutral words lend their counts to both classes, so
-the chance vocabulary of a few toxic texts makes no difference.
-
-The two likelihoods therefore differ only in some contexts. Only the log ratios there are kept.
+counts. At the highest order, every word's class counts are shrunk towards its counts in all texts,
+the less the more evidence there is that one of its n-grams belongs to toxic texts. A rare insult so
+counts from its first example on, while the chance vocabulary of a toxic text counts little.
 
 Tables of n-grams grow with the examples, and are stored whole. Tasks get a copy of one if a count
 shows it to be small. A longer one is joined to the distinct words, with the same results.
@@ -46,14 +44,15 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class Smoothing:
     """The models' settings.
 
-    An n-gram is telling if a G-test statistic above ``min_evidence`` shows it to be more than
-    ``min_lift`` times as frequent in toxic texts.
+    An n-gram's evidence is the G-test statistic of its being more than ``lift`` times as frequent
+    in toxic texts, negated if it is less. Its weight rises with that along a logistic curve, and is
+    one half at ``half_evidence``. A word is counted by class with the greatest weight of its grams.
     """
 
     order: int = 6
     discount: float = 0.75
-    min_lift: float = 3.0
-    min_evidence: float = 10.0
+    lift: float = 3.0
+    half_evidence: float = 10.0
 
 
 @dataclass(frozen=True)
@@ -296,14 +295,14 @@ def _weighted(vocabulary: DataFrame, weights: GramTable) -> DataFrame:
 
 
 def _gram_weights(grams: DataFrame, shares: dict[str, float], smoothing: Smoothing) -> DataFrame:
-    odds = smoothing.min_lift * shares["toxic"] / shares["ordinary"]
+    odds = smoothing.lift * shares["toxic"] / shares["ordinary"]
     both = F.col("toxic") + F.col("ordinary")
     expected = {"toxic": both * odds / (1 + odds), "ordinary": both / (1 + odds)}
     evidence = 2 * sum(F.zeroifnull(F.col(c) * F.log(F.col(c) / expected[c])) for c in CLASSES)
-    telling = grams.withColumn("evidence", evidence).where(
-        (F.col("toxic") > expected["toxic"]) & (F.col("evidence") > smoothing.min_evidence)
-    )
-    return telling.select("gram", F.lit(1.0).alias("value"))
+    signed = F.signum(F.col("toxic") - expected["toxic"]) * evidence
+    # The statistic is twice a log likelihood ratio.
+    weight = 1 / (1 + F.exp((smoothing.half_evidence - signed) / 2))
+    return grams.select("gram", weight.alias("value"))
 
 
 def _context() -> Column:
@@ -315,16 +314,12 @@ def _suffixes(lengths: range) -> Column:
 
 
 def _class_counts(grams: DataFrame, by_class: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """Each model's counts, on the scale of the whole corpus, in the contexts where they differ."""
+    """Each model's counts, on the scale of the whole corpus."""
     pooled = grams.select(
         "gram", _context().alias("context"), (F.col("toxic") + F.col("ordinary")).alias("pooled")
     )
-    counts = (
-        pooled.join(by_class.select(_context().alias("context")), "context", "left_semi")
-        .join(by_class, "gram", "left")
-        .fillna(0, CLASSES)
-    )
-    shared = F.col("pooled") - F.col("toxic") - F.col("ordinary")
+    counts = pooled.join(by_class, "gram")
+    shared = F.greatest(F.col("pooled") - F.col("toxic") - F.col("ordinary"), F.lit(0))
     return counts.withColumns({name: shared + F.col(name) / shares[name] for name in CLASSES})
 
 
@@ -368,12 +363,13 @@ def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
     discount = smoothing.discount
     contexts = counts.groupBy("context").agg(
         *(F.sum(name).alias(f"{name}_total") for name in CLASSES),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in CLASSES),
+        # A shrunk count can be less than the discount, and then passes on only what it has.
+        *(F.sum(F.least(name, F.lit(discount))).alias(f"{name}_discounts") for name in CLASSES),
     )
 
     def log_probability(name: str) -> Column:
         kept = F.greatest(F.col(name) - discount, F.lit(0))
-        passed_on = discount * F.col(f"{name}_kinds") * F.col("backoff")
+        passed_on = F.col(f"{name}_discounts") * F.col("backoff")
         return F.log(F.coalesce(F.try_divide(kept + passed_on, f"{name}_total"), "backoff"))
 
     # The backoff probability of an unseen continuation cancels out of its ratio.

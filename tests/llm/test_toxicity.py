@@ -53,11 +53,21 @@ def test_log_ratios_equal_those_of_two_plain_models(spark):
 
     uses = [(word, toxic) for text, toxic in examples for word in set(text[:-1].lower().split())]
     shares = {label: count / len(uses) for label, count in Counter(t for _, t in uses).items()}
+    seen = Counter((gram, toxic) for word, toxic in uses for gram in grams(word))
+
+    def weight(gram):
+        both = seen[gram, True] + seen[gram, False]
+        toxic = both * 3 * shares[True] / (3 * shares[True] + shares[False])
+        cells = [(seen[gram, True], toxic), (seen[gram, False], both - toxic)]
+        evidence = sum(count * math.log(count / due) for count, due in cells if count)
+        return (1 + math.tanh((math.copysign(evidence, seen[gram, True] - toxic) - 5) / 2)) / 2
+
     top = {True: Counter(), False: Counter()}
     for word, toxic in uses:
+        own = max(map(weight, grams(word)))
         for label, counts in top.items():
             for gram in grams(word):
-                counts[gram] += (label == toxic) / shares[label] if word in INSULTS else 1
+                counts[gram] += own * (label == toxic) / shares[label] + (1 - own)
     pairs = Counter(gram[1:] for gram in top[True])
     lower = {2: pairs, 1: Counter(gram[1:] for gram in pairs)}
 
@@ -68,7 +78,8 @@ def test_log_ratios_equal_those_of_two_plain_models(spark):
         after = [count for other, count in counts.items() if other[:-1] == gram[:-1] and count]
         if not after:
             return backoff
-        return (max(counts[gram] - 0.75, 0) + 0.75 * len(after) * backoff) / sum(after)
+        discounts = sum(min(count, 0.75) for count in after)
+        return (max(counts[gram] - 0.75, 0) + discounts * backoff) / sum(after)
 
     assert sum(probability(f" g{c}", True) for c in [*lower[1], "?"]) == pytest.approx(1)
     words = [*INSULTS, "grobnixes", "gewung", "kalo", "zzz", "жило", "q"]
@@ -79,6 +90,20 @@ def test_log_ratios_equal_those_of_two_plain_models(spark):
     assert fitted.lookup.of_words(pa.array(words)).tolist() == pytest.approx(expected)
 
 
+def test_an_insult_counts_more_with_each_of_its_first_examples(spark):
+    # These insults are made up for the test. They stand in one, two and three toxic texts.
+    rare = ["blyxom", "fjudge", "hyxcyj"]
+    examples = labelled_texts(10, 240)
+    for number, insult in enumerate([rare[0], *[rare[1]] * 2, *[rare[2]] * 3]):
+        examples[6 * number] = f"{examples[6 * number][0]} {insult}", True
+    table = documents(spark, enumerate(text for text, _ in examples))
+    labels = labels_of(spark, [(key, int(toxic)) for key, (_, toxic) in enumerate(examples)])
+    texts = ["kalo mine tura" + f" {word}" * 8 for word in ("sipo", *rare)]
+    never, once, twice, thrice = scores_of(spark, train_toxicity(table, labels), texts)
+    assert never < once < twice < thrice
+    assert never < 0.5 <= thrice
+
+
 def test_a_long_table_keeps_every_gram_and_context(spark):
     # The words are random characters, made up for the test.
     chance = random.Random(7)
