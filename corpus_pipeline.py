@@ -70,11 +70,12 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @in_small_batches
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and count ``n_chars`` anew. Emptied documents stay."""
+    """Delete later copies of runs and common lines, and recount ``n_chars``. Empty texts stay."""
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast("long"))
-    return drop_repeated_lines(_wrapped(docs)).select(document.alias("edited")).select("edited.*")
+    edited = drop_repeated_lines(_wrapped(docs), common_from=queries.COMMON_LINE_DOCUMENTS)
+    return edited.select(document.alias("edited")).select("edited.*")
 
 
 @in_small_batches
