@@ -27,13 +27,20 @@ def split_records(text: Column, separator: str) -> Column:
     """
     cell, delimiter = _cell(separator), re.escape(separator)
     record_pattern = F.lit(rf"({cell}(?:{delimiter}{cell})*+)(?:\r?\n|\z)")
-    cell_pattern = F.lit(rf"{delimiter}({cell})")
     unmarked = F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}", "")
     records = F.regexp_extract_all(unmarked, record_pattern)
-    return F.transform(
-        F.array_remove(records, ""),
-        lambda record: F.regexp_extract_all(F.concat(F.lit(separator), record), cell_pattern),
-    )
+    return F.transform(F.array_remove(records, ""), lambda record: split_cells(record, separator))
+
+
+def split_cells(record: Column, separator: str) -> Column:
+    """One record's raw cells, quotes included."""
+    pattern = F.lit(rf"{re.escape(separator)}({_cell(separator)})")
+    return F.regexp_extract_all(F.concat(F.lit(separator), record), pattern)
+
+
+def ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether the record that begins with ``line`` goes on in the next line."""
+    return line.rlike(rf'\A(?:{_cell(separator)}{re.escape(separator)})*+"{_INSIDE_QUOTES}\z')
 
 
 def cell_text(cell: Column) -> Column:

@@ -1,7 +1,7 @@
 """Lineup CSV files as they are sent in: loose headers, and a separator for each league.
 
 A file is one row of a table, so any number of files is checked and read in parallel without a
-shuffle, and a bad file affects no other.
+shuffle, and a bad file affects no other. A league's whole lineup on disk is read record by record.
 """
 
 from pyspark.errors import AnalysisException
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from terracetalk.functions.csv_text import cell_text, has_open_quote, split_records
 from terracetalk.functions.text import is_present, name_key
 from terracetalk.leagues import LEAGUES, league_named
+from terracetalk.operators.ordering import with_position
+from terracetalk.sources.csv_records import assemble_records
 
 OK = "ok"
 
@@ -36,20 +38,12 @@ def parse_lineup_files(files: DataFrame) -> DataFrame:
         F.when(F.col("league") == name, split_records(F.col("content"), league.lineup_separator))
         for name, league in LEAGUES.items()
     )
-    header = F.transform(F.get("records", 0), _header_name)
     accepted = F.col("status") == OK
-    return (
-        files.withColumn("records", F.coalesce(*by_league))
-        .withColumn("header", header)
-        .withColumn("team_places", _header_places("team_name"))
-        .withColumn("player_places", _header_places("player_name"))
-        .withColumn("status", _status())
-        .select(
-            *files.columns,
-            "status",
-            F.when(accepted, F.size("records") - 1).cast("long").alias("record_count"),
-            F.when(accepted, _listings()).alias("listings"),
-        )
+    return _with_status(files.withColumn("records", F.coalesce(*by_league))).select(
+        *files.columns,
+        "status",
+        F.when(accepted, F.size("records") - 1).cast("long").alias("record_count"),
+        F.when(accepted, _listings()).alias("listings"),
     )
 
 
@@ -77,21 +71,47 @@ def as_one_lineup(parsed_files: DataFrame) -> DataFrame:
 def scan_lineup_csv(spark: SparkSession, path: str, league: str) -> DataFrame:
     """Read a league's lineup from one CSV file, raising :class:`LineupFileError` if it is bad."""
     try:
-        texts = spark.read.text(path, wholetext=True)
+        lines = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         raise LineupFileError(f"lineup file {path} of {league} cannot be read: {error}") from error
-    files = texts.select(
+    known = league_named(league)
+    if len(lines.inputFiles()) > 1 and lines.select("_metadata.file_path").distinct().count() > 1:
+        raise LineupFileError(f"{path} holds several files; load them as the lineup_files table")
+    records, cut_off = assemble_records(lines, known.lineup_separator)
+    first = records.orderBy("record_no").limit(1).withColumn("league", F.lit(known.name))
+    layout = _with_status(first.withColumn("records", F.array("cells"))).first()
+    status = layout.status if layout else "malformed" if cut_off else "empty"
+    if status == OK and (cut_off or records.where(F.size("cells") > len(layout.header)).take(1)):
+        status = "malformed"
+    if status != OK:
+        raise LineupFileError(f"lineup file {path} is rejected: {status}")
+
+    pairs = records.where(F.col("record_no") > layout.record_no).select(
+        "record_no",
+        cell_text(F.get("cells", layout.team_places[0])).alias("team_name"),
+        cell_text(F.get("cells", layout.player_places[0])).alias("player_name"),
+    )
+    listings = pairs.where(is_present(F.col("team_name")) & is_present(F.col("player_name")))
+    lineup = with_position(listings, ["record_no"], "row_no").select(
         F.lit(0).cast("long").alias("file_id"),
-        F.lit(league_named(league).name).alias("league"),
-        F.col("value").alias("content"),
+        "row_no",
+        F.lit(known.name).alias("league"),
+        "team_name",
+        "player_name",
+        name_key("team_name").alias("team_key"),
+        name_key("player_name").alias("player_key"),
+    )
+    return lineup.withColumn("line_no", F.struct("file_id", "row_no"))
+
+
+def _with_status(files: DataFrame) -> DataFrame:
+    """Add the ``header`` of each file's ``records``, its columns' places and the ``status``."""
+    return (
+        files.withColumn("header", F.transform(F.get("records", 0), _header_name))
+        .withColumn("team_places", _header_places("team_name"))
+        .withColumn("player_places", _header_places("player_name"))
+        .withColumn("status", _status())
     )
-    parsed = parse_lineup_files(files)
-    statuses = [row.status for row in parsed.select("status").take(2)]
-    if len(statuses) > 1:
-        raise LineupFileError(f"{path} holds several files; load them as the lineup_files table")
-    if statuses != [OK]:
-        raise LineupFileError(f"lineup file {path} is rejected: {next(iter(statuses), 'empty')}")
-    return as_one_lineup(parsed)
 
 
 def _header_name(cell: Column) -> Column:

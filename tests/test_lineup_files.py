@@ -102,6 +102,48 @@ def test_scanning_a_file_on_disk(spark, tmp_path):
         scan_lineup_csv(spark, str(path), "sunday_league")
 
 
+@pytest.fixture
+def small_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_file_on_disk_is_read_in_blocks(spark, tmp_path, small_blocks):
+    rng = random.Random(6)
+    cells = ["Ana", "NA", "", 'a"b', '"a"b"', '"x,\r\n\ny"', '"\n"', '"""\n,"""', "\ufeffBo"]
+    records = [",".join(rng.choices(cells, k=rng.randrange(4))) for _ in range(400)]
+    records[200] = 'long,"' + "line\n" * 200 + '"'
+    ended = (record + rng.choice(["\n", "\r\n"]) for record in records)
+    content = "\ufeff\nteam,player,x\n" + "".join(ended) + "last,one"
+    path = tmp_path / "squad.csv"
+    path.write_bytes(content.encode())
+
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    lineup = scan_lineup_csv(spark, str(path), "bundesliga")
+    expected = [(n, *pair) for n, pair in enumerate(read_with_python("bundesliga", content)[2], 1)]
+    assert sorted(rows_of(lineup.select("row_no", "team_name", "player_name"))) == expected
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= len(content) // 300 > 10
+
+
+@pytest.mark.parametrize(
+    ("content", "status"),
+    [
+        ("", "empty"),
+        ("team,teamname,player\na,b,c", "ambiguous_column"),
+        ("team,player\na,b\nc,d,", "malformed"),
+        ('team,player\na,"b\nc,d\n', "malformed"),
+    ],
+)
+def test_a_damaged_file_on_disk_is_rejected(spark, tmp_path, content, status):
+    (tmp_path / "squad.csv").write_text(content)
+    with pytest.raises(LineupFileError, match=f"rejected: {status}"):
+        scan_lineup_csv(spark, str(tmp_path / "squad.csv"), "bundesliga")
+
+
 def test_league_report_uses_the_files_as_one_list(spark, medium_source, caplog):
     listings = enumerate(listings_with_python(medium_source))
     lineups = pa.Table.from_pylist(
