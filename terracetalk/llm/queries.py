@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from terracetalk.llm.ball_tree import top_inner_products
 from terracetalk.llm.bpe import Codec, load_codec, with_round_trip, with_token_ids
 from terracetalk.llm.collision_search import nearest_neighbours
+from terracetalk.llm.collocations import collocations, phrase_graph, top_collocations
 from terracetalk.llm.language import train_language_model, with_language
 from terracetalk.llm.licences import common_licences, scan_licences
 from terracetalk.llm.line_dedup import drop_repeated_lines
@@ -34,6 +35,7 @@ TOXIC_FROM = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = "<|endoftext|>"
 DOCUMENT_KEYS = ("doc_id", "text_hash")
+LISTED_COLLOCATIONS = 2000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -189,3 +191,50 @@ def training_sequences(documents: DataFrame, placements: DataFrame, codec: Codec
 def _token_ids(documents: DataFrame, codec: Codec) -> DataFrame:
     text_hash = F.xxhash64("text").alias("text_hash")
     return with_token_ids(documents, codec).select("doc_id", text_hash, "ids")
+
+
+LEADING_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces
+), occurrences AS (
+    SELECT lang,
+           unnest(list_transform(range(1, len(w) - size + 2), lambda i: w[i:i + size - 1])) AS w
+    FROM worded, (VALUES (1), (2), (3)) sizes (size)
+), counts AS MATERIALIZED (
+    SELECT lang, w, count(*) AS f FROM occurrences GROUP BY ALL
+), nested AS (
+    SELECT lang, unnest([w[1:2], w[2:3]]) AS w, f FROM counts WHERE len(w) = 3 AND f >= 10
+), cuts AS (
+    SELECT c.lang, c.w, c.f AS a, unnest(range(1, len(c.w))) AS k
+    FROM counts c ANTI JOIN nested n ON n.lang = c.lang AND n.w = c.w AND 100 * n.f >= 50 * c.f
+    WHERE c.f >= 10
+), scored AS (
+    SELECT c.lang, array_to_string(c.w, ' ') AS phrase, a, x.f AS l, y.f AS r,
+           (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.w = c.w[:k]
+    JOIN counts y ON y.lang = c.lang AND y.w = c.w[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.w ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(w) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def leading_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    scored = collocations(phrase_graph(read_table(spark, folder, "documents")))
+    letters = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    leaders = top_collocations(scored, LISTED_COLLOCATIONS).withColumnsRenamed(letters)
+    return leaders.select("lang", "rank", "phrase", *letters.values(), "score")
