@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from terracetalk.llm.batches import plain_text
 from terracetalk.llm.language import UNDETERMINED
-from terracetalk.llm.phrase_edges import bucketed_phrases
+from terracetalk.llm.phrase_edges import frequent_phrases
 from terracetalk.operators.joins import balanced_join
 from terracetalk.operators.ordering import top_rows
 from terracetalk.storage.scratch import LoopState, store
@@ -51,7 +51,7 @@ def phrase_graph(documents: DataFrame, longest: int = 3, min_count: int = 10) ->
         raise ValueError("an edge needs at least two words")
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
     texts = documents.select(lang.alias("lang"), plain_text().alias("text"))
-    counts = store(_counts_by_flow(bucketed_phrases(texts, longest), longest, min_count))
+    counts = store(frequent_phrases(texts, longest, min_count))
     totals = counts.where("words = 1").groupBy("lang").agg(F.sum("count").alias("total_words"))
     frequent = counts.where(F.col("count") >= min_count)
     edges = frequent.where(F.col("words") == longest).drop("words")
@@ -102,36 +102,6 @@ def _first(words: Column | int) -> Column:
     return F.call_function("substring_index", F.col("phrase"), F.lit(" "), F.lit(words))
 
 
-def _added_up(rows: DataFrame, *place: str) -> DataFrame:
-    return rows.groupBy(*place, "lang", "words", "phrase").agg(F.sum("count").alias("count"))
-
-
-def _counts_by_flow(phrases: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """The ``count`` of every word and every frequent phrase.
-
-    Edges and nodes are added up within their buckets, without another shuffle. A rare phrase is
-    dropped once its count has flowed on to its prefix, where it meets the piece ends.
-    """
-    frequent = F.col("count") >= min_count
-    edges = _added_up(phrases, "bucket")
-    counts = _added_up(_flow(edges, longest, frequent), "bucket")
-    # A busy node has a part of its count in each of many buckets.
-    kept = frequent | (F.col("bucket") < 0)
-    for length in range(longest - 1, 1, -1):
-        counts, kept = _added_up(_flow(counts, length, kept)), frequent
-    if longest == 2:
-        counts = _added_up(counts)
-    return counts.where(frequent | (F.col("words") == 1))
-
-
-def _flow(counts: DataFrame, length: int, kept: Column) -> DataFrame:
-    """Hand the counts of phrases of ``length`` words on to their prefixes."""
-    steps = F.when(F.col("words") != length, F.lit([0])).when(kept, F.lit([0, 1]))
-    shortened = F.when(F.col("step") == 1, _first(length - 1)).otherwise(F.col("phrase"))
-    stepped = counts.withColumn("step", F.explode(steps.otherwise(F.lit([1]))))
-    return stepped.withColumns({"phrase": shortened, "words": F.col("words") - F.col("step")})
-
-
 def _unary_nodes(edges: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
     """Each ``node`` that is always reached by the edge ``head`` and left by the edge ``phrase``."""
     keys = ["lang", "node", "count"]

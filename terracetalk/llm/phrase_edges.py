@@ -1,9 +1,13 @@
-"""Cutting texts into the weighted edges of a de Bruijn graph over words.
+"""The weighted edges of a de Bruijn graph over words, and the counts that flow from them.
 
 Every word starts one phrase, which runs for the longest length or to the end of its piece. A full
 phrase is an edge from the node of its first words to the node of its last. A shorter one is a piece
-end. Tasks add up equal phrases and send them to the bucket of their first node. They travel many to
-a row, because a shuffled row for each would be several times the size of the corpus.
+end. Tasks add up equal phrases and send them to the bucket of their first word, where edges then
+meet the piece ends of all their prefixes. Phrases travel many to a row, which keeps the shuffle
+small.
+
+If a first word is too busy for one bucket, the first two decide instead, and so on. The count of
+such a busy prefix comes out in parts, which a last small aggregation adds up.
 """
 
 from collections.abc import Iterator
@@ -23,12 +27,13 @@ from terracetalk.storage.scratch import store
 
 PIECE_BREAKS = ".,;:!?\n\v\f\r"
 
-# A sample only plans the shuffle: how many buckets it needs, and which nodes are too busy for one.
+# A sample only plans the shuffle: how many buckets it needs, and which prefixes are busy. It takes
+# this share of the documents, and one phrase in so many of theirs.
 PLANNING_SHARE = 0.02
-PHRASES_PER_BUCKET = 100_000
-BUCKETS_PER_PARTITION = 4
-MAX_PARTITIONS = 1 << 18
-BUSY_NODES = 1000
+PLANNING_STEP = 16
+MIN_BUCKETS = 1024
+PHRASES_PER_BUCKET = 1_000_000
+MAX_BUSY_PREFIXES = 1_000_000
 
 _NORMAL_FORM = bytes.maketrans(
     f"{ascii_uppercase}\t{PIECE_BREAKS}".encode(),
@@ -36,36 +41,46 @@ _NORMAL_FORM = bytes.maketrans(
 )
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _NO_WORD = -1
+_PARCEL = """
+    bucket long, lang string, busy_words byte, phrase string, words array<byte>, count array<int>
+"""
 
 
-def bucketed_phrases(texts: DataFrame, longest: int) -> DataFrame:
-    """Partial counts of the edges and piece ends in rows of ``lang`` and ``text``, neither null.
+def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """The exact ``count`` of every word, and of every phrase that occurs ``min_count`` times.
 
-    The result has a ``lang``, ``phrase``, its number of ``words`` and a ``count``, and is
-    partitioned by ``bucket``. All rows of a phrase share a bucket. So do a node's piece ends and
-    outgoing edges, unless the node is a busy one: those are spread over the negative buckets.
+    ``texts`` has a ``lang`` and a ``text``, neither null. The result has a ``lang``, a ``phrase``
+    and its number of ``words``, which is at most ``longest``.
     """
-    partitions, busy = _plan(texts, longest)
-    pack = partial(_parcels, longest, partitions * BUCKETS_PER_PARTITION, busy)
-    layout = "bucket int, lang string, words int, count long, phrase string"
-    parcels = texts.mapInArrow(pack, layout).repartition(partitions, "bucket")
-    return parcels.withColumn("phrase", F.explode(F.split("phrase", "\n")))
+
+    def flow(parcels: pa.Table) -> pa.Table:
+        return _counts_by_flow(parcels, longest, min_count)
+
+    buckets = phrase_parcels(texts, longest).groupBy("bucket")
+    parts = buckets.applyInArrow(flow, "lang string, phrase string, count long, words int")
+    counts = parts.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+    return counts.where((F.col("count") >= min_count) | (F.col("words") == 1))
+
+
+def phrase_parcels(texts: DataFrame, longest: int) -> DataFrame:
+    """Rows that carry the phrases of a chunk of texts, one to a line, to their ``bucket``."""
+    return texts.mapInArrow(partial(_parcels, longest, *_plan(texts, longest)), _PARCEL)
 
 
 def _plan(texts: DataFrame, longest: int) -> tuple[int, np.ndarray]:
+    """The number of buckets, and the hashes of the prefixes that would fill half of one."""
     sample = texts.sample(PLANNING_SHARE, seed=0)
-    fan_outs = store(sample.mapInArrow(partial(_fan_outs, longest), "node long, phrases long"))
-    expected = (fan_outs.agg(F.sum("phrases")).first()[0] or 0) / PLANNING_SHARE
-    needed = min(int(expected / PHRASES_PER_BUCKET / BUCKETS_PER_PARTITION), MAX_PARTITIONS)
-    by_node = fan_outs.dropna().groupBy("node").agg(F.sum("phrases").alias("phrases"))
-    busiest = by_node.where("phrases > 1").orderBy(F.desc("phrases"), "node").limit(BUSY_NODES)
-    busy = np.array([node for node, _ in busiest.collect()], np.int64)
-    return max(needed, texts.sparkSession.sparkContext.defaultParallelism), busy
+    drawn = store(sample.mapInArrow(partial(_drawn_prefixes, longest), "prefix long"))
+    phrases = drawn.count() / (longest - 1)
+    buckets = max(MIN_BUCKETS, int(phrases * PLANNING_STEP / PLANNING_SHARE / PHRASES_PER_BUCKET))
+    busy = drawn.groupBy("prefix").count().where(F.col("count") > max(phrases / buckets / 2, 1))
+    busiest = busy.orderBy(F.desc("count"), "prefix").limit(MAX_BUSY_PREFIXES)
+    return buckets, busiest.toArrow()["prefix"].to_numpy()
 
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The distinct phrases of a chunk of texts, as rows of indices into its ``vocabulary``."""
+    """The distinct phrases of a chunk of texts. Each row of ``words`` holds one word of each."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -75,10 +90,10 @@ class _Phrases:
     @classmethod
     def of(cls, rows: pa.RecordBatch, longest: int) -> "_Phrases":
         texts = [text.translate(_NORMAL_FORM) for text in rows["text"].cast("binary").to_pylist()]
-        pieces = pc.split_pattern(pa.array(texts, pa.large_string()), "\n")
+        pieces = pc.split_pattern(pa.array(texts, pa.large_binary()), "\n")
         parts = pc.split_pattern(pieces.flatten(), " ")
-        is_word = pc.not_equal(parts.flatten(), "")
-        encoded = parts.flatten().filter(is_word).dictionary_encode()
+        is_word = pc.binary_length(parts.flatten()).cast("bool")
+        encoded = parts.flatten().dictionary_encode().filter(is_word)
         piece_of = pc.list_parent_indices(parts).filter(is_word).to_numpy()
         languages = rows["lang"].dictionary_encode()
         columns = {"lang": languages.indices.take(pc.list_parent_indices(pieces)).take(piece_of)}
@@ -93,23 +108,22 @@ class _Phrases:
         counted = groups.aggregate([([], "count_all")])
         return cls(
             encoded.dictionary,
-            np.stack([counted[str(shift)].to_numpy() for shift in range(longest)], axis=1),
+            np.stack([counted[str(shift)].to_numpy() for shift in range(longest)]),
             pa.DictionaryArray.from_arrays(counted["lang"].to_numpy(), languages.dictionary),
-            counted["count_all"].to_numpy(),
+            counted["count_all"].to_numpy().astype(np.int32),
         )
 
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of each phrase's first node and of all of it, on which all tasks agree."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_pylist()
-        of_word = np.array([*map(xxh3_64_intdigest, spellings), 0], np.uint64)
-        node = whole = np.zeros(len(self.words), np.uint64)
-        for column in self.words.T:
-            node, whole = whole, (whole + of_word[column]) * _HASH_FACTOR
-        return (node >> 16).view(np.int64), (whole >> 16).view(np.int64)
-
-    def spelled(self, rows: np.ndarray) -> pa.Array:
-        columns = (pa.array(column, mask=column == _NO_WORD) for column in self.words[rows].T)
-        words, space = map(self.vocabulary.take, columns), pa.scalar(" ", pa.large_string())
+    def prefix_hashes(self) -> Iterator[np.ndarray]:
+        """Hashes of each phrase's first word, first two and so on, on which all tasks agree."""
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        of_word, hashes = np.array([*map(xxh3_64_intdigest, spellings), 0], np.uint64), np.uint64(0)
+        for words in self.words:
+            hashes = (hashes + of_word[words]) * _HASH_FACTOR
+            yield (hashes >> 16).view(np.int64)
+
+    def spelled(self, order: np.ndarray) -> pa.Array:
+        indices = (pa.array(row, mask=row == _NO_WORD) for row in self.words.take(order, axis=1))
+        words, space = map(self.vocabulary.take, indices), pa.scalar(" ", pa.large_binary())
         return pc.binary_join_element_wise(*words, space, null_handling="skip")
 
 
@@ -122,34 +136,66 @@ def _chunks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[_Phrase
     pa.default_memory_pool().release_unused()
 
 
-def _fan_outs(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many phrases leave each of a chunk's busiest nodes, and under a null node all others."""
+def _drawn_prefixes(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for phrases in _chunks(batches, longest):
-        nodes, sizes = np.unique(phrases.hashes()[0], return_counts=True)
-        top = np.argsort(sizes)[-BUSY_NODES:]
-        rest = sizes.sum() - sizes[top].sum()
-        yield pa.record_batch({"node": [*nodes[top], None], "phrases": [*sizes[top], rest]})
+        *prefixes, _ = phrases.prefix_hashes()
+        yield pa.record_batch({"prefix": np.stack(prefixes)[:, ::PLANNING_STEP].ravel()})
 
 
 def _parcels(
     longest: int, buckets: int, busy: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row for all phrases of a chunk that agree in the other columns, one to a line."""
     for phrases in _chunks(batches, longest):
-        node, whole = phrases.hashes()
-        bucket = np.where(np.isin(node, busy), -1 - whole % buckets, node % buckets)
-        lengths = (phrases.words != _NO_WORD).sum(axis=1)
-        keys = np.stack([phrases.counts, lengths, phrases.languages.indices.to_numpy(), bucket])
-        order = np.lexsort(keys)
-        starts = np.flatnonzero(np.diff(keys[:, order], prepend=0).any(axis=0))
-        lines = pa.LargeListArray.from_arrays(np.append(starts, len(order)), phrases.spelled(order))
-        first = order[starts]
+        route, *longer_prefixes = phrases.prefix_hashes()
+        busy_words = np.zeros(len(route), np.int8)
+        for longer in longer_prefixes:
+            is_busy = pc.is_in(route, pa.array(busy)).to_numpy(zero_copy_only=False)
+            route, busy_words = np.where(is_busy, longer, route), busy_words + is_busy
+        bucket, language = route % buckets, phrases.languages.indices.to_numpy().astype(np.int64)
+        parcel = (language * buckets + bucket) * longest + busy_words
+        order = np.argsort(parcel.astype(np.min_scalar_type(parcel.max())), kind="stable")
+        offsets = np.flatnonzero(np.diff(parcel[order], prepend=-1, append=-1)).astype(np.int32)
+        first, listed = order[offsets[:-1]], partial(pa.ListArray.from_arrays, offsets)
+        lines = pc.binary_join(listed(phrases.spelled(order)), pa.scalar("\n", pa.large_binary()))
         yield pa.record_batch(
             {
-                "bucket": bucket[first].astype(np.int32),
+                "bucket": bucket[first],
                 "lang": phrases.languages.take(first).dictionary_decode(),
-                "words": lengths[first].astype(np.int32),
-                "count": phrases.counts[first],
-                "phrase": pc.binary_join(lines, pa.scalar("\n", pa.large_string())).cast("string"),
+                "busy_words": busy_words[first],
+                "phrase": lines.cast(pa.binary()).view(pa.string()),
+                "words": listed((phrases.words != _NO_WORD).sum(axis=0, dtype=np.int8)[order]),
+                "count": listed(phrases.counts[order]),
             }
         )
+
+
+def _counts_by_flow(parcels: pa.Table, longest: int, min_count: int) -> pa.Table:
+    """Add up a bucket's edges, and let each length's counts flow on to the next shorter.
+
+    A rare phrase is dropped once its count has flowed on, unless it is a part of a busy one's.
+    """
+    languages = parcels["lang"].combine_chunks().dictionary_encode()
+    parcel_of, lengths = pc.list_parent_indices(parcels["words"]), pc.list_flatten(parcels["words"])
+    arrived = pa.table(
+        {
+            "lang": languages.indices.take(parcel_of),
+            "phrase": pc.list_flatten(pc.split_pattern(parcels["phrase"], "\n")),
+            "count": pc.list_flatten(parcels["count"]).cast(pa.int64()),
+            "busy_words": parcels["busy_words"].take(parcel_of),
+        }
+    )
+    inflow, results = arrived[:0], []
+    for length in range(longest, 0, -1):
+        parts = pa.concat_tables([inflow, arrived.filter(pc.equal(lengths, length))])
+        counts = (
+            parts.group_by(["lang", "phrase"], use_threads=False)
+            .aggregate([("count", "sum"), ("busy_words", "max")])
+            .rename_columns(arrived.column_names)
+        )
+        frequent = pc.greater_equal(counts["count"], min_count if length > 1 else 1)
+        kept = counts.filter(pc.or_(frequent, pc.greater_equal(counts["busy_words"], length)))
+        results.append(kept.append_column("words", [np.full(len(kept), length, np.int32)]))
+        cut = pc.split_pattern(counts["phrase"], " ", max_splits=1, reverse=True)
+        inflow = counts.set_column(1, "phrase", pc.list_element(cut, 0))
+    found = pa.concat_tables(results).drop_columns("busy_words").combine_chunks()
+    return found.set_column(0, "lang", languages.dictionary.take(found["lang"]))

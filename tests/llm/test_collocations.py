@@ -64,24 +64,22 @@ def made_up_texts() -> list[tuple]:
     return [*rows, *odd, *busy, *[("cc", "just this once more again today. Two words")] * 4]
 
 
-@pytest.mark.parametrize(("longest", "busy_nodes"), [(2, 5), (3, 0), (3, 5), (4, 5)])
-def test_equals_counting_every_phrase(spark, longest, busy_nodes):
+@pytest.mark.parametrize(("longest", "busy"), [(2, 5), (3, 0), (3, 40), (4, 1000)])
+def test_equals_counting_every_phrase(spark, longest, busy):
     rows = made_up_texts()
     table = with_clashing_columns(parameter_table(spark, rows, LAYOUT), "phrase", "words")
-    with mock.patch.multiple(phrase_edges, PLANNING_SHARE=0.5, BUSY_NODES=busy_nodes):
+    with mock.patch.multiple(phrase_edges, PLANNING_SHARE=0.5, MAX_BUSY_PREFIXES=busy):
         scored = collocations(phrase_graph(table, longest, min_count=4))
     assert sorted(rows_of(scored)) == plain_collocations(rows, longest, 4)
 
 
-def test_a_busy_node_is_spread_and_others_stay_whole(spark):
-    rows = [("aa", f"of the w{number}. a{number} b c. a{number} b d") for number in range(2000)]
-    with mock.patch.object(phrase_edges, "BUSY_NODES", 1):
-        phrases = phrase_edges.bucketed_phrases(parameter_table(spark, rows, LAYOUT), 3)
-    edges = phrases.where("words = 3").collect()
-    places = {(edge.phrase.rpartition(" ")[0], edge.bucket) for edge in edges}
-    (busiest, buckets), (_, others) = Counter(node for node, _ in places).most_common(2)
-    assert (busiest, others) == ("of the", 1)
-    assert buckets >= phrase_edges.BUCKETS_PER_PARTITION
+def test_a_node_with_a_third_of_all_edges_is_spread(spark):
+    rows = [("aa", ". ".join(f"of the w{doc}x{n}" for n in range(40))) for doc in range(1000)]
+    sizes = Counter()
+    for parcel in phrase_edges.phrase_parcels(parameter_table(spark, rows, LAYOUT), 3).collect():
+        sizes[parcel.bucket] += sum(parcel["count"])
+    assert sizes.total() == 120_000
+    assert max(sizes.values()) < 2 * sizes.total() / phrase_edges.MIN_BUCKETS
 
 
 def test_unary_paths_are_whole_phrases_with_their_counts(spark):
