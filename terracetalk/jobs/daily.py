@@ -4,16 +4,17 @@ import logging
 import traceback
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracetalk.concurrency import side_by_side
 from terracetalk.jobs.isolation import together_or_alone
 from terracetalk.jobs.rosters import LineupPaths, Rosters, report_tables
 from terracetalk.jobs.run_status import CONNECT, DailyRun, Outcome
-from terracetalk.operators.activity import FAILED
+from terracetalk.operators.activity import FAILED, OK, WARNING, ObservedActivity
 from terracetalk.plans.reports import (
     ReportSpec,
     audit_reports,
@@ -25,6 +26,7 @@ from terracetalk.plans.reports import (
 from terracetalk.schemas import REPORT_COLUMNS
 from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.files import Folder
+from terracetalk.storage.publishing import is_published
 from terracetalk.storage.report_files import read_report_archive, run_id_at, write_report_csv
 from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.windows import CUTOFF_HOUR
@@ -49,6 +51,9 @@ def run_daily_reports(
     ``run_status_{run_id}`` is written as JSON and Markdown. A report's seconds are those of writing
     it, plus an equal share of the computation that the reports have in common.
 
+    The reports are written side by side, each in the Spark job group ``{report}_{run_id}``, and
+    their rows are counted on the way.
+
     No report is ever overwritten. Another attempt at a run adds those that are missing, and reads
     the others back, so that the status and the returned rows describe the files as they stand.
     """
@@ -92,50 +97,60 @@ class _Delivery:
         self.run, self.folder = run, folder
 
     def complete(self, tables: Tables, specs: Sequence[ReportSpec], paths: LineupPaths) -> None:
-        kept = [spec for spec in specs if self.folder.exists(f"{self._name(spec.name)}/_SUCCESS")]
+        kept = [spec for spec in specs if is_published(self.folder, self._name(spec.name))]
         missing = [spec for spec in specs if spec not in kept]
         rosters = Rosters(tables, leagues_of(missing), paths)
-
-        def read_back(batch: Sequence[ReportSpec]) -> None:
-            started, folders = perf_counter(), [self.folder / self._name(s.name) for s in batch]
-            self._deliver(read_report_archive(tables.spark, folders), batch, started, kept=True)
-
-        def produce(batch: Sequence[ReportSpec]) -> None:
-            started = perf_counter()
-            reports = build_reports(tables, batch, rosters.of(leagues_of(batch)))
-            ordered = materialize(reports.orderBy("report", *report_order()))
-            self._deliver(ordered, batch, started, kept=False)
-
-        failures = together_or_alone(kept, read_back)
-        failures |= together_or_alone(missing, produce, rosters.faults)
+        failures = together_or_alone(kept, partial(self._read_back, tables.spark))
+        failures |= together_or_alone(missing, partial(self._make, tables, rosters), rosters.faults)
         for spec, error in failures.items():
             self._record_failure(spec.name, error)
 
     def _name(self, report: str) -> str:
         return f"{report}_{self.run.run_id}"
 
-    def _deliver(
-        self, ordered: DataFrame, specs: Sequence[ReportSpec], started: float, kept: bool
-    ) -> None:
-        """Record each report, after writing it unless it is ``kept``."""
-        audited = ordered.withColumn("tag_team", F.col("team_name")) if kept else ordered
-        audits = sorted(audit_reports(audited, specs).collect())
+    def _read_back(self, spark: SparkSession, specs: Sequence[ReportSpec]) -> None:
+        started = perf_counter()
+        rows = read_report_archive(spark, [self.folder / self._name(spec.name) for spec in specs])
+        audits = audit_reports(rows.withColumn("tag_team", F.col("team_name")), specs).collect()
+        seconds = (perf_counter() - started) / len(specs)
+        for audit in sorted(audits):
+            self._record(audit.report, rows, audit.asDict(), seconds, kept=True)
+
+    def _make(self, tables: Tables, rosters: Rosters, specs: Sequence[ReportSpec]) -> None:
+        started = perf_counter()
+        reports = build_reports(tables, specs, rosters.of(leagues_of(specs)))
+        rows = materialize(reports.orderBy("report", *report_order()))
         shared_seconds = (perf_counter() - started) / len(specs)
-        for audit in audits:
-            started = perf_counter()
-            rows = ordered.where(F.col("report") == audit.report).select("report", *REPORT_COLUMNS)
+        tasks = {self._name(spec.name): partial(self._write, spec.name, rows) for spec in specs}
+        for spec, write in zip(specs, side_by_side(tables.spark, tasks).values(), strict=True):
             try:
-                if not kept:
-                    write_report_csv(rows, self.folder, self._name(audit.report))
+                summary, seconds = write.result()
             except Exception as error:
-                self._record_failure(audit.report, error)
-                continue
-            seconds = round(shared_seconds + perf_counter() - started, 3)
-            log.info("%s", audit.line)
-            self.run.reports[audit.report] = rows
-            self.run.outcomes[audit.report] = Outcome(
-                audit.status, audit.row_count, audit.team_count, seconds, audit.line, kept
-            )
+                self._record_failure(spec.name, error)
+            else:
+                self._record(spec.name, rows, summary, shared_seconds + seconds, kept=False)
+
+    def _write(self, report: str, rows: DataFrame) -> tuple[dict, float]:
+        started = perf_counter()
+        observed = ObservedActivity(rows.where(F.col("report") == report), report, report_order())
+        summary = write_report_csv(observed.rows, self.folder, self._name(report), observed.summary)
+        return summary, perf_counter() - started
+
+    def _record(
+        self, report: str, rows: DataFrame, audit: dict, seconds: float, kept: bool
+    ) -> None:
+        log.info("%s", audit["line"])
+        own = rows.where(F.col("report") == report)
+        self.run.reports[report] = own.select("report", *REPORT_COLUMNS)
+        self.run.outcomes[report] = Outcome(
+            status=OK if audit["row_count"] else WARNING,
+            rows=audit["row_count"],
+            teams=audit["team_count"],
+            zero_rows=audit["zero_rows"],
+            seconds=round(seconds, 3),
+            line=audit["line"],
+            kept=kept,
+        )
 
     def _record_failure(self, report: str, error: Exception) -> None:
         log.error("%s failed: %s", report, error)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from terracetalk.jobs.rosters import LineupPaths, Rosters, report_tables
 from terracetalk.leagues import league_named
+from terracetalk.operators.activity import ObservedActivity
 from terracetalk.plans.reports import ReportSpec, build_reports, league_roster, report_order
 from terracetalk.schemas import LINEUP_FILES, REPORT_COLUMNS
 from terracetalk.sources.lineup_files import OK, as_one_lineup, parse_lineup_files
 from terracetalk.sources.tables import Source, open_tables
 from terracetalk.storage.files import Folder
+from terracetalk.storage.publishing import is_published
 from terracetalk.storage.report_files import run_id_at, write_report_csv
 from terracetalk.storage.scratch import fresh_folder, materialize
 from terracetalk.windows import WINDOW_KINDS, TimeWindow
@@ -37,7 +39,7 @@ def league_report(
     spec = ReportSpec(f"{league}_{_window_name(window)}", league_named(league), window)
     folder = Folder(spark, output_dir or fresh_folder(spark, "league-report"))
     name = f"{spec.name}_{run_id_at(window.end)}"
-    if folder.exists(name):
+    if is_published(folder, name):
         raise FileExistsError(f"{folder / name} already exists")
     tables = open_tables(spark, source)
     tables.verify(report_tables(lineup_paths, LINEUP_FILES))
@@ -47,7 +49,8 @@ def league_report(
         roster = league_roster(tables, [spec.league], _sent_lineup(tables.lineup_files, league))
     ordered = build_reports(tables, [spec], roster).orderBy(*report_order())
     report = materialize(ordered.select(*REPORT_COLUMNS))
-    write_report_csv(report, folder, name)
+    observed = ObservedActivity(report, spec.name, report_order("team_name"))
+    write_report_csv(observed.rows, folder, name, observed.summary)
     return report
 
 

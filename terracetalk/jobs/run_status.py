@@ -26,6 +26,7 @@ class Outcome:
     status: str
     rows: int = 0
     teams: int = 0
+    zero_rows: int = 0
     seconds: float = 0.0
     line: str | None = None
     kept: bool = False

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terracetalk.operators.ordering import top_rows
@@ -13,6 +13,9 @@ from terracetalk.storage.scratch import materialize
 LINE_FORMAT = "%s: %s rows | zero-rows: %s"
 NAMED_TEAMS = 10
 
+# A sketch of this many bits holds every team, and so is exact, until there are 2**bits of them.
+TEAM_SKETCH_BITS = 16
+
 OK = "OK"
 WARNING = "WARNING"
 FAILED = "FAILED"
@@ -56,6 +59,32 @@ def summarise_activity(
     return _without_gaps(totals.join(named, label, "left"))
 
 
+class ObservedActivity:
+    """Summarises the rows of one ``name`` while an action on :attr:`rows` passes over them."""
+
+    def __init__(self, rows: DataFrame, name: str, order: Sequence[Column | str]) -> None:
+        self._plain, self._name, self._order, self._observation = rows, name, order, Observation()
+        team = F.when(F.col("team_name").isNotNull(), F.xxhash64("team_name"))
+        self.rows = rows.observe(
+            self._observation,
+            F.count("*").alias("row_count"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(team, TEAM_SKETCH_BITS)).alias("team_count"),
+            F.count_if(zero_activity_flag(rows)).alias("zero_rows"),
+        )
+
+    def summary(self) -> dict[str, int | str]:
+        """After the action: the exact ``row_count``, ``team_count``, ``zero_rows`` and ``line``.
+
+        This starts a job only to name the teams of zero rows, or if the sketch has overflowed.
+        """
+        counts = self._observation.get
+        if counts["zero_rows"] == 0 and counts["team_count"] < 2**TEAM_SKETCH_BITS:
+            return counts | {"line": LINE_FORMAT % (self._name, counts["row_count"], 0)}
+        named = self._plain.withColumn("label", F.lit(self._name))
+        summary = summarise_activity(named, "label", self._order)
+        return summary.select(*counts, audit_line("label").alias("line")).first().asDict()
+
+
 def for_every_label(summary: DataFrame, labels: DataFrame) -> DataFrame:
     """Complete a summary with zeros for those ``labels`` that had no rows at all."""
     return _without_gaps(labels.join(summary, labels.columns, "left"))

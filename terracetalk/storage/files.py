@@ -26,6 +26,13 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._locate(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._file_system.isFile(self._locate(name))
+
+    def absolute(self, name: str) -> str:
+        """The full address of an entry, with its file system."""
+        return self._file_system.makeQualified(self._locate(name)).toString()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a folder; none if it does not exist."""
         if not self.exists(name):
@@ -33,6 +40,17 @@ class Folder:
         entries = self._file_system.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The sorted entries that match a glob. The others are never sent to Python."""
+        entries = self._file_system.globStatus(self._locate(pattern)) or ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def files_below(self, name: str) -> list[str]:
+        """The files in a subfolder, at any depth."""
+        if self.is_file(name):
+            return [name]
+        return [file for entry in self.names(name) for file in self.files_below(f"{name}/{entry}")]
+
     def free_name(self, stem: str, suffix: str) -> str:
         """``stem`` with ``suffix``, numbered from 2 if that name is taken."""
         names = chain([stem + suffix], (f"{stem}.{number}{suffix}" for number in count(2)))

@@ -1,18 +1,27 @@
 """Reports as CSV: writing them, and reading an archive of them back.
 
 A report is a folder ``{report}_{run_id}`` of part files that each have the header and that, in the
-order of their names, hold the rows in order.
+order of their names, hold the rows in order. It is finished once it has its marker; see
+:mod:`terracetalk.storage.publishing`.
 """
 
+import logging
+import re
+from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from terracetalk.sources.literals import parameter_table
 from terracetalk.storage.files import Folder
+from terracetalk.storage.publishing import MARKER, is_published, publish, read_marker
 from terracetalk.windows import as_utc
 
+log = logging.getLogger(__name__)
+
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 
 # Standard CSV, as pandas and spreadsheets expect it: quotes are doubled and no text is trimmed.
@@ -27,6 +36,8 @@ CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
+_REPORT_FOLDER = re.compile(r"(.+)_(\d{8}_\d{6})")
+_COUNTS = ("row_count", "team_count", "zero_rows")
 # A part file in a report's folder, or a whole report in a single file.
 _REPORT_FILE = r"/([^/]+)_(\d{8}_\d{6})(?:/part-[^/]*)?\.csv$"
 
@@ -36,18 +47,33 @@ def run_id_at(time: datetime) -> str:
     return as_utc(time).strftime(RUN_ID_FORMAT)
 
 
-def write_report_csv(ordered_rows: DataFrame, folder: Folder, name: str) -> None:
-    """Write the report columns to the new subfolder ``name``, which appears only once complete."""
-    with folder.workspace() as workspace:
-        draft = f"{workspace}/{name}"
-        ordered_rows.select(*REPORT_COLUMNS).write.options(**CSV_DIALECT).csv(folder / draft)
-        folder.rename(draft, name)
+def write_report_csv(
+    ordered_rows: DataFrame, folder: Folder, name: str, describe: Callable[[], dict] = dict
+) -> dict:
+    """Publish the report columns as the subfolder ``name``; ``describe`` fills its marker."""
+    writer = ordered_rows.select(*REPORT_COLUMNS).write.format("csv").options(**CSV_DIALECT)
+    return publish(writer, folder, name, describe)
+
+
+def read_report_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each report in a folder, whether it is ``finished``, and the counts that its marker holds.
+
+    No part file is read. The counts of an unfinished report are null.
+    """
+    folder, rows = Folder(spark, output_dir), []
+    for found in filter(None, map(_REPORT_FOLDER.fullmatch, folder.names())):
+        finished = is_published(folder, found[0])
+        marker = read_marker(folder, found[0]) if finished else {}
+        rows.append((found[2], found[1], finished, *map(marker.get, _COUNTS)))
+    counts = ", ".join(f"{name} long" for name in _COUNTS)
+    return parameter_table(spark, rows, f"run_id string, report string, finished boolean, {counts}")
 
 
 def read_report_archive(spark: SparkSession, archive_dir: str | list[str]) -> DataFrame:
     """All reports below some folders, with the ``run_id`` and ``report`` that their names give.
 
-    Other files are skipped unread. A wrong header or a damaged record is an error.
+    Other files and unfinished reports are skipped unread. A wrong header or a damaged record is an
+    error.
     """
     path = F.col("_metadata.file_path")
     files = (
@@ -55,8 +81,19 @@ def read_report_archive(spark: SparkSession, archive_dir: str | list[str]) -> Da
         .options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         .csv(archive_dir, recursiveFileLookup=True, pathGlobFilter="*.csv")
     )
-    return files.where(path.rlike(_REPORT_FILE)).select(
+    finished = ~F.col("_metadata.file_name").isin(_unfinished_parts(files))
+    return files.where(path.rlike(_REPORT_FILE) & finished).select(
         F.regexp_extract(path, _REPORT_FILE, 2).alias("run_id"),
         F.regexp_extract(path, _REPORT_FILE, 1).alias("report"),
         *REPORT_COLUMNS,
     )
+
+
+def _unfinished_parts(files: DataFrame) -> list[str]:
+    """The names, which Spark makes unique, of the part files in folders that have no marker."""
+    parts = [path.rsplit("/", 1) for path in files.inputFiles() if re.search(_REPORT_FILE, path)]
+    folders = {folder for folder, name in parts if name.startswith("part-")}
+    unfinished = {f for f in folders if not Folder(files.sparkSession, unquote(f)).exists(MARKER)}
+    for folder in sorted(unfinished):
+        log.warning("%s is skipped, because it is not finished", folder)
+    return [name for folder, name in parts if folder in unfinished]

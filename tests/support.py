@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terracetalk.definitions import expand_includes, sql_definition
 from terracetalk.schemas import SOURCE_SCHEMAS
+from terracetalk.storage.files import Folder
 from terracetalk.storage.versioned import VersionedTable
 
 
@@ -36,6 +37,25 @@ def stopping_before_commit(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_before_file(ending: str) -> Iterator[None]:
+    """Stop a job when it is about to write a small file whose name has this ending."""
+    write_text = Folder.write_text
+
+    def write_or_stop(folder, name, text):
+        if name.endswith(ending):
+            raise Stopped
+        write_text(folder, name, text)
+
+    with mock.patch.object(Folder, "write_text", write_or_stop):
+        yield
+
+
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}
