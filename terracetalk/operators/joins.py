@@ -1,7 +1,7 @@
 """Keeping joins balanced when one key holds much of the data, and small when few keys match."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from heapq import nlargest
 from itertools import accumulate, chain
@@ -43,17 +43,35 @@ def in_key_range(partners: DataFrame, key: str) -> Column:
     most of a long history. It leaves out the widest gaps between the ids, so a few stray ones do
     not spoil that. Finding the ranges reads one column of ``partners`` straight away.
     """
-    ids = F.col(key)
-    band = F.floor(F.asinh(ids) * BANDS_PER_E_FOLD)
-    bands = partners.where(ids.isNotNull()).groupBy(band).agg(F.min(key), F.max(key))
-    spans = sorted((low, high) for _, low, high in bands.collect())
+    ranges, _ = key_ranges(partners, key)
+    return in_ranges(key, ranges)
+
+
+def key_ranges(partners: DataFrame, key: str) -> tuple[list[tuple[int, int]], int]:
+    """A few ranges that cover the id ``key`` of ``partners``, and how many rows have one."""
+    bands = partners.where(F.col(key).isNotNull()).groupBy(id_band(key, BANDS_PER_E_FOLD))
+    spans = bands.agg(F.min(key), F.max(key), F.count("*")).collect()
+    return covering_ranges(span[1:3] for span in spans), sum(span[3] for span in spans)
+
+
+def id_band(key: str, bands_per_e_fold: int) -> Column:
+    return F.floor(F.asinh(key) * bands_per_e_fold)
+
+
+def covering_ranges(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """At most :data:`KEY_RANGES` ranges that cover all ``spans``, leaving out their widest gaps."""
+    spans = sorted(map(tuple, spans))
     if not spans:
-        return F.lit(False)
+        return []
     reached = list(accumulate((high for _, high in spans), max))
     gaps = [(high, low) for high, (low, _) in zip(reached, spans[1:]) if low > high + 1]
     widest = sorted(nlargest(KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     edges = [spans[0][0], *chain(*widest), reached[-1]]
-    return reduce(operator.or_, map(ids.between, edges[::2], edges[1::2]))
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def in_ranges(key: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    return reduce(operator.or_, (F.col(key).between(*ends) for ends in ranges), F.lit(False))
 
 
 def rows_with_keys_of(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
