@@ -1,28 +1,86 @@
 """Source tables in a folder, each a Parquet file or folder named ``{table}.parquet``."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from typing import Self
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from terracetalk.schemas import SOURCE_SCHEMAS
+from terracetalk.schemas import SOURCE_SCHEMAS, TWEETS
+from terracetalk.sources.literals import parameter_table
+from terracetalk.storage.files import Folder
+from terracetalk.windows import MICROSECOND, TimeWindow
+
+# How Spark and Hive name the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# No time zone is further from UTC than this.
+GREATEST_ZONE_OFFSET = timedelta(hours=14)
 
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder of tables, to be read at rest or as streams of the files that land in it."""
+    """A folder of tables, to be read at rest or as streams of the files that land in it.
+
+    The tweets may be partitioned by a ``day_column`` that holds the date of ``tweet_date`` in the
+    time zone ``day_zone``. A query then lists and opens only the days of its windows. If the zone
+    is not given, the days are chosen so that no row is missed in any zone.
+    """
 
     path: str
+    day_column: str = "tweet_day"
+    day_zone: str | None = None
+    windows: tuple[TimeWindow, ...] = ()
 
     def location(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 
+    def during(self, windows: tuple[TimeWindow, ...]) -> Self:
+        return replace(self, windows=windows)
+
     def columns(self, spark: SparkSession, table: str) -> list[str]:
-        return spark.read.parquet(self.location(table)).columns
+        days = self._stored_days(spark) if table == TWEETS else []
+        path = self._day_folder(days[-1]) if days else self.location(table)
+        return spark.read.parquet(path).columns
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table == TWEETS and self.windows and (days := self._stored_days(spark)):
+            return self._read_days(spark, list(filter(self._is_needed, days)))
         return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.location(table))
 
     def read_stream(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
         # A stream refuses the path of a single file, but accepts a glob that matches it.
         glob = f"{self.path}/{{{table}.parquet}}"
         return spark.readStream.schema(SOURCE_SCHEMAS[table]).options(**options).parquet(glob)
+
+    def _day_folder(self, day: str) -> str:
+        return f"{self.location(TWEETS)}/{self.day_column}={day}"
+
+    def _stored_days(self, spark: SparkSession) -> list[str]:
+        names = Folder(spark, self.location(TWEETS)).names_like(f"{self.day_column}=*")
+        return [name.partition("=")[2] for name in names]
+
+    def _is_needed(self, day: str) -> bool:
+        try:
+            stored = date.fromisoformat(day)
+        except ValueError:
+            return day != NULL_PARTITION
+        zone = ZoneInfo(self.day_zone or "UTC")
+        margin = timedelta(0) if self.day_zone else GREATEST_ZONE_OFFSET
+        return any(
+            (window.start - margin).astimezone(zone).date()
+            <= stored
+            <= (window.end - MICROSECOND + margin).astimezone(zone).date()
+            for window in self.windows
+        )
+
+    def _read_days(self, spark: SparkSession, days: list[str]) -> DataFrame:
+        """A partition filter alone would still have Spark list the files of every day first."""
+        schema, base = SOURCE_SCHEMAS[TWEETS], self.location(TWEETS)
+        if not days:
+            return parameter_table(spark, [], schema)
+        reader = spark.read.schema(StructType(list(schema)).add(self.day_column, "string"))
+        rows = reader.option("basePath", base).parquet(*map(self._day_folder, days))
+        return rows.where(F.col(self.day_column).isin(days)).drop(self.day_column)
