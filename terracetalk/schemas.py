@@ -35,6 +35,8 @@ REVIEWS = "buzz_reviews"
 
 FACT_TABLES = (TWEETS, LINKS, SENTIMENTS)
 MENTION_TABLES = (ENTITIES, *FACT_TABLES)
+# The fact tables that have no date of their own, each with its column that refers to another.
+PARENTS = {LINKS: ("tweet_id", TWEETS), SENTIMENTS: ("tweet_about_entity_id", LINKS)}
 
 MENTION_COUNTS = ("total_mentions", "positive_mentions", "negative_mentions", "neutral_mentions")
 ENGAGEMENT_SUMS = ("total_retweets", "total_likes", "total_replies")

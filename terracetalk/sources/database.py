@@ -1,16 +1,29 @@
-"""Source tables in a relational database, read over JDBC."""
+"""Source tables in a relational database, read over JDBC.
+
+Every connection has a snapshot of its own, and a task that is run again gets yet another. So a run
+first pins the fact tables at one mark, and all its queries carry that mark. Rows that arrive in the
+meantime are seen by none of them.
+
+The rows are divided among the connections by ranges of ids, which are cut from a random sample.
+Within windows, ranges of tweets divide their links and sentiments too, so each connection has the
+database work out only its own share of the selection. The SQL is PostgreSQL's.
+"""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta
+from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.schemas import LINKS, SENTIMENTS, SOURCE_SCHEMAS, TWEETS
-from terracetalk.windows import TimeWindow
+from terracetalk.schemas import ARRIVAL_STAMPS, FACT_TABLES, PARENTS, SOURCE_SCHEMAS, TWEETS
+from terracetalk.windows import TimeWindow, as_utc
+
+SAMPLED_IDS_PER_RANGE = 400
 
-# The tables that have no date of their own, each with its column that refers to one that has.
-_DATED_THROUGH = {LINKS: ("tweet_id", TWEETS), SENTIMENTS: ("tweet_about_entity_id", LINKS)}
+IdRange = tuple[int | None, int | None]
 
 
 @dataclass(frozen=True)
@@ -20,8 +33,12 @@ class Database:
     ``options`` are Spark JDBC options such as ``user`` and ``password``. ``partitions`` is the
     number of id ranges that are read side by side, and so bounds the connections per table.
 
+    Facts are read if they arrived before ``mark``. By default that is the database's clock at the
+    first read, less the time that open transactions get to ``settle``. A table without arrival
+    stamps is read up to its greatest id at that moment instead. ``since`` leaves out older facts.
+
     With ``windows``, the database itself selects the tweets dated in them, with their links and
-    sentiments, and the ranges divide the ids of just these rows.
+    sentiments.
     """
 
     url: str = field(repr=False)
@@ -29,43 +46,99 @@ class Database:
     partitions: int = 32
     fetch_size: int = 10_000
     windows: tuple[TimeWindow, ...] = ()
+    since: datetime | None = None
+    mark: datetime | None = None
+    settle: timedelta = timedelta(minutes=1)
+    # What the database has answered. Narrowed copies share it, and so share the mark.
+    _answers: dict[str, list] = field(default_factory=dict, repr=False, compare=False)
+
+    def unpinned(self) -> Self:
+        """The same database for a new run, which takes a mark of its own."""
+        return replace(self, _answers={})
+
+    def during(self, windows: tuple[TimeWindow, ...]) -> Self:
+        return replace(self, windows=windows)
 
     def columns(self, spark: SparkSession, table: str) -> list[str]:
-        return self._reader(spark, dbtable=table).load().columns
+        if table not in self._answers:
+            self._answers[table] = self._reader(spark, dbtable=table).load().columns
+        return self._answers[table]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table in parallel with its declared types. Filters run in the database."""
-        schema, selection = SOURCE_SCHEMAS[table], self._selection(table)
-        ranges = self._id_ranges(spark, selection, key=schema.names[0])
-        rows = self._reader(spark).jdbc(self.url, f"(SELECT * {selection}) t", predicates=ranges)
-        present = [column for column in schema if column.name in rows.columns]
+        ranges = self.range_conditions(spark, table)
+        rows = self._reader(spark).jdbc(self.url, table, predicates=ranges)
+        present = [column for column in SOURCE_SCHEMAS[table] if column.name in rows.columns]
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in present))
 
-    def _selection(self, table: str) -> str:
-        """The FROM and WHERE clauses of the table's rows in the windows."""
-        if self.windows and table == TWEETS:
-            return f"FROM {table} WHERE {' OR '.join(map(_dated_in, self.windows))}"
-        if self.windows and table in _DATED_THROUGH:
-            column, parent = _DATED_THROUGH[table]
-            return f"FROM {table} WHERE {column} IN (SELECT id {self._selection(parent)})"
-        return f"FROM {table}"
-
-    def _id_ranges(self, spark: SparkSession, selection: str, key: str) -> list[str]:
-        """Conditions that divide all rows, the selected ones equally however their ids lie."""
-        tiles = f"SELECT {key}, NTILE({self.partitions}) OVER (ORDER BY {key}) AS tile {selection}"
-        lowest = f"SELECT MIN({key}) AS low FROM ({tiles}) t GROUP BY tile"
-        starts = self._reader(spark, query=lowest).load().collect()
-        cuts = sorted({low for (low,) in starts if low is not None})[1:]
-        if not cuts:
-            return ["1 = 1"]
-        between = (f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:]))
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+    def range_conditions(self, spark: SparkSession, table: str) -> list[str]:
+        """The WHERE clause of each connection. Every selected row meets exactly one."""
+        cuts = self._cuts(spark, TWEETS if self.windows and table in PARENTS else table)
+        return [self._where(spark, table, ids) for ids in pairwise([None, *cuts, None])]
+
+    def _cuts(self, spark: SparkSession, table: str) -> list[int]:
+        key = SOURCE_SCHEMAS[table].names[0]
+        selection = f"FROM {table} WHERE {self._where(spark, table, (None, None))}"
+        (counted,) = self._ask(spark, f"SELECT COUNT(*) AS selected {selection}")
+        share = self.partitions * SAMPLED_IDS_PER_RANGE / max(counted["selected"], 1)
+        drawn = self._ask(spark, f"SELECT {key} {selection} AND RANDOM() < {share}")
+        ids = sorted(row[key] for row in drawn if row[key] is not None)
+        places = {len(ids) * number // self.partitions for number in range(self.partitions)}
+        return sorted({ids[place] for place in places if place})
+
+    def _where(self, spark: SparkSession, table: str, ids: IdRange) -> str:
+        conditions = self._selection(spark, table, ids)
+        if self.since and table in FACT_TABLES:
+            conditions.append(f"{ARRIVAL_STAMPS[table]} >= {_instant(self.since)}")
+        return " AND ".join(conditions) or "1 = 1"
+
+    def _selection(self, spark: SparkSession, table: str, ids: IdRange) -> list[str]:
+        if table not in FACT_TABLES:
+            return _within(SOURCE_SCHEMAS[table].names[0], ids)
+        pinned = self._pin(spark, table)
+        if not self.windows:
+            return [pinned, *_within("id", ids)]
+        if table == TWEETS:
+            return [pinned, f"({' OR '.join(map(_dated_in, self.windows))})", *_within("id", ids)]
+        column, parent = PARENTS[table]
+        parents = " AND ".join(self._selection(spark, parent, ids))
+        nearby = _within(column, ids) if parent == TWEETS else []
+        return [pinned, *nearby, f"{column} IN (SELECT id FROM {parent} WHERE {parents})"]
+
+    def _pin(self, spark: SparkSession, table: str) -> str:
+        """The condition that keeps out later rows. One statement reads the clock and all ids."""
+        unstamped = [t for t in FACT_TABLES if ARRIVAL_STAMPS[t] not in self.columns(spark, t)]
+        newest = "".join(f", (SELECT MAX(id) FROM {name}) AS {name}" for name in unstamped)
+        (now,) = self._ask(spark, f"SELECT CURRENT_TIMESTAMP AS clock{newest}")
+        if self.mark and as_utc(self.mark) > as_utc(now["clock"]):
+            raise ValueError(f"the mark {self.mark} lies ahead of the database's clock")
+        if table in unstamped:
+            return "1 = 0" if now[table] is None else f"id <= {now[table]}"
+        stamp, mark = ARRIVAL_STAMPS[table], self.mark or now["clock"] - self.settle
+        return f"({stamp} < {_instant(mark)} OR {stamp} IS NULL)"
+
+    def _ask(self, spark: SparkSession, query: str) -> list[dict]:
+        """The few rows of a query. A run always gets the first answer, in whichever thread."""
+        if query not in self._answers:
+            rows = self._reader(spark, query=query).load().toArrow().to_pylist()
+            self._answers.setdefault(query, rows)
+        return self._answers[query]
 
     def _reader(self, spark: SparkSession, **options: str) -> DataFrameReader:
         settings = {"url": self.url, "fetchsize": str(self.fetch_size), **self.options, **options}
         return spark.read.format("jdbc").options(**settings)
 
 
+def _instant(time: datetime) -> str:
+    return f"TIMESTAMP WITH TIME ZONE '{as_utc(time)}'"
+
+
 def _dated_in(window: TimeWindow) -> str:
-    start, end = (f"TIMESTAMP WITH TIME ZONE '{time}'" for time in (window.start, window.end))
-    return f"(tweet_date >= {start} AND tweet_date < {end})"
+    return f"tweet_date >= {_instant(window.start)} AND tweet_date < {_instant(window.end)}"
+
+
+def _within(column: str, ids: IdRange) -> list[str]:
+    low, high = ids
+    if low is None:
+        return [] if high is None else [f"({column} < {high} OR {column} IS NULL)"]
+    return [f"{column} >= {low}", *([] if high is None else [f"{column} < {high}"])]

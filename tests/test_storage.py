@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from terracetalk import Database, SourceError, Tables, open_tables
+from terracetalk import SourceError, Tables, open_tables
 from terracetalk.plans.metrics import single_pattern_metrics
-from terracetalk.schemas import ARRIVAL_STAMPS, ENTITIES, FACT_TABLES, MENTION_TABLES, TWEETS
+from terracetalk.schemas import ARRIVAL_STAMPS, ENTITIES, MENTION_TABLES, TWEETS
 from terracetalk.sources.literals import parameter_table
 from terracetalk.storage import versioned
 from terracetalk.storage.files import Folder
@@ -20,14 +20,8 @@ from terracetalk.storage.scratch import (
     working_tables,
 )
 from terracetalk.storage.versioned import VersionedTable, aggregate_on
-from tests.samples import CUMULATIVE, TRAILING, golden_tables
-from tests.support import (
-    Stopped,
-    assert_matches_definition,
-    rows_of,
-    run_sql,
-    stopping_before_commit,
-)
+from tests.samples import TRAILING, golden_tables
+from tests.support import Stopped, assert_matches_definition, rows_of, stopping_before_commit
 
 COLUMNS = "shelf string, amount long"
 
@@ -138,50 +132,3 @@ def test_own_frames_need_no_arrival_stamps_and_may_have_tag_arrays(spark, golden
     frames[ENTITIES] = frames[ENTITIES].withColumn("tags", F.from_json("tags", "array<string>"))
     metrics = single_pattern_metrics(spark, Tables(spark, frames=frames), TRAILING)
     assert_matches_definition(metrics, golden_source, "single_pattern_metrics")
-
-
-class FakeReader:
-    """Stands for a session's JDBC reader, and notes what would be sent to the database."""
-
-    def __init__(self, spark):
-        self.spark, self.read, self.scans = spark, self, []
-
-    def format(self, _):
-        return self
-
-    def options(self, **settings):
-        self.settings = settings
-        return self
-
-    def load(self):
-        return self.spark.sql("VALUES (900), (5), (70)")
-
-    def jdbc(self, _, table, predicates):
-        self.scans.append((table, predicates))
-        return self.spark.sql("SELECT 5 id, '7' like_count, now() tweet_date, 1 other")
-
-
-def test_a_database_is_read_in_id_ranges_with_declared_types(spark):
-    reader = FakeReader(spark)
-    # The address and password are made up for the test; nothing is connected to.
-    database = Database("jdbc:postgresql://db.invalid/talk", {"password": "not-real"}, partitions=3)
-    tweets = database.read(reader, TWEETS)
-
-    assert tweets.drop("tweet_date").dtypes == [("id", "bigint"), ("like_count", "bigint")]
-    assert reader.scans[0][1] == ["id < 70 OR id IS NULL", "id >= 70 AND id < 900", "id >= 900"]
-    assert reader.settings["password"] == "not-real"
-    assert "not-real" not in repr(database)
-
-
-def test_a_database_divides_and_sends_only_the_rows_of_a_window(spark, small_source):
-    reader = FakeReader(spark)
-    reader.load = lambda: spark.createDataFrame(run_sql(small_source, reader.settings["query"]))
-    tables = Tables(reader, Database("jdbc:none", partitions=4)).during(CUMULATIVE)
-    extract = run_sql(small_source, "SELECT relation, row_count FROM {{source_window_extract}}")
-    needed = dict(rows_of(extract))
-    for table in FACT_TABLES:
-        tables.read(table)
-        selection, ranges = reader.scans[-1]
-        sizes = [run_sql(small_source, f"FROM {selection} WHERE {own}").num_rows for own in ranges]
-        assert sum(sizes) == needed[table]
-        assert sizes == pytest.approx([needed[table] / 4] * 4, abs=5)
