@@ -1,12 +1,15 @@
 """Spark analytics on how football teams and players are talked about.
 
 Every query is a function ``(spark, source, ...) -> DataFrame``. ``source`` is a folder of Parquet
-tables, a :class:`Database` or a :class:`Tables` object that holds DataFrames of your own.
+tables, a mirror or a bucketed copy, a :class:`Database`, or a :class:`Tables` object that holds
+DataFrames of your own.
 """
 
 from terracetalk.leagues import LEAGUES, League
 from terracetalk.session import build_session
 from terracetalk.sources.database import Database
+from terracetalk.sources.mirror import Mirror
+from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import SourceError, Tables, open_tables
 from terracetalk.windows import TimeWindow
 
@@ -14,6 +17,8 @@ __all__ = [
     "LEAGUES",
     "Database",
     "League",
+    "Mirror",
+    "ParquetFolder",
     "SourceError",
     "Tables",
     "TimeWindow",

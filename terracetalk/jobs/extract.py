@@ -1,15 +1,17 @@
-"""Copying what one run needs out of the source, so that it can be repeated without the source."""
+"""Copying what a window or a league needs out of the source, to be used without the source."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracetalk.operators.joins import rows_with_keys_of
+from terracetalk.leagues import BUNDESLIGA, league_named
+from terracetalk.operators.entities import in_any_league
+from terracetalk.operators.joins import balanced_join, rows_with_keys_of
+from terracetalk.operators.reduction import bloom_filtered
 from terracetalk.schemas import ENTITIES, LINKS, MENTION_TABLES, SENTIMENTS, TWEETS
-from terracetalk.sources.database import Database
 from terracetalk.sources.parquet import ParquetFolder
-from terracetalk.sources.tables import Source, open_tables
+from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.scratch import fresh_folder
 from terracetalk.windows import TimeWindow
 
@@ -19,6 +21,12 @@ _DEPENDENT_TABLES = (
     (SENTIMENTS, "tweet_about_entity_id", LINKS, "id"),
     (ENTITIES, "id", LINKS, "entity_id"),
 )
+# The same after a league's entities.
+_LEAGUE_TABLES = (
+    (LINKS, "entity_id", ENTITIES, "id"),
+    (SENTIMENTS, "tweet_about_entity_id", LINKS, "id"),
+    (TWEETS, "id", LINKS, "tweet_id"),
+)
 
 
 def source_window_extract(
@@ -32,8 +40,7 @@ def source_window_extract(
     tables = open_tables(spark, source)
     tables.verify(MENTION_TABLES)
     extract = ParquetFolder(output_dir or fresh_folder(spark, "extract"))
-    if isinstance(tables.store, Database) and not tables.frames:
-        tables = tables.during(window)
+    tables = tables.narrowed_to(window)
 
     tables.read(TWEETS).where(window.covers("tweet_date")).write.parquet(extract.location(TWEETS))
     for table, column, parent, parent_column in _DEPENDENT_TABLES:
@@ -42,7 +49,36 @@ def source_window_extract(
         needed = rows_with_keys_of(rows, keys, column).select(*rows.columns)
         needed.write.parquet(extract.location(table))
 
-    summaries = (_describe(table, extract.read(spark, table)) for table in MENTION_TABLES)
+    return describe_tables(Tables(spark, extract))
+
+
+def league_source_extract(
+    spark: SparkSession,
+    source: Source,
+    league: str = BUNDESLIGA.name,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Copy a league's entities with all their links, sentiments and tweets, of any date, unchanged.
+
+    The result is as for :func:`source_window_extract`. A league's rows are scattered over all ids,
+    so each table passes a Bloom filter before it is shuffled for the exact match.
+    """
+    tables = open_tables(spark, source)
+    tables.verify(MENTION_TABLES)
+    extract = ParquetFolder(output_dir or fresh_folder(spark, "league-extract"))
+    members = tables.replace({ENTITIES: in_any_league(tables.entities, [league_named(league)])})
+    members.declared(ENTITIES).write.parquet(extract.location(ENTITIES))
+    for table, column, parent, parent_column in _LEAGUE_TABLES:
+        keys = extract.read(spark, parent).select(F.col(parent_column).alias(column))
+        likely = bloom_filtered(tables.declared(table), keys, column, keys.count())
+        needed = balanced_join(likely, keys.distinct(), column, "left_semi")
+        needed.select(*likely.columns).write.parquet(extract.location(table))
+    return describe_tables(Tables(spark, extract))
+
+
+def describe_tables(tables: Tables) -> DataFrame:
+    """The rows, distinct ids and least and greatest id of each of the four source tables."""
+    summaries = (_describe(table, tables.read(table)) for table in MENTION_TABLES)
     return reduce(DataFrame.unionByName, summaries)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
-from typing import Self
+from typing import Protocol, Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from terracetalk import schemas
-from terracetalk.operators.joins import balanced_join, in_key_range
+from terracetalk.operators.joins import balanced_join
+from terracetalk.operators.reduction import is_small, likely_partners
+from terracetalk.sources.buckets import LAYOUT_FILE, BucketedFolder
 from terracetalk.sources.database import Database
+from terracetalk.sources.mirror import Mirror
 from terracetalk.sources.parquet import ParquetFolder
+from terracetalk.storage.files import Folder
 from terracetalk.windows import TimeWindow, as_utc
 
 # Every table calls its key "id". With one name per key, joins need no conditions or aliases.
@@ -33,6 +37,19 @@ class SourceError(RuntimeError):
     """A source table cannot be reached or lacks a column."""
 
 
+class Store(Protocol):
+    """Where source tables are kept."""
+
+    def columns(self, spark: SparkSession, table: str) -> list[str]:
+        """The columns that a table really has."""
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table with its declared types."""
+
+    def during(self, windows: tuple[TimeWindow, ...]) -> Self:
+        """A view that may lack the tweets dated outside ``windows``, and what refers to them."""
+
+
 def with_join_names(table: str, rows: DataFrame) -> DataFrame:
     """Rename a source table's columns as :data:`JOIN_NAMES` says, unless that is already done."""
     return rows.withColumnsRenamed(JOIN_NAMES.get(table, {}))
@@ -56,10 +73,11 @@ class Tables:
     """
 
     spark: SparkSession
-    store: ParquetFolder | Database | None = None
+    store: Store | None = None
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _subjects: tuple[DataFrame, ...] = field(default=(), repr=False)
+    _filters: tuple[tuple[str, Column], ...] = field(default=(), repr=False)
 
     tweets = _table_property(schemas.TWEETS)
     sentiments = _table_property(schemas.SENTIMENTS)
@@ -89,13 +107,44 @@ class Tables:
             links = balanced_join(links, subjects, "entity_id", how)
         return links
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether tweets and links are stored in matching buckets."""
+        return isinstance(self.store, BucketedFolder) and self.store.is_bucketed(
+            schemas.TWEETS, schemas.LINKS
+        )
+
+    def links_of(self, tweets: DataFrame) -> DataFrame:
+        """The :attr:`links` joined to ``tweets``, in place if both lie in buckets."""
+        if not self.is_bucketed:
+            return balanced_join(self.links, tweets, "tweet_id")
+        linked = replace(self, _subjects=()).links.join(tweets, "tweet_id")
+        for subjects in self._subjects:
+            # Spark would move a semi-join ahead of the tweets, and so shuffle all the links.
+            once = subjects.distinct() if subjects.columns == ["entity_id"] else subjects
+            linked = balanced_join(linked, once, "entity_id")
+        return linked
+
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema and its own column names."""
         if table in self.frames:
             return self.frames[table]
         if table not in self._opened:
             self._opened[table] = self._store_of(table).read(self.spark, table)
-        return self._opened[table]
+        rows = self._opened[table]
+        for condition in (condition for name, condition in self._filters if name == table):
+            rows = rows.where(condition)
+        return rows
+
+    def declared(self, table: str) -> DataFrame:
+        """A table with exactly its declared columns, for copying. A missing stamp is null."""
+        rows, stamp = with_join_names(table, self.read(table)), schemas.ARRIVAL_STAMPS.get(table)
+        if table == schemas.ENTITIES:
+            rows = self.entities
+        elif stamp and stamp not in rows.columns:
+            rows = rows.withColumn(stamp, F.lit(None))
+        columns = zip(join_columns(table), schemas.SOURCE_SCHEMAS[table])
+        return rows.select(*(F.col(name).cast(c.dataType).alias(c.name) for name, c in columns))
 
     def replace(self, frames: Mapping[str, DataFrame]) -> Self:
         """The same source with other rows for some of its tables."""
@@ -108,39 +157,55 @@ class Tables:
         """
         return replace(self, _subjects=(*self._subjects, entities.select("entity_id", *columns)))
 
+    def narrowed_to(self, *windows: TimeWindow) -> Self:
+        """The same source, with its store free to skip all that only other dates need."""
+        if self.store is None or not windows or self.frames.keys() & set(schemas.FACT_TABLES):
+            return self
+        return replace(self, store=self.store.during(windows), _opened={})
+
     def during(self, *windows: TimeWindow) -> Self:
         """The same source with only the tweet rows dated in one of ``windows``.
 
         A database leaves out the other tweets' links and sentiments itself.
         """
         dated = reduce(operator.or_, (w.covers("tweet_date") for w in windows), F.lit(False))
-        all_stored = self.frames.keys().isdisjoint(schemas.FACT_TABLES)
-        if isinstance(self.store, Database) and all_stored and windows:
-            narrowed = replace(self, store=replace(self.store, windows=windows), _opened={})
+        narrowed = self.narrowed_to(*windows)
+        if narrowed is not self and isinstance(self.store, Database):
             return narrowed.replace({schemas.TWEETS: narrowed.read(schemas.TWEETS).where(dated)})
-        return self.with_tweets(dated)
+        return narrowed.with_tweets(dated)
 
     def with_tweets(self, condition: Column) -> Self:
         """The same source with only the tweet rows that meet ``condition``.
 
-        Links and sentiments have no date to filter by, so they are cut to the ranges of ids that
-        can belong to these tweets.
+        Links and sentiments have no date to filter by, so they are cut to those that can belong to
+        these tweets and to the entities of :meth:`about`, before any join shuffles them.
         """
         tweets = self.tweets.where(condition)
-        links = with_join_names(schemas.LINKS, self.read(schemas.LINKS))
-        links = links.where(in_key_range(tweets, "tweet_id"))
-        sentiments = self.sentiments.where(in_key_range(links, "link_id"))
+        stored = with_join_names(schemas.LINKS, self.read(schemas.LINKS))
+        links = likely_partners(stored, tweets, "tweet_id")
+        for subjects in () if is_small(stored) else self._subjects:
+            links = likely_partners(links, subjects, "entity_id")
+        sentiments = likely_partners(self.sentiments, links, "link_id")
         return self.replace(dict(zip(schemas.FACT_TABLES, (tweets, links, sentiments))))
 
-    def as_known_at(self, time: datetime) -> Self:
-        """The same source with only the tweets, links and sentiments that came before ``time``."""
-        limit = F.lit(as_utc(time))
-        return self.replace(
-            {
-                table: self.read(table).where(F.col(schemas.ARRIVAL_STAMPS[table]) < limit)
-                for table in schemas.FACT_TABLES
-            }
-        )
+    def as_known_at(self, time: datetime, since: datetime | None = None) -> Self:
+        """The same source with only the tweets, links and sentiments that came before ``time``.
+
+        With ``since``, those that came earlier than that are left out too.
+        """
+        store, frames, filters = self.store, dict(self.frames), list(self._filters)
+        for table in schemas.FACT_TABLES:
+            stamp = F.col(schemas.ARRIVAL_STAMPS[table])
+            arrived = stamp < F.lit(as_utc(time))
+            if since is not None:
+                arrived &= stamp >= F.lit(as_utc(since))
+            filters.append((table, arrived))
+            if table in frames:
+                frames[table] = frames[table].where(arrived)
+        known = replace(self, frames=frames, _filters=tuple(filters))
+        if isinstance(store, Database):
+            return replace(known, store=replace(store, since=since, mark=time), _opened={})
+        return known
 
     def arrivals(self, tables: Iterable[str]) -> DataFrame:
         """The arrival stamps of all rows of ``tables``, as ``micros`` since the epoch."""
@@ -165,6 +230,14 @@ class Tables:
             if missing := [column for column in declared if names.get(column, column) not in found]:
                 raise SourceError(f"table {table} lacks the column(s) {', '.join(missing)}")
 
+    def has(self, table: str) -> bool:
+        """Whether a table can be reached and has its columns."""
+        try:
+            self.verify([table])
+        except SourceError:
+            return False
+        return True
+
     def _stored_columns(self, table: str) -> list[str]:
         if table in self.frames:
             return self.frames[table].columns
@@ -173,19 +246,32 @@ class Tables:
         except (PySparkException, Py4JJavaError) as error:
             raise SourceError(f"table {table} cannot be read: {error}") from error
 
-    def _store_of(self, table: str) -> ParquetFolder | Database:
+    def _store_of(self, table: str) -> Store:
         if self.store is None:
             raise SourceError(f"table {table} was not given")
         return self.store
 
 
-Source = str | os.PathLike | Database | Tables
+Source = str | os.PathLike | Store | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Open a folder or database. The session's settings are left as they are."""
+    """Open a database or a folder: of plain tables, of a mirror, or of a bucketed copy.
+
+    What is opened stays at one mark or version. The session's settings are left as they are.
+    """
     if isinstance(source, Tables):
         return source
-    if isinstance(source, Database):
-        return Tables(spark, source)
-    return Tables(spark, ParquetFolder(os.fspath(source)))
+    if isinstance(source, str | os.PathLike):
+        return Tables(spark, _store_at(spark, os.fspath(source)))
+    return Tables(spark, source.unpinned() if isinstance(source, Database) else source)
+
+
+def _store_at(spark: SparkSession, path: str) -> Store:
+    try:
+        if Folder(spark, path).exists(LAYOUT_FILE):
+            return BucketedFolder.open(spark, path)
+        mirror = Mirror.latest(spark, path)
+    except (PySparkException, Py4JJavaError) as error:
+        raise SourceError(f"{path} cannot be read: {error}") from error
+    return mirror if mirror.version else ParquetFolder(path)

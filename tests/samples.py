@@ -27,6 +27,7 @@ CUMULATIVE = TimeWindow(at("19 19:30"), at("29 09:00"))
 TRAILING = TimeWindow(at("28 09:00"), at("29 09:00"))
 FORECAST_DAYS = (date(2024, 1, 24), date(2024, 1, 30))
 TRAINING_END = at("22 00:00")
+SYNC_MARKS = [at("27 09:00"), at("28 09:00"), at("29 09:00")]
 
 
 def sample_times(query: Callable) -> dict[str, object]:
