@@ -17,13 +17,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terracetalk.functions.exact_sums import joined_sum, part_types, split_for_sum
 from terracetalk.functions.labels import COUNTERS, count_by_sentiment, engagement
 from terracetalk.operators.joins import balanced_join
 from terracetalk.schemas import ENGAGEMENT_SUMS, MENTION_COUNTS
 from terracetalk.sources.tables import Tables
 from terracetalk.windows import TimeWindow
 
-ROW_SUMS = ("mention_rows", *ENGAGEMENT_SUMS, "confidence_sum", "confidence_rows")
+CONFIDENCE_SUM = part_types("confidence_sum")
+ROW_SUMS = ("mention_rows", *ENGAGEMENT_SUMS, *CONFIDENCE_SUM, "confidence_rows")
 DISTINCT_COUNTS = (*MENTION_COUNTS, "tweet_count")
 MEASURES = (*DISTINCT_COUNTS, *ROW_SUMS)
 
@@ -39,8 +41,15 @@ def _sum(column: str) -> Column:
 
 
 def avg_confidence() -> Column:
-    """The mean confidence over mention rows that have one, else null."""
-    return F.try_divide("confidence_sum", "confidence_rows")
+    """The mean confidence over mention rows that have one, else null; the same in any order."""
+    return F.try_divide(joined_sum("confidence_sum"), "confidence_rows")
+
+
+@cache
+def _confidence_terms() -> dict[str, Column]:
+    confidence, weight = F.col("confidence"), F.col("mention_rows")
+    rows = F.when(confidence.isNotNull(), weight)
+    return split_for_sum("confidence_sum", confidence, weight) | {"confidence_rows": rows}
 
 
 def fetch_totals(counted: Column) -> dict[str, Column]:
@@ -70,6 +79,12 @@ def entity_links(tables: Tables) -> DataFrame:
     return tables.links.where(F.col("entity_id").isNotNull())
 
 
+def entity_mentions(tables: Tables, tweets: DataFrame) -> DataFrame:
+    """:func:`join_mentions` for the source's links that name an entity."""
+    linked = tables.links_of(tweets).where(F.col("entity_id").isNotNull())
+    return linked.join(tables.sentiments, "link_id")
+
+
 def dated_tweets(tables: Tables) -> DataFrame:
     """The tweet rows that have a date."""
     return tables.tweets.where(F.col("tweet_date").isNotNull())
@@ -84,8 +99,7 @@ def dated_mentions(
     """
     if window is not None:
         tables = tables.during(window)
-    tweets = collapse_fetches(dated_tweets(tables), **periods)
-    return join_mentions(entity_links(tables), tables.sentiments, tweets)
+    return entity_mentions(tables, collapse_fetches(dated_tweets(tables), **periods))
 
 
 def _mention_keys(*keys: str) -> list[str]:
@@ -101,15 +115,13 @@ def count_mentions(mentions: DataFrame, *keys: str) -> DataFrame:
 
 def per_tweet(mentions: DataFrame, *keys: str) -> DataFrame:
     """One row per group and tweet: mention counts, row sums, peak engagement and earliest date."""
-    confidence, weight = F.col("confidence"), F.col("mention_rows")
     carried = [
         *sums(ROW_SUMS),
         F.max("peak_engagement").alias("peak_engagement"),
         F.min("tweet_date").alias("tweet_date"),
     ]
     return (
-        mentions.withColumn("confidence_sum", confidence * weight)
-        .withColumn("confidence_rows", F.when(confidence.isNotNull(), weight))
+        mentions.withColumns(_confidence_terms())
         .groupBy(*_mention_keys(*keys, "tweet_id"))
         .agg(*carried)
         .groupBy(*keys, "tweet_id")

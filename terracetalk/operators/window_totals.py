@@ -17,9 +17,8 @@ from terracetalk.operators.mentions import (
     DISTINCT_COUNTS,
     ROW_SUMS,
     collapse_fetches,
-    entity_links,
+    entity_mentions,
     fetch_totals,
-    join_mentions,
     mention_totals,
     sums,
 )
@@ -118,10 +117,15 @@ class WindowSet:
             return _slice_in_one_step(covered_tweets.withColumn("slice", slice_of_row), len(starts))
         return slice_tweets(covered_tweets, slice_of_row)
 
-    def add_up(self, slice_totals: DataFrame) -> DataFrame:
+    def mentions(self, tables: Tables) -> DataFrame:
+        """The weighted mention rows that the windows cover, each with its :data:`SLICE_KEYS`."""
+        covered = tables.during(*self.spans())
+        return entity_mentions(covered, self.slice_tweets(covered.tweets))
+
+    def add_up(self, slice_totals: DataFrame, *further_keys: str) -> DataFrame:
         """Turn totals by :data:`SLICE_KEYS` into :data:`WINDOW_MEASURES` by window and entity."""
         covered = slice_totals.join(self._coverage(slice_totals.sparkSession), "slice")
-        return covered.groupBy(*WINDOW_BOUNDS, "entity_id").agg(*_window_measures())
+        return covered.groupBy(*WINDOW_BOUNDS, "entity_id", *further_keys).agg(*_window_measures())
 
     def spans(self) -> list[TimeWindow]:
         """The windows, with those that touch or overlap merged."""
@@ -151,7 +155,4 @@ class WindowSet:
 def window_totals(tables: Tables, windows: Iterable[TimeWindow]) -> DataFrame:
     """One row per window and entity mentioned in it, with the :data:`WINDOW_MEASURES`."""
     window_set = WindowSet(windows)
-    tables = tables.during(*window_set.spans())
-    tweets = window_set.slice_tweets(tables.tweets)
-    mentions = join_mentions(entity_links(tables), tables.sentiments, tweets)
-    return window_set.add_up(mention_totals(mentions, *SLICE_KEYS))
+    return window_set.add_up(mention_totals(window_set.mentions(tables), *SLICE_KEYS))

@@ -25,6 +25,7 @@ from terracetalk.functions.labels import count_by_sentiment
 from terracetalk.operators.entities import in_any_league
 from terracetalk.operators.joins import rows_with_keys_of
 from terracetalk.operators.mentions import (
+    CONFIDENCE_SUM,
     collapse_fetches,
     dated_tweets,
     entity_links,
@@ -171,9 +172,9 @@ class LiveReports(StreamJob):
 
     @cached_property
     def reports(self) -> VersionedTable:
-        columns = StructType(list(NAMED_REPORT_SCHEMA)).add("confidence_sum", "double")
-        for name in ("mention_rows", "confidence_rows", *HALF_COUNTS):
-            columns.add(name, "long")
+        columns = StructType(list(NAMED_REPORT_SCHEMA))
+        for name in (*CONFIDENCE_SUM, "mention_rows", "confidence_rows", *HALF_COUNTS):
+            columns.add(name, CONFIDENCE_SUM.get(name, "long"))
         return self.table("reports", columns, F.pmod(F.xxhash64("entity_id"), self.buckets))
 
     @cached_property
