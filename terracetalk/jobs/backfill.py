@@ -42,6 +42,14 @@ def partition_of(spec: ReportSpec) -> str:
     return f"{spec.window.end:%Y-%m-%dT%H}_{spec.name}"
 
 
+def stored_specs(stored: VersionedTable) -> list[ReportSpec]:
+    """The reports that a :func:`backfill_table` holds."""
+    names = set(stored.partitions)
+    cutoffs = sorted({datetime.fromisoformat(name.partition("_")[0]) for name in names})
+    specs = (spec for cutoff in cutoffs for spec in daily_specs(cutoff, cutoff.hour))
+    return [spec for spec in specs if partition_of(spec) in names]
+
+
 def report_backfill(
     spark: SparkSession,
     source: Source,

@@ -91,13 +91,17 @@ def league_roster(
     return match_lineup(members, clean_lineup(tables.lineups) if lineup is None else lineup)
 
 
+def score_totals(totals: DataFrame) -> DataFrame:
+    """Add the mean confidence and all scores to totals by window and entity."""
+    return score_hype(with_interest_metrics(totals.withColumn("avg_confidence", avg_confidence())))
+
+
 def assemble_reports(
     totals: DataFrame, roster: DataFrame, specs: Sequence[ReportSpec]
 ) -> DataFrame:
     """Score totals by window and entity, and hand them to the reports whose roster has them."""
-    scored = with_interest_metrics(totals.withColumn("avg_confidence", avg_confidence()))
     return (
-        score_hype(scored)
+        score_totals(totals)
         .join(roster, "entity_id")
         .join(spec_table(totals.sparkSession, specs), ["league", *WINDOW_BOUNDS])
     )
