@@ -78,8 +78,8 @@ def _drain_queue(job: StreamJob) -> None:
 def _new_rows(job: StreamJob, table: str) -> DataFrame:
     """The source's rows that have not landed. Repeated rows count as often as they occur.
 
-    Rows are compared only in the hours whose ids and stamps have changed. The source may have let
-    go of rows that have landed.
+    Rows are compared only in the hours whose checksums have changed. An edited row is a new one.
+    The source may have let go of rows that have landed.
     """
     schema, stamp = SOURCE_SCHEMAS[table], ARRIVAL_STAMPS[table]
     rows = with_join_names(table, job.at_rest.read(table))
@@ -88,8 +88,10 @@ def _new_rows(job: StreamJob, table: str) -> DataFrame:
         return rows
     path = job.folder / _LANDING.location(table)
     landed = job.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    hour, key = period_number(stamp, HOUR), schema.names[0]
-    checksum = F.count("*"), F.sum(F.hash(key, stamp)), F.bit_xor(F.xxhash64(key, stamp))
+    hour = period_number(stamp, HOUR)
+    # Hashes skip nulls, so a value that moved to an empty column would otherwise go unnoticed.
+    cells = [*schema.names, *map(F.isnull, schema.names)]
+    checksum = F.count("*"), F.sum(F.hash(*cells)), F.bit_xor(F.xxhash64(*cells))
     now, before = (each.groupBy(hour.alias("hour")).agg(*checksum) for each in (rows, landed))
     hours = [row.hour for row in now.subtract(before).dropna().collect()]
     if not hours:

@@ -105,6 +105,13 @@ def test_a_replay_finds_a_new_row_in_an_hour_that_has_lost_one(spark, make_sourc
     assert sorted(row[0] for row in taken.collect()) == [1, 2, 3]
 
 
+def test_a_replay_notices_a_row_that_was_edited_under_its_old_stamp(spark, make_source, tmp_path):
+    for likes in (1, 99):
+        source = make_source(vw_tweets=[(7, at("10 12:00"), 0, likes, 0, at("10 12:05"))])
+        taken_in = replay(TweetIntake, spark, source, str(tmp_path))
+    assert sorted(row.like_count for row in taken_in.collect()) == [1, 99]
+
+
 @pytest.mark.parametrize("job_type", [HourlyMentions, TrailingHype, LiveReports])
 def test_a_batch_looks_only_at_its_own_links(spark, golden_source, tmp_path, job_type):
     """Any other link, and any other tweet, fails if it is so much as read."""
