@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terracetalk.jobs.archive import load_report_archive
 from terracetalk.jobs.backfill import report_backfill
+from terracetalk.jobs.buckets import bucketed_source_copy
 from terracetalk.jobs.daily import run_daily_reports
-from terracetalk.jobs.extract import source_window_extract
+from terracetalk.jobs.erasure import erase_tweets
+from terracetalk.jobs.extract import league_source_extract, source_window_extract
 from terracetalk.jobs.facts import mention_fact_table
 from terracetalk.jobs.history import report_history_upsert
 from terracetalk.jobs.league import league_report
+from terracetalk.jobs.mirror import source_mirror_sync
 from terracetalk.jobs.requests import requested_run_status
 from terracetalk.jobs.rollup import incremental_daily_rollup
 from terracetalk.jobs.run_status import read_run_statuses
@@ -25,7 +28,9 @@ from terracetalk.quality.integrity import source_integrity_audit
 from terracetalk.session import build_session
 from terracetalk.sources.database import Database
 from terracetalk.sources.lineup_files import LineupFileError
+from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import Source, SourceError, open_tables
+from terracetalk.storage.report_files import read_report_ledger
 from terracetalk.streaming.alerts import UnscoredLinks
 from terracetalk.streaming.intake import LineupUpdates, TweetIntake
 from terracetalk.streaming.job import MAX_DELAY
@@ -64,6 +69,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["window"] = TimeWindow(options.pop("start"), options.pop("end"))
     if "lineup" in options:
         options["lineup_paths"] = dict(options.pop("lineup"))
+    if layout := {name: options.pop(name) for name in options.keys() & {"day_column", "day_zone"}}:
+        if not isinstance(options["source"], str):
+            parser.error("--day-column and --day-zone describe a folder, not a database")
+        options["source"] = ParquetFolder(options["source"], **layout)
     try:
         result = job(spark or build_session(), **options)
     except (SourceError, LineupFileError) as error:
@@ -85,6 +94,15 @@ def _history(spark: SparkSession, as_of: datetime, **options) -> DataFrame:
     return report_history_upsert(spark, run_times=[as_of], **options)
 
 
+def _mirror(spark: SparkSession, mark: datetime, **options) -> DataFrame:
+    return source_mirror_sync(spark, marks=[mark], **options)
+
+
+def _erase(spark: SparkSession, tweet_ids: str, **options) -> DataFrame:
+    listed = spark.read.csv(tweet_ids, "tweet_id long", mode="FAILFAST")
+    return erase_tweets(spark, listed, **options)
+
+
 def _rollup(spark: SparkSession, **options) -> DataFrame:
     return incremental_daily_rollup(spark, load_starts=[], **options)
 
@@ -136,11 +154,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     instant, day = {"type": _instant}, {"type": date.fromisoformat}
     hour = {"type": int, "choices": range(24), "metavar": "HOUR"}
+    unset = {"default": argparse.SUPPRESS}
     known_options = {
         "name": {"choices": STREAM_JOBS},
         "--source": {"type": _source, "required": True, "help": "folder of tables, or JDBC URL"},
         "--output-dir": {"required": True},
+        "--day-column": {**unset, "help": "the source's partition column for the tweets' dates"},
+        "--day-zone": {**unset, "help": "the time zone of those dates"},
         "--archive-dir": {"required": True},
+        "--mirror-dir": {"required": True},
+        "--reports-dir": {"required": True, "help": "the output folder of a backfill"},
+        "--tweet-ids": {"required": True, "help": "text files with one id on each line"},
+        "--mark": {**instant, "required": True, "help": "copy the rows that arrived before this"},
+        "--buckets": {"type": int, "help": "by default, one for ten million links"},
         "--landing": {"required": True, "help": "folder in which the streamed tables' files land"},
         "--every": {"help": "keep running, at an interval such as '1 minute'"},
         "--max-delay": {"type": _hours, "default": MAX_DELAY, "help": "hours to await late rows"},
@@ -158,13 +184,15 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, job: Callable, purpose: str, options: str) -> None:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(job=job)
-        for option in (*options.split(), "--output-dir"):
+        layout = ("--day-column", "--day-zone") if "--source" in options else ()
+        for option in (*options.split(), *layout, "--output-dir"):
             subparser.add_argument(option, **known_options[option])
 
     window, reports = "--start --end", "--source --lineup"
     days, feed = "--first-day --last-day --cutoff-hour", "--landing --every --max-delay"
     command("daily", _daily, "write the daily reports", f"{reports} --as-of --cutoff-hour")
     command("status", read_run_statuses, "show how the daily runs in a folder went", "")
+    command("ledger", read_report_ledger, "show which reports in a folder are finished", "")
     command("league", league_report, "write one league's report", f"{reports} {window} --league")
     command("requests", requested_run_status, "write the requested reports", reports)
     command("backfill", report_backfill, "rebuild the reports of past days", f"{reports} {days}")
@@ -173,6 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     command("rollup", _rollup, "add new arrivals to the daily counts", "--source")
     command("facts", mention_fact_table, "store the joined mentions", "--source --day")
     command("extract", source_window_extract, "copy what a window needs", f"--source {window}")
+    command("league-extract", league_source_extract, "copy a league's rows", "--source --league")
+    command("mirror", _mirror, "bring a mirror of the source up to a mark", "--source --mark")
+    command("bucket", bucketed_source_copy, "copy the source into buckets", "--source --buckets")
+    command("erase", _erase, "erase tweets from a mirror", "--tweet-ids --mirror-dir --reports-dir")
     command("audit", source_integrity_audit, "set bad source rows aside", "--source")
     command("archive", load_report_archive, "load written reports", "--archive-dir")
     command("stream", _stream, "run a streaming job", f"name --source --as-of {feed}")

@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from terracetalk import Database, TimeWindow, cli
+from terracetalk import Database, ParquetFolder, TimeWindow, cli
 from terracetalk.storage.versioned import VersionedTable
 from tests.samples import at
 
@@ -25,6 +25,14 @@ WINDOW = TimeWindow(at("20 00:00"), at("21 00:00"))
         ("rollup --source s", "incremental_daily_rollup", {"load_starts": []}),
         ("transfers --source s", "player_transfer_history", {"source": "s"}),
         ("status", "read_run_statuses", {}),
+        ("ledger", "read_report_ledger", {}),
+        ("bucket --source s --buckets 64", "bucketed_source_copy", {"buckets": 64}),
+        ("mirror --source s --mark 2024-01-20", "source_mirror_sync", {"marks": [at("20 00:00")]}),
+        (
+            "league-extract --source s --league bundesliga --day-column dt --day-zone CET",
+            "league_source_extract",
+            {"source": ParquetFolder("s", "dt", "CET")},
+        ),
         (
             "requests --source s --lineup bundesliga=bl.csv",
             "requested_run_status",
