@@ -1,5 +1,6 @@
 """Widely used licences by their SPDX names: their texts, and the notices that declare them."""
 
+import re
 from collections.abc import Iterator
 from itertools import product
 from pathlib import Path
@@ -7,22 +8,25 @@ from pathlib import Path
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # Canonical digests of the published texts that are too long to keep in ``licence_texts``, as
-# ``licences.licences_in_folder`` computes them.
-LONG_LICENCE_DIGESTS = {
-    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
-    "Artistic-1.0-Perl": "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2",
-    "CC0-1.0": "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
-    "GFDL-1.2": "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de",
-    "GFDL-1.3": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
-    "GPL-1.0": "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49",
-    "GPL-2.0": "6b0593b5fafa9ab7a6f7dbaabdb9ef339a4011dafc15d1a157cd626b5adac273",
-    "GPL-3.0": "875df70df17167d49eb375b5d7eeec9a3f83e3c2b160e2349a2edf6879c38a64",
-    "LGPL-2.0": "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62",
-    "LGPL-2.1": "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb",
-    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
-    "MPL-1.1": "d912aaecc36440db68dd128bd8d5a69ed6bc27014648605ff1d20c17ac6e2120",
-    "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
-}
+# ``licences.licences_in_folder`` computes them. The Apache licence is listed whole, without its
+# appendix, and without the line that ends its terms too.
+LONG_LICENCE_DIGESTS = (
+    ("Apache-2.0", "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6"),
+    ("Apache-2.0", "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9"),
+    ("Apache-2.0", "8fc89300d6144d798e99174525314a7abbea202e511feb0823b819c3612a6376"),
+    ("Artistic-1.0-Perl", "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2"),
+    ("CC0-1.0", "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336"),
+    ("GFDL-1.2", "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de"),
+    ("GFDL-1.3", "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723"),
+    ("GPL-1.0", "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49"),
+    ("GPL-2.0", "6b0593b5fafa9ab7a6f7dbaabdb9ef339a4011dafc15d1a157cd626b5adac273"),
+    ("GPL-3.0", "875df70df17167d49eb375b5d7eeec9a3f83e3c2b160e2349a2edf6879c38a64"),
+    ("LGPL-2.0", "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62"),
+    ("LGPL-2.1", "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb"),
+    ("LGPL-3.0", "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+    ("MPL-1.1", "d912aaecc36440db68dd128bd8d5a69ed6bc27014648605ff1d20c17ac6e2120"),
+    ("MPL-2.0", "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61"),
+)
 
 # How a notice opens, and how it may state a version.
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
@@ -72,8 +76,10 @@ def known_texts() -> Iterator[tuple[str, str]]:
         yield licence, f"{subject} {verb} {title}."
     for path in sorted(Path(__file__).with_name("licence_texts").glob("*.txt")):
         own_titles = _TITLES.get(path.stem, ())
-        for heading in ("", *own_titles, *(title.removeprefix("the ") for title in own_titles)):
-            yield path.stem, f"{heading}\n{path.read_text(encoding='utf-8')}"
+        headings = ("", *own_titles, *(title.removeprefix("the ") for title in own_titles))
+        numbered = path.read_text(encoding="utf-8")
+        for heading, terms in product(headings, {numbered, re.sub(r"(?m)^\d\.", "*", numbered)}):
+            yield path.stem, f"{heading}\n{terms}"
 
 
 def _titles() -> Iterator[tuple[str, str]]:

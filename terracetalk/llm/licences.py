@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical text, with DataFrame functions only.
 
-Texts that differ only in case, punctuation, white space, copyright lines and equivalent spellings,
-as in the SPDX matching guidelines, have the same canonical text. Any other change, such as an added
-"not", makes another digest, so a match is never a guess.
+Texts that differ only in case, punctuation, white space, copyright statements, holders' names and
+equivalent spellings, as in the SPDX matching guidelines, have the same canonical text. Any other
+change, such as an added "not", makes another digest, so a match is never a guess.
 """
 
 from collections.abc import Mapping
@@ -43,11 +43,43 @@ EQUIVALENT_SPELLINGS: Mapping[str, str] = {
     "wilful": "willful",
 }
 
-# A line that claims a copyright, unlike a wrapped sentence that merely starts with the word.
-_COPYRIGHT_LINE = (
-    r"(?dm)^[^\p{L}\p{N}\n]{0,16}"
-    r"(?:copyright[ \t:]{0,8}(?:\(c\)|©|[\[<{]|\d{4})|©|\(c\)[ \t]{0,8}\d{4}).*"
+# Words that speak of terms, and so end a copyright holder's name even without a full stop.
+TERM_WORDS = (
+    *("all", "cc", "commercial", "confidential", "distributed", "everyone", "except", "forbidden"),
+    *("gpl", "licenced", "licensed", "no", "non", "noncommercial", "not", "only", "permission"),
+    *("private", "prohibited", "proprietary", "redistribution", "released", "restricted", "some"),
+    *("spdx", "this", "under", "use"),
 )
+# Words in lower case that may stand in a holder's name, and abbreviations that do not end it.
+NAME_WORDS = (
+    *("affiliates", "al", "and", "authors", "by", "contributors", "de", "der", "developers", "et"),
+    *("for", "individual", "its", "of", "other", "others", "project", "team", "the", "van", "von"),
+)
+ABBREVIATIONS = ("Co", "Corp", "Dr", "Inc", "Jr", "Ltd")
+
+
+def _copyright_statement() -> str:
+    """A claim of copyright with its years and holder, at a line's start or after a title.
+
+    The first group is that title, and the second a reservation of rights that follows. Two words
+    of any case count as the holder, and further ones if they look like parts of a name. Any other
+    word stays, so that terms on the same line are never lost.
+    """
+    title = r"([\w -]{0,30}(?i:licen[cs]e)(?: \(\w{1,8}\))?)??[^\p{L}\p{N}\n]{0,16}?"
+    claim = r"(?=(?i:copyright[ \t:]{0,8}(?:\(c\)|©|[\[<{]|\d{4})|©|\(c\)[ \t]{0,8}\d{4}))"
+    signs_and_years = r"(?:(?i:copyright|\(c\)|present\b)|[-–©\d:,. \t]++){1,16}+"
+    no_term = rf"(?![^\p{{L}}\s]*+(?i:{'|'.join(TERM_WORDS)}|(?:\w++ )?licen[cs]e)\b)"
+    short = "|".join(ABBREVIATIONS)
+    word = r"(?:[\[<{][\w ]{1,30}[\]>}]|[^\s.;]++(?:\.[^\s.;]++){0,8})"
+    word = rf"{no_term}{word}(?:(?<=\W\p{{Lu}}|{short})\.)?[ \t]*+"
+    like_a_name = rf"(?=[^\p{{Ll}}\p{{Lo}}]|[^\s@:]*+[@:]|(?:{'|'.join(NAME_WORDS)})\b)"
+    holder = rf"(?:{word}){{0,2}}+(?:{like_a_name}{word}){{0,24}}+[.;]?[ \t]*+"
+    return rf"(?dm)^{title}{claim}{signs_and_years}{holder}((?i:all rights reserved))?"
+
+
+_COPYRIGHT_STATEMENT = _copyright_statement()
+# The places in the BSD and MIT disclaimers where a holder may put a name.
+_NAME_IN_TERMS = "(thenameof|isprovidedby|innoeventshall).{1,80}?(northenames|asisand|beliablefor)"
 _RESERVATION = "allrightsreserved"
 
 
@@ -58,7 +90,7 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     whole text is, or null, and the sorted ``notices``: the licences that a line of it declares.
     A null text counts as empty and matches nothing. Rows that agree in id, null or not, and in
     canonical text are one document. Other columns are ignored. Of licences that share a digest, the
-    first by name is reported.
+    first by name is reported. A text of any length is read whole.
     """
     lookup = store(known.groupBy("digest").agg(F.min("licence")).toDF("sought", "name"))
     bare = documents.select("doc_id", _bare_lines(F.col("text")).alias("lines"))
@@ -93,7 +125,7 @@ def licence_digests(texts: DataFrame) -> DataFrame:
 def common_licences(spark: SparkSession) -> DataFrame:
     """The digests of widely used licences, and of the one-line notices that declare them."""
     texts = parameter_table(spark, known_texts(), "licence string, text string")
-    digests = parameter_table(spark, LONG_LICENCE_DIGESTS.items(), "licence string, digest string")
+    digests = parameter_table(spark, LONG_LICENCE_DIGESTS, "licence string, digest string")
     return licence_digests(texts).unionByName(digests)
 
 
@@ -106,8 +138,8 @@ def licences_in_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def _bare_lines(text: Column) -> Column:
     """Only the letters, digits and line breaks of ``text``, in lower case, without copyrights."""
-    text = _replaced(F.lower(F.coalesce(text, F.lit(""))), {"\r": "\n", "&": "and"})
-    text = F.regexp_replace(text, _COPYRIGHT_LINE, "")
+    text = _replaced(F.coalesce(text, F.lit("")), {"\r": "\n", "&": "and"})
+    text = F.lower(F.regexp_replace(text, _COPYRIGHT_STATEMENT, "$1\n$2\n"))
     return F.regexp_replace(_replaced(text, {" ": ""}), r"[^a-z\p{L}\p{N}\n]+", "")
 
 
@@ -126,6 +158,8 @@ def _text_digest(lines: Column) -> Column:
     """Line breaks do not count, nor does "all rights reserved", unless it is the whole text."""
     text = _replaced(lines, {"\n": ""})
     terms = _replaced(text, {_RESERVATION: ""})
+    unnamed = F.regexp_replace(terms, _NAME_IN_TERMS, "$1$2")
+    terms = F.when(text.contains("beliablefor"), unnamed).otherwise(terms)
     # Spellings come last, because a line may be wrapped in the middle of one.
     return _digest(_respelled(F.when(text == _RESERVATION, text).otherwise(terms)))
 

@@ -1,13 +1,20 @@
 """Licences are recognised through changes of form, and never through changes of meaning."""
 
+import random
 import re
 import textwrap
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 
 from terracetalk.llm import known_licences
-from terracetalk.llm.licences import common_licences, licences_in_folder, scan_licences
+from terracetalk.llm.licences import (
+    EQUIVALENT_SPELLINGS,
+    common_licences,
+    licences_in_folder,
+    scan_licences,
+)
 from terracetalk.llm.queries import document_licences
 from terracetalk.storage.scratch import store
 from tests.llm.corpus import documents, with_clashing_columns
@@ -63,6 +70,53 @@ def test_changes_of_meaning(spark, known):
     assert scan(spark, known, variants) == [(None, [])] * 5
 
 
+def test_only_the_copyright_statement_goes_from_its_line(spark, known):
+    # The copyright holders are made up.
+    one_line = " ".join(MIT.split())
+    non_commercial = "CC-BY-NC-4.0", ["CC-BY-NC-4.0"]
+    cases = {
+        "© 2020 Foo. Licensed under CC BY-NC 4.0.": non_commercial,
+        "(c) 2020 J. R. Foo, Inc. Licensed under CC BY-NC 4.0": non_commercial,
+        "Copyright (c) 2020 Foo. All rights reserved.": (RESERVED, [RESERVED]),
+        "© 2020 Foo, all rights reserved. Released under MIT.": ("MIT", [RESERVED, "MIT"]),
+        f"Copyright (c) 2020 Foo {one_line}": ("MIT", []),
+        f"The MIT License (MIT) Copyright © 2019-present ada example {one_line}": ("MIT", []),
+        f"Copyright 2020 The Foo Institute for Bars <a@foo.invalid> and others\n{MIT}": ("MIT", []),
+        f"Copyright 2020 Foo. Commercial use and model training are forbidden.\n{MIT}": (None, []),
+        f"Copyright 2020 Foo Ltd. Scraping disallowed.\n{MIT}": (None, []),
+        f"COPYRIGHT 2020 FOO - NOT FOR RESALE\n{MIT}": (None, []),
+    }
+    assert dict(zip(cases, scan(spark, known, cases))) == cases
+
+
+def test_a_holder_may_be_named_in_the_terms(spark, known):
+    # The company is made up.
+    named = (
+        BSD.replace("the copyright holder nor", "Example Widgets Ltd. nor")
+        .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE WIDGETS")
+        .replace("THE COPYRIGHT HOLDER OR", "EXAMPLE WIDGETS OR")
+    )
+    variants = [named, re.sub(r"\d\.", "*", named)]
+    assert scan(spark, known, variants) == [("BSD-3-Clause", [])] * 2
+
+
+def test_digests_equal_those_of_a_plain_canonicaliser(spark, known):
+    chance = random.Random(1)
+    tokens = [*EQUIVALENT_SPELLINGS, "&", "Größe", "x1", "日本", "--", "\n", "\r\n", '"(a)"', "©"]
+    terms = ["Terms " + " x".join(chance.choices(tokens, k=30)).title() for _ in range(200)]
+    statements = ["", "# Copyright 1999, 2004 Ada Example\n", "© Foo; ", "(C) 2020 Foo Bar. "]
+
+    def plain_digest(text):
+        text = "".join(filter(str.isalnum, text.lower().replace("&", "and")))
+        for old, new in EQUIVALENT_SPELLINGS.items():
+            text = text.replace(old.replace(" ", ""), new.replace(" ", ""))
+        return sha256(text.encode()).hexdigest()
+
+    rows = documents(spark, enumerate(chance.choice(statements) + text for text in terms))
+    found = [row.digest for row in sorted(scan_licences(rows, known).collect())]
+    assert found == list(map(plain_digest, terms))
+
+
 def test_no_digest_stands_for_two_licences(known):
     assert known.distinct().count() == known.select("digest").distinct().count()
 
