@@ -7,6 +7,7 @@ numbers of slots. One-versus-rest kernel ridge regression is solved over a few l
 folded into one matrix of weights, so that a batch of texts is scored by one matrix product.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -20,10 +21,16 @@ from terracetalk.llm.batches import lower_letters, map_texts, plain_text
 from terracetalk.operators.ordering import top_rows
 from terracetalk.storage.scratch import store
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 CELLS_PER_PRODUCT = 1 << 21
 TEXTS_PER_SUM = 1024
 PARTIAL_SUMS = 16
+LANDMARKS_PER_PRODUCT = 256
+MAX_LANDMARKS = 2048
+# The most numbers in the weights, and in the partial sums that are collected.
+MAX_CELLS = 1 << 24
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -32,15 +39,23 @@ class Kernel:
     """The classifier's settings.
 
     It is fitted on at most ``rows_per_language`` distinct whole texts of each language, drawn by
-    hash, and there can be no more languages than ``landmarks``.
+    hash, and on the ``max_languages`` with the most texts. Any others are logged and not learned.
+    Many languages get more than ``landmarks`` landmarks and fewer slots, so memory stays bounded.
     """
 
     longest_gram: int = 4
     slot_bits: int = 17
     landmarks: int = 256
+    landmarks_per_language: int = 4
     rows_per_language: int = 2000
+    max_languages: int = MAX_LANDMARKS
     ridge: float = 0.1
 
+    def sized_for(self, languages: int) -> "Kernel":
+        wanted = min(self.landmarks_per_language * languages, MAX_LANDMARKS)
+        slot_bits = min(self.slot_bits, (MAX_CELLS // max(languages, 1)).bit_length() - 1)
+        return replace(self, landmarks=max(self.landmarks, wanted, languages), slot_bits=slot_bits)
+
     def spectrum(self, text: str) -> np.ndarray:
         """The sorted slots of the n-grams in a text's lower-case letters and word breaks."""
         letters = lower_letters(f" {text} ")
@@ -95,27 +110,29 @@ def train_language_model(documents: DataFrame, kernel: Kernel = Kernel()) -> Lan
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", plain_text().alias("text"))
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     # Counting rows instead would thin out, or even lose, a language that has many copies of a text.
-    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = dict(distinct_texts.limit(kernel.landmarks + 1).collect())
-    if len(sizes) > kernel.landmarks:
-        raise ValueError(f"{kernel.landmarks} landmarks are too few for so many languages")
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    largest = counts.orderBy(F.desc("texts"), "lang").limit(kernel.max_languages + 1).collect()
+    sizes = dict(largest[: kernel.max_languages])
+    if len(largest) > len(sizes):
+        log.warning("only the %d languages with the most texts are learned", len(sizes))
+    kernel = kernel.sized_for(len(sizes))
     sample = store(_sample(labelled, sizes, kernel))
     chosen = sample.orderBy("position", "lang").limit(kernel.landmarks).toArrow()
     languages = tuple(sorted(set(chosen["lang"].to_pylist())))
     if not languages:
         return LanguageModel(kernel, languages, None)
 
-    spectra = _spectra(chosen)
-    landmarks = _presence_matrix(spectra, kernel)
-    to_unit = 1 / np.sqrt([len(slots) for slots in spectra])
-    add_up = partial(_normal_equations, landmarks, to_unit, languages)
-    parts = sample.coalesce(PARTIAL_SUMS).mapInArrow(add_up, "sums binary").collect()
-    sums = sum(np.frombuffer(part.sums).reshape(len(spectra), -1) for part in parts)
-    squares, moments = np.hsplit(sums, [len(spectra)])
-    among_landmarks = landmarks.product(spectra) * to_unit
-    solution = np.linalg.lstsq(squares + kernel.ridge * among_landmarks, moments, rcond=1e-12)[0]
-    weights = _rounded_for_exact_sums(landmarks.matrix @ (solution * to_unit[:, None]))
-    return LanguageModel(kernel, languages, replace(landmarks, matrix=weights))
+    landmarks = _spectra(chosen)
+    add_up = partial(_normal_equations, landmarks, kernel, languages)
+    tasks = min(max(MAX_CELLS // (len(landmarks) + len(languages)) ** 2 // 2, 1), PARTIAL_SUMS)
+    parts = sample.coalesce(tasks).mapInArrow(add_up, "sums binary").collect()
+    sums = sum(np.frombuffer(part.sums).reshape(len(landmarks), -1) for part in parts)
+    squares, moments = np.hsplit(sums, [len(landmarks)])
+    ridged = squares + kernel.ridge * _kernels(landmarks, landmarks, kernel)
+    solution = np.linalg.lstsq(ridged, moments, rcond=1e-12)[0]
+    weights = _by_slot(landmarks, solution * _to_unit(landmarks)[:, None], kernel)
+    exact = replace(weights, matrix=_rounded_for_exact_sums(weights.matrix))
+    return LanguageModel(kernel, languages, exact)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -151,28 +168,52 @@ def _spectra(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [spectrum.values.to_numpy() for spectrum in rows["spectrum"]]
 
 
-def _presence_matrix(spectra: list[np.ndarray], kernel: Kernel) -> SlotMatrix:
+def _to_unit(spectra: list[np.ndarray]) -> np.ndarray:
+    return 1 / np.sqrt([len(slots) for slots in spectra])
+
+
+def _slot_rows(spectra: list[np.ndarray], kernel: Kernel) -> tuple[np.ndarray, int]:
+    """A row number for each slot that the spectra use and one for all others, and the rows."""
     used = np.unique(np.concatenate(spectra))
     row_of_slot = np.full(1 << kernel.slot_bits, len(used))
     row_of_slot[used] = np.arange(len(used))
-    presence = np.zeros((len(used) + 1, len(spectra)), bool)
-    for column, slots in zip(presence.T, spectra):
-        column[row_of_slot[slots]] = True
-    return SlotMatrix(row_of_slot, presence)
+    return row_of_slot, len(used) + 1
+
+
+def _by_slot(landmarks: list[np.ndarray], values: np.ndarray, kernel: Kernel) -> SlotMatrix:
+    """For each slot, the sum of the ``values`` of the landmarks that have it."""
+    row_of_slot, rows = _slot_rows(landmarks, kernel)
+    sums = np.zeros((rows, values.shape[1]))
+    for slots, own in zip(landmarks, values):
+        sums[row_of_slot[slots]] += own
+    return SlotMatrix(row_of_slot, sums)
+
+
+def _kernels(spectra: list[np.ndarray], landmarks: list[np.ndarray], kernel: Kernel) -> np.ndarray:
+    """The kernel of each text with each landmark, by one product for each block of landmarks."""
+    blocks = []
+    for start in range(0, len(landmarks), LANDMARKS_PER_PRODUCT):
+        some = landmarks[start : start + LANDMARKS_PER_PRODUCT]
+        row_of_slot, rows = _slot_rows(some, kernel)
+        presence = np.zeros((rows, len(some)), np.float32)
+        for column, slots in zip(presence.T, some):
+            column[row_of_slot[slots]] = 1
+        blocks.append(SlotMatrix(row_of_slot, presence).product(spectra))
+    return np.hstack(blocks) * _to_unit(landmarks)
 
 
 def _normal_equations(
-    landmarks: SlotMatrix,
-    to_unit: np.ndarray,
+    landmarks: list[np.ndarray],
+    kernel: Kernel,
     languages: tuple[str, ...],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """K'K beside K'Y for a partition, with K its kernels to the landmarks and Y its languages."""
-    sums = np.zeros((len(to_unit), len(to_unit) + len(languages)))
+    sums = np.zeros((len(landmarks), len(landmarks) + len(languages)))
     for batch in batches:
         for start in range(0, len(batch), TEXTS_PER_SUM):
             rows = batch.slice(start, TEXTS_PER_SUM)
-            kernels = landmarks.product(_spectra(rows)) * to_unit
+            kernels = _kernels(_spectra(rows), landmarks, kernel)
             targets = np.array(rows["lang"].to_pylist())[:, None] == np.array(languages)
             sums += kernels.T @ np.hstack([kernels, targets])
     yield pa.record_batch({"sums": [sums.tobytes()]})

@@ -64,6 +64,27 @@ def test_a_language_is_learned_even_if_nearly_all_its_rows_are_copies(spark):
     np.testing.assert_allclose(flooded.weights.matrix, plain.weights.matrix, atol=1e-4)
 
 
+def test_three_hundred_languages(spark):
+    chance = random.Random(8)
+    stocks = {
+        f"made-up {number}": ["".join(chance.choices("abdefgiklmnoprstu", k=3)) for _ in range(12)]
+        for number in range(300)
+    }
+
+    def text(lang):
+        return " ".join("".join(chance.choices(stocks[lang], k=2)) for _ in range(30))
+
+    rows = [(text(lang), lang) for lang in stocks for _ in range(6)]
+    table = with_clashing_columns(parameter_table(spark, rows, "text string, lang string"), "texts")
+    found = train_language_model(table).predict(pa.array(map(text, stocks), pa.string()))
+    assert found.field("name").to_pylist() == list(stocks)
+
+
+def test_beyond_the_bound_the_commonest_languages_are_learned(spark):
+    rows = texts_by_language(9, 5, 20)[3:]
+    assert train(spark, rows, Kernel(max_languages=2)).languages == ("bb", "cc")
+
+
 def test_a_score_does_not_depend_on_its_batch(model):
     texts = pa.array([text for text, _ in texts_by_language(5, 30, 10)])
     assert model.predict(texts).to_pylist() == [
