@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from terracetalk.llm.batches import document_identity, map_texts
+from terracetalk.llm.batches import document_identity, map_texts, plain_text
 from terracetalk.llm.golay import GUARANTEED_DISTANCE, fuzzy_keys
 from terracetalk.operators.components import component_roots
 from terracetalk.operators.joins import balanced_join, broadcast_if_few
@@ -28,6 +28,9 @@ SHINGLES_PER_VOTE = (1 << 16) - 1
 # A blanked key leaves three hex digits open, so no more distinct fingerprints can share one.
 BUCKET_LIMIT = 16**GUARANTEED_DISTANCE
 FINGERPRINTS_PER_BATCH = 2048
+# A fingerprint becomes about 45 keys, which Spark cannot foresee when it sizes its tasks.
+FINGERPRINTS_PER_TASK = 25_000
+MAX_TASKS = 100_000
 
 KeyMaker = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -41,27 +44,39 @@ def near_duplicate_groups(
     named by the least id that chains of links reach. Words end at ASCII white space, and only A to
     Z are lower-cased. A text with fewer words than a shingle is one shingle. A null or blank text
     has fingerprint zero and is linked like any other. Repeated rows and rows with a null id get a
-    result row each; other columns are ignored.
+    result row each; other columns are ignored. A text of any length is read whole.
     """
-    rooted = _rooted(documents, shingle_words, max_distance).select("document.doc_id", "*")
+    prints = _stored_fingerprints(documents, shingle_words)
+    rooted = _rooted(prints, max_distance).select("document.doc_id", "*")
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return balanced_join(rooted, names, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = GUARANTEED_DISTANCE
+    documents: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = GUARANTEED_DISTANCE,
+    unabridged: DataFrame | None = None,
 ) -> DataFrame:
     """The document with the least id in each group of near duplicates, with all its columns.
 
     Rows that repeat an id and a text stay once. A null id comes last, and different texts under one
     id are different documents.
+
+    Deleting repeated lines leaves of a near copy only what differs. So ``unabridged`` may hold the
+    documents as they were before. Near duplicates are then dropped first by those texts, and next
+    by the present ones. An earlier text counts only if it has the id and all lines of a present
+    one.
     """
-    precedence = F.struct(F.col("document.doc_id").isNull(), "document")
-    groups = _rooted(documents, shingle_words, max_distance).groupBy("root")
-    leaders = groups.agg(F.min_by("document", precedence).alias("document"))
+    prints = _stored_fingerprints(documents, shingle_words, with_lines=unabridged is not None)
+    if unabridged is not None:
+        earlier = _stored_fingerprints(unabridged, shingle_words, with_lines=True)
+        first = _leaders(store(_as_they_were(prints, earlier)), max_distance)
+        prints = store(prints.drop("lines").join(first, "document", "left_semi"))
     rows = documents.select(document_identity(), F.struct("*").alias("row"))
     # Repeats go before the one shuffle of the texts. A semi-join would be moved ahead of that.
-    return top_rows(rows, ["document"], ["document"], 1).join(leaders, "document").select("row.*")
+    distinct = top_rows(rows, ["document"], ["document"], 1)
+    return distinct.join(_leaders(prints, max_distance), "document").select("row.*")
 
 
 def fingerprint_roots(
@@ -73,7 +88,9 @@ def fingerprint_roots(
     """
     if not 0 <= max_distance <= GUARANTEED_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {GUARANTEED_DISTANCE}")
-    distinct = fingerprints.distinct()
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(fingerprints.count() // FINGERPRINTS_PER_TASK, MAX_TASKS), cores)
+    distinct = fingerprints.distinct().repartition(tasks)
     keys = _keyed(distinct, fuzzy_keys)
     crowded = store(keys.groupBy("key").count().where(F.col("count") > bucket_limit).select("key"))
     if not crowded.isEmpty():
@@ -88,15 +105,38 @@ def fingerprint_roots(
     return component_roots(links).toDF("fingerprint", "root")
 
 
-def _rooted(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``document`` and ``fingerprint``, and the ``root`` fingerprint of its group."""
+def _stored_fingerprints(
+    documents: DataFrame, shingle_words: int, with_lines: bool = False
+) -> DataFrame:
+    """Each row's ``document`` and ``fingerprint``, and if asked the hashes of its ``lines``."""
     fingerprint = map_texts(partial(_fingerprints, shingle_words=shingle_words), "long")
-    prints = store(documents.select(document_identity(), fingerprint.alias("fingerprint")))
+    lines = F.transform(F.array_remove(F.split(plain_text(), "\n"), ""), lambda line: F.hash(line))
+    further = [lines.alias("lines")] if with_lines else []
+    return store(documents.select(document_identity(), fingerprint.alias("fingerprint"), *further))
+
+
+def _as_they_were(prints: DataFrame, earlier: DataFrame) -> DataFrame:
+    doc_id = F.col("document.doc_id").alias("doc_id")
+    by_id = earlier.groupBy(doc_id).agg(F.min(F.struct("fingerprint", "lines")).alias("earlier"))
+    abridged = F.size(F.array_except("lines", "earlier.lines")) == 0
+    fingerprint = F.when(abridged, F.col("earlier.fingerprint")).otherwise(F.col("fingerprint"))
+    both = prints.select("*", doc_id).join(by_id, "doc_id", "left")
+    return both.select("document", fingerprint.alias("fingerprint"))
+
+
+def _rooted(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add the ``root`` fingerprint of each row's group."""
     roots = fingerprint_roots(prints.select("fingerprint"), max_distance)
     rooted = prints.join(roots, "fingerprint", "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    precedence = F.struct(F.col("document.doc_id").isNull(), "document")
+    groups = _rooted(prints, max_distance).groupBy("root")
+    return groups.agg(F.min_by("document", precedence).alias("document"))
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     bits = [_majority_bits(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
     return pa.array(np.packbits(bits).view("<i8"))

@@ -107,3 +107,12 @@ def test_no_documents_and_too_wide_a_distance(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_distance"):
         fingerprint_roots(spark.range(1).toDF("fingerprint"), 4)
+
+
+def test_an_earlier_text_counts_only_if_the_present_one_is_cut_from_it(spark):
+    chance = random.Random(9)
+    body, own = prose(chance, 5000), [prose(chance, 40) for _ in range(2)]
+    earlier = [(1, body), (2, f"{body}\nstub"), (3, body), (None, body)]
+    present = [(1, body), (2, "stub"), (3, own[0]), (None, own[1]), (4, None), (5, "")]
+    kept = drop_near_duplicates(documents(spark, present), unabridged=documents(spark, earlier))
+    assert {row.doc_id for row in kept.collect()} == {1, 3, None, 4}
