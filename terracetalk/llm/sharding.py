@@ -99,7 +99,13 @@ def links_between_equals(documents: DataFrame, key: Column) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write documents with unique ids as Parquet, in one folder of slot ranges for each shard."""
+    """Write the assigned documents as Parquet, in one folder of slot ranges for each shard.
+
+    A null or repeated id in either table raises ``ValueError``, as it names no single place.
+    """
+    for table in (documents, assignment):
+        if not table.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+            raise ValueError("every document needs an id of its own")
     placed = documents.drop("shard", "slot").join(
         assignment.select("doc_id", "shard", "slot"), "doc_id"
     )

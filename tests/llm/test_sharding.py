@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -111,3 +112,10 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     assignment = parameter_table(spark, places, "doc_id long, shard int, slot long")
     write_shards(documents(spark, [(1, "a"), (2, "b"), (3, None)]), assignment, f"{tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/shard=0")) == [(2, "b", 0), (1, "a", 1)]
+
+
+@pytest.mark.parametrize("ids", ["(1), (NULL)", "(1), (1)"])
+def test_shards_are_not_written_for_null_or_repeated_ids(spark, tmp_path, ids):
+    rows = spark.sql(f"SELECT col1 AS doc_id, 0 AS shard, 0L AS slot FROM VALUES {ids}")
+    with pytest.raises(ValueError, match="id of its own"):
+        write_shards(rows, rows, str(tmp_path / "shards"))
