@@ -5,11 +5,12 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of tables. All but the last return the columns that they were given. Every result is written as
 Parquet in the shared folder and read back, so a lost executor never repeats an earlier stage. The
-operators' docstrings say what becomes of null, empty and repeated rows; an empty table stays empty.
+stages read texts of any length whole, and leave further columns alone. An empty table stays empty.
 """
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from terracetalk.llm.line_dedup import drop_repeated_lines
 from terracetalk.llm.simhash import drop_near_duplicates
 from terracetalk.llm.toxicity import train_toxicity, with_toxicity
 from terracetalk.storage.files import Folder
+from terracetalk.storage.publishing import written_once
 from terracetalk.storage.scratch import LoopState, working_tables
 
 MIN_LANGUAGE_SCORE = 0.3
@@ -36,6 +38,8 @@ def in_small_batches(stage: Stage) -> Stage:
     """Have texts sent to Python in small batches, unless the session's owner has chosen a size.
 
     Spark's default of 64 MB is buffered several times for each core, and all of it off the heap.
+    The setting must outlast the call, as the result is lazy. :func:`run` and :func:`write_stages`
+    undo it.
     """
 
     @wraps(stage)
@@ -48,7 +52,10 @@ def in_small_batches(stage: Stage) -> Stage:
 
 @in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Without labels, all stay."""
+    """Drop the documents that are more likely toxic than not. Without labels, all stay.
+
+    A null or empty text gives no evidence. Repeated rows and null ids are judged like any other.
+    """
     labels = queries.read_table(spark, sf_dir, "labels").where(~queries.held_out())
     scored = with_toxicity(_wrapped(docs), train_toxicity(docs, labels))
     return scored.where(F.col("toxicity") < queries.TOXIC_FROM).select("document.*")
@@ -59,6 +66,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the documents that resemble no language of the corpus, and fill in a null ``lang``.
 
     A text without letters always goes. If no document names its language, all others stay.
+    Repeated rows and null ids are judged like any other.
     """
     model = train_language_model(docs.where(~queries.held_out()))
     if not model.languages:
@@ -70,23 +78,34 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @in_small_batches
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs and common lines, and recount ``n_chars``. Empty texts stay."""
+    """Delete later copies of long runs of lines, and recount ``n_chars``.
+
+    No row goes. A null text stays null, and repeated rows are edited alike.
+    """
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast("long"))
-    edited = drop_repeated_lines(_wrapped(docs), common_from=queries.COMMON_LINE_DOCUMENTS)
+    edited = drop_repeated_lines(_wrapped(docs))
     return edited.select(document.alias("edited")).select("edited.*")
 
 
 @in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. All empty texts are one group."""
-    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
+    """Keep the first document of each group of near duplicates, and repeated rows once.
+
+    Texts are compared both as they are and as they were before they lost their repeated lines. All
+    null and empty texts are one group, and a null id comes last.
+    """
+    original = queries.read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE, original)
 
 
 @in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the tokens of every document their place in a training sequence."""
+    """Give the tokens of every document their place in a training sequence.
+
+    A null or empty text is just its end token. A null id is placed too, and repeated rows once.
+    """
     return queries.pack_documents(docs, queries.corpus_codec())
 
 
@@ -103,7 +122,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in the folder ``sf_dir``, and return the packing."""
     docs, state = queries.read_table(spark, sf_dir, "documents"), LoopState(spark)
     for _, stage in STAGES:
-        with working_tables(spark):
+        with _one_stage(spark):
             docs = state.replace(stage(spark, docs, sf_dir))
     return docs
 
@@ -123,12 +142,20 @@ def write_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
 def _written_once(
     spark: SparkSession, output: Folder, name: str, compute: Callable[[], DataFrame]
 ) -> DataFrame:
-    """The table of that name, computed first if it is missing. It appears whole or not at all."""
-    if not output.exists(name):
-        with output.workspace() as workspace, working_tables(spark):
-            compute().write.parquet(output / f"{workspace}/{name}")
-            output.rename(f"{workspace}/{name}", name)
-    return spark.read.parquet(output / name)
+    with _one_stage(spark):
+        return written_once(spark, output, name, compute)
+
+
+@contextmanager
+def _one_stage(spark: SparkSession) -> Iterator[None]:
+    """Afterwards the stage's working tables are gone, and the session is as it was."""
+    was_unset = spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    try:
+        with working_tables(spark):
+            yield
+    finally:
+        if was_unset:
+            spark.conf.unset(BATCH_BYTES_SETTING)
 
 
 def _sequences(docs: DataFrame, placements: DataFrame) -> DataFrame:
