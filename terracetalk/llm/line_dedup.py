@@ -8,8 +8,6 @@ Positions are joined on their fingerprint. Where one occurs more than once, the
 backwards and forwards to each window that selected it, and compared by digest with the first
 position that extends in the same way. Matches that overlap or touch merge into runs. No position is
 paired with all its equals, so a line or passage may occur any number of times.
-
-Boilerplate is often shorter than a window. It is found by counting the documents of every line.
 """
 
 from collections.abc import Iterator
@@ -48,9 +46,7 @@ class RunLength:
     words: int = 50
 
 
-def drop_repeated_lines(
-    documents: DataFrame, shortest: RunLength = RunLength(), common_from: int | None = None
-) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, shortest: RunLength = RunLength()) -> DataFrame:
     """Delete from each ``text`` the long runs of lines that also occur earlier in the corpus.
 
     Earlier means in a document with a lesser id, or further up in the same one, so the first
@@ -60,14 +56,13 @@ def drop_repeated_lines(
     that loses all its lines becomes empty. Rows that repeat an id and a text are one document and
     are edited alike. A null id comes first, and different texts under one id are ordered by hash.
 
-    With ``common_from``, later copies of a line in that many documents go too, however short it is.
+    A run below the ``shortest`` length stays however common it is, like a closing brace in code. A
+    text of any length is read and edited whole.
     """
     outline = map_texts(partial(_outlines, shortest=shortest), _OUTLINE)
     outlines = documents.select(document_identity(), outline.alias("outline"))
     outlines = store(outlines.select("document", "outline.*"))
     matches = _extended_matches(_with_shared_positions(outlines), shortest)
-    if common_from is not None:
-        matches = matches.unionByName(_common_lines(outlines, common_from))
     rows = documents.select(document_identity(), F.struct("*").alias("row"))
     return _without_spans(rows.join(_later_spans(store(matches)), "document", "left"))
 
@@ -138,16 +133,6 @@ def _extensions(
     ]
 
 
-def _common_lines(outlines: DataFrame, common_from: int) -> DataFrame:
-    """A match for each occurrence of a line that stands in at least ``common_from`` documents."""
-    lines = outlines.select("document", F.posexplode("hashes").alias("start", "line"))
-    spread = lines.select("document", "line").distinct().groupBy("line").count()
-    common = balanced_join(lines, spread.where(F.col("count") >= common_from), "line", "left_semi")
-    # This digest is shorter than a window's, so the two kinds never meet.
-    digest = F.unhex(F.hex("line")).alias("digest")
-    return common.select("document", digest, "start", (F.col("start") + 1).alias("stop"))
-
-
 def _later_spans(matches: DataFrame) -> DataFrame:
     """For each ``document``, the ``spans`` of lines that are not the first with their digest."""
     place = F.struct("document", "start")

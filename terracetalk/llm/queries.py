@@ -30,7 +30,6 @@ SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
-COMMON_LINE_DOCUMENTS = 20
 TOXIC_FROM = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = "<|endoftext|>"
@@ -106,9 +105,9 @@ def inner_product_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs and common lines that occur earlier in the corpus."""
+    """Each document's text without the long runs of lines that occur earlier in the corpus."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return drop_repeated_lines(documents, common_from=COMMON_LINE_DOCUMENTS)
+    return drop_repeated_lines(documents)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

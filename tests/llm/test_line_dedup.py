@@ -1,7 +1,6 @@
 """Winnowing deletes exactly the lines that comparing all runs with all earlier runs does."""
 
 import random
-from collections import Counter
 
 import pytest
 
@@ -11,19 +10,16 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import rows_of, source_rows
 
 
-def plain_dedup(rows, shortest, common_from=float("inf")):
+def plain_dedup(rows, shortest):
     """For texts without blank or padded lines."""
     seen, result = set(), []
-    spread = Counter((line,) for _, text in rows for line in set(text.split("\n")))
     for key, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:stop])
                 if run in seen and (
-                    len(run) >= shortest.lines
-                    or len(" ".join(run).split()) >= shortest.words
-                    or spread[run] >= common_from
+                    len(run) >= shortest.lines or len(" ".join(run).split()) >= shortest.words
                 ):
                     deleted.update(range(start, stop))
                 seen.add(run)
@@ -44,20 +40,15 @@ def test_texts_from_a_few_lines_match_brute_force(spark, shortest):
 def test_sample_documents_match_brute_force(spark, small_source):
     rows = [row[:2] for row in source_rows(small_source, "documents")]
     expected = plain_dedup(rows, RunLength())
-    assert sorted(rows_of(drop_repeated_lines(documents(spark, rows)))) == expected
+    assert sorted(rows_of(deduplicated_lines(spark, small_source))) == expected
     assert 0 < sum(removed > 0 for _, _, removed in expected) < len(rows) / 4
-    without_common = plain_dedup(rows, RunLength(), common_from=20)
-    assert sorted(rows_of(deduplicated_lines(spark, small_source))) == without_common != expected
 
 
-def test_later_copies_of_a_common_line_go_however_short_it_is(spark):
-    cases = [
-        (1, "Share\none\nShare", "Share\none", 1),
-        *[(2, "twice\ntwo\n Share ", "twice\ntwo", 1)] * 2,
-        (3, "twice\nShare\nthree\ntwice", "twice\nthree\ntwice", 1),
-    ]
-    found = drop_repeated_lines(documents(spark, (case[:2] for case in cases)), common_from=3)
-    assert sorted(rows_of(found)) == [(key, text, removed) for key, _, text, removed in cases]
+def test_short_lines_stay_however_many_documents_have_them(spark):
+    function = "int f{0}(int x)\n{{\nif (x > {0})\nreturn {0};\nelse\nreturn -{0};\n}}"
+    rows = [(key, function.format(key)) for key in range(50)]
+    found = drop_repeated_lines(documents(spark, rows))
+    assert sorted(rows_of(found)) == [(*row, 0) for row in rows]
 
 
 def test_wide_windows_select_few_lines():

@@ -1,6 +1,8 @@
 """Each stage removes what was planted for it and leaves the clean documents alone."""
 
 import random
+import shutil
+from collections import defaultdict
 from unittest import mock
 
 import pyarrow as pa
@@ -15,7 +17,7 @@ from tests.llm.corpus import SYLLABLES, prose
 
 TOXIC = {*range(0, 240, 6), 300}
 NO_LANGUAGE = {301, 302, 303, 304}
-COPIES, NEAR_COPY, QUOTING, UNNAMED, REPEATED = (305, 306), 307, 308, 309, 310
+COPIES, NEAR_COPY, QUOTING, UNNAMED, REPEATED, VERY_LONG = (305, 306), 307, 308, 309, 310, 311
 
 TEXT, LONG = pa.string(), pa.int64()
 OWN_COLUMNS = dict.fromkeys(["toxicity", "lang_score", "removed_lines", "document", "row"], "own")
@@ -54,6 +56,7 @@ def planted():
         (QUOTING, f"{text(rows[3][2])}\n{rows[3][1].splitlines()[1]}", rows[3][2]),
         (UNNAMED, text("cc"), None),
         *[(REPEATED, text("bb"), "bb")] * 2,
+        (VERY_LONG, "\n".join(text("aa") for _ in range(2500)), "aa"),
     ]
 
 
@@ -73,14 +76,13 @@ def stages(folders):
 def test_each_stage_drops_only_its_own_cases(planted, stages):
     kept = [{row[0] for row in planted}, *(set(stage["doc_id"].to_pylist()) for stage in stages)]
     dropped = [before - after for before, after in zip(kept, kept[1:])]
-    assert dropped == [TOXIC, NO_LANGUAGE, set(), {COPIES[1], NEAR_COPY}, set()]
+    assert dropped == [TOXIC, NO_LANGUAGE, set(), {*COPIES, NEAR_COPY}, set()]
     assert len(stages[3]) == len(kept[4])
 
 
 def test_columns_are_kept_and_edits_take_effect(planted, stages):
     assert all(stage.schema.equals(DOCUMENTS) for stage in stages[:-1])
     expected = {key: (text, lang) for key, text, lang in planted}
-    expected[COPIES[0]] = ("", expected[1][1])
     expected[QUOTING] = (expected[QUOTING][0].rpartition("\n")[0], expected[3][1])
     expected[UNNAMED] = (expected[UNNAMED][0], "cc")
     for row in stages[3].to_pylist():
@@ -90,14 +92,13 @@ def test_columns_are_kept_and_edits_take_effect(planted, stages):
 
 def test_the_sequences_hold_the_tokens_of_every_kept_text_once(folders, stages):
     sequences = pq.read_table(folders[1] / corpus_pipeline.SEQUENCES).to_pylist()
-    found = [
-        (piece["doc_id"], sequence["ids"][piece["sequence_offset"] :][: piece["n_tokens"]])
-        for sequence in sequences
-        for piece in sequence["pieces"]
-    ]
+    pieces = [(piece, sequence["ids"]) for sequence in sequences for piece in sequence["pieces"]]
+    found = defaultdict(list)
+    for piece, ids in sorted(pieces, key=lambda pair: pair[0]["token_start"]):
+        found[piece["doc_id"]] += ids[piece["sequence_offset"] :][: piece["n_tokens"]]
     kept = stages[3].to_pydict()
     ids = corpus_codec().encode(pa.array([text + END_OF_TEXT for text in kept["text"]]))
-    assert sorted(found) == sorted(zip(kept["doc_id"], ids.to_pylist()))
+    assert sorted(found.items()) == sorted(zip(kept["doc_id"], ids.to_pylist()))
 
 
 def test_a_rerun_skips_the_finished_stages(spark, folders):
@@ -107,6 +108,26 @@ def test_a_rerun_skips_the_finished_stages(spark, folders):
     assert not any(stage.called for _, stage in stages)
 
 
+def test_a_half_published_stage_is_made_again(spark, folders, stages, tmp_path):
+    output = shutil.copytree(folders[1], tmp_path / "out", ignore=shutil.ignore_patterns("line_*"))
+    half = shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc")
+    shutil.copytree(folders[1] / "line_dedup", output / "line_dedup", ignore=half)
+    corpus_pipeline.write_stages(spark, folders[0], str(output))
+    assert (output / "line_dedup/_SUCCESS").exists()
+    assert pq.read_table(output / "line_dedup").sort_by("doc_id") == stages[2].sort_by("doc_id")
+
+
+def test_near_copies_go_although_their_shared_lines_went_first(spark, tmp_path):
+    chance = random.Random(2)
+    texts = ["\n".join(prose(chance, 100) for _ in range(30)) for _ in range(100)]
+    copies = [text.replace(" ", " changed", 1) for text in texts]
+    source = write_source(tmp_path, [(*row, "aa") for row in enumerate(texts + copies)], [])
+    with mock.patch.object(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:4]):
+        kept = {row.doc_id: row.text for row in corpus_pipeline.run(spark, source).collect()}
+    assert [kept.pop(key) for key in range(100)] == texts
+    assert len(kept) <= 5
+
+
 @pytest.mark.parametrize(
     ("rows", "packed"),
     [([], []), ([(1, None, None), (None, "kalo mine", None)], [None])],
@@ -114,7 +135,8 @@ def test_a_rerun_skips_the_finished_stages(spark, folders):
 )
 def test_bare_corpora(spark, tmp_path, rows, packed):
     shared = Folder(spark, shared_folder(spark))
-    before = set(shared.names())
+    before, settings = set(shared.names()), spark.conf.getAll
     result = corpus_pipeline.run(spark, write_source(tmp_path, rows, []))
+    assert spark.conf.getAll == settings
     assert [row.doc_id for row in result.collect()] == packed
     assert len(set(shared.names()) - before) == 1, "only the result stays in the shared folder"
