@@ -61,7 +61,8 @@ def erase_tweets(
 
     The pieces of the mirror that held erased rows are replaced. The library deletes only files that
     the same process wrote, so the summary lists any older ones as ``folders_to_delete``. Until they
-    are deleted, erased rows remain on disk, though no reader of the mirror sees them.
+    are deleted, erased rows remain on disk, though no reader of the mirror sees them. Rows of these
+    tweets that a later sync brings need an erasure of their own.
     """
     folder = Folder(spark, output_dir)
     if not folder.exists(SUMMARY):

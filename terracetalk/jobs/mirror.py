@@ -11,7 +11,7 @@ from terracetalk.jobs.rosters import LineupPaths
 from terracetalk.schemas import FACT_TABLES, LINEUPS, MENTION_TABLES
 from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.mirror import Mirror
-from terracetalk.sources.tables import Source, open_tables
+from terracetalk.sources.tables import Source, SourceError, open_tables
 from terracetalk.storage.scratch import fresh_folder
 from terracetalk.windows import CUTOFF_HOUR, as_utc
 
@@ -29,12 +29,17 @@ def sync_mirror(spark: SparkSession, source: Source, mirror_dir: str, mark: date
     Only the tweets, links and sentiments stamped since the previous mark are fetched, and they are
     stored unchanged. The entities are replaced, as are the lineups if the source has them. A sync
     that is stopped leaves the previous version, and the next one makes up for it.
+
+    The source must be complete up to ``mark``: a row that gets an earlier stamp later on, or that
+    is edited in place, is not noticed. A mark that a database has not yet reached is refused.
     """
     mirror, mark = Mirror.latest(spark, mirror_dir), as_utc(mark)
     if mirror.mark is not None and mark <= mirror.mark:
         return mirror
     tables = open_tables(spark, source)
     tables.verify(MENTION_TABLES, stamped=True)
+    if tables.reached_mark(mark) < mark:
+        raise SourceError(f"rows stamped before {mark} may still arrive, and would be missed")
     copied = (*MENTION_TABLES, *filter(tables.has, [LINEUPS]))
     if stale := set(mirror.tables).difference(copied):
         log.warning("the source no longer has %s, so the earlier copy stays", ", ".join(stale))
@@ -78,7 +83,8 @@ def mirrored_report_run(
     Run every day, this asks the source for one day of arrivals instead of up to two weeks of talk.
     """
     as_of, path = as_of or datetime.now(UTC), mirror_dir or fresh_folder(spark, "mirror")
-    mirror = sync_mirror(spark, source, path, as_of)
+    tables = open_tables(spark, source)
+    mirror = sync_mirror(spark, tables, path, tables.reached_mark(as_of))
     return daily_report_run(spark, mirror, as_of, cutoff_hour, output_dir, lineup_paths)
 
 

@@ -33,9 +33,10 @@ class Database:
     ``options`` are Spark JDBC options such as ``user`` and ``password``. ``partitions`` is the
     number of id ranges that are read side by side, and so bounds the connections per table.
 
-    Facts are read if they arrived before ``mark``. By default that is the database's clock at the
-    first read, less the time that open transactions get to ``settle``. A table without arrival
-    stamps is read up to its greatest id at that moment instead. ``since`` leaves out older facts.
+    Facts are read if they arrived before the database's clock at the first read, less the time that
+    open transactions get to ``settle``, or before ``mark`` if that is earlier. A table without
+    stamps is read up to its greatest id at the first read instead. ``since`` leaves out older
+    facts.
 
     With ``windows``, the database itself selects the tweets dated in them, with their links and
     sentiments.
@@ -76,6 +77,10 @@ class Database:
         cuts = self._cuts(spark, TWEETS if self.windows and table in PARENTS else table)
         return [self._where(spark, table, ids) for ids in pairwise([None, *cuts, None])]
 
+    def latest_mark(self, spark: SparkSession) -> datetime:
+        """The time before which all facts had arrived when this run first asked."""
+        return as_utc(self._present(spark)["clock"]) - self.settle
+
     def _cuts(self, spark: SparkSession, table: str) -> list[int]:
         key = SOURCE_SCHEMAS[table].names[0]
         selection = f"FROM {table} WHERE {self._where(spark, table, (None, None))}"
@@ -106,16 +111,19 @@ class Database:
         return [pinned, *nearby, f"{column} IN (SELECT id FROM {parent} WHERE {parents})"]
 
     def _pin(self, spark: SparkSession, table: str) -> str:
-        """The condition that keeps out later rows. One statement reads the clock and all ids."""
+        """The condition that keeps out later rows."""
+        present = self._present(spark)
+        if table in present:
+            return "1 = 0" if present[table] is None else f"id <= {present[table]}"
+        stamp, latest = ARRIVAL_STAMPS[table], self.latest_mark(spark)
+        mark = min(as_utc(self.mark), latest) if self.mark else latest
+        return f"({stamp} < {_instant(mark)} OR {stamp} IS NULL)"
+
+    def _present(self, spark: SparkSession) -> dict:
+        """The ``clock``, and the greatest id of each table without stamps, from one snapshot."""
         unstamped = [t for t in FACT_TABLES if ARRIVAL_STAMPS[t] not in self.columns(spark, t)]
         newest = "".join(f", (SELECT MAX(id) FROM {name}) AS {name}" for name in unstamped)
-        (now,) = self._ask(spark, f"SELECT CURRENT_TIMESTAMP AS clock{newest}")
-        if self.mark and as_utc(self.mark) > as_utc(now["clock"]):
-            raise ValueError(f"the mark {self.mark} lies ahead of the database's clock")
-        if table in unstamped:
-            return "1 = 0" if now[table] is None else f"id <= {now[table]}"
-        stamp, mark = ARRIVAL_STAMPS[table], self.mark or now["clock"] - self.settle
-        return f"({stamp} < {_instant(mark)} OR {stamp} IS NULL)"
+        return self._ask(spark, f"SELECT CURRENT_TIMESTAMP AS clock{newest}")[0]
 
     def _ask(self, spark: SparkSession, query: str) -> list[dict]:
         """The few rows of a query. A run always gets the first answer, in whichever thread."""

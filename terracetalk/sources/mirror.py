@@ -157,19 +157,25 @@ class Mirror:
         Folder(spark, self.path).write_text(_version_file(self.version + 1), json.dumps(record))
         return self.at_version(spark, self.version + 1)
 
+    def unused_folders(self, spark: SparkSession, tables: Iterable[str] | None = None) -> list[str]:
+        """The pieces on disk that the latest version does not read: replaced or never published."""
+        folder, latest = Folder(spark, self.path), self.latest(spark, self.path)
+        loads = (f"{t}/{load}" for t in tables or latest.tables for load in folder.names(t))
+        stored = (f"{load}/{name}" for load in loads for name in folder.names(load))
+        used = {piece.folder for piece in latest.pieces}
+        return [name for name in stored if name not in used and not name.endswith("/_SUCCESS")]
+
     def sweep(self, spark: SparkSession) -> list[str]:
-        """Delete this process's own pieces of facts that the latest version no longer reads.
+        """Delete the unused pieces of facts that this process has written itself.
 
-        Returns the other such folders, which earlier runs wrote and are left to the operator.
+        Returns the paths of the others, which earlier runs wrote and which are left to the
+        operator.
         """
         folder, foreign = Folder(spark, self.path), []
-        used = {piece.folder for piece in self.latest(spark, self.path).pieces}
-        loads = (f"{table}/{load}" for table in FACT_TABLES for load in folder.names(table))
-        stored = (f"{load}/{name}" for load in loads for name in folder.names(load))
-        for name in (name for name in stored if name not in used):
+        for name in self.unused_folders(spark, FACT_TABLES):
             if folder / name in _own_pieces:
                 folder.discard(name)
-            elif not name.endswith("/_SUCCESS"):
+            else:
                 foreign.append(folder / name)
         return foreign
 

@@ -207,6 +207,12 @@ class Tables:
             return replace(known, store=replace(store, since=since, mark=time), _opened={})
         return known
 
+    def reached_mark(self, mark: datetime) -> datetime:
+        """``mark``, or an earlier time if a database may still gain rows stamped before it."""
+        if isinstance(self.store, Database):
+            return min(as_utc(mark), self.store.latest_mark(self.spark))
+        return as_utc(mark)
+
     def arrivals(self, tables: Iterable[str]) -> DataFrame:
         """The arrival stamps of all rows of ``tables``, as ``micros`` since the epoch."""
         stamps = (

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from terracetalk import Database, Tables, open_tables
+from terracetalk import Database, SourceError, Tables, open_tables
 from terracetalk.definitions import sql_definition
 from terracetalk.jobs.mirror import source_mirror_sync
 from terracetalk.plans.metrics import league_metrics
@@ -119,10 +119,13 @@ def test_rows_that_arrive_during_a_run_are_left_to_the_next(spark, golden_source
     assert open_tables(session, database).sentiments.count() == 11
 
 
-def test_a_mark_that_the_database_has_not_reached_is_refused(spark, golden_source):
-    tables = Tables(FakeSession(spark, golden_source), Database("jdbc:none"))
-    with pytest.raises(ValueError, match="ahead of the database's clock"):
-        tables.as_known_at(datetime.now(UTC) + timedelta(hours=1)).read(TWEETS)
+def test_a_mark_that_the_database_has_not_reached(spark, golden_source, tmp_path):
+    session, next_week = FakeSession(spark, golden_source), datetime.now(UTC) + timedelta(weeks=1)
+    tables = Tables(session, Database("jdbc:none"))
+    assert tables.as_known_at(next_week).tweets.count() == 4
+    assert str(next_week.date()) not in session.ranges[TWEETS][0]
+    with pytest.raises(SourceError, match="may still arrive"):
+        source_mirror_sync(spark, tables, [next_week], str(tmp_path))
 
 
 def test_metrics_and_a_mirror_from_a_database(spark, awkward_source):
