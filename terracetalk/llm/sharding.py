@@ -7,6 +7,7 @@ are granted. Documents without links cut no edge wherever they go, so they are d
 level the shards: first the large ones, and then the small ones to even out what those leave.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from terracetalk.operators.joins import balanced_join
 from terracetalk.storage.scratch import LoopState, store
 
+log = logging.getLogger(__name__)
+
 # Running totals are taken within this many hash buckets, so no task holds a whole shard.
 BUCKETS = 4096
 # Wishes are parcelled by their two shards, by this many grades of use, and by hash into about
@@ -31,8 +34,8 @@ LINES = LINKED, COARSE, FINE = range(3)
 class Propagation:
     """A shard may differ from the mean size by the share ``slack``.
 
-    The search ends after a pass that gains less than the share ``min_gain`` of all links' weight,
-    or after ``max_passes``.
+    The search ends after a pair of passes that each gain less than the share ``min_gain`` of all
+    links' weight, or after ``max_passes``.
     """
 
     slack: float = 0.01
@@ -186,7 +189,7 @@ def _propagate(
 ) -> tuple[DataFrame, np.ndarray]:
     spark, loads = nodes.sparkSession, _loads(nodes, shards)
     (all_weight,) = edges.agg(F.zeroifnull(F.sum("weight")) / 2).first()
-    state = LoopState(spark)
+    state, gains = LoopState(spark), []
     for number in range(search.max_passes):
         wishes = state.replace(_with_wishes(nodes, edges, shards, number))
         parcels = wishes.where(F.col("gain") > 0).groupBy("parcel", "shard", "target")
@@ -197,8 +200,11 @@ def _propagate(
         nodes = wishes.join(F.broadcast(moving.withColumn("moves", F.lit(True))), "parcel", "left")
         shard = F.when(F.col("moves"), F.col("target")).otherwise(F.col("shard"))
         nodes = nodes.select("doc_id", "size", shard.alias("shard"))
-        if number > 0 and parcels["gain"].to_numpy()[granted].sum() <= search.min_gain * all_weight:
+        gains.append(parcels["gain"].to_numpy()[granted].sum())
+        if number > 0 and number % 2 == 0 and max(gains[-2:]) <= search.min_gain * all_weight:
             break
+    else:
+        log.warning("the search for better shards was ended after %d passes", search.max_passes)
     return nodes, loads
 
 
@@ -211,8 +217,9 @@ def _with_wishes(nodes: DataFrame, edges: DataFrame, shards: int, number: int) -
         .agg(F.sum("weight").alias("pull"), F.min("linked_id").alias("least"))
     )
     # Neighbours would swap places forever if both always moved. So a node may always follow a
-    # lesser id, but follows greater ones only in some of the passes, and never in the first.
-    restless = F.lit(number > 0) & (F.xxhash64("doc_id", F.lit(number)) < 0)
+    # lesser id, but follows greater ones only in one of each pair of passes after the first.
+    turn = F.pmod(F.xxhash64("doc_id", F.lit((number + 1) // 2)), 2)
+    restless = F.lit(number > 0) & (turn == number % 2)
     at_home = F.col("target") == F.col("shard")
     may_go = ~at_home & ((F.col("least") < F.col("doc_id")) | restless)
     option = F.struct("pull", F.xxhash64("least").alias("lot"), "target")

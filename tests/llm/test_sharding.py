@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,23 @@ def test_hidden_communities_are_found(spark):
     assert sum(shard[a] != shard[b] for a, b, _ in links) < 0.25 * len(links)
 
 
+def test_a_tiny_graph_is_cut_as_well_as_by_trying_every_even_split(spark):
+    links = [(a, b, 1.0) for a, b in combinations(range(12), 2) if a % 2 == b % 2] + [(0, 1, 1.0)]
+
+    def cut(side):
+        return sum((a in side) != (b in side) for a, b, _ in links)
+
+    rows = assign_shards(*graph(spark, [(key, 10) for key in range(12)], links), 2).collect()
+    side = {row.doc_id for row in rows if row.shard == 0}
+    assert (len(side), cut(side)) == (6, min(map(cut, combinations(range(12), 6))))
+
+
+def test_a_null_text_has_only_the_size_of_its_row(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_shards(spark, str(tmp_path)).collect()
+    assert sorted(row[:3] for row in rows) == [(1, 8, 0), (2, 8, 0)]
+
+
 def test_a_group_of_a_third_is_split_and_partitioning_does_not_matter(spark):
     table, links = graph(spark, [(n, 10) for n in range(900)], [(n, 0, 1.0) for n in range(300)])
     rows = sorted(assign_shards(table, links, 9, QUICK).collect())
