@@ -35,7 +35,7 @@ class Hashing:
     projections: int = 128
     half_width: float = 1.4
     growth: float = 1.5
-    miss_rate: float = 0.02
+    miss_rate: float = 0.1
     seed: int = 0
 
     def threshold(self) -> int:
@@ -111,7 +111,13 @@ class Probe:
         self.starts, self.stops = starts, stops
 
     def verify(self, threshold: int, k: int) -> None:
-        frequent = np.flatnonzero(self.unverified & (self.collisions >= threshold))
+        """Measure the vectors at the threshold, and in any case the ``k`` that collide most.
+
+        Those bound the k-th distance early, so that the radius does not grow far beyond it.
+        """
+        counts = np.where(self.unverified, self.collisions, -1)
+        counts[np.argpartition(counts, -min(k, len(counts)))[-k:]] = threshold
+        frequent = np.flatnonzero(self.unverified & (counts >= threshold))
         self.unverified[frequent] = False
         differences = self.tile.vectors[frequent] - self.tile.queries[self.query_row]
         rows = np.append(self.rows, frequent)
