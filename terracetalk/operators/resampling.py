@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracetalk.operators.joins import balanced_join
+from terracetalk.operators.joins import balanced_join, broadcast_if_few
 from terracetalk.operators.mentions import sums
 from terracetalk.storage.scratch import store
 
@@ -49,18 +49,16 @@ def _blocks(units: DataFrame, keys: list[str], measures: Sequence[str]) -> DataF
     """Each block's ``profiles``, each ending in its count, and its ``place`` in ``sizes``."""
     profiles = store(units.groupBy(*keys, F.array(*measures).alias("profile")).count())
     widths = profiles.groupBy(keys).agg(F.ceil(F.count("*") / PROFILES_PER_BLOCK).alias("width"))
-    dealt = balanced_join(profiles, widths.where("width > 1"), keys, "left").withColumn(
-        "block", F.pmod(F.xxhash64("profile"), F.coalesce("width", F.lit(1)))
-    )
+    wide = broadcast_if_few(store(widths.where("width > 1")))
+    block = F.pmod(F.xxhash64("profile"), F.coalesce("width", F.lit(1))).alias("block")
     counted = F.sort_array(F.collect_list(F.array_append("profile", F.col("count"))))
-    blocks = dealt.groupBy(*keys, "block").agg(F.flatten(counted).alias("profiles"))
-    layouts = (
-        dealt.groupBy(*keys, "block")
-        .agg(F.sum("count").alias("size"))
-        .groupBy(keys)
-        .agg(F.sort_array(F.collect_list(F.struct("block", "size"))).alias("layout"))
+    blocks = store(
+        profiles.join(wide, keys, "left")
+        .groupBy(*keys, block)
+        .agg(F.flatten(counted).alias("profiles"), F.sum("count").alias("size"))
     )
-    return blocks.join(layouts, keys).select(
+    layout = F.sort_array(F.collect_list(F.struct("block", "size"))).alias("layout")
+    return balanced_join(blocks, blocks.groupBy(keys).agg(layout), keys).select(
         *keys,
         "profiles",
         F.col("layout.size").alias("sizes"),
