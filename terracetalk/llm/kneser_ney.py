@@ -174,11 +174,13 @@ def _joined_totals(texts: DataFrame, ratios: GramTable) -> DataFrame:
     """
     vocabulary = _vocabulary(texts.select("text", F.lit(False).alias("toxic")))
     unseen = ratios.rows.select(F.col("gram").alias("context"), F.col("value").alias("unseen"))
+    # All words begin with one blank context. A known gram needs none, and goes by its word instead.
+    context = F.when(F.col("value").isNull(), _context()).otherwise(F.col("word_id").cast("string"))
     sums = (
         _word_grams(vocabulary, ratios.order)
         .join(ratios.rows, "gram", "left")
-        .select("word_id", "value", _context().alias("context"))
-        .join(unseen, "context")
+        .select("word_id", "value", context.alias("context"))
+        .join(unseen, "context", "left")
         .groupBy("word_id")
         .agg(F.sum(F.coalesce("value", "unseen")).alias("ratio"))
     )
@@ -324,7 +326,10 @@ def _class_counts(grams: DataFrame, by_class: DataFrame, shares: dict[str, float
 
 
 def _with_backoff(counts: DataFrame, grams: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """Add each gram's ``backoff`` probability under the shared lower orders."""
+    """Add each gram's ``backoff`` probability under the shared lower orders.
+
+    Each order is joined to the next lower one, so no key has more rows than there are letters.
+    """
     order, discount = smoothing.order, smoothing.discount
     continuations = store(
         grams.select(_suffixes(range(2, order + 1)).alias("longer"))
@@ -337,25 +342,18 @@ def _with_backoff(counts: DataFrame, grams: DataFrame, smoothing: Smoothing) ->
     contexts = continuations.groupBy("context").agg(
         F.sum("count").alias("total"), F.count("*").alias("kinds")
     )
-    level = F.struct(
-        F.length("gram").alias("length"),
-        ((F.col("count") - discount) / F.col("total")).alias("kept"),
-        (discount * F.col("kinds") / F.col("total")).alias("passed_on"),
-    )
-    levels = balanced_join(continuations, contexts, "context").select(
-        F.col("gram").alias("suffix"), level.alias("level")
-    )
-    interpolated = F.aggregate(
-        F.sort_array(F.collect_list("level")),
-        F.lit(1 / (alphabet + 1)),
-        lambda lower, level: level["kept"] + level["passed_on"] * lower,
-    )
-    return (
-        counts.withColumn("suffix", _suffixes(range(1, order)))
-        .join(levels, "suffix")
-        .groupBy(*counts.columns)
-        .agg(interpolated.alias("backoff"))
-    )
+    kept = ((F.col("count") - discount) / F.col("total")).alias("kept")
+    passed_on = (discount * F.col("kinds") / F.col("total")).alias("passed_on")
+    suffix = F.substring("gram", 2, order).alias("suffix")
+    levels = balanced_join(continuations, contexts, "context")
+    levels = store(levels.select("gram", suffix, kept, passed_on))
+    uniform = [("", 1 / (alphabet + 1))]
+    lower = parameter_table(grams.sparkSession, uniform, "suffix string, backoff double")
+    interpolated = F.col("kept") + F.col("passed_on") * F.col("backoff")
+    for length in range(1, order):
+        level = levels.where(F.length("gram") == length).join(lower, "suffix")
+        lower = level.select("gram", interpolated).toDF("suffix", "backoff")
+    return counts.select("*", suffix).join(lower, "suffix")
 
 
 def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
