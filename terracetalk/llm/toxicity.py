@@ -1,16 +1,20 @@
 """Toxicity scores from the likelihoods of a toxic and an ordinary language model.
 
 A text's evidence is its toxic less its ordinary log likelihood (see
-:mod:`terracetalk.llm.kneser_ney`), divided by its length. A logistic curve, fitted to the labelled
-texts, turns that into a probability.
+:mod:`terracetalk.llm.kneser_ney`), divided by its length. A logistic curve turns that into a
+probability. Models overrate the texts that they have counted, so the curve is fitted out of fold:
+to the evidence that labelled texts get from models counted without them.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terracetalk.concurrency import side_by_side
 from terracetalk.llm.batches import plain_text
 from terracetalk.llm.examples import distinct_examples
 from terracetalk.llm.kneser_ney import (
@@ -21,6 +25,7 @@ from terracetalk.llm.kneser_ney import (
     with_log_ratio,
 )
 from terracetalk.operators.joins import broadcast_if_few
+from terracetalk.storage.scratch import working_tables
 
 # Added to every text's length, so that one ambiguous word does not condemn a short text.
 PRIOR_WORDS = 50
@@ -31,6 +36,26 @@ EVIDENCE_RANGE = 5.0
 CURVE_PRIORS = (200.0, 10.0)
 NEWTON_STEPS = 100
 
+# The number of texts for each step of the evidence and each label.
+Histogram = list[tuple[float, bool, int]]
+
+
+@dataclass(frozen=True)
+class Folds:
+    """Examples are dealt into ``count`` folds by a hash of their text.
+
+    Judging a fold takes a pair of models of its own. The curve has only two parameters, so no more
+    folds are judged than it takes to reach ``enough_texts``.
+    """
+
+    count: int = 3
+    enough_texts: int = 5000
+
+    def judged(self, examples: int) -> range:
+        if self.count < 2 or self.enough_texts < 1:
+            raise ValueError("the curve needs at least two folds and one text")
+        return range(min(self.count, ceil(self.count * self.enough_texts / max(examples, 1))))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -46,13 +71,15 @@ def train_toxicity(
     labels: DataFrame,
     smoothing: Smoothing = Smoothing(),
     few: int = FEW_ENTRIES,
+    folds: Folds = Folds(),
 ) -> ToxicityModel:
     """Learn from all documents whose ``doc_id`` has a ``toxic`` label, 0 or 1, in ``labels``.
 
     Null labels and ids are ignored. Copies and near copies of a text count as one example of their
-    label. Without examples of both classes, every text gets the share of toxic examples as its
-    score, and without any examples a score near zero. Tables of more than ``few`` n-grams are
-    joined instead of being copied to the tasks, which changes no score.
+    label. Without examples of both classes, or if no fold tells anything about another, every text
+    gets the share of toxic examples as its score, and without any examples a score near zero.
+    Tables of more than ``few`` n-grams are joined instead of being copied to the tasks, which
+    changes no score. The models that are returned count the examples of all ``folds``.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     labelled = documents.select("doc_id", plain_text().alias("text")).join(
@@ -60,13 +87,14 @@ def train_toxicity(
     )
     examples = distinct_examples(labelled, "toxic")
 
-    log_ratios = fit_log_ratios(examples, smoothing, few)
-    evidence = F.greatest(F.least(_evidence("sums"), F.lit(EVIDENCE_RANGE)), F.lit(-EVIDENCE_RANGE))
-    steps = with_log_ratio(examples, log_ratios, "sums").select(
-        F.round(evidence / EVIDENCE_STEP).alias("step"), "toxic"
-    )
-    histogram = sorted(steps.groupBy("step", "toxic").count().collect())
-    return ToxicityModel(log_ratios, *_fit_curve(histogram))
+    fold = F.pmod(F.xxhash64("text"), folds.count)
+    tasks = {
+        f"toxicity_fold_{number}": partial(_judge_fold, examples, fold == number, smoothing, few)
+        for number in folds.judged(examples.count())
+    }
+    judged = side_by_side(examples.sparkSession, tasks).values()
+    histogram = sorted(row for future in judged for row in future.result())
+    return ToxicityModel(fit_log_ratios(examples, smoothing, few), *_fit_curve(histogram))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -85,8 +113,21 @@ def _evidence(sums: str) -> Column:
     return F.col(sums)["ratio"] / (F.col(sums)["words"] + PRIOR_WORDS)
 
 
-def _fit_curve(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:
-    """Logistic regression by Newton's method, with one more ordinary text of no evidence."""
+def _judge_fold(examples: DataFrame, in_fold: Column, smoothing: Smoothing, few: int) -> Histogram:
+    """The evidence of a fold's texts, under models of all the other examples."""
+    evidence = F.greatest(F.least(_evidence("sums"), F.lit(EVIDENCE_RANGE)), F.lit(-EVIDENCE_RANGE))
+    with working_tables(examples.sparkSession):
+        log_ratios = fit_log_ratios(examples.where(~in_fold), smoothing, few)
+        summed = with_log_ratio(examples.where(in_fold), log_ratios, "sums")
+        return summed.groupBy(F.round(evidence / EVIDENCE_STEP), "toxic").count().collect()
+
+
+def _fit_curve(histogram: Histogram) -> tuple[float, float]:
+    """Logistic regression by Newton's method, with one more ordinary text of no evidence.
+
+    A few examples can make the curve fall by chance, which would condemn the cleanest texts. It is
+    then made flat.
+    """
     steps, toxic, counts = np.array([*histogram, (0, False, 1)], float).T
     features = np.stack([steps * EVIDENCE_STEP, np.ones_like(steps)])
     penalty = np.diag(1 / np.square(CURVE_PRIORS))
@@ -103,4 +144,6 @@ def _fit_curve(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:
         curvature = features * (counts * chances * (1 - chances)) @ features.T + penalty
         step = np.linalg.solve(curvature, gradient)
         weights = min((weights - step / 4**power for power in range(6)), key=loss)
+    if weights[0] < 0 and steps.any():
+        return _fit_curve([(0, label, count) for _, label, count in histogram])
     return float(weights[0]), float(weights[1])

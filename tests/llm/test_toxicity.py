@@ -10,7 +10,7 @@ import pytest
 from terracetalk.llm.examples import distinct_examples
 from terracetalk.llm.kneser_ney import Smoothing, fit_log_ratios
 from terracetalk.llm.queries import toxicity_scores
-from terracetalk.llm.toxicity import train_toxicity, with_toxicity
+from terracetalk.llm.toxicity import Folds, train_toxicity, with_toxicity
 from terracetalk.sources.literals import parameter_table
 from tests.llm.corpus import INSULTS, documents, prose, with_clashing_columns
 from tests.support import physical_plan, source_rows
@@ -104,6 +104,25 @@ def test_an_insult_counts_more_with_each_of_its_first_examples(spark):
     assert never < 0.5 <= thrice
 
 
+def test_words_that_only_one_example_holds_give_no_confidence(spark):
+    # Every text has random words of its own, made up for the test, so its label cannot be learned.
+    chance = random.Random(11)
+    texts = [
+        " ".join(["".join(chance.choices("bcdfghjklm", k=8)) for _ in range(5)] * 10)
+        for _ in range(240)
+    ]
+    labels = labels_of(spark, [(key, int(key % 6 == 0)) for key in range(240)])
+    scores = scores_of(spark, train_toxicity(documents(spark, enumerate(texts)), labels), [""])
+    assert scores == [pytest.approx(1 / 6, abs=0.05)]
+
+
+def test_only_as_many_folds_are_judged_as_the_curve_needs():
+    judged = [len(Folds(3, 100).judged(examples)) for examples in (0, 149, 150, 300, 10**12)]
+    assert judged == [3, 3, 2, 1, 1]
+    with pytest.raises(ValueError, match="two folds"):
+        Folds(1).judged(10)
+
+
 def test_a_long_table_keeps_every_gram_and_context(spark):
     # The words are random characters, made up for the test.
     chance = random.Random(7)
@@ -188,3 +207,10 @@ def test_held_out_sample_documents(spark, medium_source):
     outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     assert outcomes[1, 1] >= 3 * outcomes[1, 0]
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
+
+
+def test_a_few_dozen_labels_are_enough_for_held_out_documents(spark, small_source):
+    labels = {key: toxic for key, _, toxic in source_rows(small_source, "labels")}
+    rows = toxicity_scores(spark, small_source).where("held_out").collect()
+    outcomes = {(labels[row.doc_id], row.predicted) for row in rows if row.doc_id in labels}
+    assert outcomes == {(0, 0), (1, 1)}
