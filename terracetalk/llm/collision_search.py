@@ -5,8 +5,12 @@ query in a projection if it lies in a window around the query's own value. Near
 often, so only those that reach a threshold have their true distance measured. The windows widen
 with the search radius, which stands in for hashing anew with wider buckets, until the radius covers
 the k-th neighbour. That distance is shared from shard to shard (see :mod:`terracetalk.llm.tiles`).
+
+Collisions are counted for many queries at once. A window is held as one bit per vector, and the
+windows of all projections are added up bit by bit, 64 vectors to a machine word.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -18,7 +22,13 @@ from pyspark.sql import functions as F
 
 from terracetalk.llm.tiles import Hits, Method, Tile, Tiling, finite_vectors, search_in_tiles
 
-QUERIES_PER_PASS = 256
+QUERIES_PER_PASS = 128
+# Each sorted array is cut into this many steps, and a window is widened to whole ones.
+WINDOW_STEPS = 256
+# Once the k-th distance has a bound, the radius skips ahead to this many growths below it.
+GROWTHS_BELOW_BOUND = 2
+# That bound comes from the vectors that collide most, this many for each neighbour wanted.
+LEADERS_PER_NEIGHBOUR = 4
 # Windows are widened by this share of a query's length, so that its copies survive rounding.
 ROUNDING_MARGIN = 1e-12
 
@@ -75,53 +85,94 @@ def nearest_neighbours(
 
 
 class SortedProjections:
-    """For each direction, the rows of a shard in the order of their projected ``values``."""
+    """Each direction's sorted ``values``, and as bits the shard's rows ``before`` each step."""
 
     def __init__(self, vectors: np.ndarray, hashing: Hashing) -> None:
         self.directions = hashing.directions(vectors.shape[1])
-        projected = self.directions @ vectors.T
-        self.rows = np.argsort(projected, axis=1)
-        self.values = np.take_along_axis(projected, self.rows, axis=1)
+        self.step = ceil(len(vectors) / WINDOW_STEPS)
+        self.values = self.directions @ vectors.T
+        self.before = np.zeros((len(self.values), WINDOW_STEPS + 1, ceil(len(vectors) / 64)), "<u8")
+        next_steps = (np.arange(len(vectors)) // self.step + 1) * self.before.shape[2]
+        for values, before in zip(self.values, self.before):
+            rows = np.argsort(values)
+            values[:] = values[rows]
+            np.add.at(before.ravel(), next_steps + (rows >> 6), 1 << (rows & 63).astype(np.uint64))
+            np.bitwise_or.accumulate(before, out=before)
 
     def positions(self, targets: np.ndarray, side: str) -> np.ndarray:
         """Where ``targets``, a row for each query, fall in each of the sorted arrays."""
         found = [values.searchsorted(own, side) for values, own in zip(self.values, targets.T)]
         return np.stack(found, axis=1)
 
-    def rows_between(self, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
-        ranges = zip(self.rows, starts.tolist(), stops.tolist())
-        return [rows[start:stop] for rows, start, stop in ranges]
+    def collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """For each query and vector, how many of the windows from ``lows`` to ``highs`` hold it."""
+        starts = self.positions(lows, "left") // self.step
+        stops = -(-self.positions(highs, "right") // self.step)
+        ends = zip(self.before, starts.T, stops.T)
+        digits = _add_bits(before[stop] ^ before[start] for before, start, stop in ends)
+        projections, vectors = self.values.shape
+        counts = np.zeros((len(lows), vectors), np.min_scalar_type(projections))
+        for digit in reversed(digits):
+            counts += counts
+            counts += np.unpackbits(digit.view(np.uint8), 1, vectors, "little")
+        return counts
+
+
+def _add_bits(addends: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """How many ``addends`` have each bit set, as binary digits from the lowest.
+
+    An addend waits at its digit for a second one, so that a full adder takes in both at once.
+    """
+    digits, waiting = [], {}
+
+    def add(bits: np.ndarray, place: int) -> None:
+        while place in waiting:
+            other, digit = waiting.pop(place), digits[place]
+            odd = bits ^ other
+            digits[place] = digit ^ odd
+            bits, place = bits & other | digit & odd, place + 1
+        if place == len(digits):
+            digits.append(bits)
+        else:
+            waiting[place] = bits
+
+    for addend in addends:
+        add(addend, 0)
+    while waiting:
+        add(np.zeros_like(digits[0]), min(waiting))
+    return digits
 
 
 class Probe:
-    """One query's windows, collision counts and verified neighbours in one shard."""
+    """One query's radius and verified neighbours in one shard."""
 
-    def __init__(self, tile: Tile, query_row: int, centres: np.ndarray, radius: float) -> None:
+    def __init__(self, tile: Tile, query_row: int, radius: float) -> None:
         self.tile, self.query_row, self.radius = tile, query_row, radius
-        self.starts = self.stops = centres
-        self.collisions = np.zeros(len(tile.ids), np.int64)
         self.unverified = tile.ids != tile.query_ids[query_row]
         self.rows, self.distances = np.empty(0, np.int64), np.empty(0)
         self.to_beat = tile.shared_scores[query_row]
 
-    def widen(self, index: SortedProjections, starts: np.ndarray, stops: np.ndarray) -> None:
-        """Count the collisions in the parts of the windows that are new."""
-        new = index.rows_between(starts, self.starts) + index.rows_between(self.stops, stops)
-        self.collisions += np.bincount(np.concatenate(new), minlength=len(self.collisions))
-        self.starts, self.stops = starts, stops
+    def widen(self, growth: float) -> None:
+        ahead = self.to_beat / growth**GROWTHS_BELOW_BOUND if np.isfinite(self.to_beat) else 0
+        self.radius = min(max(self.radius * growth, ahead), self.to_beat)
 
-    def verify(self, threshold: int, k: int) -> None:
-        """Measure the vectors at the threshold, and in any case the ``k`` that collide most.
+    def verify(self, collisions: np.ndarray, threshold: int, k: int) -> None:
+        """Measure the vectors at the threshold and, before the last radius, those next to it.
 
         Those bound the k-th distance early, so that the radius does not grow far beyond it.
         """
-        counts = np.where(self.unverified, self.collisions, -1)
-        counts[np.argpartition(counts, -min(k, len(counts)))[-k:]] = threshold
-        frequent = np.flatnonzero(self.unverified & (counts >= threshold))
+        chosen = collisions >= threshold
+        if self.radius < self.to_beat:
+            counts = (collisions * self.unverified).astype(np.int32)
+            leaders = min(LEADERS_PER_NEIGHBOUR * k, len(counts))
+            chosen[np.argpartition(counts, -leaders)[-leaders:]] = True
+        frequent = np.flatnonzero(chosen & self.unverified)
         self.unverified[frequent] = False
-        differences = self.tile.vectors[frequent] - self.tile.queries[self.query_row]
+        differences = self.tile.vectors.take(frequent, axis=0)
+        differences -= self.tile.queries[self.query_row]
+        squares = np.einsum("ij,ij->i", differences, differences)
         rows = np.append(self.rows, frequent)
-        distances = np.append(self.distances, np.linalg.norm(differences, axis=1))
+        distances = np.append(self.distances, np.sqrt(squares))
         best = np.lexsort((rows, distances))[:k]
         best = best[distances[best] <= self.to_beat]
         self.rows, self.distances = rows[best], distances[best]
@@ -151,18 +202,16 @@ def run_probes(
     margins = np.maximum(ROUNDING_MARGIN * np.linalg.norm(queries, axis=1), np.finfo(float).tiny)
     centres = index.positions(projected, "left")
     radii = np.where(np.isfinite(shared), shared, _first_radii(index, projected, centres, k))
-    probes = [Probe(tile, *start) for start in zip(query_rows, centres, np.maximum(radii, margins))]
+    probes = [Probe(tile, *start) for start in zip(query_rows, np.maximum(radii, margins))]
     threshold, active = hashing.threshold(), list(range(len(probes)))
     while active:
         reach = hashing.half_width * np.array([probes[n].radius for n in active]) + margins[active]
-        starts = index.positions(projected[active] - reach[:, None], "left")
-        stops = index.positions(projected[active] + reach[:, None], "right")
-        for number, own_starts, own_stops in zip(active, starts, stops):
-            probes[number].widen(index, own_starts, own_stops)
-            probes[number].verify(threshold, k)
+        windows = projected[active] - reach[:, None], projected[active] + reach[:, None]
+        for number, collisions in zip(active, index.collisions(*windows)):
+            probes[number].verify(collisions, threshold, k)
         active = [number for number in active if probes[number].is_open()]
-        for probe in (probes[number] for number in active):
-            probe.radius = min(probe.radius * hashing.growth, probe.to_beat)
+        for number in active:
+            probes[number].widen(hashing.growth)
     return probes
 
 

@@ -111,6 +111,24 @@ def test_few_vectors_reach_the_collision_threshold():
     assert np.mean([~probe.unverified for probe in probes]) < 0.1
 
 
+@pytest.mark.parametrize(("count", "projections"), [(1, 1), (65, 6), (128, 128), (1000, 300)])
+def test_collisions_equal_a_plain_count_over_whole_steps(count, projections):
+    chance = np.random.default_rng(5)
+    points = chance.standard_normal((count, 7))
+    index = SortedProjections(points, Hashing(projections=projections))
+    reach = np.array([[0], [0.3], [2], [np.inf]])
+    centres = chance.standard_normal((len(reach), projections))
+    lows, highs = centres - reach, centres + reach
+
+    values = index.directions @ points.T
+    steps = values.argsort().argsort() // index.step
+    first = np.floor((values < lows[..., None]).sum(axis=2, keepdims=True) / index.step)
+    beyond = np.ceil((values <= highs[..., None]).sum(axis=2, keepdims=True) / index.step)
+    found = index.collisions(lows, highs)
+    assert (found == ((first <= steps) & (steps < beyond)).sum(axis=1)).all()
+    assert (found >= ((lows[..., None] <= values) & (values <= highs[..., None])).sum(axis=1)).all()
+
+
 def test_odd_vectors(spark):
     table = with_clashing_columns(vectors(spark, ODD_VECTORS), "score", "shard", "query_id")
     asked = table.where("vec_id not in (2, 3, 4) or vec_id is null")
