@@ -22,10 +22,12 @@ from terracetalk.schemas import REPORT_COLUMNS, REQUESTS, WINDOW_BOUNDS
 from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.files import Folder
+from terracetalk.storage.publishing import Draft, is_published, publish
 from terracetalk.storage.report_files import CSV_DIALECT
 from terracetalk.storage.scratch import fresh_folder, materialize
 
 SIZES = ("row_count", "team_count", "total_mentions")
+REPORTS, STATUS = "reports", "status"
 
 
 def requested_run_status(
@@ -40,27 +42,40 @@ def requested_run_status(
     as JSON lines. A request fails with the reason ``unknown_league``, ``bad_cutoff_hour`` or, if
     its report could not be made, ``report_error``. Equal requests share one computation. Lineups
     come from the ``lineups`` table, or from one CSV file per league in ``lineup_paths``.
+
+    A batch is finished once ``status`` has its marker, which also lists the ``report_parts``. A
+    stopped batch is made anew by the same call, and a finished one is refused.
     """
     tables = open_tables(spark, source)
     tables.verify([REQUESTS])
     folder = Folder(spark, output_dir or fresh_folder(spark, "requested-reports"))
-    if folder.exists("reports") or folder.exists("status"):
-        raise FileExistsError(f"{folder.path} already holds a batch of reports")
+    draft = _draft_reports(folder)
 
     requests = _validate(tables.requests)
     specs = _distinct_specs(requests)
     requests = requests.join(spec_table(spark, specs), ["league", *WINDOW_BOUNDS], "left")
-    results = _run_reports(tables, requests, specs, folder, lineup_paths)
+    results = _run_reports(tables, requests, specs, draft, lineup_paths)
     outcomes = materialize(_outcomes(requests, results))
 
     # Spark writes no file for a request without rows, so its header is written as its only row.
     header = (F.lit(name).alias(name) for name in REPORT_COLUMNS)
     empty = outcomes.where(F.col("status") == WARNING).select("request_id", *header)
-    _write_by_request(empty, folder, header="false")
-    outcomes.write.json(folder / "status", ignoreNullFields=False)
+    _write_by_request(empty, draft, header="false")
+    writer = outcomes.write.format("json").options(ignoreNullFields=False)
+    publish(writer, folder, STATUS, lambda: {"report_parts": draft.parts()})
     return outcomes.drop("error")
 
 
+def _draft_reports(folder: Folder) -> Draft:
+    """Take over what a stopped batch has left, but neither a finished one nor others' files."""
+    if is_published(folder, STATUS):
+        raise FileExistsError(f"{folder.path} already holds a batch of reports")
+    for name, own in ((REPORTS, "request_id="), (STATUS, "part-")):
+        if not all(entry.startswith((own, "_", ".")) for entry in folder.names(name)):
+            raise FileExistsError(f"{folder / name} holds files that no batch has written")
+    return Draft(folder, REPORTS)
+
+
 def _validate(requests: DataFrame) -> DataFrame:
     """Add each request's window, or the ``reason`` why it cannot be run and the ``fault``."""
     unknown_league = ~F.coalesce(F.col("league").isin(*LEAGUES), F.lit(False))
@@ -84,7 +99,7 @@ def _run_reports(
     tables: Tables,
     requests: DataFrame,
     specs: Sequence[ReportSpec],
-    folder: Folder,
+    draft: Draft,
     lineup_paths: LineupPaths,
 ) -> DataFrame:
     """Write the reports. Returns the sizes of those with rows and the error of each failed one."""
@@ -94,7 +109,7 @@ def _run_reports(
         tables.verify(report_tables(lineup_paths))
         reports = materialize(build_reports(tables, batch, rosters.of(leagues_of(batch))))
         requested = reports.join(requests.select("request_id", "report"), "report")
-        _write_by_request(requested.orderBy("request_id", *report_order()), folder)
+        _write_by_request(requested.orderBy("request_id", *report_order()), draft)
         sizes = F.count("*"), F.count_distinct("team_name"), F.sum("total_mentions")
         results.append(reports.groupBy("report").agg(*sizes).toDF("report", *SIZES))
 
@@ -108,9 +123,9 @@ def _run_reports(
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), results)
 
 
-def _write_by_request(rows: DataFrame, folder: Folder, **options: str) -> None:
+def _write_by_request(rows: DataFrame, draft: Draft, **options: str) -> None:
     writer = rows.select("request_id", *REPORT_COLUMNS).write.partitionBy("request_id")
-    writer.options(**CSV_DIALECT | options).csv(folder / "reports", mode="append")
+    draft.add(writer.format("csv").options(**CSV_DIALECT | options))
 
 
 def _outcomes(requests: DataFrame, results: DataFrame) -> DataFrame:

@@ -23,22 +23,51 @@ def is_published(folder: Folder, name: str) -> bool:
     return folder.exists(f"{name}/{MARKER}")
 
 
+class Draft:
+    """The unfinished subfolder ``name``, which any number of writes can fill.
+
+    What a stopped attempt has left there is first set aside, file by file, and so is what a failed
+    write leaves. A finished folder is never touched.
+    """
+
+    def __init__(self, folder: Folder, name: str) -> None:
+        if is_published(folder, name) or folder.is_file(name):
+            raise FileExistsError(f"{folder / name} already exists")
+        self.folder, self.name = folder, name
+        self._set_aside(folder.files_below(name))
+
+    def add(self, writer: DataFrameWriter) -> None:
+        earlier = set(self.parts())
+        try:
+            writer.options(**_WITHOUT_MARKER).save(self.folder / self.name, mode="append")
+        except Exception:
+            self._set_aside([f"{self.name}/{part}" for part in self.parts() if part not in earlier])
+            raise
+
+    def parts(self, below: str = "") -> list[str]:
+        """The files that a reader sees, by their paths within the subfolder."""
+        if self.folder.is_file(f"{self.name}{below}"):
+            return [below.removeprefix("/")]
+        entries = self.folder.names(f"{self.name}{below}")
+        visible = (entry for entry in entries if not entry.startswith(("_", ".")))
+        return [part for entry in visible for part in self.parts(f"{below}/{entry}")]
+
+    def _set_aside(self, files: list[str]) -> None:
+        attic = f"{ABANDONED}/{uuid.uuid4().hex}"
+        for file in files:
+            self.folder.rename(file, f"{attic}/{file}")
+
+
 def publish(
     writer: DataFrameWriter, folder: Folder, name: str, describe: Callable[[], dict] = dict
 ) -> dict:
-    """Write the subfolder ``name``, and then its marker: the ``parts`` and what ``describe`` says.
+    """Write the :class:`Draft` ``name``, then its marker: the ``parts`` and what ``describe`` says.
 
-    What a stopped attempt has left there is first set aside, file by file. A finished folder is
-    never touched. Returns the marker's content.
+    Returns the marker's content.
     """
-    if is_published(folder, name) or folder.is_file(name):
-        raise FileExistsError(f"{folder / name} already exists")
-    attic = f"{ABANDONED}/{uuid.uuid4().hex}"
-    for leftover in folder.files_below(name):
-        folder.rename(leftover, f"{attic}/{leftover}")
-    writer.options(**_WITHOUT_MARKER).save(folder / name, mode="append")
-    parts = [part for part in folder.names(name) if not part.startswith(("_", "."))]
-    marker = {**describe(), "parts": parts}
+    draft = Draft(folder, name)
+    draft.add(writer)
+    marker = {**describe(), "parts": draft.parts()}
     folder.write_text(f"{name}/{MARKER}", json.dumps(marker))
     return marker
 

@@ -6,22 +6,25 @@ from threading import Barrier
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from terracetalk.concurrency import side_by_side
 from terracetalk.jobs import daily
 from terracetalk.jobs.archive import load_report_archive
 from terracetalk.jobs.league import league_report
+from terracetalk.jobs.requests import requested_run_status
 from terracetalk.operators import activity
 from terracetalk.operators.activity import ObservedActivity
 from terracetalk.sources.literals import parameter_table
 from terracetalk.storage.files import Folder
 from terracetalk.storage.publishing import ABANDONED, MARKER, written_once
 from terracetalk.storage.report_files import read_report_ledger
-from tests.samples import RUN_TIME, TRAILING
+from tests.samples import RUN_TIME, TRAILING, golden_tables
 from tests.support import (
     Stopped,
     assert_same_rows,
+    files_in,
     read_report,
     rows_of,
     run_sql,
@@ -72,6 +75,61 @@ def test_a_league_report_is_completed_once(spark, golden_source, tmp_path):
         league_report(*arguments)
 
 
+@pytest.fixture(scope="module")
+def three_requests(make_source):
+    """Two reports of two rows each, and an empty one."""
+    requests = [
+        (1, "bundesliga", None, "cumulative", RUN_TIME, 9),
+        (2, "bundesliga", None, "trailing_24h", RUN_TIME, 9),
+        (3, "champions_league", None, "trailing_24h", RUN_TIME, 9),
+    ]
+    return make_source(**golden_tables() | {"report_requests": requests})
+
+
+def requested_sizes(output):
+    return [len(read_report(folder)) for folder in sorted(output.glob("reports/request_id=*"))]
+
+
+def test_a_stopped_batch_of_requests_is_completed_once(spark, three_requests, tmp_path):
+    arguments = spark, three_requests, str(tmp_path)
+    with pytest.raises(Stopped), stopping_before_file(MARKER):
+        requested_run_status(*arguments)
+    assert requested_sizes(tmp_path) == [2, 2, 0] and not list(tmp_path.rglob(MARKER))
+
+    requested_run_status(*arguments)
+    assert requested_sizes(tmp_path) == [2, 2, 0]
+    assert spark.read.json(str(tmp_path / "status")).count() == 3
+    listed = json.loads((tmp_path / "status" / MARKER).read_text())["report_parts"]
+    assert {tmp_path / "reports" / part for part in listed} == set(tmp_path.glob("reports/*/*.csv"))
+    finished = files_in(tmp_path)
+    with pytest.raises(FileExistsError, match="already holds"):
+        requested_run_status(*arguments)
+    assert files_in(tmp_path) == finished
+
+
+def test_requests_retried_after_a_failed_commit_have_each_row_once(spark, three_requests, tmp_path):
+    save, failures = DataFrameWriter.save, [OSError("the store went away during the commit")]
+
+    def fail_after_the_first_write(writer, *arguments, **options):
+        save(writer, *arguments, **options)
+        if failures:
+            raise failures.pop()
+
+    with mock.patch.object(DataFrameWriter, "save", fail_after_the_first_write):
+        outcomes = requested_run_status(spark, three_requests, str(tmp_path))
+    assert [row.status for row in sorted(outcomes.collect())] == ["OK", "OK", "WARNING"]
+    assert requested_sizes(tmp_path) == [2, 2, 0] and not failures
+
+
+def test_a_batch_of_requests_leaves_others_files_alone(spark, three_requests, tmp_path):
+    (tmp_path / "reports").mkdir()
+    (tmp_path / "reports" / "budget.csv").write_text("kept")
+    before = files_in(tmp_path)
+    with pytest.raises(FileExistsError, match="no batch has written"):
+        requested_run_status(spark, three_requests, str(tmp_path))
+    assert files_in(tmp_path) == before
+
+
 def test_tasks_that_a_killed_job_had_committed_are_not_taken_over(spark, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/ids/_temporary/0/task_202401290000_0001_m_000000")
     ids = written_once(spark, Folder(spark, str(tmp_path)), "ids", lambda: spark.range(2))
