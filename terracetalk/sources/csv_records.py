@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terracetalk.functions.csv_text import ends_in_quotes, split_cells
 from terracetalk.sources.literals import parameter_table
-from terracetalk.storage.scratch import materialize
+from terracetalk.storage.scratch import store
 
 
 def assemble_records(lines: DataFrame, separator: str) -> tuple[DataFrame, bool]:
@@ -19,7 +19,7 @@ def assemble_records(lines: DataFrame, separator: str) -> tuple[DataFrame, bool]
     ``lines`` is one file, read as text that is split at line feeds. A carriage return at the end of
     a record is dropped. Empty lines and a last record that never ends are left out.
     """
-    traced = materialize(_with_quoting(lines, separator))
+    traced = store(_with_quoting(lines, separator))
     starts, complete, cut_off = _block_starts(traced)
     record_no = F.col("first_record") + F.get("courses", "begins_open")["ended_before"]
     parts = F.sort_array(F.collect_list(F.struct("block", "serial", "value")))
@@ -33,7 +33,7 @@ def assemble_records(lines: DataFrame, separator: str) -> tuple[DataFrame, bool]
         .where(F.col("record") != "")
         .select("record_no", split_cells(F.col("record"), separator).alias("cells"))
     )
-    return materialize(records), cut_off
+    return store(records), cut_off
 
 
 def _with_quoting(lines: DataFrame, separator: str) -> DataFrame:

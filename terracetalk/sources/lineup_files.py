@@ -4,17 +4,20 @@ A file is one row of a table, so any number of files is checked and read in para
 shuffle, and a bad file affects no other. A league's whole lineup on disk is read record by record.
 """
 
+from itertools import accumulate
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terracetalk.functions.csv_text import cell_text, has_open_quote, split_records
 from terracetalk.functions.text import is_present, name_key
 from terracetalk.leagues import LEAGUES, league_named
-from terracetalk.operators.ordering import with_position
 from terracetalk.sources.csv_records import assemble_records
 
 OK = "ok"
+# The records of a file on disk are checked and numbered in stretches of this length.
+RECORDS_PER_STRETCH = 250_000
 
 # Header names accepted for each required column where its own name is absent.
 HEADER_ALIASES = {
@@ -81,20 +84,24 @@ def scan_lineup_csv(spark: SparkSession, path: str, league: str) -> DataFrame:
     first = records.orderBy("record_no").limit(1).withColumn("league", F.lit(known.name))
     layout = _with_status(first.withColumn("records", F.array("cells"))).first()
     status = layout.status if layout else "malformed" if cut_off else "empty"
-    if status == OK and (cut_off or records.where(F.size("cells") > len(layout.header)).take(1)):
-        status = "malformed"
     if status != OK:
         raise LineupFileError(f"lineup file {path} is rejected: {status}")
 
     pairs = records.where(F.col("record_no") > layout.record_no).select(
         "record_no",
+        F.floor(F.col("record_no") / RECORDS_PER_STRETCH).alias("stretch"),
+        (F.size("cells") > len(layout.header)).alias("too_wide"),
         cell_text(F.get("cells", layout.team_places[0])).alias("team_name"),
         cell_text(F.get("cells", layout.player_places[0])).alias("player_name"),
     )
-    listings = pairs.where(is_present(F.col("team_name")) & is_present(F.col("player_name")))
-    lineup = with_position(listings, ["record_no"], "row_no").select(
+    complete = is_present(F.col("team_name")) & is_present(F.col("player_name"))
+    stretches = pairs.groupBy("stretch").agg(F.count_if(complete), F.max("too_wide")).collect()
+    if cut_off or any(too_wide for _, _, too_wide in stretches):
+        raise LineupFileError(f"lineup file {path} is rejected: malformed")
+
+    lineup = pairs.where(complete).select(
         F.lit(0).cast("long").alias("file_id"),
-        "row_no",
+        _row_no({stretch: listings for stretch, listings, _ in stretches}).alias("row_no"),
         F.lit(known.name).alias("league"),
         "team_name",
         "player_name",
@@ -104,6 +111,14 @@ def scan_lineup_csv(spark: SparkSession, path: str, league: str) -> DataFrame:
     return lineup.withColumn("line_no", F.struct("file_id", "row_no"))
 
 
+def _row_no(listings: dict[int, int]) -> Column:
+    """A listing's place in its file, from the number of ``listings`` in each ``stretch``."""
+    sizes = (listings.get(stretch, 0) for stretch in range(max(listings, default=0)))
+    before = F.lit(list(accumulate(sizes, initial=0))).cast("array<long>")
+    within = F.row_number().over(Window.partitionBy("stretch").orderBy("record_no"))
+    return F.get(before, F.col("stretch").cast("int")) + within
+
+
 def _with_status(files: DataFrame) -> DataFrame:
     """Add the ``header`` of each file's ``records``, its columns' places and the ``status``."""
     return (

@@ -12,6 +12,7 @@ from terracetalk.functions.text import MISSING_VALUE_TOKENS
 from terracetalk.jobs.league import league_report
 from terracetalk.leagues import LEAGUES
 from terracetalk.plans.lineups import lineup_file_check, load_lineup_files
+from terracetalk.sources import lineup_files
 from terracetalk.sources.lineup_files import LineupFileError, scan_lineup_csv
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.streaming.intake import LineupUpdates, stream_lineup_updates
@@ -129,6 +130,18 @@ def test_a_file_on_disk_is_read_in_blocks(spark, tmp_path, small_blocks):
     assert max(stage.numTasks for stage in stages if stage) >= len(content) // 300 > 10
 
 
+def test_listings_are_numbered_across_stretches_in_few_jobs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lineup_files, "RECORDS_PER_STRETCH", 3)
+    content = "team,player\n" + "a,b\nNA,c\nd,e\n" * 3 + "\n" * 7 + "f,\n" * 6 + "g,h\ni,j\n"
+    (tmp_path / "squad.csv").write_text(content)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    lineup = scan_lineup_csv(spark, str(tmp_path / "squad.csv"), "bundesliga")
+    expected = [(n, *pair) for n, pair in enumerate(read_with_python("bundesliga", content)[2], 1)]
+    assert sorted(rows_of(lineup.select("row_no", "team_name", "player_name"))) == expected
+    assert len(set(tracker.getJobIdsForGroup()) - earlier) <= 14
+
+
 @pytest.mark.parametrize(
     ("content", "status"),
     [
