@@ -22,6 +22,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from terracetalk.operators.joins import balanced_join
 from terracetalk.storage.scratch import store
@@ -31,6 +32,8 @@ BLOCK_BITS = 10
 # The children of one node look it up in this many groups, one for each bit of a long.
 SIBLING_GROUPS = 64
 DIGESTS_PER_BATCH = 10_000
+# Ids that differ only in this many low bits are spelled out together.
+ID_RANGE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -96,9 +99,14 @@ def with_depth(turns: DataFrame, *ties: str) -> DataFrame:
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with ``ends_sha256``, of the ascending, comma-joined ids that end at each.
 
-    SHA-256 cannot be computed in parts, so a node's ids stream through one task, sorted by Spark.
+    SHA-256 cannot be computed in parts. So a node's ids are sorted and spelled out in ranges, all
+    over the cluster, and its one task only hashes the finished texts as they stream by.
     """
-    in_order = trie.endings.repartition("node").sortWithinPartitions("node", "conv_id")
+    is_number = isinstance(trie.endings.schema["conv_id"].dataType, IntegralType)
+    id_range = F.shiftright("conv_id", ID_RANGE_BITS) if is_number else F.col("conv_id")
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    ranges = trie.endings.groupBy("node", id_range.alias("range")).agg(ids.alias("ids"))
+    in_order = ranges.repartition("node").sortWithinPartitions("node", "range").drop("range")
     digests = in_order.mapInArrow(_digest_endings, "node binary, ends_sha256 string")
     return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": sha256().hexdigest()})
 
@@ -241,10 +249,10 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
 def _digest_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[dict]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        for node, endings in groupby(rows, itemgetter(1)):
-            digest = sha256(str(next(endings)[0]).encode())
-            for conv_id, _ in endings:
-                digest.update(f",{conv_id}".encode())
+        for node, ranges in groupby(rows, itemgetter(0)):
+            digest = sha256(next(ranges)[1].encode())
+            for _, ids in ranges:
+                digest.update(f",{ids}".encode())
             yield {"node": node, "ends_sha256": digest.hexdigest()}
 
     finished = digests()

@@ -101,3 +101,15 @@ def test_without_turns(spark):
     assert found_nodes(prefix_trie(nothing)) == []
     ids = spark.range(9, 11).toDF("conv_id")
     assert found_nodes(prefix_trie(nothing, ids)) == plain_trie({9: [], 10: []})
+
+
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_the_ids_of_a_busy_node_are_digested_in_order_across_ranges(spark, id_type):
+    ids = [*range(-3000, 12_000, 7), -(2**63), 2**63 - 1]
+    listed = parameter_table(spark, [(number,) for number in reversed(ids)], "id long")
+    # All conversations are this one turn, which is made up for the test.
+    turn = "0 AS turn", "'user' AS role", "'hello' AS text"
+    trie = prefix_trie(listed.selectExpr(f"CAST(id AS {id_type}) AS conv_id", *turn))
+    in_order = map(str, sorted(ids, key=int if id_type == "long" else str))
+    found = with_ending_digests(trie).where("depth = 1").first().ends_sha256
+    assert found == sha256(",".join(in_order).encode()).hexdigest()
