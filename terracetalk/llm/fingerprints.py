@@ -25,6 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from terracetalk.llm.batches import CHUNK_BYTES, chunk_slices, map_texts, offsets_of, plain_text
 from terracetalk.operators.joins import broadcast_if_few
+from terracetalk.operators.ordering import top_rows
 from terracetalk.storage.scratch import store
 
 CELLS = 12
@@ -106,6 +107,26 @@ def compare_snapshots(old: DataFrame, new: DataFrame, cells: int = CELLS) -> Dat
         cells *= GROWTH
 
 
+def changed_paragraphs(old: DataFrame, new: DataFrame, cells: int = CELLS) -> DataFrame:
+    """Each ``paragraph`` that a ``doc_id`` has lost or gained between two states of a corpus.
+
+    ``change`` is ``removed`` or ``added``, with a row for each repeat of the paragraph that went or
+    came. Only the texts of changed documents are shuffled. Null ids and texts, repeated ids and
+    other columns are treated as in :func:`compare_snapshots`.
+    """
+    differences = compare_snapshots(old, new, cells)
+    paragraph = F.explode(F.arrow_udf(_looked_up, "array<string>")(plain_text(), "digests"))
+
+    def spelled_out(documents: DataFrame, change: str) -> DataFrame:
+        wanted = differences.where(F.size(change) > 0).withColumnRenamed(change, "digests")
+        changed = broadcast_if_few(wanted.select("doc_id"))
+        texts = documents.select("doc_id", "text").join(changed, "doc_id", "left_semi")
+        chosen = top_rows(texts, ["doc_id"], [F.xxhash64("text").desc()], 1).join(wanted, "doc_id")
+        return chosen.select("doc_id", F.lit(change).alias("change"), paragraph.alias("paragraph"))
+
+    return spelled_out(old, "removed").union(spelled_out(new, "added"))
+
+
 def paragraphs_by_digest(text: bytes) -> dict[int, bytes]:
     """The paragraphs of a UTF-8 text under the digests that differences name them by."""
     repeats = Counter(filter(None, map(bytes.strip, text.split(b"\n"))))
@@ -160,6 +181,14 @@ def _by_id(documents: DataFrame, cells: int, name: str) -> DataFrame:
     return with_fingerprint(named, cells).groupBy("doc_id").agg(chosen)
 
 
+def _looked_up(texts: pa.Array, digests: pa.Array) -> pa.Array:
+    paragraphs = [
+        list(map(paragraphs_by_digest(text.as_buffer().to_pybytes()).get, wanted.as_py()))
+        for text, wanted in zip(texts, digests)
+    ]
+    return pa.array(paragraphs, pa.list_(pa.string()))
+
+
 def _digests(entries: np.ndarray) -> np.ndarray:
     return entries[:, _DIGEST_HIGH].astype(np.uint64) << 32 | entries[:, _DIGEST_LOW]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from terracetalk.llm.fingerprints import (
     CELLS,
+    changed_paragraphs,
     compare_snapshots,
     compare_versions,
     fingerprint_difference,
@@ -91,9 +92,26 @@ def test_snapshots_are_sketched_again_until_every_document_peels(spark):
     assert len({row.cells for row in found}) > 1
 
 
+def test_changed_paragraphs_are_spelled_out(spark):
+    pairs = dict(enumerate(ODD_PAIRS[:8] + ODD_PAIRS[9:] + edited_pairs(40, 10)))
+    old = [(key, pair[0]) for key, pair in pairs.items()] + [(-1, "gone"), (None, "no id")]
+    new = [(key, pair[1]) for key, pair in pairs.items()] * 2 + [(-2, "this"), (-2, "that")]
+    sides = (with_clashing_columns(documents(spark, rows), "digests") for rows in (old, new))
+    found = Counter(map(tuple, changed_paragraphs(*sides).collect()))
+
+    expected = Counter([(-1, "removed", "gone")])
+    for key, pair in pairs.items():
+        lines = ((text or "").split("\n") for text in pair)
+        before, after = (Counter(filter(None, map(str.strip, each))) for each in lines)
+        expected.update((key, "removed", line) for line in (before - after).elements())
+        expected.update((key, "added", line) for line in (after - before).elements())
+    assert found in [expected + Counter([(-2, "added", text)]) for text in ("this", "that")]
+
+
 def test_empty_tables_and_unusable_sizes(spark):
     nothing = documents(spark, [])
     assert with_fingerprint(nothing).collect() == []
     assert compare_snapshots(nothing, nothing).collect() == []
+    assert changed_paragraphs(nothing, nothing).collect() == []
     with pytest.raises(ValueError, match="multiple of 3"):
         with_fingerprint(nothing, cells=10)
