@@ -21,14 +21,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from terracetalk.concurrency import side_by_side
 from terracetalk.functions.calendar import utc_date
 from terracetalk.operators.joins import covering_ranges, id_band
-from terracetalk.schemas import ARRIVAL_STAMPS, FACT_TABLES, PARENTS, SOURCE_SCHEMAS, TWEETS
+from terracetalk.schemas import ARRIVAL_STAMPS, FACT_TABLES, LINKS, PARENTS, SOURCE_SCHEMAS, TWEETS
 from terracetalk.sources.literals import parameter_table
-from terracetalk.sources.parquet import NULL_PARTITION
+from terracetalk.sources.partitions import NULL_PARTITION
 from terracetalk.storage.files import Folder
 from terracetalk.windows import MICROSECOND, TimeWindow
 
@@ -36,7 +36,11 @@ VERSIONS = "_versions"
 # Coarse enough that a piece reports at most a few hundred bands, however its ids are scattered.
 BANDS_PER_E_FOLD = 8
 
-_DAY_OF = {table: ARRIVAL_STAMPS[table] for table in FACT_TABLES} | {TWEETS: "tweet_date"}
+DAY_OF = {table: ARRIVAL_STAMPS[table] for table in FACT_TABLES} | {TWEETS: "tweet_date"}
+# The mirror's own tables of the ids that were erased from it.
+TOMBSTONES = {TWEETS: "erased_tweets", LINKS: "erased_links"}
+
+_SCHEMAS = SOURCE_SCHEMAS | dict.fromkeys(TOMBSTONES.values(), StructType().add("id", LongType()))
 
 # The pieces that this process has written, which are the only ones that it may delete.
 _own_pieces: set[str] = set()
@@ -115,7 +119,7 @@ class Mirror:
         return replace(self, pieces=pieces)
 
     def columns(self, spark: SparkSession, table: str) -> list[str]:
-        return SOURCE_SCHEMAS[table].names if table in self.tables else []
+        return _SCHEMAS[table].names if table in self.tables else []
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return self.read_with_places(spark, table).drop("load", "row_day")
@@ -124,7 +128,7 @@ class Mirror:
         """A table with the ``load`` and ``row_day`` of each row's piece."""
         if table not in self.tables:
             raise FileNotFoundError(f"the mirror in {self.path} has no table {table}")
-        schema = StructType(list(SOURCE_SCHEMAS[table]))
+        schema = StructType(list(_SCHEMAS[table]))
         schema.add("load", "string").add("row_day", "string")
         folders = [f"{self.path}/{piece.folder}" for piece in self.pieces if piece.table == table]
         if not folders:
@@ -181,7 +185,7 @@ class Mirror:
 
     def _write(self, table: str, load: str, rows: DataFrame) -> list[Piece]:
         folder = Folder(rows.sparkSession, self.path)
-        day = utc_date(_DAY_OF[table]) if table in _DAY_OF else F.lit(None).cast("date")
+        day = utc_date(DAY_OF[table]) if table in DAY_OF else F.lit(None).cast("date")
         # Rebalancing spreads a large day over many files and gives a small one just one.
         by_day = rows.withColumn("row_day", day).hint("rebalance", "row_day")
         by_day.write.partitionBy("row_day").parquet(folder / f"{table}/load={load}")
@@ -197,7 +201,7 @@ class Mirror:
     def _count_days(self, spark: SparkSession) -> list[DayCount]:
         ids = (
             self.read_with_places(spark, table)
-            .select(F.lit(table), "row_day", SOURCE_SCHEMAS[table].names[0])
+            .select(F.lit(table), "row_day", _SCHEMAS[table].names[0])
             .toDF("table", "day", "id")
             for table in self.tables
         )

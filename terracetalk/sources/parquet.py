@@ -1,38 +1,41 @@
 """Source tables in a folder, each a Parquet file or folder named ``{table}.parquet``."""
 
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import datetime
 from typing import Self
-from zoneinfo import ZoneInfo
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from terracetalk.schemas import SOURCE_SCHEMAS, TWEETS
+from terracetalk.schemas import FACT_TABLES, SOURCE_SCHEMAS, TWEETS
 from terracetalk.sources.literals import parameter_table
+from terracetalk.sources.partitions import TimePartitions, Wanted
 from terracetalk.storage.files import Folder
-from terracetalk.windows import MICROSECOND, TimeWindow
-
-# How Spark and Hive name the partition of a null value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# No time zone is further from UTC than this.
-GREATEST_ZONE_OFFSET = timedelta(hours=14)
+from terracetalk.windows import TimeWindow, as_utc
 
 
 @dataclass(frozen=True)
 class ParquetFolder:
     """A folder of tables, to be read at rest or as streams of the files that land in it.
 
-    The tweets may be partitioned by a ``day_column`` that holds the date of ``tweet_date`` in the
-    time zone ``day_zone``. A query then lists and opens only the days of its windows. If the zone
-    is not given, the days are chosen so that no row is missed in any zone.
+    The tweets may be partitioned by a ``day_column`` that holds the date of ``tweet_date``. A query
+    then lists and opens only the days of its ``windows``. Tweets, links and sentiments may instead
+    be partitioned by an ``arrival_column`` that holds the date of their arrival stamp. A job that
+    asks for the rows that came from ``since`` to ``mark`` then opens only those days.
+
+    Either may name several levels, such as ``year/month/day``. Dates are in the time zone
+    ``day_zone``; see :class:`TimePartitions`.
     """
 
     path: str
     day_column: str = "tweet_day"
     day_zone: str | None = None
     windows: tuple[TimeWindow, ...] = ()
+    arrival_column: str = "arrival_day"
+    since: datetime | None = None
+    mark: datetime | None = None
 
     def location(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
@@ -41,46 +44,52 @@ class ParquetFolder:
         return replace(self, windows=windows)
 
     def columns(self, spark: SparkSession, table: str) -> list[str]:
-        days = self._stored_days(spark) if table == TWEETS else []
-        path = self._day_folder(days[-1]) if days else self.location(table)
-        return spark.read.parquet(path).columns
+        folder = Folder(spark, self.location(table))
+        for layout, _ in self._layouts(table):
+            if partition := layout.last(folder):
+                return spark.read.parquet(folder / layout.path(partition)).columns
+        return spark.read.parquet(folder.path).columns
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        if table == TWEETS and self.windows and (days := self._stored_days(spark)):
-            return self._read_days(spark, list(filter(self._is_needed, days)))
-        return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.location(table))
+        layouts = self._layouts(table)
+        for layout, wanted in layouts:
+            if wanted and layout.below(Folder(spark, self.location(table))):
+                return self._read_partitions(spark, table, layout, wanted)
+        rows = spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.location(table))
+        return rows.drop(*(column for layout, _ in layouts for column in layout.columns))
 
     def read_stream(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
         # A stream refuses the path of a single file, but accepts a glob that matches it.
         glob = f"{self.path}/{{{table}.parquet}}"
         return spark.readStream.schema(SOURCE_SCHEMAS[table]).options(**options).parquet(glob)
 
-    def _day_folder(self, day: str) -> str:
-        return f"{self.location(TWEETS)}/{self.day_column}={day}"
-
-    def _stored_days(self, spark: SparkSession) -> list[str]:
-        names = Folder(spark, self.location(TWEETS)).names_like(f"{self.day_column}=*")
-        return [name.partition("=")[2] for name in names]
-
-    def _is_needed(self, day: str) -> bool:
-        try:
-            stored = date.fromisoformat(day)
-        except ValueError:
-            return day != NULL_PARTITION
-        zone = ZoneInfo(self.day_zone or "UTC")
-        margin = timedelta(0) if self.day_zone else GREATEST_ZONE_OFFSET
-        return any(
-            (window.start - margin).astimezone(zone).date()
-            <= stored
-            <= (window.end - MICROSECOND + margin).astimezone(zone).date()
-            for window in self.windows
-        )
-
-    def _read_days(self, spark: SparkSession, days: list[str]) -> DataFrame:
+    def _layouts(self, table: str) -> list[tuple[TimePartitions, Wanted | None]]:
+        """The ways in which a table may be partitioned, each with the times asked for, if any."""
+        by_date = TimePartitions(self.day_column.split("/"), self.day_zone)
+        by_arrival = TimePartitions(self.arrival_column.split("/"), self.day_zone)
+        if by_date.columns[0] == by_arrival.columns[0]:
+            raise ValueError(f"{by_date.columns[0]} cannot stand for both date and arrival")
+        layouts = [(by_date, self._is_dated if self.windows else None)] if table == TWEETS else []
+        if table in FACT_TABLES:
+            layouts.append((by_arrival, self._has_arrived if self.mark else None))
+        return layouts
+
+    def _is_dated(self, first: datetime, last: datetime) -> bool:
+        return any(first < window.end and window.start <= last for window in self.windows)
+
+    def _has_arrived(self, first: datetime, last: datetime) -> bool:
+        return first < as_utc(self.mark) and (self.since is None or as_utc(self.since) <= last)
+
+    def _read_partitions(
+        self, spark: SparkSession, table: str, layout: TimePartitions, wanted: Wanted
+    ) -> DataFrame:
         """A partition filter alone would still have Spark list the files of every day first."""
-        schema, base = SOURCE_SCHEMAS[TWEETS], self.location(TWEETS)
-        if not days:
+        schema, folder = SOURCE_SCHEMAS[table], Folder(spark, self.location(table))
+        if not (partitions := layout.chosen(folder, wanted)):
             return parameter_table(spark, [], schema)
-        reader = spark.read.schema(StructType(list(schema)).add(self.day_column, "string"))
-        rows = reader.option("basePath", base).parquet(*map(self._day_folder, days))
-        return rows.where(F.col(self.day_column).isin(days)).drop(self.day_column)
+        levels = (StructField(column, StringType()) for column in layout.columns)
+        reader = spark.read.schema(StructType([*schema, *levels])).option("basePath", folder.path)
+        rows = reader.parquet(*(folder / layout.path(partition) for partition in partitions))
+        for column, values in zip(layout.columns, zip(*partitions)):
+            rows = rows.where(F.col(column).isin(sorted(set(map(unquote, values)))))
+        return rows.select(*schema.names)

@@ -203,7 +203,7 @@ class Tables:
             if table in frames:
                 frames[table] = frames[table].where(arrived)
         known = replace(self, frames=frames, _filters=tuple(filters))
-        if isinstance(store, Database):
+        if isinstance(store, Database | ParquetFolder):
             return replace(known, store=replace(store, since=since, mark=time), _opened={})
         return known
 
