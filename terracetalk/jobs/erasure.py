@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from terracetalk.functions.labels import has_negative_counter
 from terracetalk.jobs.backfill import backfill_table, partition_of, stored_specs
+from terracetalk.jobs.tombstones import new_tombstones
 from terracetalk.operators.joins import balanced_join
 from terracetalk.operators.reduction import matching_rows
 from terracetalk.operators.window_totals import window_totals
@@ -61,8 +62,8 @@ def erase_tweets(
 
     The pieces of the mirror that held erased rows are replaced. The library deletes only files that
     the same process wrote, so the summary lists any older ones as ``folders_to_delete``. Until they
-    are deleted, erased rows remain on disk, though no reader of the mirror sees them. Rows of these
-    tweets that a later sync brings need an erasure of their own.
+    are deleted, erased rows remain on disk, though no reader of the mirror sees them. The mirror
+    keeps the erased ids, so that no later sync or repair brings these tweets back.
     """
     folder = Folder(spark, output_dir)
     if not folder.exists(SUMMARY):
@@ -149,7 +150,8 @@ class _Erasure:
             self.reports.replace(unchanged.union(restated.select(*unchanged.columns)), partitions)
 
     def _rewrite(self, pieces: list[Piece]) -> None:
-        old, kept = replace(self.mirror, pieces=pieces), {}
+        old = replace(self.mirror, pieces=pieces)
+        kept = new_tombstones(self.mirror, {TWEETS: self.tweet_ids, LINKS: self.link_ids})
         for table in {piece.table for piece in pieces}:
             rows = old.read(self.spark, table)
             kept[table] = balanced_join(rows, *self._keys(table), "left_anti").select(*rows.columns)

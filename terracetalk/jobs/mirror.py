@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terracetalk.jobs.daily import daily_report_run
 from terracetalk.jobs.rosters import LineupPaths
+from terracetalk.jobs.tombstones import without_erased
 from terracetalk.schemas import FACT_TABLES, LINEUPS, MENTION_TABLES
 from terracetalk.sources.literals import parameter_table
-from terracetalk.sources.mirror import Mirror
+from terracetalk.sources.mirror import TOMBSTONES, Mirror
 from terracetalk.sources.tables import Source, SourceError, open_tables
-from terracetalk.storage.scratch import fresh_folder
+from terracetalk.storage.scratch import fresh_folder, working_tables
 from terracetalk.windows import CUTOFF_HOUR, as_utc
 
 log = logging.getLogger(__name__)
@@ -28,10 +29,11 @@ def sync_mirror(spark: SparkSession, source: Source, mirror_dir: str, mark: date
 
     Only the tweets, links and sentiments stamped since the previous mark are fetched, and they are
     stored unchanged. The entities are replaced, as are the lineups if the source has them. A sync
-    that is stopped leaves the previous version, and the next one makes up for it.
+    that is stopped leaves the previous version, and the next one makes up for it. Rows of tweets
+    that were erased from the mirror are left out.
 
-    The source must be complete up to ``mark``: a row that gets an earlier stamp later on, or that
-    is edited in place, is not noticed. A mark that a database has not yet reached is refused.
+    A row that gets an earlier stamp later on, or that is edited in place, is noticed only by
+    :mod:`terracetalk.jobs.repair`. A mark that a database has not yet reached is refused.
     """
     mirror, mark = Mirror.latest(spark, mirror_dir), as_utc(mark)
     if mirror.mark is not None and mark <= mirror.mark:
@@ -41,11 +43,13 @@ def sync_mirror(spark: SparkSession, source: Source, mirror_dir: str, mark: date
     if tables.reached_mark(mark) < mark:
         raise SourceError(f"rows stamped before {mark} may still arrive, and would be missed")
     copied = (*MENTION_TABLES, *filter(tables.has, [LINEUPS]))
-    if stale := set(mirror.tables).difference(copied):
+    if stale := set(mirror.tables).difference(copied, TOMBSTONES.values()):
         log.warning("the source no longer has %s, so the earlier copy stays", ", ".join(stale))
     fresh = tables.as_known_at(mark, since=mirror.mark)
     replaced = (p for p in mirror.pieces if p.table in copied and p.table not in FACT_TABLES)
-    return mirror.publish(spark, {table: fresh.declared(table) for table in copied}, replaced, mark)
+    with working_tables(spark):
+        added = without_erased(mirror, {table: fresh.declared(table) for table in copied})
+        return mirror.publish(spark, added, replaced, mark)
 
 
 def source_mirror_sync(
