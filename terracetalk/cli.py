@@ -18,6 +18,7 @@ from terracetalk.jobs.facts import mention_fact_table
 from terracetalk.jobs.history import report_history_upsert
 from terracetalk.jobs.league import league_report
 from terracetalk.jobs.mirror import source_mirror_sync
+from terracetalk.jobs.repair import repair_mirror
 from terracetalk.jobs.requests import requested_run_status
 from terracetalk.jobs.rollup import incremental_daily_rollup
 from terracetalk.jobs.run_status import read_run_statuses
@@ -45,6 +46,9 @@ log = logging.getLogger(__name__)
 # Spark JDBC options that are taken from the environment, to keep them off the command line.
 CREDENTIAL_VARIABLES = {"user": "TERRACETALK_DB_USER", "password": "TERRACETALK_DB_PASSWORD"}
 
+# The options that say how a folder's tables are partitioned.
+LAYOUT_SETTINGS = ("day_column", "arrival_column", "day_zone")
+
 STREAM_JOBS = {
     "buzz-sessions": BuzzSessions,
     "hourly-mentions": HourlyMentions,
@@ -69,9 +73,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["window"] = TimeWindow(options.pop("start"), options.pop("end"))
     if "lineup" in options:
         options["lineup_paths"] = dict(options.pop("lineup"))
-    if layout := {name: options.pop(name) for name in options.keys() & {"day_column", "day_zone"}}:
+    if layout := {name: options.pop(name) for name in options.keys() & LAYOUT_SETTINGS}:
         if not isinstance(options["source"], str):
-            parser.error("--day-column and --day-zone describe a folder, not a database")
+            parser.error("partition columns and --day-zone describe a folder, not a database")
         options["source"] = ParquetFolder(options["source"], **layout)
     try:
         result = job(spark or build_session(), **options)
@@ -98,6 +102,10 @@ def _mirror(spark: SparkSession, mark: datetime, **options) -> DataFrame:
     return source_mirror_sync(spark, marks=[mark], **options)
 
 
+def _repair(spark: SparkSession, output_dir: str, **options) -> DataFrame:
+    return repair_mirror(spark, mirror_dir=output_dir, **options)
+
+
 def _erase(spark: SparkSession, tweet_ids: str, **options) -> DataFrame:
     listed = spark.read.csv(tweet_ids, "tweet_id long", mode="FAILFAST")
     return erase_tweets(spark, listed, **options)
@@ -160,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         "--source": {"type": _source, "required": True, "help": "folder of tables, or JDBC URL"},
         "--output-dir": {"required": True},
         "--day-column": {**unset, "help": "the source's partition column for the tweets' dates"},
+        "--arrival-column": {**unset, "help": "its partition column for the dates of arrival"},
         "--day-zone": {**unset, "help": "the time zone of those dates"},
         "--archive-dir": {"required": True},
         "--mirror-dir": {"required": True},
@@ -178,13 +187,14 @@ def _parser() -> argparse.ArgumentParser:
         "--end": {**instant, "required": True},
         "--first-day": {**day, "required": True},
         "--last-day": {**day, "required": True},
+        "--from-day": {**day, "help": "leave earlier days as they are"},
         "--day": {**day, "help": "replace only this day"},
     }
 
     def command(name: str, job: Callable, purpose: str, options: str) -> None:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(job=job)
-        layout = ("--day-column", "--day-zone") if "--source" in options else ()
+        layout = ("--day-column", "--arrival-column", "--day-zone") if "--source" in options else ()
         for option in (*options.split(), *layout, "--output-dir"):
             subparser.add_argument(option, **known_options[option])
 
@@ -203,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", source_window_extract, "copy what a window needs", f"--source {window}")
     command("league-extract", league_source_extract, "copy a league's rows", "--source --league")
     command("mirror", _mirror, "bring a mirror of the source up to a mark", "--source --mark")
+    command("repair", _repair, "mend the days on which a mirror has drifted", "--source --from-day")
     command("bucket", bucketed_source_copy, "copy the source into buckets", "--source --buckets")
     command("erase", _erase, "erase tweets from a mirror", "--tweet-ids --mirror-dir --reports-dir")
     command("audit", source_integrity_audit, "set bad source rows aside", "--source")
