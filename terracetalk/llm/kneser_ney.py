@@ -10,15 +10,15 @@ Tables of n-grams grow with the examples, and are stored whole. Tasks get a copy
 shows it to be small. A longer one is joined to the distinct words, with the same results.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.llm.batches import (
@@ -34,8 +34,7 @@ from terracetalk.operators.ordering import top_rows
 from terracetalk.sources.literals import parameter_table
 from terracetalk.storage.scratch import store
 
-CLASSES = ("toxic", "ordinary")
-# The most entries of a table that is copied to every task, at 16 bytes each.
+# The most entries of a table that is copied to every task: 8 bytes, and 8 for each pair of models.
 FEW_ENTRIES = 1_000_000
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,18 +65,18 @@ class GramLookup:
     keys: np.ndarray
     values: np.ndarray
 
-    def of_grams(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The value of each n-gram of the words, and its word."""
+    def places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each n-gram of the words, its place in ``values`` and its word."""
         windows, real, owners = gram_windows(words, self.order)
         keys, grams = np.unique(_hash_rows(windows)[real], return_inverse=True)
         at = find_sorted(self.keys, keys)[grams]
         unseen = at == len(self.keys)
         at[unseen] = find_sorted(self.keys, _hash_rows(windows[real[unseen], :-1]))
-        return self.values[at], owners
+        return at, owners
 
     def of_words(self, words: pa.Array) -> np.ndarray:
-        values, owners = self.of_grams(words)
-        return np.bincount(owners, values, len(words))
+        at, owners = self.places(words)
+        return np.bincount(owners, self.values[at], len(words))
 
 
 @dataclass(frozen=True)
@@ -93,6 +92,25 @@ class GramTable:
     lookup: GramLookup | None
 
 
+@dataclass(frozen=True)
+class _Pair:
+    """The names of the columns that belong to one pair of models."""
+
+    toxic: str
+    ordinary: str
+    pooled: str
+    backoff: str
+    value: str
+
+    @classmethod
+    def numbered(cls, number: int) -> "_Pair":
+        return cls(*(f"{field.name}_{number}" for field in fields(cls)))
+
+    @property
+    def classes(self) -> tuple[str, str]:
+        return self.toxic, self.ordinary
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct lower-case runs of letters, and the word and the text of each occurrence."""
     letters = [lower_letters(text).tobytes().decode("utf-32-le") for text in texts.to_pylist()]
@@ -118,19 +136,49 @@ def fit_log_ratios(
 
     All ``examples``, a ``text`` and a boolean ``toxic``, are counted. A word counts once in a text.
     """
+    return fit_subsets(examples, [F.lit(True)], smoothing, few)[0]
+
+
+def fit_subsets(
+    examples: DataFrame,
+    subsets: Sequence[Column],
+    smoothing: Smoothing = Smoothing(),
+    few: int = FEW_ENTRIES,
+) -> list[GramTable]:
+    """:func:`fit_log_ratios` for the examples that meet each of a few conditions, all at once.
+
+    Each subset has its own columns in the same tables, so it adds no job and no shuffle. Its words
+    score as if it had been fitted alone. A subset that lacks a class gets an empty table.
+    """
     if smoothing.order < 2 or not 0 < smoothing.discount < 1:
         raise ValueError("the order must be at least 2, and the discount between 0 and 1")
-    as_table = partial(_gram_table, order=smoothing.order, few=few)
-    vocabulary = _vocabulary(examples)
-    totals = vocabulary.agg(*(F.sum(name).alias(name) for name in CLASSES)).first().asDict()
-    if not all(totals.values()):
-        return as_table(parameter_table(examples.sparkSession, [], "gram string, value double"))
-    shares = {name: total / sum(totals.values()) for name, total in totals.items()}
-
-    grams = store(_gram_counts(vocabulary, smoothing.order))
-    weighted = _weighted(vocabulary, as_table(_gram_weights(grams, shares, smoothing)))
-    counts = _class_counts(grams, store(_gram_counts(weighted, smoothing.order)), shares)
-    return as_table(_log_ratios(store(_with_backoff(counts, grams, smoothing)), smoothing))
+    order, toxic = smoothing.order, F.col("toxic")
+    asked, members = list(map(_Pair.numbered, range(len(subsets)))), {}
+    for pair, subset in zip(asked, subsets):
+        members |= {pair.toxic: subset & toxic, pair.ordinary: subset & ~toxic}
+    vocabulary = _vocabulary(examples, members)
+    totals = vocabulary.agg(*_sums(members)).first()
+    pairs = [pair for pair in asked if totals[pair.toxic] and totals[pair.ordinary]]
+    tables = dict.fromkeys(asked, _empty_table(examples.sparkSession, order, few))
+    if not pairs:
+        return list(tables.values())
+    shares = {
+        name: totals[name] / (totals[pair.toxic] + totals[pair.ordinary])
+        for pair in pairs
+        for name in pair.classes
+    }
+
+    grams = store(_gram_counts(vocabulary, list(shares), order))
+    weights = store(grams.select("gram", *(_gram_weight(p, shares, smoothing) for p in pairs)))
+    weighted = _weighted(vocabulary, weights, pairs, order, few)
+    counts = _class_counts(grams, store(_gram_counts(weighted, list(shares), order)), pairs, shares)
+    counts = store(_with_backoff(counts, grams, pairs, smoothing))
+    ratios = store(_log_ratios(counts, pairs, smoothing))
+    lookups = _lookups(ratios, order, few)
+    for pair in pairs:
+        rows = ratios.select("gram", F.col(pair.value).alias("value"))
+        tables[pair] = GramTable(order, rows, few, lookups.get(pair.value))
+    return list(tables.values())
 
 
 def with_log_ratio(rows: DataFrame, ratios: GramTable, name: str) -> DataFrame:
@@ -145,15 +193,23 @@ def with_log_ratio(rows: DataFrame, ratios: GramTable, name: str) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _gram_table(rows: DataFrame, order: int, few: int) -> GramTable:
-    rows = store(rows)
+def _empty_table(spark: SparkSession, order: int, few: int) -> GramTable:
+    rows = parameter_table(spark, [], "gram string, value double")
+    return GramTable(order, rows, few, GramLookup(order, np.empty(0, np.uint64), np.zeros(1)))
+
+
+def _lookups(rows: DataFrame, order: int, few: int) -> dict[str, GramLookup]:
+    """A lookup for each column beside ``gram``, with shared keys; none beyond ``few`` rows."""
     if rows.count() > few:
-        return GramTable(order, rows, few, None)
+        return {}
     table = rows.toArrow()
-    keys = _hash_strings(table["gram"].to_pylist())
-    by_key = np.argsort(keys)
-    values = np.append(table["value"].to_numpy()[by_key], 0)
-    return GramTable(order, rows, few, GramLookup(order, keys[by_key], values))
+    hashes = _hash_strings(table["gram"].to_pylist())
+    by_key = np.argsort(hashes)
+    keys = hashes[by_key]
+    return {
+        name: GramLookup(order, keys, np.append(table[name].to_numpy()[by_key], 0))
+        for name in rows.drop("gram").columns
+    }
 
 
 def _text_totals(lookup: GramLookup, texts: pa.Array) -> pa.Array:
@@ -172,7 +228,7 @@ def _joined_totals(texts: DataFrame, ratios: GramTable) -> DataFrame:
     No more than ``few`` words can each make up one in ``few`` uses. Tasks add those up themselves,
     and only the uses of the other words are shuffled.
     """
-    vocabulary = _vocabulary(texts.select("text", F.lit(False).alias("toxic")))
+    vocabulary = _vocabulary(texts, {"uses": F.lit(True)})
     unseen = ratios.rows.select(F.col("gram").alias("context"), F.col("value").alias("unseen"))
     # All words begin with one blank context. A known gram needs none, and goes by its word instead.
     context = F.when(F.col("value").isNull(), _context()).otherwise(F.col("word_id").cast("string"))
@@ -184,8 +240,7 @@ def _joined_totals(texts: DataFrame, ratios: GramTable) -> DataFrame:
         .groupBy("word_id")
         .agg(F.sum(F.coalesce("value", "unseen")).alias("ratio"))
     )
-    words = vocabulary.select("word_id", "word", F.col("ordinary").alias("uses"))
-    scored = store(words.join(sums, "word_id", "left").fillna(0, "ratio"))
+    scored = store(vocabulary.join(sums, "word_id", "left").fillna(0, "ratio"))
     (uses,) = scored.agg(F.zeroifnull(F.sum("uses"))).first()
     common = scored.where(F.col("uses") * ratios.few >= uses).select("word", "ratio").toArrow()
 
@@ -226,25 +281,32 @@ def _hash_strings(strings: list[str]) -> np.ndarray:
     return _hash_rows(padded.reshape(-1, width))
 
 
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in CLASSES))
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _columns(names: Iterable[str], kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
 
 
-def _vocabulary(examples: DataFrame) -> DataFrame:
-    """Each ``word`` with a ``word_id`` and the number of texts of each class that hold it."""
-    words = examples.mapInArrow(_count_words, "word string, toxic long, ordinary long")
-    return store(_summed(words, "word").withColumn("word_id", F.monotonically_increasing_id()))
+def _vocabulary(texts: DataFrame, members: dict[str, Column]) -> DataFrame:
+    """Each ``word`` with a ``word_id`` and, for each of ``members``, the texts that hold it."""
+    flags = (F.coalesce(member, F.lit(False)).alias(name) for name, member in members.items())
+    layout = f"word string, {_columns(members, 'long')}"
+    words = texts.select("text", *flags).mapInArrow(_count_words, layout).groupBy("word")
+    return store(words.agg(*_sums(members)).withColumn("word_id", F.monotonically_increasing_id()))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        _, *names = batch.column_names
         for rows in text_slices(batch["text"]):
             vocabulary, words, owners = split_words(batch["text"][rows])
             uses = np.sort(owners * len(vocabulary) + words)
             owners, words = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(vocabulary))
-            toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[owners]
-            counts = [np.bincount(words[own], minlength=len(vocabulary)) for own in (toxic, ~toxic)]
-            yield pa.record_batch([vocabulary, *counts], ["word", *CLASSES]).filter(sum(counts) > 0)
+            flags = (batch[name][rows].to_numpy(zero_copy_only=False)[owners] for name in names)
+            counts = [np.bincount(words[own], minlength=len(vocabulary)) for own in flags]
+            yield pa.record_batch([vocabulary, *counts], ["word", *names]).filter(sum(counts) > 0)
 
 
 def _spelled(windows: np.ndarray) -> pa.Array:
@@ -263,48 +325,55 @@ def _word_grams(vocabulary: DataFrame, order: int) -> DataFrame:
     return vocabulary.select("word_id", "word").mapInArrow(spell, "word_id long, gram string")
 
 
-def _gram_counts(vocabulary: DataFrame, order: int) -> DataFrame:
-    """Each ``gram``'s count by class."""
-    spell, layout = partial(_count_grams, order=order), "gram string, toxic double, ordinary double"
-    return _summed(vocabulary.select("word", *CLASSES).mapInArrow(spell, layout), "gram")
+def _gram_counts(vocabulary: DataFrame, names: list[str], order: int) -> DataFrame:
+    """Each ``gram``'s sums of its words' counts in the columns ``names``."""
+    spell, layout = partial(_count_grams, order=order), f"gram string, {_columns(names, 'double')}"
+    grams = vocabulary.select("word", *names).mapInArrow(spell, layout)
+    return grams.groupBy("gram").agg(*_sums(names))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        _, *names = batch.column_names
         windows, real, owners = gram_windows(batch["word"], order)
         keys = _hash_rows(windows)[real]
         _, firsts, grams = np.unique(keys, return_index=True, return_inverse=True)
-        counts = [np.bincount(grams, batch[name].to_numpy()[owners]) for name in CLASSES]
-        yield pa.record_batch([_spelled(windows[real[firsts]]), *counts], ["gram", *CLASSES])
+        counts = [np.bincount(grams, batch[name].to_numpy()[owners]) for name in names]
+        yield pa.record_batch([_spelled(windows[real[firsts]]), *counts], ["gram", *names])
 
 
-def _weighted(vocabulary: DataFrame, weights: GramTable) -> DataFrame:
+def _weighted(
+    vocabulary: DataFrame, weights: DataFrame, pairs: list[_Pair], order: int, few: int
+) -> DataFrame:
     """Each word's class counts, times the greatest weight among its n-grams."""
-    lookup = weights.lookup
+    names, lookups = [pair.value for pair in pairs], _lookups(weights, order, few)
 
     def greatest(words: pa.Array) -> pa.Array:
-        values, owners = lookup.of_grams(words)
-        return pa.array(np.maximum.reduceat(values, np.flatnonzero(np.diff(owners, prepend=-1))))
-
-    if lookup is not None:
-        words = vocabulary.withColumn("weight", F.arrow_udf(greatest, "double")("word"))
+        at, owners = lookups[names[0]].places(words)
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        maxima = [np.maximum.reduceat(lookups[name].values[at], starts) for name in names]
+        return pa.StructArray.from_arrays(maxima, names)
+
+    if lookups:
+        weight = F.arrow_udf(greatest, _columns(names, "double"))
+        words = vocabulary.withColumn("weight", weight("word"))
     else:
-        grams = _word_grams(vocabulary, weights.order).join(weights.rows, "gram")
-        by_word = grams.groupBy("word_id").agg(F.max("value").alias("weight"))
-        words = vocabulary.join(by_word, "word_id")
+        by_word = _word_grams(vocabulary, order).join(weights, "gram").groupBy("word_id")
+        weight = F.struct(*(F.max(name).alias(name) for name in names))
+        words = vocabulary.join(by_word.agg(weight.alias("weight")), "word_id")
+    counts = ((F.col(c) * F.col("weight")[p.value]).alias(c) for p in pairs for c in p.classes)
     # Stored, so that no task needs two Python workers at once.
-    return store(words.select("word", *((F.col(c) * F.col("weight")).alias(c) for c in CLASSES)))
+    return store(words.select("word", *counts))
 
 
-def _gram_weights(grams: DataFrame, shares: dict[str, float], smoothing: Smoothing) -> DataFrame:
-    odds = smoothing.lift * shares["toxic"] / shares["ordinary"]
-    both = F.col("toxic") + F.col("ordinary")
-    expected = {"toxic": both * odds / (1 + odds), "ordinary": both / (1 + odds)}
-    evidence = 2 * sum(F.zeroifnull(F.col(c) * F.log(F.col(c) / expected[c])) for c in CLASSES)
-    signed = F.signum(F.col("toxic") - expected["toxic"]) * evidence
+def _gram_weight(pair: _Pair, shares: dict[str, float], smoothing: Smoothing) -> Column:
+    odds = smoothing.lift * shares[pair.toxic] / shares[pair.ordinary]
+    both = F.col(pair.toxic) + F.col(pair.ordinary)
+    expected = {pair.toxic: both * odds / (1 + odds), pair.ordinary: both / (1 + odds)}
+    terms = (F.col(name) * F.log(F.try_divide(name, due)) for name, due in expected.items())
+    signed = F.signum(F.col(pair.toxic) - expected[pair.toxic]) * 2 * sum(map(F.zeroifnull, terms))
     # The statistic is twice a log likelihood ratio.
-    weight = 1 / (1 + F.exp((smoothing.half_evidence - signed) / 2))
-    return grams.select("gram", weight.alias("value"))
+    return (1 / (1 + F.exp((smoothing.half_evidence - signed) / 2))).alias(pair.value)
 
 
 def _context() -> Column:
@@ -315,63 +384,84 @@ def _suffixes(lengths: range) -> Column:
     return F.explode(F.array(*(F.right("gram", F.lit(length)) for length in lengths)))
 
 
-def _class_counts(grams: DataFrame, by_class: DataFrame, shares: dict[str, float]) -> DataFrame:
+def _class_counts(
+    grams: DataFrame, by_class: DataFrame, pairs: list[_Pair], shares: dict[str, float]
+) -> DataFrame:
     """Each model's counts, on the scale of the whole corpus."""
-    pooled = grams.select(
-        "gram", _context().alias("context"), (F.col("toxic") + F.col("ordinary")).alias("pooled")
+    pooled = ((F.col(pair.toxic) + F.col(pair.ordinary)).alias(pair.pooled) for pair in pairs)
+    counts = []
+    for pair in pairs:
+        shared = F.greatest(F.col(pair.pooled) - F.col(pair.toxic) - F.col(pair.ordinary), F.lit(0))
+        counts += ((shared + F.col(name) / shares[name]).alias(name) for name in pair.classes)
+    joined = grams.select("gram", *pooled).join(by_class, "gram")
+    return joined.select("gram", _context().alias("context"), *counts)
+
+
+def _continuations(grams: DataFrame, pairs: list[_Pair], order: int) -> DataFrame:
+    """For each shorter ``gram`` and each pair, the number of letters that it was seen to follow."""
+    names = [pair.backoff for pair in pairs]
+    seen = ((F.col(pair.toxic) + F.col(pair.ordinary) > 0).alias(pair.backoff) for pair in pairs)
+    return (
+        grams.select(_suffixes(range(2, order + 1)).alias("longer"), *seen)
+        .groupBy("longer")
+        .agg(*(F.max(name).alias(name) for name in names))
+        .groupBy(F.substring("longer", 2, order).alias("gram"))
+        .agg(*(F.count_if(name).alias(name) for name in names))
+        .withColumn("context", _context())
     )
-    counts = pooled.join(by_class, "gram")
-    shared = F.greatest(F.col("pooled") - F.col("toxic") - F.col("ordinary"), F.lit(0))
-    return counts.withColumns({name: shared + F.col(name) / shares[name] for name in CLASSES})
 
 
-def _with_backoff(counts: DataFrame, grams: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """Add each gram's ``backoff`` probability under the shared lower orders.
+def _with_backoff(
+    counts: DataFrame, grams: DataFrame, pairs: list[_Pair], smoothing: Smoothing
+) -> DataFrame:
+    """Add each gram's backoff probability under the lower orders that a pair's models share.
 
     Each order is joined to the next lower one, so no key has more rows than there are letters.
     """
-    order, discount = smoothing.order, smoothing.discount
-    continuations = store(
-        grams.select(_suffixes(range(2, order + 1)).alias("longer"))
-        .distinct()
-        .groupBy(F.substring("longer", 2, order).alias("gram"))
-        .count()
-        .withColumn("context", _context())
-    )
-    alphabet = continuations.where(F.col("context") == "").count()
-    contexts = continuations.groupBy("context").agg(
-        F.sum("count").alias("total"), F.count("*").alias("kinds")
-    )
-    kept = ((F.col("count") - discount) / F.col("total")).alias("kept")
-    passed_on = (discount * F.col("kinds") / F.col("total")).alias("passed_on")
+    order, discount, names = smoothing.order, smoothing.discount, [pair.backoff for pair in pairs]
+    continuations = store(_continuations(grams, pairs, order))
+    kinds = [F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in names]
+    totals = (F.sum(name).alias(f"{name}_total") for name in names)
+    alphabets = continuations.where(F.col("context") == "").agg(*kinds).first()
+    contexts = continuations.groupBy("context").agg(*totals, *kinds)
+    terms, interpolated = [], []
+    for name in names:
+        kept = F.try_divide(F.greatest(F.col(name) - discount, F.lit(0)), f"{name}_total")
+        passed_on = F.try_divide(discount * F.col(f"{name}_kinds"), f"{name}_total")
+        terms.append(F.zeroifnull(kept).alias(f"{name}_kept"))
+        terms.append(F.coalesce(passed_on, F.lit(1.0)).alias(f"{name}_passed_on"))
+        interpolated.append(F.col(f"{name}_kept") + F.col(f"{name}_passed_on") * F.col(name))
     suffix = F.substring("gram", 2, order).alias("suffix")
-    levels = balanced_join(continuations, contexts, "context")
-    levels = store(levels.select("gram", suffix, kept, passed_on))
-    uniform = [("", 1 / (alphabet + 1))]
-    lower = parameter_table(grams.sparkSession, uniform, "suffix string, backoff double")
-    interpolated = F.col("kept") + F.col("passed_on") * F.col("backoff")
+    levels = store(balanced_join(continuations, contexts, "context").select("gram", suffix, *terms))
+    uniform = [("", *(1 / (letters + 1) for letters in alphabets))]
+    layout = f"suffix string, {_columns(names, 'double')}"
+    lower = parameter_table(grams.sparkSession, uniform, layout)
     for length in range(1, order):
         level = levels.where(F.length("gram") == length).join(lower, "suffix")
-        lower = level.select("gram", interpolated).toDF("suffix", "backoff")
-    return counts.select("*", suffix).join(lower, "suffix")
+        lower = level.select("gram", *interpolated).toDF("suffix", *names)
+    return counts.select("*", suffix).join(lower, "suffix").drop("suffix")
 
 
-def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
+def _log_ratios(counts: DataFrame, pairs: list[_Pair], smoothing: Smoothing) -> DataFrame:
     """The log ratio of each ``gram``, and of each context for the continuations never seen."""
-    discount = smoothing.discount
+    discount, names = smoothing.discount, [name for pair in pairs for name in pair.classes]
     contexts = counts.groupBy("context").agg(
-        *(F.sum(name).alias(f"{name}_total") for name in CLASSES),
+        *(F.sum(name).alias(f"{name}_total") for name in names),
         # A shrunk count can be less than the discount, and then passes on only what it has.
-        *(F.sum(F.least(name, F.lit(discount))).alias(f"{name}_discounts") for name in CLASSES),
+        *(F.sum(F.least(name, F.lit(discount))).alias(f"{name}_discounts") for name in names),
     )
 
-    def log_probability(name: str) -> Column:
+    def log_probability(name: str, backoff: str) -> Column:
         kept = F.greatest(F.col(name) - discount, F.lit(0))
-        passed_on = F.col(f"{name}_discounts") * F.col("backoff")
-        return F.log(F.coalesce(F.try_divide(kept + passed_on, f"{name}_total"), "backoff"))
+        passed_on = F.col(f"{name}_discounts") * F.col(backoff)
+        return F.log(F.coalesce(F.try_divide(kept + passed_on, f"{name}_total"), backoff))
 
     # The backoff probability of an unseen continuation cancels out of its ratio.
-    unseen = contexts.withColumns({"gram": F.col("context"), "backoff": F.lit(1.0)})
+    certain = {pair.backoff: F.lit(1.0) for pair in pairs}
+    unseen = contexts.withColumns({"gram": F.col("context"), **certain})
     entries = counts.join(contexts, "context").unionByName(unseen, allowMissingColumns=True)
-    ratio = log_probability("toxic") - log_probability("ordinary")
-    return entries.select("gram", ratio.alias("value"))
+    ratios = (
+        log_probability(pair.toxic, pair.backoff) - log_probability(pair.ordinary, pair.backoff)
+        for pair in pairs
+    )
+    return entries.select("gram", *ratios).toDF("gram", *(pair.value for pair in pairs))

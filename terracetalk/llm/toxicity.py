@@ -7,25 +7,23 @@ to the evidence that labelled texts get from models counted without them.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terracetalk.concurrency import side_by_side
 from terracetalk.llm.batches import plain_text
 from terracetalk.llm.examples import distinct_examples
 from terracetalk.llm.kneser_ney import (
     FEW_ENTRIES,
     GramTable,
     Smoothing,
-    fit_log_ratios,
+    fit_subsets,
     with_log_ratio,
 )
 from terracetalk.operators.joins import broadcast_if_few
-from terracetalk.storage.scratch import working_tables
 
 # Added to every text's length, so that one ambiguous word does not condemn a short text.
 PRIOR_WORDS = 50
@@ -88,13 +86,14 @@ def train_toxicity(
     examples = distinct_examples(labelled, "toxic")
 
     fold = F.pmod(F.xxhash64("text"), folds.count)
-    tasks = {
-        f"toxicity_fold_{number}": partial(_judge_fold, examples, fold == number, smoothing, few)
-        for number in folds.judged(examples.count())
-    }
-    judged = side_by_side(examples.sparkSession, tasks).values()
-    histogram = sorted(row for future in judged for row in future.result())
-    return ToxicityModel(fit_log_ratios(examples, smoothing, few), *_fit_curve(histogram))
+    judged = [fold == number for number in folds.judged(examples.count())]
+    subsets = [F.lit(True), *(~in_fold for in_fold in judged)]
+    of_all, *of_others = fit_subsets(examples, subsets, smoothing, few)
+    summed = (
+        with_log_ratio(examples.where(in_fold), log_ratios, "sums")
+        for in_fold, log_ratios in zip(judged, of_others, strict=True)
+    )
+    return ToxicityModel(of_all, *_fit_curve(_histogram(reduce(DataFrame.union, summed))))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,13 +112,9 @@ def _evidence(sums: str) -> Column:
     return F.col(sums)["ratio"] / (F.col(sums)["words"] + PRIOR_WORDS)
 
 
-def _judge_fold(examples: DataFrame, in_fold: Column, smoothing: Smoothing, few: int) -> Histogram:
-    """The evidence of a fold's texts, under models of all the other examples."""
+def _histogram(summed: DataFrame) -> Histogram:
     evidence = F.greatest(F.least(_evidence("sums"), F.lit(EVIDENCE_RANGE)), F.lit(-EVIDENCE_RANGE))
-    with working_tables(examples.sparkSession):
-        log_ratios = fit_log_ratios(examples.where(~in_fold), smoothing, few)
-        summed = with_log_ratio(examples.where(in_fold), log_ratios, "sums")
-        return summed.groupBy(F.round(evidence / EVIDENCE_STEP), "toxic").count().collect()
+    return sorted(summed.groupBy(F.round(evidence / EVIDENCE_STEP), "toxic").count().collect())
 
 
 def _fit_curve(histogram: Histogram) -> tuple[float, float]:

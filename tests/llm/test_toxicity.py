@@ -6,9 +6,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from terracetalk.llm.examples import distinct_examples
-from terracetalk.llm.kneser_ney import Smoothing, fit_log_ratios
+from terracetalk.llm.kneser_ney import Smoothing, fit_log_ratios, fit_subsets
 from terracetalk.llm.queries import toxicity_scores
 from terracetalk.llm.toxicity import Folds, train_toxicity, with_toxicity
 from terracetalk.sources.literals import parameter_table
@@ -116,6 +117,20 @@ def test_words_that_only_one_example_holds_give_no_confidence(spark):
     assert scores == [pytest.approx(1 / 6, abs=0.05)]
 
 
+def test_subsets_that_are_fitted_at_once_score_as_if_fitted_alone(spark):
+    examples = [(*example, n % 5 or None) for n, example in enumerate(labelled_texts(2, 60))]
+    examples.append(("語語 xyzzy", True, None))
+    table = parameter_table(spark, examples, "text string, toxic boolean, part int")
+    own = F.col("part") > 1
+    some, one_class, whole = fit_subsets(table, [own, F.col("toxic"), F.lit(True)])
+
+    words = pa.array({word for text, *_ in examples for word in text.lower().strip(".").split()})
+    alone = fit_log_ratios(table.where(own)).lookup.of_words(words)
+    assert some.lookup.of_words(words) == pytest.approx(alone, abs=1e-9)
+    assert whole.lookup.of_words(words) != pytest.approx(alone, abs=0.1)
+    assert one_class.rows.isEmpty() and not one_class.lookup.of_words(words).any()
+
+
 def test_only_as_many_folds_are_judged_as_the_curve_needs():
     judged = [len(Folds(3, 100).judged(examples)) for examples in (0, 149, 150, 300, 10**12)]
     assert judged == [3, 3, 2, 1, 1]
