@@ -28,9 +28,9 @@ def game_phase_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Mentions, posts, engagement and tone of each watched entity in each phase of each game."""
     tables = open_tables(spark, source)
     watched = tables.watchlists.dropna().distinct()
-    rows = watched.join(tables.entities, "entity_id").withColumn(
-        "phase", F.explode(F.lit(list(PHASES)))
-    )
+    # Watchlists compress so well that Spark would take millions of rows for a table to broadcast.
+    named = watched.hint("merge").join(tables.entities, "entity_id")
+    rows = named.withColumn("phase", F.explode(F.lit(list(PHASES))))
     totals = _phase_totals(tables, watched.select("entity_id", "kickoff_at").distinct())
     return balanced_join(rows, totals, _PHASE_KEYS, "left").select(
         "game_id",
@@ -51,7 +51,8 @@ def _phase_totals(tables: Tables, kickoffs: DataFrame) -> DataFrame:
     """
     tables = tables.during(*_watched_span(kickoffs))
     tweets = _sliced_around(tables.tweets, kickoffs)
-    mentions = join_mentions(tables.about(kickoffs).links, tables.sentiments, tweets)
+    entities = store(kickoffs.select("entity_id").distinct())
+    mentions = join_mentions(tables.about(entities).links, tables.sentiments, tweets)
 
     def day_of(instant: Column) -> Column:
         return floor_divide(instant, micros(DAY))
@@ -67,7 +68,7 @@ def _phase_totals(tables: Tables, kickoffs: DataFrame) -> DataFrame:
     return (
         mention_totals(mentions, *SLICE_KEYS)
         .withColumn("day", day_of(F.col("slice")))
-        .join(phase_days, ["entity_id", "day"])
+        .join(phase_days.hint("merge"), ["entity_id", "day"])
         .where((F.col("slice") >= first) & (F.col("slice") < end))
         .groupBy(*_PHASE_KEYS)
         .agg(*distinct_counts(DISTINCT_COUNTS, first), *sums(ENGAGEMENT_SUMS))

@@ -60,6 +60,22 @@ def test_game_phases_read_only_the_tweets_around_the_games(spark, small_source):
     assert "LessThan(tweet_date" in tweets
 
 
+def test_game_phases_never_broadcast_the_watchlists(spark, awkward_source):
+    def broadcasts(node):
+        if node.nodeName() == "BroadcastExchange":
+            yield node.toString()
+        for index in range(node.children().size()):
+            yield from broadcasts(node.children().apply(index))
+
+    by_estimates_alone = {
+        "spark.sql.autoBroadcastJoinThreshold": "1m",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with sql_settings(spark, by_estimates_alone):
+        plan = game_phase_metrics(spark, awkward_source)._jdf.queryExecution().executedPlan()
+    assert not any("watchlists" in part for part in broadcasts(plan))
+
+
 def test_stray_ids_do_not_widen_a_key_range(spark):
     wanted = spark.range(9000, 9500).union(spark.sql(f"VALUES (-7), (3), ({2**63 - 1}), (NULL)"))
     assert spark.range(-100, 20_000).where(in_key_range(wanted, "id")).count() == 502
