@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from terracetalk.functions.calendar import utc_date
 from terracetalk.models.linear import feature_vector, weighted_sum
 from terracetalk.models.schedule import game_days
+from terracetalk.operators.dealing import dealt, tasks_for
 from terracetalk.operators.entities import active_entities
 from terracetalk.operators.mentions import count_mentions, dated_mentions
 from terracetalk.sources.tables import Source, Tables, open_tables
@@ -53,20 +54,17 @@ def _daily_series(tables: Tables, first_day: date, last_day: date, level_days: i
         return F.zeroifnull(F.sum(actual).over(history.rangeBetween(-days, -1)))
 
     calendar = _calendar(counts, first_day, last_day, level_days)
-    return (
-        active_entities(tables.entities)
-        .select("entity_id", F.inline(calendar))
-        .join(counts, ["entity_id", "day"], "left")
-        .join(game_days(tables), ["entity_id", "day"], "left")
-        .select(
-            "entity_id",
-            "day",
-            "has_game",
-            "steadiness",
-            actual.alias("actual_mentions"),
-            in_last(1).alias("previous_mentions"),
-            (in_last(level_days) * F.col("typical_share")).alias("level"),
-        )
+    days = active_entities(tables.entities).select("entity_id", F.inline(calendar))
+    tasks, keys = tasks_for(tables.spark, days.count()), ["entity_id", "day"]
+    days, talk, games = (dealt(rows, tasks, *keys) for rows in (days, counts, game_days(tables)))
+    series = days.join(talk, keys, "left").join(games, keys, "left")
+    return dealt(series, tasks, "entity_id").select(
+        *keys,
+        "has_game",
+        "steadiness",
+        actual.alias("actual_mentions"),
+        in_last(1).alias("previous_mentions"),
+        (in_last(level_days) * F.col("typical_share")).alias("level"),
     )
 
 

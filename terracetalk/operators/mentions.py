@@ -11,16 +11,17 @@ before it shuffles, and only the last, on a few partial sums, groups by somethin
 entity. Spark prunes the measures that a query does not select.
 """
 
-from collections.abc import Iterable
-from functools import cache
+from collections.abc import Callable, Iterable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terracetalk.functions.exact_sums import joined_sum, part_types, split_for_sum
 from terracetalk.functions.labels import COUNTERS, count_by_sentiment, engagement
+from terracetalk.operators.dealing import dealt, tasks_by_key
 from terracetalk.operators.joins import balanced_join
-from terracetalk.schemas import ENGAGEMENT_SUMS, MENTION_COUNTS
+from terracetalk.schemas import ENGAGEMENT_SUMS, LINKS, MENTION_COUNTS
 from terracetalk.sources.tables import Tables
 from terracetalk.windows import TimeWindow
 
@@ -29,6 +30,8 @@ ROW_SUMS = ("mention_rows", *ENGAGEMENT_SUMS, *CONFIDENCE_SUM, "confidence_rows"
 DISTINCT_COUNTS = (*MENTION_COUNTS, "tweet_count")
 MEASURES = (*DISTINCT_COUNTS, *ROW_SUMS)
 
+Collapse = Callable[[DataFrame], DataFrame]
+
 
 def sums(columns: Iterable[str]) -> list[Column]:
     """Aggregates that add up each of ``columns`` under its own name."""
@@ -71,7 +74,13 @@ def collapse_fetches(tweets: DataFrame, **periods: Column) -> DataFrame:
 
 def join_mentions(links: DataFrame, sentiments: DataFrame, tweets: DataFrame) -> DataFrame:
     """Inner-join links to tweets and then, on the rows that their dates leave, to sentiments."""
-    return balanced_join(links, tweets, "tweet_id").join(sentiments, "link_id")
+    return _with_sentiments(balanced_join(links, tweets, "tweet_id"), sentiments)
+
+
+def _with_sentiments(linked: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """The tasks of this join go on to hold each of their mentions, to tell the distinct ones."""
+    tasks = tasks_by_key(sentiments, "link_id")
+    return dealt(linked, tasks, "link_id").join(dealt(sentiments, tasks, "link_id"), "link_id")
 
 
 def entity_links(tables: Tables) -> DataFrame:
@@ -79,10 +88,24 @@ def entity_links(tables: Tables) -> DataFrame:
     return tables.links.where(F.col("entity_id").isNotNull())
 
 
-def entity_mentions(tables: Tables, tweets: DataFrame) -> DataFrame:
-    """:func:`join_mentions` for the source's links that name an entity."""
-    linked = tables.links_of(tweets).where(F.col("entity_id").isNotNull())
-    return linked.join(tables.sentiments, "link_id")
+def linked_tweets(tables: Tables, fetches: DataFrame, collapse: Collapse) -> DataFrame:
+    """The :func:`entity_links`, joined to the rows that ``collapse`` makes of a tweet's fetches.
+
+    Large tables without a hot tweet are dealt by tweet once, for both the collapse and the join.
+    """
+    ids = tables.read(LINKS).select("tweet_id").union(fetches.select("tweet_id"))
+    if tables.is_bucketed or not (tasks := tasks_by_key(ids, "tweet_id")):
+        return tables.links_of(collapse(fetches)).where(F.col("entity_id").isNotNull())
+    tweets = collapse(dealt(fetches, tasks, "tweet_id"))
+    return dealt(entity_links(tables), tasks, "tweet_id").join(tweets, "tweet_id")
+
+
+def entity_mentions(tables: Tables, fetches: DataFrame, collapse: Collapse) -> DataFrame:
+    """The :func:`linked_tweets` joined to their sentiments."""
+    linked = linked_tweets(tables, fetches, collapse)
+    if tables.is_bucketed:
+        return linked.join(tables.sentiments, "link_id")
+    return _with_sentiments(linked, tables.sentiments)
 
 
 def dated_tweets(tables: Tables) -> DataFrame:
@@ -99,7 +122,7 @@ def dated_mentions(
     """
     if window is not None:
         tables = tables.during(window)
-    return entity_mentions(tables, collapse_fetches(dated_tweets(tables), **periods))
+    return entity_mentions(tables, dated_tweets(tables), partial(collapse_fetches, **periods))
 
 
 def _mention_keys(*keys: str) -> list[str]:

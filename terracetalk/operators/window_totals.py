@@ -120,7 +120,7 @@ class WindowSet:
     def mentions(self, tables: Tables) -> DataFrame:
         """The weighted mention rows that the windows cover, each with its :data:`SLICE_KEYS`."""
         covered = tables.during(*self.spans())
-        return entity_mentions(covered, self.slice_tweets(covered.tweets))
+        return entity_mentions(covered, covered.tweets, self.slice_tweets)
 
     def add_up(self, slice_totals: DataFrame, *further_keys: str) -> DataFrame:
         """Turn totals by :data:`SLICE_KEYS` into :data:`WINDOW_MEASURES` by window and entity."""
