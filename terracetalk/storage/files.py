@@ -7,6 +7,9 @@ from itertools import chain, count
 
 from pyspark.sql import SparkSession
 
+# For tables of ids and times, which Snappy hardly shrinks.
+COMPRESSION = "zstd"
+
 
 class Folder:
     """A folder that the whole cluster can reach. Names are relative to it."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terracetalk.sources.literals import parameter_table
-from terracetalk.storage.files import Folder
+from terracetalk.storage.files import COMPRESSION, Folder
 from terracetalk.storage.scratch import materialize
 
 MAX_FRAGMENTS = 64
@@ -95,11 +95,16 @@ class VersionedTable:
         return [name for (name,) in rows.select(self._partition).distinct().collect()]
 
     def append(
-        self, rows: DataFrame, replacing: Iterable[object] = (), mark: Mark | None = None
+        self,
+        rows: DataFrame,
+        replacing: Iterable[object] = (),
+        mark: Mark | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Add ``rows`` to what is stored, after dropping the partitions in ``replacing``.
 
-        A partition that many appends have fragmented is compacted on the way.
+        A partition that many appends have fragmented is compacted on the way. Rows that lie evenly
+        in their tasks and belong to few partitions can do without the shuffle of a ``rebalance``.
         """
         if self.has_reached(mark):
             return
@@ -108,7 +113,8 @@ class VersionedTable:
         if fragmented := [name for name, folders in kept.items() if len(folders) >= MAX_FRAGMENTS]:
             rows = rows.select(*self.schema.names).union(self.read(fragmented))
             kept |= {name: [] for name in fragmented}
-        grown = {name: kept.get(name, []) + folders for name, folders in self._write(rows).items()}
+        written = self._write(rows, rebalance or bool(fragmented))
+        grown = {name: kept.get(name, []) + folders for name, folders in written.items()}
         self._publish(kept | grown, mark)
 
     def replace(
@@ -139,13 +145,14 @@ class VersionedTable:
             if folder not in used
         ]
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
         update = f"data/{uuid.uuid4().hex}"
         columns = (F.col(column.name).cast(column.dataType) for column in self.schema)
         named = rows.select(*columns, self._partition.alias(_PARTITION))
         # Rebalancing spreads a large partition over many files and gives a small one just one.
-        balanced = named.hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(self._folder / update)
+        balanced = named.hint("rebalance", _PARTITION) if rebalance else named
+        writer = balanced.write.partitionBy(_PARTITION)
+        writer.parquet(self._folder / update, compression=COMPRESSION)
         return {name: [folder] for name, folder in self._partition_folders(update).items()}
 
     def _partition_folders(self, update: str) -> dict[str, str]:

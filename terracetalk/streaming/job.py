@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import SourceError, Tables
-from terracetalk.storage.files import Folder
+from terracetalk.storage.files import COMPRESSION, Folder
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import HOUR
 
@@ -86,7 +86,7 @@ class StreamJob(ABC):
         # of joins, and is read by the main session, where adaptive execution is not turned off.
         with self.folder.workspace() as workspace:
             path = self.folder / f"{workspace}/batch"
-            batch.write.parquet(path)
+            batch.write.parquet(path, compression=COMPRESSION)
             plain = StructType([StructField(field.name, field.dataType) for field in batch.schema])
             staged = self.spark.read.schema(plain).parquet(path)
             if not staged.isEmpty():

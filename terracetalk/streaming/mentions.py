@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import micros, shift, utc_date
-from terracetalk.operators.joins import in_key_range, rows_with_keys_of
+from terracetalk.operators.joins import rows_with_keys_of
+from terracetalk.operators.reduction import is_small, likely_partners
 from terracetalk.schemas import ARRIVAL_STAMPS, FACT_TABLES
 from terracetalk.sources.tables import Source, Tables, join_columns
-from terracetalk.storage.scratch import materialize
+from terracetalk.storage.scratch import materialize, working_tables
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.streaming.job import StreamJob
 from terracetalk.streaming.redelivery import days_within
@@ -64,13 +65,16 @@ class MentionJoin(StreamJob):
         return reduce(union, (feeds.tweets, feeds.links, feeds.sentiments))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.mentions.append(self._new_mentions(batch, self._earlier_rows(batch)), mark=number)
+        # A batch spans few days, so a large one fills its files without being shuffled by day.
+        append = partial(VersionedTable.append, mark=number, rebalance=is_small(batch))
+        with working_tables(self.spark):
+            append(self.mentions, self._new_mentions(batch, self._earlier_rows(batch)))
 
         first_day = self._first_day_in_reach(self.held.read().unionByName(batch))
         expired = set(self.held.partitions) - set(self.held.partitions_from(first_day))
         waits = _arrival_day() >= F.lit(first_day) if first_day > date.min else F.lit(True)
-        self.released.append(self.held.read(expired).unionByName(batch.where(~waits)), mark=number)
-        self.held.append(batch.where(waits), replacing=expired, mark=number)
+        append(self.released, self.held.read(expired).unionByName(batch.where(~waits)))
+        append(self.held, batch.where(waits), replacing=expired)
 
     def result(self) -> DataFrame:
         return self.mentions.read()
@@ -88,11 +92,12 @@ class MentionJoin(StreamJob):
             rows_with_keys_of(old_links, new_labels, "link_id")
         )
         links = new_links.unionByName(materialize(revived.distinct()))
-        tweets = new_tweets.unionByName(old_tweets.where(in_key_range(links, "tweet_id")))
-        labels = new_labels.unionByName(old_labels.where(in_key_range(links, "link_id")))
+        tweets = new_tweets.unionByName(likely_partners(old_tweets, links, "tweet_id"))
+        labels = new_labels.unionByName(likely_partners(old_labels, links, "link_id"))
+        # The tweets' columns are the widest, so they join last and are shuffled only once.
         return (
-            links.join(tweets, "tweet_id")
-            .join(labels, "link_id")
+            links.join(labels, "link_id")
+            .join(tweets, "tweet_id")
             .where(self._near_link("fetched_at") & self._near_link("scored_at"))
             .where(F.greatest(*(f"new_in_{table}" for table in FACT_TABLES)))
         )

@@ -9,6 +9,7 @@ from terracetalk.functions.calendar import period_number, slice_number
 from terracetalk.schemas import ARRIVAL_STAMPS, SOURCE_SCHEMAS
 from terracetalk.sources.parquet import ParquetFolder
 from terracetalk.sources.tables import Source, Tables, join_columns, open_tables, with_join_names
+from terracetalk.storage.files import COMPRESSION
 from terracetalk.storage.scratch import fresh_folder, store
 from terracetalk.streaming.job import StreamJob
 from terracetalk.windows import EPOCH, HOUR, from_micros
@@ -58,7 +59,7 @@ def _enqueue_new_rows(job: StreamJob, load_rows: int) -> None:
         for table in job.streamed:
             load = F.format_string("%06d", slice_number(F.col(ARRIVAL_STAMPS[table]), starts))
             writer = new.read(table).withColumn(_LOAD, load).write.partitionBy(_LOAD)
-            writer.parquet(job.folder / f"{workspace}/rows/{table}")
+            writer.parquet(job.folder / f"{workspace}/rows/{table}", compression=COMPRESSION)
         job.folder.rename(f"{workspace}/rows", f"{_QUEUE}/{len(job.folder.names(_QUEUE)):06d}")
 
 

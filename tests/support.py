@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from terracetalk.definitions import expand_includes, sql_definition
 from terracetalk.schemas import SOURCE_SCHEMAS
@@ -86,6 +86,19 @@ def checkpointed_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[str, str]]:
+    """Gathers the plans of the Parquet tables that a block writes, by path."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def note_plan(writer, path, **options):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_plan):
+        yield plans
+
+
 def run_sql(source: str, statement: str, **replaced: pa.Table) -> pa.Table:
     """Run a statement in DuckDB over a source folder, with some tables replaced or added."""
     with duckdb.connect() as connection:

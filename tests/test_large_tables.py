@@ -9,7 +9,15 @@ import pytest
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
 from terracetalk.schemas import SENTIMENTS
-from tests.support import assert_same_rows, checkpointed_plans, source_rows, sql_settings
+from terracetalk.streaming.mentions import stream_mention_join
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    checkpointed_plans,
+    source_rows,
+    sql_settings,
+    written_plans,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +59,11 @@ def test_a_forecast_sizes_its_mentions_and_its_series(spark, awkward_source):
     assert sized_keys(*plans) == {"tweet_id", "link_id", "entity_id, day", "entity_id"}
     with mock.patch.object(dealing, "ROWS_PER_TASK", 10**6):
         assert_same_rows(sized, forecast())
+
+
+def test_a_large_batch_is_stored_without_a_shuffle_by_day(spark, awkward_source, tmp_path):
+    with written_plans() as plans:
+        mentions = stream_mention_join(spark, awkward_source, str(tmp_path))
+    assert not any("REBALANCE" in plan for plan in plans.values())
+    assert {path.suffixes[-2] for path in tmp_path.rglob("part-*.parquet")} == {".zstd"}
+    assert_matches_definition(mentions, awkward_source, "stream_mention_join")
