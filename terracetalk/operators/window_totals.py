@@ -7,12 +7,14 @@ if that previous slice lies before the range being counted.
 """
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import slice_number
+from terracetalk.operators.dealing import dealt, tasks_for
 from terracetalk.operators.mentions import (
     DISTINCT_COUNTS,
     ROW_SUMS,
@@ -25,6 +27,7 @@ from terracetalk.operators.mentions import (
 from terracetalk.schemas import WINDOW_BOUNDS
 from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.tables import Tables
+from terracetalk.storage.scratch import store
 from terracetalk.windows import TimeWindow
 
 # Each half-window count, with its half and the count that it restricts to that half.
@@ -41,6 +44,8 @@ SLICE_KEYS = ("entity_id", "slice", "previous_slice")
 
 # The daily reports have four slices. Many more would make the rows of one aggregation too wide.
 SLICES_SIDE_BY_SIDE = 6
+# Added up into windows, a row of slice totals takes the memory of about this many mentions.
+SLICE_ROW_WEIGHT = 2
 
 
 def slice_tweets(tweets: DataFrame, slice_of_row: Column) -> DataFrame:
@@ -103,11 +108,12 @@ def _window_measures() -> tuple[Column, ...]:
 
 
 class WindowSet:
-    """Report windows, and the slices that their edges cut time into."""
+    """Report windows, and the slices that their edges and any further ``cuts`` make of time."""
 
-    def __init__(self, windows: Iterable[TimeWindow]) -> None:
+    def __init__(self, windows: Iterable[TimeWindow], cuts: Iterable[datetime] = ()) -> None:
         self.windows = sorted(set(windows))
-        self.edges = sorted({edge for w in self.windows for edge in (w.start, w.midpoint, w.end)})
+        edges = {edge for w in self.windows for edge in (w.start, w.midpoint, w.end)}
+        self.edges = sorted(edges.union(cuts))
 
     def slice_tweets(self, covered_tweets: DataFrame) -> DataFrame:
         """:func:`slice_tweets` for rows that the windows cover."""
@@ -152,7 +158,32 @@ class WindowSet:
         )
 
 
+class SliceTotals:
+    """The mentions of many windows, counted once and stored by :data:`SLICE_KEYS`."""
+
+    def __init__(self, tables: Tables, windows: Iterable[TimeWindow]) -> None:
+        window_set = WindowSet(windows)
+        self._edges = window_set.edges
+        self._rows = store(mention_totals(window_set.mentions(tables), *SLICE_KEYS))
+
+    def of(self, windows: Iterable[TimeWindow]) -> DataFrame:
+        """The :func:`window_totals` of one or more of those windows.
+
+        An entity's few rows meet in one task before each is repeated for every window that covers
+        it, so the repeats are never shuffled.
+        """
+        chosen = WindowSet(windows, self._edges)
+        spans = chosen.spans()
+        first, end = map(self._edges.index, (spans[0].start, spans[-1].end))
+        rows = self._rows.where(F.col("slice").between(first, end - 1))
+        if tasks := tasks_for(rows.sparkSession, SLICE_ROW_WEIGHT * rows.count()):
+            return chosen.add_up(dealt(rows, tasks, "entity_id"))
+        return chosen.add_up(rows.repartition("entity_id"))
+
+
 def window_totals(tables: Tables, windows: Iterable[TimeWindow]) -> DataFrame:
     """One row per window and entity mentioned in it, with the :data:`WINDOW_MEASURES`."""
     window_set = WindowSet(windows)
+    if len(window_set.edges) - 1 > SLICES_SIDE_BY_SIDE:
+        return SliceTotals(tables, window_set.windows).of(window_set.windows)
     return window_set.add_up(mention_totals(window_set.mentions(tables), *SLICE_KEYS))

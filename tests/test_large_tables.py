@@ -8,12 +8,14 @@ import pytest
 
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
+from terracetalk.plans.requests import requested_metrics
 from terracetalk.schemas import SENTIMENTS
 from terracetalk.streaming.mentions import stream_mention_join
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     checkpointed_plans,
+    physical_plan,
     source_rows,
     sql_settings,
     written_plans,
@@ -67,3 +69,10 @@ def test_a_large_batch_is_stored_without_a_shuffle_by_day(spark, awkward_source,
     assert not any("REBALANCE" in plan for plan in plans.values())
     assert {path.suffixes[-2] for path in tmp_path.rglob("part-*.parquet")} == {".zstd"}
     assert_matches_definition(mentions, awkward_source, "stream_mention_join")
+
+
+def test_slices_are_repeated_for_their_windows_only_after_the_shuffle(spark, awkward_source):
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        metrics = requested_metrics(spark, awkward_source)
+        assert "hashpartitioning(window_start_utc" not in physical_plan(metrics)
+        assert_matches_definition(metrics, awkward_source, "requested_metrics")
