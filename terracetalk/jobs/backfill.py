@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from terracetalk.functions.calendar import utc_date, utc_hour
 from terracetalk.jobs.rosters import LineupPaths, Rosters, report_tables
 from terracetalk.leagues import LEAGUES
-from terracetalk.plans.reports import ReportSpec, build_reports, daily_specs
+from terracetalk.operators.window_totals import SliceTotals
+from terracetalk.plans.reports import ReportSpec, assemble_reports, daily_specs
 from terracetalk.schemas import NAMED_REPORT_SCHEMA, WINDOW_BOUNDS
 from terracetalk.sources.lineup_files import LineupFileError
 from terracetalk.sources.tables import Source, open_tables
-from terracetalk.storage.scratch import fresh_folder, materialize
+from terracetalk.storage.scratch import fresh_folder, materialize, store, working_tables
 from terracetalk.storage.versioned import VersionedTable
 from terracetalk.windows import CUTOFF_HOUR, DAY
 
@@ -62,8 +63,9 @@ def report_backfill(
 ) -> DataFrame:
     """Store the reports of each day's cutoff, and return their headline figures.
 
-    One pass over the mentions serves ``cutoffs_per_pass`` cutoffs and commits them together, so a
-    stop costs at most one pass. Cutoffs that ``output_dir`` already has are not built again.
+    The mentions are counted once. Each pass over those counts serves ``cutoffs_per_pass`` cutoffs
+    and commits them together. Cutoffs that ``output_dir`` already has are not built again, so after
+    a stop only the mentions of the others are counted anew.
     If a file in ``lineup_paths`` is missing or rejected, the other leagues' reports are stored and
     then ``LineupFileError`` is raised.
     """
@@ -80,10 +82,15 @@ def report_backfill(
     runs = [daily_specs(first_cutoff + day * DAY, cutoff_hour, leagues) for day in days]
     finished = set(stored.partitions)
     pending = [specs for specs in runs if not finished.issuperset(map(partition_of, specs))]
-    roster = materialize(rosters.of(leagues)) if pending else None
-    for start in range(0, len(pending), cutoffs_per_pass):
-        batch = [spec for specs in pending[start : start + cutoffs_per_pass] for spec in specs]
-        stored.replace(build_reports(tables, batch, roster), map(partition_of, batch))
+    if pending:
+        roster = materialize(rosters.of(leagues))
+        with working_tables(spark):
+            relevant = tables.about(store(roster.select("entity_id").distinct()))
+            counts = SliceTotals(relevant, (spec.window for specs in pending for spec in specs))
+            for start in range(0, len(pending), cutoffs_per_pass):
+                batch = [s for specs in pending[start : start + cutoffs_per_pass] for s in specs]
+                totals = counts.of(spec.window for spec in batch)
+                stored.replace(assemble_reports(totals, roster, batch), map(partition_of, batch))
     if rosters.faults:
         raise LineupFileError("; ".join(map(str, rosters.faults.values())))
 

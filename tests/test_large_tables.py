@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from terracetalk.jobs.backfill import report_backfill
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
 from terracetalk.plans.requests import requested_metrics
@@ -76,3 +77,10 @@ def test_slices_are_repeated_for_their_windows_only_after_the_shuffle(spark, awk
         metrics = requested_metrics(spark, awkward_source)
         assert "hashpartitioning(window_start_utc" not in physical_plan(metrics)
         assert_matches_definition(metrics, awkward_source, "requested_metrics")
+
+
+def test_the_passes_of_a_backfill_share_one_count_of_the_mentions(spark, awkward_source):
+    with written_plans() as plans:
+        reports = report_backfill(spark, awkward_source, date(2024, 1, 1), date(2024, 1, 31))
+    assert sum("tweet_about_entity_id" in plan for plan in plans.values()) == 1
+    assert_matches_definition(reports, awkward_source, "report_backfill")
