@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from terracetalk.functions.labels import has_negative_counter
 from terracetalk.jobs.backfill import backfill_table, partition_of, stored_specs
 from terracetalk.jobs.tombstones import new_tombstones
-from terracetalk.operators.joins import balanced_join
-from terracetalk.operators.reduction import matching_rows
+from terracetalk.operators.joins import balanced_join, broadcast_if_few
+from terracetalk.operators.reduction import likely_partners, matching_rows
 from terracetalk.operators.window_totals import window_totals
 from terracetalk.plans.reports import score_totals
 from terracetalk.schemas import (
@@ -134,8 +134,9 @@ class _Erasure:
         tables = open_tables(self.spark, self.mirror).narrowed_to(*windows)
         erased = store(matching_rows(tables.tweets, self.tweet_ids, "tweet_id"))
         lost = window_totals(tables.replace({TWEETS: erased}), windows)
-        lost = lost.select(*keys, F.col("tweet_count").alias("erased_tweets"))
-        affected = store(self.reports.read(map(partition_of, specs)).join(lost, keys))
+        lost = store(lost.select(*keys, F.col("tweet_count").alias("erased_tweets")))
+        reports = likely_partners(self.reports.read(map(partition_of, specs)), lost, "entity_id")
+        affected = store(reports.join(lost, keys))
 
         remaining = balanced_join(tables.tweets, self.tweet_ids, "tweet_id", "left_anti")
         recount = tables.replace({TWEETS: remaining}).about(affected.select("entity_id").distinct())
@@ -154,9 +155,11 @@ class _Erasure:
         kept = new_tombstones(self.mirror, {TWEETS: self.tweet_ids, LINKS: self.link_ids})
         for table in {piece.table for piece in pieces}:
             rows = old.read(self.spark, table)
-            kept[table] = balanced_join(rows, *self._keys(table), "left_anti").select(*rows.columns)
+            ids, key = self._keys(table)
+            remaining = balanced_join(rows, broadcast_if_few(ids), key, "left_anti")
+            kept[table] = remaining.select(*rows.columns)
         if kept:
-            self.mirror.publish(self.spark, kept, pieces, self.mirror.mark)
+            self.mirror.publish(self.spark, kept, pieces, self.mirror.mark, rebalance=False)
 
 
 def _change_log(corrections: DataFrame) -> DataFrame:

@@ -25,11 +25,12 @@ from pyspark.sql.types import LongType, StructType
 
 from terracetalk.concurrency import side_by_side
 from terracetalk.functions.calendar import utc_date
+from terracetalk.operators.dealing import dealt, tasks_by_key
 from terracetalk.operators.joins import covering_ranges, id_band
 from terracetalk.schemas import ARRIVAL_STAMPS, FACT_TABLES, LINKS, PARENTS, SOURCE_SCHEMAS, TWEETS
 from terracetalk.sources.literals import parameter_table
 from terracetalk.sources.partitions import NULL_PARTITION
-from terracetalk.storage.files import Folder
+from terracetalk.storage.files import COMPRESSION, Folder
 from terracetalk.windows import MICROSECOND, TimeWindow
 
 VERSIONS = "_versions"
@@ -142,11 +143,18 @@ class Mirror:
         added: Mapping[str, DataFrame],
         dropped: Iterable[Piece],
         mark: datetime,
+        rebalance: bool = True,
     ) -> Self:
-        """Write the ``added`` rows of each table, and then the version that has them."""
+        """Write the ``added`` rows of each table, and then the version that has them.
+
+        Rows that come from the mirror's own pieces can do without the shuffle of a ``rebalance``.
+        """
         load, gone = uuid.uuid4().hex, {piece.folder: piece for piece in dropped}
         draft = replace(self, tables=sorted({*self.tables, *added}))
-        writes = {f"{t}_{load}": partial(draft._write, t, load, rows) for t, rows in added.items()}
+        writes = {
+            f"{table}_{load}": partial(draft._write, table, load, rows, rebalance)
+            for table, rows in added.items()
+        }
         new = [piece for write in side_by_side(spark, writes).values() for piece in write.result()]
         pieces = [*(piece for piece in self.pieces if piece.folder not in gone), *new]
         changed = {(piece.table, piece.day) for piece in (*new, *gone.values())}
@@ -183,12 +191,14 @@ class Mirror:
                 foreign.append(folder / name)
         return foreign
 
-    def _write(self, table: str, load: str, rows: DataFrame) -> list[Piece]:
+    def _write(self, table: str, load: str, rows: DataFrame, rebalance: bool) -> list[Piece]:
         folder = Folder(rows.sparkSession, self.path)
         day = utc_date(DAY_OF[table]) if table in DAY_OF else F.lit(None).cast("date")
+        dated = rows.withColumn("row_day", day)
         # Rebalancing spreads a large day over many files and gives a small one just one.
-        by_day = rows.withColumn("row_day", day).hint("rebalance", "row_day")
-        by_day.write.partitionBy("row_day").parquet(folder / f"{table}/load={load}")
+        by_day = dated.hint("rebalance", "row_day") if rebalance else dated
+        writer = by_day.write.partitionBy("row_day")
+        writer.parquet(folder / f"{table}/load={load}", compression=COMPRESSION)
         names = (name.partition("=") for name in folder.names(f"{table}/load={load}"))
         pieces = [Piece(table, load, day) for column, _, day in names if column == "row_day"]
         _own_pieces.update(folder / piece.folder for piece in pieces)
@@ -205,7 +215,8 @@ class Mirror:
             .toDF("table", "day", "id")
             for table in self.tables
         )
-        by_day = reduce(DataFrame.union, ids).groupBy("table", "day")
+        rows = reduce(DataFrame.union, ids)
+        by_day = dealt(rows, tasks_by_key(rows, "id"), "id").groupBy("table", "day")
         counts = by_day.agg(F.count("*"), F.count_distinct("id"), F.max("id"))
         return [DayCount(*row) for row in sorted(counts.collect())]
 

@@ -6,12 +6,16 @@ from unittest import mock
 
 import pytest
 
+from terracetalk import open_tables
 from terracetalk.jobs.backfill import report_backfill
+from terracetalk.jobs.erasure import erase_tweets
+from terracetalk.jobs.mirror import sync_mirror
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
 from terracetalk.plans.requests import requested_metrics
 from terracetalk.schemas import SENTIMENTS
 from terracetalk.streaming.mentions import stream_mention_join
+from tests.samples import RUN_TIME
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -84,3 +88,15 @@ def test_the_passes_of_a_backfill_share_one_count_of_the_mentions(spark, awkward
         reports = report_backfill(spark, awkward_source, date(2024, 1, 1), date(2024, 1, 31))
     assert sum("tweet_about_entity_id" in plan for plan in plans.values()) == 1
     assert_matches_definition(reports, awkward_source, "report_backfill")
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, golden_source, tmp_path):
+    mirror, reports, output = (str(tmp_path / name) for name in ("mirror", "reports", "erasure"))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        sync_mirror(spark, golden_source, mirror, RUN_TIME)
+        with written_plans() as plans:
+            erase_tweets(spark, spark.range(10, 11).toDF("tweet_id"), mirror, reports, output)
+    rewrites = [plan for path, plan in plans.items() if path.startswith(mirror)]
+    assert rewrites
+    assert not any("Exchange hashpartitioning" in plan for plan in rewrites)
+    assert {row.tweet_id for row in open_tables(spark, mirror).tweets.collect()} == {11, 12, 13}
