@@ -20,6 +20,7 @@ from terracetalk.functions.calendar import (
 from terracetalk.functions.numbers import share_within
 from terracetalk.functions.scores import net_sentiment
 from terracetalk.leagues import LEAGUES
+from terracetalk.operators.dealing import dealt, tasks_by_key
 from terracetalk.operators.entities import club_members, in_any_league, league_members
 from terracetalk.operators.mentions import count_mentions, dated_mentions, mention_totals, sums
 from terracetalk.operators.ordering import with_rank
@@ -55,10 +56,12 @@ def daily_rank_movers(
 
 def rolling_week_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Each entity's mentions and net sentiment over the seven days up to each date."""
-    mentions = dated_mentions(open_tables(spark, source), day=utc_date("tweet_date"))
+    tables = open_tables(spark, source)
+    days = count_mentions(dated_mentions(tables, day=utc_date("tweet_date")), "entity_id", "day")
     on_the_day = F.when(F.col("age") == 0, F.col("total_mentions")).otherwise(0)
+    # With an entity's days in one task, their seven repeats are added up as they are made.
     return (
-        count_mentions(mentions, "entity_id", "day")
+        dealt(days, tasks_by_key(tables.links, "link_id"), "entity_id")
         .withColumn("age", F.explode(F.lit(list(range(WEEK.days)))))
         .groupBy("entity_id", F.date_add("day", "age").alias("end_day"))
         .agg(

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from terracetalk import open_tables
+from terracetalk.insights.trends import rolling_week_sentiment
 from terracetalk.jobs.backfill import report_backfill
 from terracetalk.jobs.erasure import erase_tweets
 from terracetalk.jobs.mirror import sync_mirror
@@ -100,3 +101,9 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, golden_source, tm
     assert rewrites
     assert not any("Exchange hashpartitioning" in plan for plan in rewrites)
     assert {row.tweet_id for row in open_tables(spark, mirror).tweets.collect()} == {11, 12, 13}
+
+
+def test_rolling_weeks_are_added_up_in_sized_tasks(spark, awkward_source):
+    result = rolling_week_sentiment(spark, awkward_source)
+    assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id", "entity_id"}
+    assert_matches_definition(result, awkward_source, "rolling_week_sentiment")
