@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 
 from terracetalk import open_tables
-from terracetalk.insights.trends import rolling_week_sentiment
+from terracetalk.insights.trends import rolling_week_sentiment, weekday_hour_profile
 from terracetalk.jobs.backfill import report_backfill
 from terracetalk.jobs.erasure import erase_tweets
 from terracetalk.jobs.mirror import sync_mirror
@@ -107,3 +107,9 @@ def test_rolling_weeks_are_added_up_in_sized_tasks(spark, awkward_source):
     result = rolling_week_sentiment(spark, awkward_source)
     assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id", "entity_id"}
     assert_matches_definition(result, awkward_source, "rolling_week_sentiment")
+
+
+def test_the_weekly_profile_is_counted_in_sized_tasks(spark, awkward_source):
+    result = weekday_hour_profile(spark, awkward_source)
+    assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id"}
+    assert_matches_definition(result, awkward_source, "weekday_hour_profile")
