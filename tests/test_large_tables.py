@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 
 from terracetalk import open_tables
-from terracetalk.insights.trends import rolling_week_sentiment, weekday_hour_profile
+from terracetalk.insights.trends import mention_spikes, rolling_week_sentiment, weekday_hour_profile
 from terracetalk.jobs.backfill import report_backfill
 from terracetalk.jobs.erasure import erase_tweets
 from terracetalk.jobs.mirror import sync_mirror
@@ -113,3 +113,9 @@ def test_the_weekly_profile_is_counted_in_sized_tasks(spark, awkward_source):
     result = weekday_hour_profile(spark, awkward_source)
     assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id"}
     assert_matches_definition(result, awkward_source, "weekday_hour_profile")
+
+
+def test_spikes_are_counted_in_sized_tasks(spark, awkward_source):
+    result = mention_spikes(spark, awkward_source)
+    assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id"}
+    assert_matches_definition(result, awkward_source, "mention_spikes")
