@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from terracetalk.functions.labels import NEGATIVE, OTHER, POSITIVE, has_valid_confidence
 from terracetalk.functions.scores import net_sentiment, total_engagement
 from terracetalk.functions.tags import tag_list
+from terracetalk.operators.dealing import dealt, tasks_for
 from terracetalk.operators.entities import active_entities
 from terracetalk.operators.labels import first_and_last_labels
-from terracetalk.operators.mentions import across_entities, dated_mentions, per_tweet
+from terracetalk.operators.mentions import across_entities, dated_mentions, per_tweet, sums
+from terracetalk.schemas import ENGAGEMENT_SUMS, MENTION_COUNTS
 from terracetalk.sources.tables import Source, open_tables
+from terracetalk.storage.scratch import store
 from terracetalk.windows import TimeWindow
 
 PLACE_COLUMNS = ("geo_country", "geo_state", "geo_city")
@@ -19,15 +22,32 @@ GEO_LEVELS = ("city", "state", "country", "all")
 
 
 def tag_metrics(spark: SparkSession, source: Source, window: TimeWindow) -> DataFrame:
-    """The mentions of active entities by tag, for every tag at once."""
+    """The mentions of active entities by tag, for every tag at once.
+
+    Sums are taken by entity before they are repeated for its tags. Only the ids of tweets, which a
+    tag's entities may share, are repeated one by one.
+    """
     tables = open_tables(spark, source)
     tags = F.array_distinct(F.array_compact(tag_list("tags")))
     tagged = active_entities(tables.entities).select("entity_id", F.explode(tags).alias("tag_text"))
+    summed = MENTION_COUNTS + ENGAGEMENT_SUMS
+    tweets = per_tweet(dated_mentions(tables, window), "entity_id")
+    tweets = store(tweets.select("entity_id", "tweet_id", *summed))
+    totals = store(
+        tweets.groupBy("entity_id")
+        .agg(F.count("*").alias("pairs"), *sums(summed))
+        .join(tagged.hint("merge"), "entity_id")
+        .groupBy("tag_text")
+        .agg(F.count("*").alias("entity_count"), *sums(["pairs", *summed]))
+    )
+    tasks = tasks_for(spark, totals.agg(F.sum("pairs")).first()[0] or 0)
+    pairs = tweets.join(tagged.hint("merge"), "entity_id").select("tag_text", "tweet_id")
     return (
-        per_tweet(dated_mentions(tables, window), "entity_id")
-        .join(tagged, "entity_id")
+        dealt(pairs, tasks, *pairs.columns)
+        .distinct()
         .groupBy("tag_text")
-        .agg(*across_entities())
+        .agg(F.count("*").alias("tweet_count"))
+        .join(totals, "tag_text")
         .select(
             "tag_text",
             "entity_count",

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from terracetalk import open_tables
+from terracetalk.insights.breakdowns import tag_metrics
 from terracetalk.insights.trends import mention_spikes, rolling_week_sentiment, weekday_hour_profile
 from terracetalk.jobs.backfill import report_backfill
 from terracetalk.jobs.erasure import erase_tweets
@@ -16,7 +17,7 @@ from terracetalk.operators import dealing
 from terracetalk.plans.requests import requested_metrics
 from terracetalk.schemas import SENTIMENTS
 from terracetalk.streaming.mentions import stream_mention_join
-from tests.samples import RUN_TIME
+from tests.samples import CUMULATIVE, RUN_TIME
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -119,3 +120,10 @@ def test_spikes_are_counted_in_sized_tasks(spark, awkward_source):
     result = mention_spikes(spark, awkward_source)
     assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id"}
     assert_matches_definition(result, awkward_source, "mention_spikes")
+
+
+def test_only_tweet_ids_are_repeated_for_each_tag(spark, awkward_source):
+    metrics = tag_metrics(spark, awkward_source, CUMULATIVE)
+    assert "Expand" not in physical_plan(metrics)
+    assert sized_keys(physical_plan(metrics)) == {"tag_text, tweet_id"}
+    assert_matches_definition(metrics, awkward_source, "tag_metrics")
