@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from terracetalk.functions.calendar import utc_date
 from terracetalk.functions.labels import LABELS, has_valid_confidence, label_or_other
 from terracetalk.functions.numbers import share_within
+from terracetalk.operators.dealing import dealt, tasks_by_key
 from terracetalk.operators.labels import first_and_last_labels
 from terracetalk.operators.ordering import top_rows
 from terracetalk.sources.tables import Source, open_tables
@@ -104,7 +105,8 @@ def label_review_sample(
         label_or_other().alias("label"),
         "confidence",
     )
-    population = sentiments.distinct()
+    tasks = tasks_by_key(sentiments, "sentiment_id")
+    population = dealt(sentiments, tasks, "sentiment_id").distinct()
     sizes = population.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     lot = F.xxhash64("sentiment_id", F.lit(seed))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))

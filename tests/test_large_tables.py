@@ -15,6 +15,7 @@ from terracetalk.jobs.mirror import sync_mirror
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
 from terracetalk.plans.requests import requested_metrics
+from terracetalk.quality.labels import label_review_sample
 from terracetalk.schemas import SENTIMENTS
 from terracetalk.streaming.mentions import stream_mention_join
 from tests.samples import CUMULATIVE, RUN_TIME
@@ -127,3 +128,10 @@ def test_only_tweet_ids_are_repeated_for_each_tag(spark, awkward_source):
     assert "Expand" not in physical_plan(metrics)
     assert sized_keys(physical_plan(metrics)) == {"tag_text, tweet_id"}
     assert_matches_definition(metrics, awkward_source, "tag_metrics")
+
+
+def test_a_review_sample_is_drawn_in_sized_tasks(spark, awkward_source):
+    result = label_review_sample(spark, awkward_source)
+    assert sized_keys(physical_plan(result)) == {"sentiment_id"}
+    with mock.patch.object(dealing, "ROWS_PER_TASK", 10**6):
+        assert_same_rows(result, label_review_sample(spark, awkward_source))
