@@ -9,6 +9,7 @@ import pytest
 from terracetalk import open_tables
 from terracetalk.insights.breakdowns import tag_metrics
 from terracetalk.insights.trends import mention_spikes, rolling_week_sentiment, weekday_hour_profile
+from terracetalk.jobs import rollup
 from terracetalk.jobs.backfill import report_backfill
 from terracetalk.jobs.erasure import erase_tweets
 from terracetalk.jobs.mirror import sync_mirror
@@ -16,8 +17,9 @@ from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
 from terracetalk.plans.requests import requested_metrics
 from terracetalk.quality.labels import label_review_sample
-from terracetalk.schemas import SENTIMENTS
+from terracetalk.schemas import LINKS, SENTIMENTS, TWEETS
 from terracetalk.streaming.mentions import stream_mention_join
+from terracetalk.windows import DAY
 from tests.samples import CUMULATIVE, RUN_TIME
 from tests.support import (
     assert_matches_definition,
@@ -135,3 +137,19 @@ def test_a_review_sample_is_drawn_in_sized_tasks(spark, awkward_source):
     assert sized_keys(physical_plan(result)) == {"sentiment_id"}
     with mock.patch.object(dealing, "ROWS_PER_TASK", 10**6):
         assert_same_rows(result, label_review_sample(spark, awkward_source))
+
+
+def test_late_rows_do_not_bring_the_history_back_into_the_join(spark, make_source):
+    # Made-up rows: every twentieth tweet is fetched again a day later.
+    ids, later = range(200), RUN_TIME + DAY
+    fetches = [(n, RUN_TIME) for n in ids] + [(n, later) for n in ids[::20]]
+    tables = {
+        TWEETS: [(n, RUN_TIME, 1, 0, 0, time) for n, time in fetches],
+        LINKS: [(n, n, 1, RUN_TIME) for n in ids],
+        SENTIMENTS: [(n, n, "positive", 1.0, RUN_TIME) for n in ids],
+    }
+    with mock.patch.object(rollup, "join_mentions", wraps=rollup.join_mentions) as join:
+        counts = rollup.incremental_daily_rollup(spark, make_source(**tables), [later])
+    links, sentiments, _ = join.call_args.args
+    assert max(links.count(), sentiments.count()) < 20
+    assert counts.select("total_mentions", "total_engagement").collect() == [(200, 210)]
