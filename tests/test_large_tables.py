@@ -8,7 +8,12 @@ import pytest
 
 from terracetalk import open_tables
 from terracetalk.insights.breakdowns import tag_metrics
-from terracetalk.insights.trends import mention_spikes, rolling_week_sentiment, weekday_hour_profile
+from terracetalk.insights.trends import (
+    daily_rank_movers,
+    mention_spikes,
+    rolling_week_sentiment,
+    weekday_hour_profile,
+)
 from terracetalk.jobs import rollup
 from terracetalk.jobs.backfill import report_backfill
 from terracetalk.jobs.erasure import erase_tweets
@@ -153,3 +158,10 @@ def test_late_rows_do_not_bring_the_history_back_into_the_join(spark, make_sourc
     links, sentiments, _ = join.call_args.args
     assert max(links.count(), sentiments.count()) < 20
     assert counts.select("total_mentions", "total_engagement").collect() == [(200, 210)]
+
+
+def test_daily_ranks_are_counted_in_sized_tasks(spark, awkward_source):
+    with checkpointed_plans(spark) as plans:
+        result = daily_rank_movers(spark, awkward_source)
+    assert sized_keys(*plans) == {"tweet_id", "link_id"}
+    assert_matches_definition(result, awkward_source, "daily_rank_movers")
