@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from terracetalk.functions.calendar import calendar_week, utc_date
 from terracetalk.operators.entities import club_members
 from terracetalk.operators.joins import balanced_join
-from terracetalk.operators.mentions import collapse_fetches, dated_tweets, entity_links
+from terracetalk.operators.mentions import (
+    collapse_fetches,
+    dated_tweets,
+    entity_links,
+    linked_tweets,
+)
 from terracetalk.sources.tables import Source, Tables, open_tables
 from terracetalk.storage.scratch import fresh_folder
 from terracetalk.storage.versioned import VersionedTable
@@ -60,7 +65,7 @@ def approx_weekly_reach(
 def approx_engagement_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each entity's median and tail engagement per tweet, which the reports' mean hides."""
     tables = open_tables(spark, source)
-    tweets = balanced_join(entity_links(tables), collapse_fetches(tables.tweets), "tweet_id")
+    tweets = linked_tweets(tables, tables.tweets, collapse_fetches)
     quantiles = F.percentile_approx("peak_engagement", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         tweets.select("entity_id", "tweet_id", "peak_engagement")

@@ -8,6 +8,7 @@ import pytest
 
 from terracetalk import open_tables
 from terracetalk.insights.breakdowns import tag_metrics
+from terracetalk.insights.estimates import approx_engagement_quantiles
 from terracetalk.insights.trends import (
     daily_rank_movers,
     mention_spikes,
@@ -165,3 +166,10 @@ def test_daily_ranks_are_counted_in_sized_tasks(spark, awkward_source):
         result = daily_rank_movers(spark, awkward_source)
     assert sized_keys(*plans) == {"tweet_id", "link_id"}
     assert_matches_definition(result, awkward_source, "daily_rank_movers")
+
+
+def test_quantiles_are_sketched_in_sized_tasks(spark, awkward_source):
+    result = approx_engagement_quantiles(spark, awkward_source)
+    assert sized_keys(physical_plan(result)) == {"tweet_id"}
+    with mock.patch.object(dealing, "ROWS_PER_TASK", 10**6):
+        assert_same_rows(result, approx_engagement_quantiles(spark, awkward_source))
