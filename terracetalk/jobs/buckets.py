@@ -4,12 +4,12 @@ import json
 import logging
 from dataclasses import asdict
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terracetalk.concurrency import side_by_side
 from terracetalk.jobs.extract import describe_tables
+from terracetalk.operators.dealing import tasks_for
 from terracetalk.schemas import FACT_TABLES, LINEUPS, LINKS, MENTION_TABLES
 from terracetalk.sources.buckets import LAYOUT_FILE, write_table
 from terracetalk.sources.tables import Source, open_tables
@@ -18,7 +18,6 @@ from terracetalk.storage.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
-LINKS_PER_BUCKET = 10_000_000
 # The most that Spark allows by default.
 MAX_BUCKETS = 100_000
 
@@ -49,5 +48,7 @@ def bucketed_source_copy(
 
 
 def _bucket_count(links: DataFrame) -> int:
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    return min(max(ceil(links.count() / LINKS_PER_BUCKET), cores), MAX_BUCKETS)
+    """Every later join gives a whole bucket to one task, so a bucket holds what a task can."""
+    spark = links.sparkSession
+    tasks = tasks_for(spark, links.count()) or spark.sparkContext.defaultParallelism
+    return min(tasks, MAX_BUCKETS)

@@ -17,6 +17,7 @@ from terracetalk.insights.trends import (
 )
 from terracetalk.jobs import rollup
 from terracetalk.jobs.backfill import report_backfill
+from terracetalk.jobs.buckets import bucketed_source_copy
 from terracetalk.jobs.erasure import erase_tweets
 from terracetalk.jobs.mirror import sync_mirror
 from terracetalk.models.forecast import mention_forecast
@@ -173,3 +174,9 @@ def test_quantiles_are_sketched_in_sized_tasks(spark, awkward_source):
     assert sized_keys(physical_plan(result)) == {"tweet_id"}
     with mock.patch.object(dealing, "ROWS_PER_TASK", 10**6):
         assert_same_rows(result, approx_engagement_quantiles(spark, awkward_source))
+
+
+def test_a_bucket_holds_no_more_links_than_a_task(spark, awkward_source, tmp_path):
+    bucketed_source_copy(spark, awkward_source, str(tmp_path))
+    buckets = open_tables(spark, tmp_path).store.tables[LINKS].buckets
+    assert len(source_rows(awkward_source, LINKS)) / buckets <= dealing.ROWS_PER_TASK
