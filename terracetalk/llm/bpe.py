@@ -1,13 +1,14 @@
 """Byte-pair encoding with word ends (Sennrich, Haddow and Birch, 2016), in batched merge rounds.
 
 The distinct words of a few megabytes of text lie as symbols in one flat array. A round looks up the
-new pairs by binary search over the sorted pair keys, finds each word's pair of lowest rank and
-merges it everywhere in the word. Finished words leave the array. The ids and the decoded texts
-equal those of the ``tokenizers`` library for the same file.
+new pairs among the sorted pair keys, finds each word's pair of lowest rank and merges it everywhere
+in the word. Finished words leave the array. The ids and the decoded texts equal those of the
+``tokenizers`` library for the same file.
 """
 
 import json
 from dataclasses import dataclass
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -19,11 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
-from terracetalk.llm.batches import find_sorted, map_texts, offsets_of
+from terracetalk.llm.batches import SPACE, code_points, find_sorted, map_texts, offsets_of
 
 NO_MERGE = np.iinfo(np.int32).max
 # Below the combining accents, Unicode is the same in every version and needs no composing.
 _BEYOND_LATIN = r"[^\x00-\x{2FF}]"
+_BLANK, _LETTER, _NUMBER, _OTHER = range(4)
+_KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
+_SLOT_BITS = 19
+_SHARED_SLOT = -1
 
 # What a tokenizer file must say for this codec to reproduce it.
 _NORMALIZERS = [
@@ -47,7 +52,22 @@ class Merges:
     merged: np.ndarray
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.ranks[find_sorted(self.keys, left.astype(np.int64) << 32 | right)]
+        """A pair's hash leads straight to its place; binary search settles the shared slots."""
+        wanted = left.astype(np.int64) << 32 | right
+        places, keys = self._index
+        at = places[_slot(wanted)]
+        shared = np.flatnonzero(at == _SHARED_SLOT)
+        at[shared] = find_sorted(self.keys, wanted[shared])
+        return np.where(keys[at] == wanted, self.ranks[at], np.int32(NO_MERGE))
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each slot's key, and the keys with one more for the empty slots."""
+        slots, places = _slot(self.keys), np.full(1 << _SLOT_BITS, len(self.keys), np.int32)
+        places[slots] = np.arange(len(slots))
+        filled, counts = np.unique(slots, return_counts=True)
+        places[filled[counts > 1]] = _SHARED_SLOT
+        return places, np.append(self.keys, -1)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """The ids of words, none of them empty, whose ``symbols`` lie end to end."""
@@ -115,8 +135,14 @@ class Codec:
         rare = pc.match_substring_regex(stretches, "|".join(filter(None, [_BEYOND_LATIN, special])))
         rare = rare.to_numpy(zero_copy_only=False)
         others = [self._split_any(text, special) for text in stretches.filter(rare).to_pylist()]
-        words = [_split_latin(stretches.filter(~rare)), pa.array(others, pa.list_(pa.string()))]
-        return pa.concat_arrays(words).take(np.argsort(np.argsort(rare, kind="stable")))
+        contracted = pc.match_substring(stretches, "'").to_numpy(zero_copy_only=False)
+        route = np.where(rare, 2, contracted).astype(np.uint8)
+        words = [
+            _split_by_kind(stretches.filter(route == 0)),
+            _split_latin(stretches.filter(route == 1)),
+            pa.array(others, pa.list_(pa.string())),
+        ]
+        return pa.concat_arrays(words).take(np.argsort(np.argsort(route, kind="stable")))
 
     def _split_any(self, stretch: str, special: str) -> list[str]:
         """Uses the Unicode tables that the vocabulary's own library has."""
@@ -234,11 +260,45 @@ def _joined(parts: pa.ListArray, groups: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(parts.offsets.take(groups.offsets), parts.values)
 
 
-def _split_latin(stretches: pa.Array) -> pa.ListArray:
-    """Splits all stretches in one search, with a space marking the end of each."""
+def _slot(keys: np.ndarray) -> np.ndarray:
+    """Fibonacci hashing: the top bits of a product that wraps around."""
+    mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
+def _lower_text(stretches: pa.Array) -> str:
+    """All stretches in lower case, with a space marking the end of each."""
     marked = pc.binary_join_element_wise(stretches.cast(pa.string()), "", " ")
-    text = pc.binary_join(_lists(np.array([len(marked)]), marked), "")[0].as_py()
-    found = pa.array(regex.findall(f"{_WORDS}| ", text.lower()), pa.string())
+    return pc.binary_join(_lists(np.array([len(marked)]), marked), "")[0].as_py().lower()
+
+
+@cache
+def _latin_kinds() -> np.ndarray:
+    """The kind of each code point that Latin text can have in lower case, a few of them far up."""
+    signs = "".join(map(chr, range(0x300))).lower()
+    kinds = np.zeros(ord(max(signs)) + 1, np.uint8)
+    kinds[code_points(signs)] = [_KINDS.match(sign).lastindex - 1 for sign in signs]
+    return kinds
+
+
+def _split_by_kind(stretches: pa.Array) -> pa.ListArray:
+    """Without an apostrophe, a word is one number, or a run of letters or of other signs."""
+    text = _lower_text(stretches)
+    points = code_points(text)
+    kinds = _latin_kinds()[points]
+    starts = np.flatnonzero((np.diff(kinds, prepend=np.uint8(_BLANK)) != 0) | (kinds == _NUMBER))
+    encoded = np.frombuffer(text.encode(), np.uint8)
+    first_bytes = np.flatnonzero(encoded & 0xC0 != 0x80)
+    offsets = np.append(first_bytes[starts], len(encoded)).astype(np.int32)
+    runs = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(encoded))
+    is_word = kinds[starts] != _BLANK
+    ends = np.searchsorted(starts[is_word], np.flatnonzero(points == SPACE))
+    return _lists(np.diff(ends, prepend=0), runs.filter(is_word))
+
+
+def _split_latin(stretches: pa.Array) -> pa.ListArray:
+    """Splits all stretches in one search."""
+    found = pa.array(regex.findall(f"{_WORDS}| ", _lower_text(stretches)), pa.string())
     is_end = pc.equal(found, " ").to_numpy(zero_copy_only=False)
     return _lists(np.diff(np.flatnonzero(is_end), prepend=-1) - 1, found.filter(~is_end))
 

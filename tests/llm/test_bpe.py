@@ -5,6 +5,7 @@ import random
 import string
 from hashlib import sha256
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from terracetalk.llm import bpe
 from terracetalk.llm.bpe import load_codec, with_decoded_text, with_token_ids
 from terracetalk.llm.queries import TOKENIZER_FILE, corpus_codec, token_digests
 from tests.llm.corpus import documents, with_clashing_columns
@@ -86,3 +88,16 @@ def test_digests_of_the_sample_documents(spark, small_source, library):
         digests = (sha256(data).hexdigest() for data in (np.array(ids, "<u4"), decoded.encode()))
         expected.append((key, len(ids), *digests))
     assert sorted(rows_of(token_digests(spark, small_source))) == sorted(expected)
+
+
+def test_latin_text_needs_no_pattern_search_and_few_binary_searches(codec, library):
+    # Made-up texts that put every Latin code point beside letters, digits, signs and itself.
+    signs = (chr(point) for point in range(0x300) if chr(point) != "'")
+    texts = [f"{sign} the{sign}market {sign}{sign}1{sign}!{sign}" for sign in signs]
+    with (
+        mock.patch.object(bpe.regex, "findall", wraps=bpe.regex.findall) as pattern_search,
+        mock.patch.object(bpe, "find_sorted", wraps=bpe.find_sorted) as binary_search,
+    ):
+        assert codec.round_trip(pa.array(texts)).to_pylist() == list(map(library, texts))
+    assert not any(call.args[1] for call in pattern_search.call_args_list)
+    assert sum(len(call.args[1]) for call in binary_search.call_args_list) < len("".join(texts)) / 2
