@@ -4,15 +4,21 @@ Spark sizes a task by its compressed bytes. Rows of a few ids take ten to thirty
 sorts and hash tables of a join or a distinct count, so those steps are sized by rows instead.
 """
 
+from collections.abc import Sequence
 from math import ceil
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracetalk.operators.joins import balanced_join
 from terracetalk.operators.reduction import is_small
 
 ROWS_PER_TASK = 500_000
 SAMPLED_PER_TASK = 500
+# A key is hot if its rows alone would fill more than this share of a task.
+HOT_SHARE = 0.25
+TASKS_NOTE = "terracetalk.tasks"
 
 
 def tasks_for(spark: SparkSession, row_count: float) -> int | None:
@@ -30,7 +36,7 @@ def tasks_by_key(rows: DataFrame, key: str) -> int | None:
     """
     if rows.isStreaming or is_small(rows):
         return None
-    share = min(SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
+    share = _sampled_share()
     counts = rows.select(key).dropna().sample(share, seed=0).groupBy(key).count()
     total, most = counts.agg(F.sum("count"), F.max("count")).first()
     if not total or most / share > ROWS_PER_TASK:
@@ -41,3 +47,51 @@ def tasks_by_key(rows: DataFrame, key: str) -> int | None:
 def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """``rows`` dealt by ``keys`` to so many ``tasks``, or left to Spark if there is no number."""
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def dealt_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    tasks: int | None,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: Literal["inner", "left_semi"] = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has few rows per key, in so many ``tasks`` of like size.
+
+    A sample, drawn straight away, tells the hot keys. Their rows are cut into parts by the columns
+    ``spread_by``, and their rows of ``lookup`` are repeated for each part. Without a number of
+    tasks, or if ``lookup`` can be broadcast, this is a :func:`balanced_join`.
+    """
+    if not tasks or is_small(lookup):
+        return balanced_join(rows, lookup, keys, how)
+    # Equal keys only hash alike if they have the same type on both sides.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    share = _sampled_share()
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") > HOT_SHARE * ROWS_PER_TASK * share).collect()
+    parts = F.when(key.isin([row[0] for row in hot]), tasks).otherwise(1)
+    on = [*keys, "_part"]
+    rows = dealt(rows.withColumn("_part", F.pmod(F.hash(*spread_by), parts)), tasks, *on)
+    lookup = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    lookup = dealt(lookup, tasks, *on)
+    if how == "left_semi":
+        # Spark would move a semi-join ahead of the shuffle that sizes it.
+        lookup = lookup.select(*on).distinct()
+    return rows.join(lookup, on).drop("_part")
+
+
+def note_tasks(rows: DataFrame, tasks: int | None, column: str) -> DataFrame:
+    """Note on ``column``, if ``rows`` have it, how many ``tasks`` the steps that follow need."""
+    if not tasks or column not in rows.columns:
+        return rows
+    return rows.withMetadata(column, {TASKS_NOTE: tasks})
+
+
+def noted_tasks(rows: DataFrame) -> int | None:
+    """The number that :func:`note_tasks` left on a column of ``rows``, if any."""
+    return max(column.metadata.get(TASKS_NOTE, 0) for column in rows.schema) or None
+
+
+def _sampled_share() -> float:
+    return min(SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)

@@ -6,9 +6,10 @@ a sentiment repeats the mention. Reports count distinct mentions and tweets, but
 and confidence over mention rows.
 
 That product is never built here. A tweet's fetches are collapsed into one weighted row before the
-join, and the distinct counts are taken in steps (mention, tweet, group). Each step combines rows
-before it shuffles, and only the last, on a few partial sums, groups by something as skewed as an
-entity. Spark prunes the measures that a query does not select.
+join, and the distinct counts are taken in steps (mention, tweet, group). A step that keeps nearly
+as many rows as the join gets as many tasks, whose number the join notes on the rows' weight. Only a
+few partial sums are grouped by something as skewed as an entity. Spark prunes the measures that a
+query does not select.
 """
 
 from collections.abc import Callable, Iterable
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from terracetalk.functions.exact_sums import joined_sum, part_types, split_for_sum
 from terracetalk.functions.labels import COUNTERS, count_by_sentiment, engagement
-from terracetalk.operators.dealing import dealt, tasks_by_key
+from terracetalk.operators.dealing import dealt, note_tasks, noted_tasks, tasks_by_key
 from terracetalk.operators.joins import balanced_join
 from terracetalk.schemas import ENGAGEMENT_SUMS, LINKS, MENTION_COUNTS
 from terracetalk.sources.tables import Tables
@@ -80,12 +81,13 @@ def join_mentions(links: DataFrame, sentiments: DataFrame, tweets: DataFrame) ->
 def _with_sentiments(linked: DataFrame, sentiments: DataFrame) -> DataFrame:
     """The tasks of this join go on to hold each of their mentions, to tell the distinct ones."""
     tasks = tasks_by_key(sentiments, "link_id")
-    return dealt(linked, tasks, "link_id").join(dealt(sentiments, tasks, "link_id"), "link_id")
+    mentions = dealt(linked, tasks, "link_id").join(dealt(sentiments, tasks, "link_id"), "link_id")
+    return note_tasks(mentions, tasks, "mention_rows")
 
 
-def entity_links(tables: Tables) -> DataFrame:
+def entity_links(tables: Tables, tasks: int | None = None) -> DataFrame:
     """The links that name an entity, whether or not that entity is on record."""
-    return tables.links.where(F.col("entity_id").isNotNull())
+    return tables.links_in(tasks).where(F.col("entity_id").isNotNull())
 
 
 def linked_tweets(tables: Tables, fetches: DataFrame, collapse: Collapse) -> DataFrame:
@@ -97,7 +99,7 @@ def linked_tweets(tables: Tables, fetches: DataFrame, collapse: Collapse) -> Dat
     if tables.is_bucketed or not (tasks := tasks_by_key(ids, "tweet_id")):
         return tables.links_of(collapse(fetches)).where(F.col("entity_id").isNotNull())
     tweets = collapse(dealt(fetches, tasks, "tweet_id"))
-    return dealt(entity_links(tables), tasks, "tweet_id").join(tweets, "tweet_id")
+    return dealt(entity_links(tables, tasks), tasks, "tweet_id").join(tweets, "tweet_id")
 
 
 def entity_mentions(tables: Tables, fetches: DataFrame, collapse: Collapse) -> DataFrame:
@@ -143,10 +145,13 @@ def per_tweet(mentions: DataFrame, *keys: str) -> DataFrame:
         F.max("peak_engagement").alias("peak_engagement"),
         F.min("tweet_date").alias("tweet_date"),
     ]
-    return (
+    distinct = (
         mentions.withColumns(_confidence_terms())
         .groupBy(*_mention_keys(*keys, "tweet_id"))
         .agg(*carried)
+    )
+    return (
+        dealt(distinct, noted_tasks(mentions), *keys, "tweet_id")
         .groupBy(*keys, "tweet_id")
         .agg(*count_by_sentiment(), F.lit(1).cast("long").alias("tweet_count"), *carried)
     )

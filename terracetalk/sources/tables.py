@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from terracetalk import schemas
+from terracetalk.operators.dealing import dealt_join
 from terracetalk.operators.joins import balanced_join
 from terracetalk.operators.reduction import is_small, likely_partners
 from terracetalk.sources.buckets import LAYOUT_FILE, BucketedFolder
@@ -101,10 +102,14 @@ class Tables:
     @property
     def links(self) -> DataFrame:
         """The links, as far as :meth:`about` has left them."""
+        return self.links_in(None)
+
+    def links_in(self, tasks: int | None) -> DataFrame:
+        """The :attr:`links`, matched with their entities in so many ``tasks``."""
         links = with_join_names(schemas.LINKS, self.read(schemas.LINKS))
         for subjects in self._subjects:
             how = "left_semi" if subjects.columns == ["entity_id"] else "inner"
-            links = balanced_join(links, subjects, "entity_id", how)
+            links = dealt_join(links, subjects, tasks, ["entity_id"], ["link_id"], how)
         return links
 
     @property

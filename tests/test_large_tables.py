@@ -5,6 +5,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from terracetalk import open_tables
 from terracetalk.insights.breakdowns import tag_metrics
@@ -22,6 +23,7 @@ from terracetalk.jobs.erasure import erase_tweets
 from terracetalk.jobs.mirror import sync_mirror
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
+from terracetalk.operators.mentions import dated_mentions, per_tweet
 from terracetalk.plans.requests import requested_metrics
 from terracetalk.quality.labels import label_review_sample
 from terracetalk.schemas import LINKS, SENTIMENTS, TWEETS
@@ -57,6 +59,10 @@ def sized_keys(*plans: str) -> set[str]:
     return {re.sub(r"#\d+L?", "", key) for key in keys}
 
 
+def most_rows_in_a_task(rows) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
 def test_tasks_follow_the_rows_unless_a_key_is_hot(spark):
     tasks = 2 * spark.sparkContext.defaultParallelism
     rows = spark.range(100 * tasks)
@@ -122,10 +128,32 @@ def test_rolling_weeks_are_added_up_in_sized_tasks(spark, awkward_source):
 
 def test_the_weekly_profile_is_counted_in_sized_tasks(spark, awkward_source):
     result = weekday_hour_profile(spark, awkward_source)
-    assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id"}
+    assert sized_keys(physical_plan(result)) == {
+        "entity_id, _part",
+        "tweet_id",
+        "link_id",
+        "league, iso_weekday, utc_hour, tweet_id",
+    }
     assert_matches_definition(result, awkward_source, "weekday_hour_profile")
 
 
+def test_no_task_holds_more_than_its_share_of_the_tweets(spark, awkward_source):
+    tweets = per_tweet(dated_mentions(open_tables(spark, awkward_source)), "entity_id")
+    assert most_rows_in_a_task(tweets) <= dealing.ROWS_PER_TASK < tweets.count()
+    assert not any(column.metadata for column in tweets.schema)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_dealt_join_spreads_a_hot_key_and_keeps_its_rows(spark, how):
+    # Half the rows share a key. The lookup repeats keys, and holds them in another type.
+    rows = spark.range(4000).selectExpr("nullif(if(id < 2000, 7, id % 500), 3) AS key", "id")
+    lookup = spark.range(800).selectExpr("int(nullif(id % 400, 5)) AS key", "id AS partner")
+    with mock.patch.object(dealing, "ROWS_PER_TASK", 200):
+        joined = dealing.dealt_join(rows, lookup, 20, ["key"], ["id"], how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert most_rows_in_a_task(joined) < joined.count() / 5
+
+
 def test_spikes_are_counted_in_sized_tasks(spark, awkward_source):
     result = mention_spikes(spark, awkward_source)
     assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id"}
