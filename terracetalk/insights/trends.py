@@ -20,7 +20,7 @@ from terracetalk.functions.calendar import (
 from terracetalk.functions.numbers import share_within
 from terracetalk.functions.scores import net_sentiment
 from terracetalk.leagues import LEAGUES
-from terracetalk.operators.dealing import dealt, tasks_by_key
+from terracetalk.operators.dealing import dealt, noted_tasks, tasks_by_key
 from terracetalk.operators.entities import club_members, in_any_league, league_members
 from terracetalk.operators.mentions import count_mentions, dated_mentions, mention_totals, sums
 from terracetalk.operators.ordering import with_rank
@@ -123,8 +123,9 @@ def mention_spikes(
     # The distance from the mean and the variance, times the number of hours and its square.
     excess = BASELINE_HOURS * count - total
     spread = BASELINE_HOURS * F.col("squares") - total * total
+    hours = count_mentions(mentions, "entity_id", "hour_start_utc")
     return (
-        count_mentions(mentions, "entity_id", "hour_start_utc")
+        dealt(hours, noted_tasks(mentions), "entity_id")
         .withColumns({"total": in_baseline(count), "squares": in_baseline(count * count)})
         .where((count >= min_mentions) & (excess > 0) & (excess * excess > deviations**2 * spread))
         .select(

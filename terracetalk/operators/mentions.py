@@ -133,9 +133,14 @@ def _mention_keys(*keys: str) -> list[str]:
 
 
 def count_mentions(mentions: DataFrame, *keys: str) -> DataFrame:
-    """Distinct mentions per group, in all and by label."""
+    """Distinct mentions per group, in all and by label.
+
+    Groups finer than an entity, such as its hours, hardly combine before a shuffle, so they are
+    dealt to sized tasks. Whole entities do combine, and are too skewed to be dealt.
+    """
     distinct = mentions.select(*_mention_keys(*keys)).distinct()
-    return distinct.groupBy(*keys).agg(*count_by_sentiment())
+    tasks = noted_tasks(mentions) if set(keys) > {"entity_id"} else None
+    return dealt(distinct, tasks, *keys).groupBy(*keys).agg(*count_by_sentiment())
 
 
 def per_tweet(mentions: DataFrame, *keys: str) -> DataFrame:

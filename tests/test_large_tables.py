@@ -23,7 +23,7 @@ from terracetalk.jobs.erasure import erase_tweets
 from terracetalk.jobs.mirror import sync_mirror
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
-from terracetalk.operators.mentions import dated_mentions, per_tweet
+from terracetalk.operators.mentions import count_mentions, dated_mentions, per_tweet
 from terracetalk.plans.requests import requested_metrics
 from terracetalk.quality.labels import label_review_sample
 from terracetalk.schemas import LINKS, SENTIMENTS, TWEETS
@@ -122,7 +122,8 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, golden_source, tm
 
 def test_rolling_weeks_are_added_up_in_sized_tasks(spark, awkward_source):
     result = rolling_week_sentiment(spark, awkward_source)
-    assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id", "entity_id"}
+    keys = {"tweet_id", "link_id", "entity_id, day", "entity_id"}
+    assert sized_keys(physical_plan(result)) == keys
     assert_matches_definition(result, awkward_source, "rolling_week_sentiment")
 
 
@@ -156,10 +157,18 @@ def test_a_dealt_join_spreads_a_hot_key_and_keeps_its_rows(spark, how):
 
 def test_spikes_are_counted_in_sized_tasks(spark, awkward_source):
     result = mention_spikes(spark, awkward_source)
-    assert sized_keys(physical_plan(result)) == {"tweet_id", "link_id"}
+    keys = {"tweet_id", "link_id", "entity_id, hour_start_utc", "entity_id"}
+    assert sized_keys(physical_plan(result)) == keys
     assert_matches_definition(result, awkward_source, "mention_spikes")
 
 
+def test_no_task_holds_more_than_its_share_of_the_counts(spark, awkward_source):
+    mentions = dated_mentions(open_tables(spark, awkward_source))
+    counts = count_mentions(mentions, "entity_id", "tweet_date")
+    assert most_rows_in_a_task(counts) <= dealing.ROWS_PER_TASK < counts.count()
+    assert "entity_id" not in sized_keys(physical_plan(count_mentions(mentions, "entity_id")))
+
+
 def test_only_tweet_ids_are_repeated_for_each_tag(spark, awkward_source):
     metrics = tag_metrics(spark, awkward_source, CUMULATIVE)
     assert "Expand" not in physical_plan(metrics)
