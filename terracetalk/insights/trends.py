@@ -40,15 +40,18 @@ def daily_rank_movers(
     tables = open_tables(spark, source)
     relevant = tables.about(in_any_league(tables.entities))
     mentions = dated_mentions(relevant, window_end_utc=next_cutoff("tweet_date", cutoff_hour))
+    tasks = noted_tasks(mentions)
     days = materialize(
-        count_mentions(mentions, "entity_id", "window_end_utc")
-        .join(league_members(tables.entities), "entity_id")
+        dealt(count_mentions(mentions, "entity_id", "window_end_utc"), tasks, "entity_id")
+        .join(dealt(league_members(tables.entities), tasks, "entity_id"), "entity_id")
         .select("league", "window_end_utc", "entity_id", "total_mentions")
     )
+    league_day = ["league", "window_end_utc"]
+    ranked = with_rank(days, league_day, F.col("total_mentions"), "day_rank", tasks=tasks)
     history = Window.partitionBy("league", "entity_id")
     day_before = history.orderBy(period_number("window_end_utc", DAY)).rangeBetween(-1, -1)
     return (
-        with_rank(days, ["league", "window_end_utc"], F.col("total_mentions"), "day_rank")
+        dealt(ranked, tasks, "league", "entity_id")
         .withColumn("previous_rank", F.max("day_rank").over(day_before))
         .withColumn("rank_gain", F.col("previous_rank") - F.col("day_rank"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terracetalk.functions.calendar import utc_date
-from terracetalk.operators.joins import balanced_join
+from terracetalk.operators.dealing import dealt_join
 from terracetalk.sources.literals import parameter_table
 from terracetalk.storage.scratch import materialize
 
@@ -45,13 +45,18 @@ def with_position(
 
 
 def with_rank(
-    rows: DataFrame, group: Sequence[str], score: Column, name: str, weight: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    score: Column,
+    name: str,
+    weight: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add 1 plus the number, or the ``weight``, of the group's rows with a greater ``score``.
 
     The window runs over each group's distinct scores rather than its rows, so this suits scores
     that take few values, such as counts. Neither the group nor the score may be null. ``rows`` is
-    read twice.
+    read twice. Given a number of ``tasks``, it is also sampled, to spread common scores over them.
     """
     scored = rows.withColumn("_score", score)
     best_first = Window.partitionBy(*group).orderBy(F.desc("_score"))
@@ -60,7 +65,8 @@ def with_rank(
         .agg((F.sum(weight) if weight else F.count("*")).alias("_ties"))
         .withColumn(name, F.sum("_ties").over(best_first) - F.col("_ties") + 1)
     )
-    return balanced_join(scored, ranks, [*group, "_score"]).select(*rows.columns, name)
+    ranked = dealt_join(scored, ranks, tasks, [*group, "_score"], rows.columns)
+    return ranked.select(*rows.columns, name)
 
 
 def top_rows(

@@ -24,6 +24,7 @@ from terracetalk.jobs.mirror import sync_mirror
 from terracetalk.models.forecast import mention_forecast
 from terracetalk.operators import dealing
 from terracetalk.operators.mentions import count_mentions, dated_mentions, per_tweet
+from terracetalk.operators.ordering import with_rank
 from terracetalk.plans.requests import requested_metrics
 from terracetalk.quality.labels import label_review_sample
 from terracetalk.schemas import LINKS, SENTIMENTS, TWEETS
@@ -202,10 +203,30 @@ def test_late_rows_do_not_bring_the_history_back_into_the_join(spark, make_sourc
 def test_daily_ranks_are_counted_in_sized_tasks(spark, awkward_source):
     with checkpointed_plans(spark) as plans:
         result = daily_rank_movers(spark, awkward_source)
-    assert sized_keys(*plans) == {"tweet_id", "link_id"}
+    assert sized_keys(*plans) == {
+        "entity_id, _part",
+        "tweet_id",
+        "link_id",
+        "entity_id, window_end_utc",
+        "entity_id",
+    }
     assert_matches_definition(result, awkward_source, "daily_rank_movers")
 
 
+def test_daily_ranks_are_compared_in_sized_tasks(spark, awkward_source):
+    keys = {"league, window_end_utc, _score, _part", "league, entity_id"}
+    assert sized_keys(physical_plan(daily_rank_movers(spark, awkward_source))) == keys
+
+
+def test_rows_that_tie_for_a_rank_are_spread_over_tasks(spark):
+    rows = spark.range(2000).selectExpr("id", "id % 2 AS league", "greatest(id, 1800) AS score")
+    with mock.patch.object(dealing, "ROWS_PER_TASK", 100):
+        ranked = with_rank(rows, ["league"], F.col("score"), "place", tasks=20)
+    place = "bigint(rank() OVER (PARTITION BY league ORDER BY score DESC)) AS place"
+    assert_same_rows(ranked, rows.selectExpr("*", place))
+    assert most_rows_in_a_task(ranked) < 400
+
+
 def test_quantiles_are_sketched_in_sized_tasks(spark, awkward_source):
     result = approx_engagement_quantiles(spark, awkward_source)
     assert sized_keys(physical_plan(result)) == {"tweet_id"}
